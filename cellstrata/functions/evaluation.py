@@ -1,0 +1,15 @@
+"""Keeping costly expressions from being evaluated more than once per row."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(value: Column) -> Column:
+    """The value, for ``withColumn``, computed a single time per row.
+
+    Spark pushes a filter on a derived column below its projection by copying the whole expression
+    into each condition, so a parser would run again for each. Filters stay above a generator's output.
+    """
+    return F.explode(F.array(value))

@@ -1,0 +1,17 @@
+"""Keeping a mart's surrogate ids unique when only some of its days are rebuilt."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import functions as F
+
+from cellstrata.warehouse.store import Warehouse
+from cellstrata.warehouse.tables import Table
+
+
+def first_free_id(warehouse: Warehouse, mart: Table, rebuilt_days: Sequence[date]) -> int:
+    """The id after the highest one on the days that stay, so a repeated rebuild gives the same ids."""
+    staying = warehouse.read(mart).where(~F.coalesce(mart.day().isin(*rebuilt_days), F.lit(False)))
+    return (staying.agg(F.max("gold_row_id")).first()[0] or 0) + 1

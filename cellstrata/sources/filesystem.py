@@ -1,0 +1,58 @@
+"""Folder housekeeping through Hadoop's file system, so that any location Spark can read works."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def child_names(spark: SparkSession, location: str) -> list[str]:
+    """The sorted names of a folder's entries; none if there is no such folder."""
+    system, path = _resolve(spark, location)
+    if not system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new small file. Fails if the file exists."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute location with its scheme."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
+class OwnFolder:
+    """A folder that this run has made. It is the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
+        self._system, self._path = _resolve(spark, location)
+        if self._system.exists(self._path):
+            raise FileExistsError(location)
+        if not self._system.mkdirs(self._path):
+            raise OSError(f"Cannot create {location}")
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path)
+
+
+def _resolve(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
