@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cellstrata.functions.numbers import exact
+from cellstrata.functions.numbers import exact_mean, two_decimals
 from cellstrata.functions.times import day_array, local_day
 from cellstrata.gold.churn_risk import total_charge
 from cellstrata.operators.grouping import top_per_key, union_all
@@ -80,9 +80,7 @@ def retention_priorities(churn_mart: DataFrame, length: int = RETENTION_LIST_LEN
     """Each day's most valuable customers who were in the storm zone and have not left yet."""
     facts = ["telefone", "receita_em_risco", "total_drops", "qualidade_audio_mos", "total_chamadas_suporte"]
     candidates = churn_mart.where("afetado_tempestade AND NOT desistencia AND receita_em_risco IS NOT NULL")
-    # The first rounding removes the noise of adding four doubles, so that exact half cents round up.
-    cents = F.round(F.round("receita_em_risco", 9), 2)
-    order = [cents.desc(), F.desc("total_drops"), F.asc_nulls_last("telefone")]
+    order = [two_decimals("receita_em_risco").desc(), F.desc("total_drops"), F.asc_nulls_last("telefone")]
     ranked = top_per_key(candidates.select("data_referencia", *facts), ["data_referencia"], order, length, "priority")
     return ranked.select("data_referencia", "priority", *facts)
 
@@ -95,7 +93,7 @@ def _calendar(customers: DataFrame, days: Sequence[date]) -> DataFrame:
 
 def _daily_mos(tests: DataFrame) -> DataFrame:
     daily = tests.dropna(subset=["phone_number", "mos"]).groupBy("phone_number", local_day("date_of_test").alias("day"))
-    return daily.agg(F.avg(exact(F.col("mos"))).cast("double").alias("mos"))
+    return daily.agg(exact_mean(F.col("mos")).alias("mos"))
 
 
 def _history(day: str) -> WindowSpec:

@@ -8,28 +8,36 @@ from pyspark.sql import functions as F
 from cellstrata import district
 
 EARTH_RADIUS_M = 6_371_000.0
+AXES = ("x", "y", "z")
 
 
-def arc_cosine(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The cosine of the arc between two positions, by the spherical law of cosines.
+def has_position(latitude: str, longitude: str) -> Column:
+    """True if both coordinates are finite numbers."""
+    return F.expr(f"abs({latitude}) < double('inf') AND abs({longitude}) < double('inf')")
 
-    It grows as they get closer. Rounding can push the formula beyond -1..1, so it is limited.
+
+def on_sphere(latitude: Column | str, longitude: Column | str) -> Column:
+    """A position with its trigonometry done once, for use in many comparisons.
+
+    The struct's ``x``, ``y`` and ``z`` lie on the unit sphere, where poles and date line are ordinary.
     """
-    a, b = F.radians(lat_a), F.radians(lat_b)
-    cosine = F.sin(a) * F.sin(b) + F.cos(a) * F.cos(b) * F.cos(F.radians(lon_b) - F.radians(lon_a))
-    return F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    terms = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat), "cos": F.cos(lat), "lon": lon}
+    return F.struct(*(term.alias(name) for name, term in terms.items()))
 
 
-def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The distance between two positions in metres; null if a coordinate is null."""
-    known = F.isnotnull(lat_a + lon_a + lat_b + lon_b)
-    return F.when(known, F.acos(arc_cosine(lat_a, lon_a, lat_b, lon_b)) * EARTH_RADIUS_M)
+def arc_cosine(a: Column, b: Column) -> Column:
+    """The cosine of the arc between two :func:`on_sphere` positions, by the spherical law of cosines.
 
+    It grows as they get closer. Rounding can push the formula beyond -1..1, so it is limited.
+    """
+    cosine = a["z"] * b["z"] + a["cos"] * b["cos"] * F.cos(b["lon"] - a["lon"])
+    return F.greatest(F.least(cosine, F.lit(1.0)), F.lit(-1.0))
 
-def unit_vector(latitude: Column | str, longitude: Column | str) -> dict[str, Column]:
-    """The position as ``x``, ``y`` and ``z`` on the unit sphere, where poles and date line are ordinary."""
-    lat, lon = F.radians(latitude), F.radians(longitude)
-    return {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+
+def great_circle_m(a: Column, b: Column) -> Column:
+    """The distance in metres between two :func:`on_sphere` positions; null if one is incomplete."""
+    return F.when(F.isnotnull(a["x"] + b["x"]), F.acos(arc_cosine(a, b)) * EARTH_RADIUS_M)
 
 
 def is_east(longitude: Column, east_of: float = district.EAST_OF) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import string
 
 from pyspark.sql import Column
@@ -17,8 +16,10 @@ SCIENTIFIC = DECIMAL + r"(?:[eE][+-]?\d++)?"
 # Besides the general markers, these mean "no reading" in a numeric column.
 NO_READING = ("-", " ")
 
-# Sums of this type have ten more digits in front, which keeps them inside Spark's 38.
-_EXACT = "decimal(27, 15)"
+# A cast would trim these off, so they are first replaced by a character that it rejects.
+_CONTROLS = "".join(chr(code) for code in range(32) if chr(code) not in string.whitespace)
+
+_MILLION = 1e6
 
 
 def parse_number(name: str) -> Column:
@@ -26,7 +27,8 @@ def parse_number(name: str) -> Column:
 
     Null if no finite decimal number remains.
     """
-    return _as_double(F.translate(name, "," + string.ascii_letters + string.whitespace, "."))
+    stripped = F.translate(name, "," + _CONTROLS + string.ascii_letters + string.whitespace, "." + "?" * len(_CONTROLS))
+    return _as_double(stripped)
 
 
 def parse_speed(name: str) -> Column:
@@ -42,7 +44,7 @@ def has_reading(name: str) -> Column:
 def strict_number(text: Column, data_type: str, pattern: str = DECIMAL) -> Column:
     """The text as ``data_type`` if, apart from outer white space, it matches ``pattern``; else null."""
     digits = F.regexp_extract(text, rf"^\s*+({pattern})\s*\z", 1)
-    return _finite(digits.try_cast("double")) if data_type == "double" else digits.try_cast(data_type)
+    return _as_double(digits) if data_type == "double" else digits.try_cast(data_type)
 
 
 def clip(value: Column, low: float | None, high: float | None) -> Column:
@@ -52,28 +54,30 @@ def clip(value: Column, low: float | None, high: float | None) -> Column:
     return F.when(F.isnotnull(value), clipped)
 
 
-def exact(value: Column) -> Column:
-    """A measurement as the decimal that was written, so that sums do not depend on their order.
+def millionths(value: Column) -> Column:
+    """A reading in millionths, for sums that do not depend on the order of their terms.
 
-    Null from 10**12 on, far beyond any physical reading.
+    A reading with up to six decimals becomes a whole number, and doubles add those exactly up to
+    2**53. Unlike decimals they are fast, and beyond that they lose a last digit instead of overflowing.
     """
-    return value.try_cast(_EXACT)
+    scaled = value * _MILLION
+    whole = F.rint(scaled)
+    return F.when(whole / _MILLION == value, whole).otherwise(scaled)
 
 
-def rounded_ratio(total: Column, count: Column) -> Column:
-    """A decimal ``total`` over ``count`` to two decimals, halves away from zero; null for a count of 0."""
-    return F.round(F.try_divide(total, count), 2).cast("double")
+def mean_of_millionths(total: Column, count: Column) -> Column:
+    """The mean reading, from a sum of :func:`millionths`; null for a count of 0."""
+    return F.try_divide(total, count * _MILLION)
 
 
-def rounded_mean(value: Column) -> Column:
-    """Aggregate: the mean to two decimals, exact halves away from zero.
+def exact_mean(value: Column) -> Column:
+    """Aggregate: the double nearest to the mean of the decimals that were written."""
+    return mean_of_millionths(F.sum(millionths(value)), F.count(value))
 
-    A group with a value too large for :func:`exact` falls back to floating point.
-    """
-    decimal = exact(value)
-    return F.when(F.count(decimal) == F.count(value), F.round(F.avg(decimal), 2).cast("double")).otherwise(
-        F.round(F.avg(value), 2)
-    )
+
+def two_decimals(value: Column | str) -> Column:
+    """Round halves away from zero, after removing the noise that could have moved a value off a half."""
+    return F.round(F.round(value, 11), 2)
 
 
 def european_text(name: str) -> Column:
@@ -82,9 +86,6 @@ def european_text(name: str) -> Column:
 
 
 def _as_double(text: Column) -> Column:
-    # The cast checks the grammar, but would overlook control characters at either end.
-    return _finite(F.regexp_extract(text, r"^[-+.0-9]++\z", 0).try_cast("double"))
-
-
-def _finite(value: Column) -> Column:
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    value = text.try_cast("double")
+    # Zero times infinity is NaN, so a number too large for a double becomes null.
+    return F.nanvl(value + value * 0, F.lit(None))

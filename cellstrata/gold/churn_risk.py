@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellstrata.errors import MissingInputError
 from cellstrata.functions.geo import is_east
-from cellstrata.functions.numbers import exact, rounded_ratio
+from cellstrata.functions.numbers import exact_mean, two_decimals
 from cellstrata.functions.times import day_array, local_day
 from cellstrata.operators.grouping import distinct_days, union_all
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS
@@ -93,7 +93,7 @@ def _activity_by_phone(logs: DataFrame, tests: DataFrame) -> DataFrame:
     facts = F.struct(
         F.bool_or(is_east(F.col("longitude"))).alias("in_east"),
         F.count_if(~F.col("result")).alias("drops"),
-        rounded_ratio(F.sum(exact(F.col("mos"))), F.count("mos")).alias("mos"),
+        two_decimals(exact_mean(F.col("mos"))).alias("mos"),
     )
     return (
         union_all([seen, tested])

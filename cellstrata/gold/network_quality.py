@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellstrata.functions.geo import zone
-from cellstrata.functions.numbers import exact, rounded_ratio
+from cellstrata.functions.numbers import mean_of_millionths, millionths, two_decimals
 from cellstrata.functions.technology import TOWER_TECHNOLOGY
 from cellstrata.functions.times import local_day, parse_day
 from cellstrata.gold.coverage import TOWER_COLUMNS, located, serving_towers, with_nearest_tower
@@ -127,18 +127,18 @@ def _radio_conditions(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     Logs are first summed per phone. That makes the phones distinct, and shrinks a phone with very
     many logs before it is joined with its test result.
     """
-    readings = {name: exact(plausible(reading)) for name, reading in MEANS.items()}
-    readings["distancia_antena_m"] = F.col("distance_m")
+    readings = {name: plausible(reading) for name, reading in MEANS.items()} | {"distancia_antena_m": F.col("distance_m")}
     per_phone = logs.withColumns(readings).groupBy(*TOWER_KEY, "day", "phone_number").agg(
-        *(F.sum(name).alias(f"sum_{name}") for name in readings),
+        *(F.sum(millionths(F.col(name))).alias(f"sum_{name}") for name in readings),
         *(F.count(name).alias(f"count_{name}") for name in readings),
     )
+    means = {name: mean_of_millionths(F.sum(f"sum_{name}"), F.sum(f"count_{name}")) for name in readings}
     is_phone, result = F.isnotnull("phone_number"), F.col("last_result")
     return (
         per_phone.join(outcomes, ["phone_number", "day"], "left")
         .groupBy(*TOWER_KEY, "day")
         .agg(
-            *(rounded_ratio(F.sum(f"sum_{name}"), F.sum(f"count_{name}")).alias(name) for name in readings),
+            *(two_decimals(mean).alias(name) for name, mean in means.items()),
             *(F.count_if(is_phone & result.eqNullSafe(counted)).alias(name) for name, counted in PHONE_COUNTS.items()),
         )
     )

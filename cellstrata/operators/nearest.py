@@ -1,186 +1,78 @@
 """The exactly nearest site of every point, without comparing every point with every site.
 
-The points are divided into tiles, and each tile keeps only the sites that can be nearest to one of
-its points. A tile with too many such candidates is divided again, so towns get small tiles while a
-stray point far away keeps a large one. All of this works on tile summaries and sites. The points
-themselves are only scanned, and at the end they look up their tile's short list.
-
-A site is dropped from a tile when the tile lies wholly on the far side of the bisector between that
-site and the one nearest to the tile's centre. That is the filtering rule of Kanungo et al., "An
-efficient k-means clustering algorithm" (2002), applied to unit vectors. It never drops a winner.
+The distinct site positions are counted first. Few enough are broadcast as a search tree, and the
+points are then neither shuffled nor read twice. More are searched by joins over tiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.geo import arc_cosine, great_circle_m, unit_vector
-from cellstrata.operators.joins import lookup, with_totals
-from cellstrata.operators.staging import Staged, checkpoint
+from cellstrata.functions.evaluation import once
+from cellstrata.functions.geo import great_circle_m, has_position, on_sphere
+from cellstrata.operators import kd_tree
+from cellstrata.operators.joins import fits_broadcast
+from cellstrata.operators.staging import checkpoint
+from cellstrata.operators.tiles import search_by_tiles
 
-_AXES = ("x", "y", "z")
-# Cosines closer than this may be ordered either way by rounding, so both sites are kept.
-_ROUNDING = 1e-14
+Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
+# Every Python worker holds its own copy of the tree, so a site weighs as much as several joined rows.
+_ROWS_PER_SITE = 4
 
-@dataclass(frozen=True)
-class Tiling:
-    """When a tile is divided. These values affect the speed, never the result.
-
-    A tile is cut ``cuts`` times along each axis if it has more than ``longest_list`` candidates, or
-    more than ``short_list`` and so many points that they would make over ``comparisons`` comparisons.
-    """
-
-    cuts: int = 16
-    short_list: int = 8
-    longest_list: int = 256
-    comparisons: int = 1_000_000
+# Tasks carry the tree's code with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(kd_tree)
 
 
 def nearest_site(
-    points: DataFrame, sites: DataFrame, site_id: str, within: Sequence[str] = (), tiling: Tiling = Tiling()
+    points: DataFrame, sites: DataFrame, site_id: str, within: Sequence[str] = (), search: Search | None = None
 ) -> DataFrame:
     """Add to each point the struct ``site``, with the columns of its nearest site, and ``distance_m``.
 
-    Points have ``latitude`` and ``longitude``, and are scanned several times, so they should be
-    stored. Sites have ``lat`` and ``lon``. Equal distances go to the smallest ``site_id``. With
-    ``within``, a point considers only sites that agree with it in those columns. Both new columns
-    are null for a point without a position or without any site.
+    Points have ``latitude`` and ``longitude``; sites have ``lat``, ``lon`` and the unique integer
+    ``site_id``, the smallest of which wins at equal distances. With ``within``, a point considers only
+    sites that agree with it in those columns. Both new columns are null for a point without a
+    position or without any site. ``search`` overrides the choice of method.
     """
-    candidates = _distinct_positions(sites, site_id, within)
-    located = points.where(_has_position("latitude", "longitude")).select(*within, "latitude", "longitude")
-    root, candidates = _root_level(located, candidates, within, tiling)
-    levels = [root]
-    while levels[-1].totals["divided"]:
-        undecided = _route(located, levels, within, tiling, lists=False).where(F.isnotnull("_tile"))
-        level, candidates = _next_level(undecided, candidates, tiling)
-        levels.append(level)
-
-    lat, lon = F.col("latitude"), F.col("longitude")
-    best = F.array_min(F.transform("_list", lambda site: _ranked(site, lat, lon)))["site"]["columns"]
-    return (
-        _route(points, levels, within, tiling, lists=True)
-        .select(*points.columns, F.when(_has_position("latitude", "longitude"), best).alias("site"))
-        .withColumn("distance_m", great_circle_m(lat, lon, F.col("site.lat"), F.col("site.lon")))
-    )
-
-
-def _has_position(latitude: str, longitude: str) -> Column:
-    return F.expr(f"abs({latitude}) < double('inf') AND abs({longitude}) < double('inf')")
-
-
-def _ranked(site: Column, lat: Column, lon: Column) -> Column:
-    """A struct that sorts sites by their distance from a position, then by id."""
-    remoteness = -arc_cosine(lat, lon, site["columns"]["lat"], site["columns"]["lon"])
-    return F.struct(remoteness.alias("remoteness"), site.alias("site"))
-
-
-def _distinct_positions(sites: DataFrame, site_id: str, within: Sequence[str]) -> DataFrame:
-    """Of the sites that share a position, only the one with the smallest id can ever win."""
-    columns = F.struct(*(column for column in sites.columns if column not in within))
-    site = F.struct(F.col(site_id).alias("id"), columns.alias("columns"))
-    winners = sites.where(_has_position("lat", "lon")).groupBy(*within, "lat", "lon").agg(F.min(site).alias("_site"))
-    return checkpoint(winners).rows
-
-
-def _root_level(
-    points: DataFrame, sites: DataFrame, within: Sequence[str], tiling: Tiling
-) -> tuple[Staged, DataFrame]:
-    """One tile per group. It is cut where most sites lie; its outer slots take everything beyond."""
-    lat, lon = (F.percentile_approx(axis, [0.02, 0.98], 100) for axis in ("lat", "lon"))
-    tiles = sites.groupBy(*within).agg(
-        _box(lat[0], lat[1], lon[0], lon[1]).alias("_box"), F.count("*").alias("_candidates")
-    )
-    load = points.groupBy(*within).agg(F.count("*").alias("_points"))
-    tiles = tiles.join(load, list(within)) if within else with_totals(tiles, load)
-    tiles = checkpoint(tiles.withColumn("_tile", F.monotonically_increasing_id()))
-    pairs = lookup(sites, tiles.rows, within, tiles.size) if within else with_totals(sites, tiles.rows)
-    return _settle(pairs, within, tiling)
-
-
-def _next_level(points: DataFrame, candidates: DataFrame, tiling: Tiling) -> tuple[Staged, DataFrame]:
-    """Cut the divided tiles, and give each occupied part those candidates that can win in it."""
-    vector = unit_vector("latitude", "longitude")
-    parts = points.groupBy(F.col("_tile").alias("_parent"), _slot(tiling).alias("_slot")).agg(
-        F.count("*").alias("_points"),
-        _box(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")).alias("_box"),
-        F.struct(*(F.min(vector[axis]).alias(axis) for axis in _AXES)).alias("_low"),
-        F.struct(*(F.max(vector[axis]).alias(axis) for axis in _AXES)).alias("_high"),
-    )
-    tiles = checkpoint(parts.withColumn("_tile", F.monotonically_increasing_id()))
-
-    pairs = lookup(candidates, tiles.rows, ["_parent"], tiles.size)
-    centre = F.expr("_box.south / 2 + _box.north / 2"), F.expr("_box.west / 2 + _box.east / 2")
-    favourites = pairs.groupBy("_tile").agg(F.min(_ranked(F.col("_site"), *centre))["site"].alias("_favourite"))
-    contenders = lookup(pairs, favourites, ["_tile"], tiles.size).where(_can_beat_favourite())
-    kept = checkpoint(contenders.drop("_favourite", "_low", "_high")).rows
-
-    sizes = kept.groupBy("_tile").agg(F.count("*").alias("_candidates"))
-    return _settle(lookup(kept, sizes, ["_tile"], tiles.size), ["_parent", "_slot"], tiling)
-
-
-def _can_beat_favourite() -> Column:
-    site = unit_vector("_site.columns.lat", "_site.columns.lon")
-    favourite = unit_vector("_favourite.columns.lat", "_favourite.columns.lon")
-    lead = F.lit(0.0)
-    for axis in _AXES:
-        towards = site[axis] - favourite[axis]
-        lead += F.greatest(towards * F.col(f"_low.{axis}"), towards * F.col(f"_high.{axis}"))
-    # In a tile of one position the favourite has won. So dividing always ends, even among ties.
-    one_position = F.expr("_box.south = _box.north AND _box.west = _box.east")
-    return F.when(one_position, F.expr("_site = _favourite")).otherwise(lead >= -_ROUNDING)
-
-
-def _settle(pairs: DataFrame, address: Sequence[str], tiling: Tiling) -> tuple[Staged, DataFrame]:
-    """Make a level's table, and pass on the candidates of the tiles that are divided further.
-
-    A settled tile has a ``_list`` of at most ``longest_list`` sites; a divided one has its ``_tile`` id.
-    """
-    size = F.col("_candidates")
-    busy = (size > tiling.short_list) & (F.col("_points") > tiling.comparisons / size)
-    divided = (size > tiling.longest_list) | busy
-    level = (
-        pairs.groupBy(*address, F.when(divided, F.col("_tile")).alias("_tile"), "_box")
-        .agg(F.collect_list(F.when(~divided, F.col("_site"))).alias("_list"))
-    )
-    settled = checkpoint(level, divided=F.count("_tile"), entries=F.sum(F.size("_list")))
-    return settled, pairs.where(divided).select(F.col("_tile").alias("_parent"), "_site")
-
-
-def _route(
-    points: DataFrame, levels: Sequence[Staged], within: Sequence[str], tiling: Tiling, lists: bool
-) -> DataFrame:
-    """Follow each point down the levels, to its ``_list`` or to the last level's divided ``_tile``."""
-
-    def table(level: Staged) -> tuple[DataFrame, int]:
-        if lists:
-            return level.rows, level.size + (level.totals["entries"] or 0)
-        return level.rows.where(F.isnotnull("_tile")), level.totals["divided"]
-
-    root, size = table(levels[0])
-    routed = lookup(points, root, within, size, "left") if within else with_totals(points, root)
-    for level in levels[1:]:
-        tiles, size = table(level)
-        above = routed.withColumn("_slot", _slot(tiling)).drop("_box")
-        above = above.withColumnsRenamed({"_tile": "_parent", "_list": "_settled"})
-        routed = (
-            lookup(above, tiles, ["_parent", "_slot"], size, "left")
-            .withColumn("_list", F.expr("if(_parent IS NULL, _settled, _list)"))
-            .drop("_parent", "_slot", "_settled")
-        )
-    return routed
-
-
-def _box(south: Column, north: Column, west: Column, east: Column) -> Column:
-    return F.struct(south.alias("south"), north.alias("north"), west.alias("west"), east.alias("east"))
-
-
-def _slot(tiling: Tiling) -> Column:
-    """The part of its tile's box that a point lies in, counting a ring of parts outside the box."""
-    row = f"coalesce(width_bucket(latitude, _box.south, _box.north, {tiling.cuts}), 0)"
-    column = f"coalesce(width_bucket(longitude, _box.west, _box.east, {tiling.cuts}), 0)"
-    return F.expr(f"{row} * {tiling.cuts + 2} + {column}")
+    first = F.min_by(F.struct(*(column for column in sites.columns if column not in within)), site_id)
+    usable = sites.where(has_position("lat", "lon")).dropna(subset=[site_id, *within])
+    positions = checkpoint(usable.groupBy(*within, "lat", "lon").agg(F.min(site_id).alias("_id"), first.alias("site")))
+    if search is None:
+        search = search_by_tree if fits_broadcast(sites, positions.size * _ROWS_PER_SITE) else search_by_tiles
+    distance = great_circle_m(on_sphere("latitude", "longitude"), on_sphere("site.lat", "site.lon"))
+    return search(points, positions.rows, within).withColumn("distance_m", distance)
+
+
+def search_by_tree(points: DataFrame, sites: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Like :func:`search_by_tiles`, for sites whose number has been found small enough to broadcast."""
+
+    def with_group(rows: DataFrame) -> DataFrame:
+        if not within:
+            return rows.withColumn("_group", F.lit(0))
+        return rows.join(F.broadcast(sites.groupBy(*within).agg(F.min("_id").alias("_group"))), list(within), "left")
+
+    listed = with_group(sites).selectExpr("_id", "_group", "radians(lat)", "radians(lon)").toArrow().sort_by("_id")
+    ids, groups, lats, lons = (column.to_numpy() for column in listed.columns)
+    names, numbers = np.unique(groups, return_inverse=True)
+    tree = kd_tree.build(numbers, lats, lons) if len(ids) else None
+    shared = points.sparkSession.sparkContext.broadcast((ids, names, tree))
+
+    @F.arrow_udf("bigint")
+    def nearest_id(group: pa.Array, lat: pa.Array, lon: pa.Array) -> pa.Array:
+        site_ids, group_names, site_tree = shared.value
+        known = group.is_valid().to_numpy(zero_copy_only=False)
+        found = np.zeros(len(group), dtype=np.int64)
+        if known.any():
+            group, lat, lon = (column.filter(known).to_numpy() for column in (group, lat, lon))
+            found[known] = site_ids[kd_tree.search(site_tree, group_names.searchsorted(group), lat, lon)]
+        return pa.array(found, mask=~known)
+
+    searchable = F.when(has_position("latitude", "longitude"), F.col("_group"))
+    matched = with_group(points).withColumn("_id", once(nearest_id(searchable, F.radians("latitude"), F.radians("longitude"))))
+    return matched.join(F.broadcast(sites.select("_id", "site")), "_id", "left").select(*points.columns, "site")

@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.geo import EARTH_RADIUS_M, unit_vector
+from cellstrata.functions.geo import AXES, EARTH_RADIUS_M, on_sphere
 from cellstrata.operators.components import connected_components, relabel
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.nearest import nearest_site
@@ -33,7 +33,8 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     most ``reach_m`` apart, and a cluster is everything that chains of links connect.
     """
     side = 2 * math.sin(reach_m / EARTH_RADIUS_M / 2) / _CUBES_PER_REACH
-    indexes = [F.floor(value / side).alias(axis) for axis, value in unit_vector("lat", "lon").items()]
+    position = on_sphere("lat", "lon")
+    indexes = [F.floor(position[axis] / side).alias(axis) for axis in AXES]
     cubed = checkpoint(sites.withColumn("_cube", F.struct(*within, *indexes))).rows
     positions = cubed.groupBy("_cube", "lat", "lon").agg(F.min(site_id).alias(site_id))
 
@@ -54,7 +55,7 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
 def _neighbouring_cubes(cubes: DataFrame) -> Staged:
     steps = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in _STEPS)
     neighbour = F.col("_cube")
-    for axis in ("x", "y", "z"):
+    for axis in AXES:
         neighbour = neighbour.withField(axis, F.expr(f"_cube.{axis} + step.{axis}"))
     around = cubes.selectExpr("_cube", f"explode(array({steps})) AS step").select("_cube", neighbour.alias("_neighbour"))
     return checkpoint(around.join(cubes.withColumnRenamed("_cube", "_neighbour"), "_neighbour", "left_semi"))
