@@ -33,7 +33,9 @@ def parse_number(name: str) -> Column:
 
 def parse_speed(name: str) -> Column:
     """Like :func:`parse_number`, but every other character goes too, because ``km/h`` has a slash."""
-    return _as_double(F.translate(F.regexp_replace(name, "[^0-9.,-]+", ""), ",", "."))
+    stripped = F.translate(F.regexp_replace(name, "[^0-9.,-]+", ""), ",", ".")
+    # Stripping alone would turn the marker 1.#IND into a number.
+    return _as_double(F.when(has_reading(name), stripped))
 
 
 def has_reading(name: str) -> Column:

@@ -12,9 +12,9 @@ from cellstrata.operators.staging import checkpoint
 BROADCAST_ROWS_SETTING = "spark.cellstrata.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# A key is hot above this share of the rows, so there are at most 1 / _HOT_SHARE hot keys.
-_HOT_SHARE = 0.001
-_SALTS = 512
+# A key with more than this share of the rows is hot, and gets one salt for each such share. That
+# bounds the hot keys by 10,000 and their salts by 20,000, whatever the size of the data.
+_HOT_SHARE = 0.0001
 
 
 def fits_broadcast(rows: DataFrame, size: int) -> bool:
@@ -27,18 +27,17 @@ def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], table_size: i
 
     A table whose counted size allows it is broadcast. Otherwise both sides are shuffled, with the
     facts of each hot key spread over many tasks and the table's rows for it repeated to match.
+    The key must have the same types on both sides.
     """
     if fits_broadcast(table, table_size):
         return facts.join(F.broadcast(table), list(key), how)
-    hot = F.broadcast(_hot_hashes(facts, key))
-    is_hot = F.isnotnull("_hot")
-    salted = facts.join(hot, F.xxhash64(*key) == F.col("_hot"), "left").withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.spark_partition_id(), _SALTS)).otherwise(0)
-    )
-    repeated = table.join(hot, F.xxhash64(*key) == F.col("_hot"), "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
-    )
-    return salted.drop("_hot").join(repeated.drop("_hot"), [*key, "_salt"], how).drop("_salt")
+    hot = _hot_keys(facts, key)
+    is_listed = F.xxhash64(*key) == F.col("_hash")
+    one_salt = F.coalesce(F.pmod(F.spark_partition_id(), "_salts"), F.lit(0))
+    every_salt = hot.select("_hash", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
+    salted = facts.join(F.broadcast(hot), is_listed, "left").select(*facts.columns, one_salt.alias("_salt"))
+    repeated = table.join(F.broadcast(every_salt), is_listed, "left").drop("_hash").fillna({"_salt": 0})
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def unseen(rows: DataFrame, size: int, stored: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,8 +60,9 @@ def with_totals(rows: DataFrame, *totals: DataFrame) -> DataFrame:
     return rows
 
 
-def _hot_hashes(facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The hashes of the hot keys, null among them. Checkpointed, so that both sides see the same ones."""
-    counts = facts.groupBy(F.xxhash64(*key).alias("_hot")).count()
-    total = counts.select(F.sum("count")).scalar()
-    return checkpoint(counts.where(F.col("count") > total * _HOT_SHARE).select("_hot")).rows
+def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``_hash`` of each hot key, null among them, and the number of ``_salts`` that it needs."""
+    counts = facts.groupBy(F.xxhash64(*key).alias("_hash")).count()
+    rows_per_salt = counts.select(F.ceil(F.sum("count") * _HOT_SHARE)).scalar()
+    salts = counts.select("_hash", F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts"))
+    return checkpoint(salts.where("_salts > 1")).rows

@@ -66,7 +66,7 @@ def search_by_tree(points: DataFrame, sites: DataFrame, within: Sequence[str]) -
     @F.arrow_udf("bigint")
     def nearest_id(group: pa.Array, lat: pa.Array, lon: pa.Array) -> pa.Array:
         site_ids, group_names, site_tree = shared.value
-        known = group.is_valid().to_numpy(zero_copy_only=False)
+        known = group.is_valid().to_numpy(zero_copy_only=False) & (site_tree is not None)
         found = np.zeros(len(group), dtype=np.int64)
         if known.any():
             group, lat, lon = (column.filter(known).to_numpy() for column in (group, lat, lon))

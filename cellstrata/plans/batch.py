@@ -28,20 +28,20 @@ class BatchResult(NamedTuple):
 
 
 def run_batch(
-    warehouse: Warehouse, source_dir: str, run_at: datetime, before_step: Callable[[str], None] | None = None
+    warehouse: Warehouse, source_dir: str, run_at: datetime, before_write: Callable[[Table], None] | None = None
 ) -> BatchResult:
     """Load the four silver tables side by side, certify them, then build and audit both marts.
 
     Every step replaces its table or adds only what is missing, so a stopped run is simply started
-    again. A refused load stops the run before gold. ``before_step`` is told the table that is about
+    again. A refused load stops the run before gold. ``before_write`` is told the table that is about
     to be written, and can stop the run by raising.
     """
     spark = warehouse.spark
 
     def run_steps(steps: dict[Table, Callable[[], Outcome]]) -> dict[Table, Outcome]:
         def run_step(table: Table) -> Outcome:
-            if before_step:
-                before_step(str(table))
+            if before_write:
+                before_write(table)
             return steps[table]()
 
         return dict(zip(steps, map_together(spark, run_step, steps), strict=True))

@@ -23,7 +23,7 @@ from cellstrata.sources.streams import deliver, stream_table
 from cellstrata.streaming.queries import CLOSING_RUN, TOPIC
 from cellstrata.streaming.sync import SYNC_AUDIT, Run, sync
 from cellstrata.warehouse.store import Warehouse
-from cellstrata.warehouse.tables import BATCH_TABLES, EVENT_TABLES, EVENTS_CLEAN, Table
+from cellstrata.warehouse.tables import BATCH_TABLES, CHECKPOINTS, EVENT_TABLES, EVENTS_CLEAN, Table
 
 # Two syncs in a row. The first sees the messages received before it, the second all of them.
 TWO_RUNS = (Run("run-1", datetime(2026, 2, 1, tzinfo=timezone.utc)), Run("run-2", CLOSING_RUN.at))
@@ -37,7 +37,7 @@ def batch_medallion_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stop the batch after two silver loads, run it again to its end, and count every table's rows."""
     stopped = Warehouse.scratch(spark)
     with suppress(PlannedStop):
-        run_batch(stopped, source_dir, BATCH_RUN_AT, _stop_before(str(TESTS.table), str(TOWERS.table)))
+        run_batch(stopped, source_dir, BATCH_RUN_AT, _stop_before(TESTS.table, TOWERS.table))
     restarted = Warehouse(spark, stopped.root)
     stages = {"completed": lambda warehouse: run_batch(warehouse, source_dir, BATCH_RUN_AT)}
     return _counts_after(restarted, stages, BATCH_TABLES).select("layer", "table_name", "row_count")
@@ -87,7 +87,7 @@ def stream_sync_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     for run, messages in _topic_by_run(spark, source_dir):
         if run is TWO_RUNS[0]:
             with suppress(PlannedStop):
-                sync(warehouse, messages, run, _stop_before("watermark"))
+                sync(warehouse, messages, run, before_write=_stop_before(CHECKPOINTS))
         sync(Warehouse(spark, warehouse.root), messages, run)
     return warehouse.read(EVENTS_CLEAN)
 
@@ -103,12 +103,12 @@ def stream_run_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _stop_before(*steps: str) -> Callable[[str], None]:
-    def before_step(step: str) -> None:
-        if step in steps:
-            raise PlannedStop(step)
+def _stop_before(*tables: Table) -> Callable[[Table], None]:
+    def before_write(table: Table) -> None:
+        if table in tables:
+            raise PlannedStop(f"Stopped before {table}")
 
-    return before_step
+    return before_write
 
 
 def _topic_by_run(spark: SparkSession, source_dir: str) -> Iterator[tuple[Run, DataFrame]]:

@@ -17,7 +17,7 @@ from cellstrata.errors import MissingInputError
 from cellstrata.functions.text import ascii_lower, trimmed
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
-from cellstrata.operators.staging import Staged, stage
+from cellstrata.operators.staging import Staged, small_frame, stage
 from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import INGESTION_STAMP, Dataset
 
@@ -27,6 +27,8 @@ FIRST_LINE_NUMBER = 2
 # Columns that landing adds to a file, with their headers.
 _BOOKKEEPING = {"line_id": "line_id", "ingested_at": INGESTION_STAMP}
 
+_INSIDE_QUOTES = '(?:[^"]++|"")*+'
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -57,8 +59,8 @@ class Delivery:
     def listing(self) -> DataFrame:
         """The ``file_path`` of every file in Spark's file index, where empty files show up too."""
         spark = self.records.sparkSession
-        files = small_frame(spark, zip(_reader(spark).text(self.folder).inputFiles()), "file string")
-        return files.select(self.path.alias("file_path"))
+        uris = (uri.replace(":///", ":/", 1) for uri in _reader(spark).text(self.folder).inputFiles())
+        return small_frame(spark, zip(uris), "file string").select(self.path.alias("file_path"))
 
     def lines(self) -> DataFrame:
         """One row per data line: ``file_path``, ``line_number``, and as text each column that some file has.
@@ -102,20 +104,24 @@ def scan_delivery(spark: SparkSession, folder: str, dataset: Dataset, path: Colu
     if not filesystem.exists(spark, folder):
         raise no_file
     text = _reader(spark).option("lineSep", "\n").text(folder)
-    lines = text.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
-    )
-    records = stage(lines.where("text != ''").withColumn("position", F.monotonically_increasing_id()))
-    if records.size == 0 and not text.inputFiles():
+    runs_on = _ends_inside_quotes(F.col("text"), dataset.separator)
+    lines = stage(_records(text.select("value", *_origin())), unfinished=F.count_if(runs_on))
+    if lines.size == 0 and not text.inputFiles():
         raise no_file
-    blocks = records.rows.groupBy("file", "block").agg(
+
+    records = lines.rows
+    if lines.totals["unfinished"]:
+        # These files are among those that Spark has just listed, so their names fit in memory.
+        affected = F.col("file").isin([row.file for row in records.where(runs_on).select("file").distinct().collect()])
+        whole = _reader(spark).text(folder, wholetext=True).select("value", *_origin()).where(affected)
+        records = records.where(~affected).unionByName(stage(_multiline_records(whole, dataset.separator)).rows)
+
+    blocks = records.groupBy("file", "block").agg(
         F.count("*").alias("records"),
         F.min("position").alias("first_position"),
         F.min_by("text", "position").alias("first_text"),
     )
-    return Delivery(dataset, folder, decoded_uri() if path is None else path, records.rows, stage(blocks))
+    return Delivery(dataset, folder, decoded_uri() if path is None else path, records, stage(blocks))
 
 
 def decoded_uri(uri: Column | str = "file") -> Column:
@@ -127,13 +133,38 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
 
 
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """The non-empty lines without their carriage return. ``position`` is consecutive within a block."""
+    texts = lines.selectExpr("file", "block", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text")
+    return texts.where("text != ''").withColumn("position", F.monotonically_increasing_id())
+
+
+def _multiline_records(files: DataFrame, separator: str) -> DataFrame:
+    """The records of whole files. A file with line breaks inside quotes cannot be read in blocks."""
+    record = f"\\uFEFF?((?:{_cell(separator)}{separator})*+{_cell(separator)})"
+    return _records(files.withColumn("value", F.explode(F.regexp_extract_all("value", F.lit(record), 1))))
+
+
+def _cell(separator: str) -> str:
+    """The pattern of a cell. A quote that is not at its start, or is never closed, is plain text."""
+    return f'(?:"{_INSIDE_QUOTES}")?[^{separator}\\n]*+'
+
+
+def _ends_inside_quotes(line: Column, separator: str) -> Column:
+    finished_cells = f'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+{separator})*+'
+    return line.contains('"') & line.rlike(f'^{finished_cells}"{_INSIDE_QUOTES}\\z')
+
+
 def _split(line: Column, separator: str) -> Column:
     """The line's cells, still quoted. Lines without a quote skip the regular expression."""
-    cell = f'((?:"(?:[^"]++|"")*+")?[^{separator}]*+){separator}'
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(cell), 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({_cell(separator)}){separator}"), 1)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.regexp_replace(cell, '^"((?:[^"]++|"")*+)"', "$1"), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"'), inner).otherwise(cell)

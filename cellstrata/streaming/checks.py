@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,15 @@ def quality_report(bronze: DataFrame, silver: DataFrame, checked_at: datetime) -
     return report.withColumn("verdict", _verdict(F.expr("bronze_duplicates + silver_duplicates + orphans > 0")))
 
 
+def log_quality(bronze: DataFrame, silver: DataFrame, checked_at: datetime) -> str:
+    """Log the report in the words that :func:`alert_history` looks for, and return its verdict."""
+    figures = quality_report(bronze, silver, checked_at).first().asDict()
+    verdict = figures.pop("verdict")
+    level = logging.WARNING if verdict == ALERT else logging.INFO
+    logging.getLogger(f"cellstrata.{QUALITY_MODULE}").log(level, "%s%s %s", VERDICT_PREFIX, verdict, figures)
+    return verdict
+
+
 def orphans(bronze: DataFrame) -> DataFrame:
     """The landed events whose newest copy is rejected, with the reasons."""
     newest = events.normalise(events.newest_copies(bronze, copies=F.count("*")))

@@ -32,13 +32,15 @@ def decode(messages: DataFrame) -> DataFrame:
     """Replace ``payload`` by ``readable`` and the nine fields, which are null unless it is one JSON object.
 
     Spark stops reading after the first JSON value and would overlook what trails it. So the payload
-    is parsed as the first of two array elements, and counts only if the second one is reached.
-    Readings are taken as variants, so that text in place of a number spoils no other field.
+    is parsed as the first of two array elements, and counts only if the second one, which holds the
+    payload's hash, comes next. Readings are taken as variants, so that text in place of a number
+    spoils no other field.
     """
     schema = ", ".join(f"{name}: {'variant' if name in READINGS else 'string'}" for name in FIELDS)
-    pair = F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), f"array<struct<{schema}>>", _STRICT_JSON)
+    wrapped = F.expr("""concat('[', payload, ',{"event_id":"', xxhash64(payload), '"}]')""")
+    pair = F.from_json(wrapped, f"array<struct<{schema}>>", _STRICT_JSON)
     others = [column for column in messages.columns if column != "payload"]
-    event = F.expr("if(size(pair) = 2 AND get(pair, 1) IS NULL, get(pair, 0), NULL)")
+    event = F.expr("if(get(pair, 1).event_id = string(xxhash64(payload)), get(pair, 0), NULL)")
     fields = [
         f"try_cast(to_json(event.{name}) AS double) AS {name}" if name in READINGS else f"event.{name}"
         for name in FIELDS

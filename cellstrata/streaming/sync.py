@@ -7,13 +7,14 @@ lack, and gold is recomputed from silver, so a run that stopped between two writ
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellstrata.errors import MissingInputError
 from cellstrata.functions.times import EPOCH, as_utc, from_epoch_micros
 from cellstrata.operators.grouping import keep_greatest
 from cellstrata.operators.staging import small_frame, stage, staging_scope
@@ -25,6 +26,8 @@ from cellstrata.warehouse.tables import CHECKPOINTS, EVENT_TABLES, EVENTS_CLEAN,
 
 logger = logging.getLogger(__name__)
 
+LAYERS = ("bronze", "silver", "gold")
+
 # The silver step's row in the checkpoint table.
 JOB_NAME = "bronze_to_silver_network_events"
 # How far behind its watermark the silver step looks, and how far back gold is recomputed.
@@ -60,20 +63,33 @@ class StageCounts(NamedTuple):
         return self.before - self.deleted + self.inserted
 
 
-def sync(warehouse: Warehouse, messages: DataFrame, run: Run, before_step: Callable[[str], None] | None = None) -> None:
-    """Run all steps in order. A step that fails, or a ``before_step`` that raises, stops the later ones."""
+def sync(
+    warehouse: Warehouse,
+    messages: DataFrame | None,
+    run: Run,
+    layers: Collection[str] = LAYERS,
+    before_write: Callable[[Table], None] | None = None,
+) -> None:
+    """Bring the given layers up to date, in order. Only bronze needs the stream of ``messages``.
+
+    A step that fails stops the later ones. So does ``before_write``, if it raises when it is told the
+    table that comes next.
+    """
+    if messages is None and "bronze" in layers:
+        raise MissingInputError("Landing events needs a stream of messages")
     for table in EVENT_TABLES:
         warehouse.create(table)
-    steps = {
-        "bronze": lambda: land_topic(warehouse, messages, run),
-        "silver": lambda: merge_clean_events(warehouse, run),
-        "watermark": lambda: store_watermark(warehouse, run),
-        "gold": lambda: refresh_hourly(warehouse, run),
-    }
-    for name, step in steps.items():
-        if before_step:
-            before_step(name)
-        step()
+    steps = (
+        ("bronze", EVENTS_RAW, lambda: land_topic(warehouse, messages, run)),
+        ("silver", EVENTS_CLEAN, lambda: merge_clean_events(warehouse, run)),
+        ("silver", CHECKPOINTS, lambda: store_watermark(warehouse, run)),
+        ("gold", EVENTS_HOURLY, lambda: refresh_hourly(warehouse, run)),
+    )
+    for layer, table, step in steps:
+        if layer in layers:
+            if before_write:
+                before_write(table)
+            step()
 
 
 def land_topic(warehouse: Warehouse, messages: DataFrame, run: Run) -> StageCounts:
@@ -152,6 +168,7 @@ def refresh_hourly(warehouse: Warehouse, run: Run) -> StageCounts:
 
 
 def _silver_watermark(warehouse: Warehouse) -> datetime:
+    warehouse.create(EVENTS_CLEAN)
     return _latest(warehouse.read(EVENTS_CLEAN), "ingested_at") or EPOCH
 
 

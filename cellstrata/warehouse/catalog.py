@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,5 +59,5 @@ class Catalog:
 
 
 def quoted(text: str) -> str:
-    """The text as a SQL literal, for statements that accept no parameters."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """The text as a SQL literal, for statements that accept no parameters. ``$`` would start a variable."""
+    return "'" + re.sub(r"['\\$]", lambda special: f"\\u{ord(special[0]):04x}", text) + "'"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,7 +37,7 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(column.split() for column in self.ddl.split(","))
+        return dict(column.split() for column in re.split(r",\s+", self.ddl))
 
     @property
     def columns(self) -> list[str]:

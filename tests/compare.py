@@ -50,6 +50,8 @@ def _in_utc(value):
 def _same(column: str, got, wanted) -> bool:
     if not (isinstance(got, float) and isinstance(wanted, float)):
         return got == wanted
+    if math.isnan(wanted):
+        return math.isnan(got)
     # The arc cosine magnifies the last bit of a cosine, the more the shorter the distance is.
     noise = 0.02 / max(wanted, 0.1) if column.endswith("distance_m") else 1e-9
     return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=0.0101 if column == "distancia_antena_m" else noise)
