@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +40,11 @@ def relocate(logs: DataFrame, area: Box, offset: tuple[float, float], start: dat
     )
 
 
-def repeat_daily(logs: DataFrame, period: Period) -> DataFrame:
-    """Copy each log at every ``day_offset`` that the period has, up to the period's last second."""
-    copies = logs.withColumn("day_offset", F.explode(F.sequence(F.lit(0), F.lit(len(period.days) - 1))))
-    shifted = copies.withColumn("timestamp_log", F.col("timestamp_log") + F.make_dt_interval("day_offset"))
-    return shifted.where(F.col("timestamp_log") <= local_time(datetime.combine(period.last, time(23, 59, 59))))
+def repeat(logs: DataFrame, every: timedelta, copies: int, until: datetime) -> DataFrame:
+    """Repeat each log at regular intervals, numbered from 0 in ``copy``, as far as ``until``."""
+    repeated = logs.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    shifted = repeated.withColumn("timestamp_log", F.col("timestamp_log") + F.lit(every) * F.col("copy"))
+    return shifted.where(F.col("timestamp_log") <= local_time(until))
 
 
 def apply_storm(lines: DataFrame, storm: Period = STORM) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +92,9 @@ def replicate_logs_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repeat the logs day after day until the campaign ends."""
     readings = ["timestamp_log", "phone_number", "rsrp", "latitude", "longitude"]
     logs = read_silver(spark, source_dir, LOGS, ["silver_row_id", *readings])
-    return campaign.repeat_daily(logs, CAMPAIGN).select("silver_row_id", "day_offset", *readings)
+    last_second = datetime.combine(CAMPAIGN.last, time(23, 59, 59))
+    repeated = campaign.repeat(logs, timedelta(days=1), len(CAMPAIGN.days), last_second)
+    return repeated.selectExpr("silver_row_id", "copy AS day_offset", *readings)
 
 
 def storm_window_log_update(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from cellstrata.errors import UnusableDataError
 from cellstrata.functions.technology import TOWER_TECHNOLOGY
 from cellstrata.functions.times import parse_day
 from cellstrata.operators.grouping import keep_greatest
-from cellstrata.operators.nearest import nearest_site
+from cellstrata.operators.nearest import Search, nearest_site
 from cellstrata.operators.staging import checkpoint
 from cellstrata.warehouse.tables import TOWER_KEY
 
@@ -55,7 +55,7 @@ def serving_towers(towers: DataFrame) -> DataFrame:
     return current.rows
 
 
-def with_nearest_tower(points: DataFrame, serving: DataFrame) -> DataFrame:
+def with_nearest_tower(points: DataFrame, serving: DataFrame, search: Search | None = None) -> DataFrame:
     """Add ``tower_row_id``, the tower's key and ``distance_m`` for the nearest of :func:`serving_towers`."""
-    nearest = nearest_site(points, serving, "tower_row_id")
+    nearest = nearest_site(points, serving, "tower_row_id", search=search)
     return nearest.select(*points.columns, "site.*", "distance_m").drop("lat", "lon")

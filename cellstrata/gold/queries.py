@@ -13,7 +13,9 @@ from cellstrata.functions.times import local_day
 from cellstrata.gold import churn_risk, coverage, network_quality, views
 from cellstrata.gold.from_source import warehouse_with
 from cellstrata.gold.late_data import days_late, merge_late_lines
+from cellstrata.operators.nearest import Search
 from cellstrata.operators.staging import staging_scope
+from cellstrata.operators.tiles import search_by_tiles
 from cellstrata.session import map_together
 from cellstrata.silver.load import read_silver, read_silvers, to_silver
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS, TOWERS, Rules
@@ -30,11 +32,11 @@ def latest_tower_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.latest_towers(read_silver(spark, source_dir, TOWERS, coverage.TOWER_COLUMNS))
 
 
-def nearest_tower(spark: SparkSession, source_dir: str) -> DataFrame:
+def nearest_tower(spark: SparkSession, source_dir: str, search: Search | None = None) -> DataFrame:
     """Every radio log with its exactly nearest tower and the distance to it."""
     log_columns = ["silver_row_id", "timestamp_log", "phone_number", "latitude", "longitude"]
     silver = read_silvers(spark, source_dir, {LOGS: log_columns, TOWERS: coverage.TOWER_COLUMNS})
-    return coverage.with_nearest_tower(silver[LOGS], coverage.serving_towers(silver[TOWERS])).select(
+    return coverage.with_nearest_tower(silver[LOGS], coverage.serving_towers(silver[TOWERS]), search).select(
         F.col("silver_row_id").alias("log_row_id"),
         local_day("timestamp_log").alias("log_day"),
         "phone_number",
@@ -44,6 +46,11 @@ def nearest_tower(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def nearest_tower_by_tiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest towers by the search that otherwise serves only inventories too large to broadcast."""
+    return nearest_tower(spark, source_dir, search_by_tiles)
+
+
 def last_test_per_phone_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each phone's last test call of each day ended."""
     return network_quality.last_tests(read_silver(spark, source_dir, TESTS, network_quality.INPUTS[TESTS]))

@@ -29,8 +29,8 @@ def connected_components(edges: DataFrame) -> Staged:
     # Going backwards, each join is only as large as the graph was at that step.
     labels = steps.pop()
     for step in reversed(steps):
-        labels = checkpoint(relabel(step.rows, "label", labels))
-    return labels
+        labels = step._replace(rows=relabel(step.rows, "label", labels))
+    return checkpoint(labels.rows)
 
 
 def relabel(rows: DataFrame, column: str, labels: Staged) -> DataFrame:
@@ -45,6 +45,6 @@ def _simplified(edges: DataFrame) -> Staged:
 
 
 def _leaders(edges: DataFrame, seed: int) -> Staged:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b"))
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("first"))
-    return checkpoint(ends.groupBy("node").agg(F.min("first")["node"].alias("label")))
+    first_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS leader")
+    return checkpoint(ends.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS label")))

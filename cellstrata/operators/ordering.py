@@ -35,6 +35,18 @@ def total_before(rows: DataFrame, order: Sequence[str], weight: str, name: str)
     return ranged.repartitionById(range_count, "_range").withColumn(name, total).drop("_range", "_position")
 
 
+def number_among(chosen: DataFrame, everything: DataFrame, id_column: str, name: str, start: int = 1) -> DataFrame:
+    """Add ``name`` to a few rows: the place of their unique integer id among all ids, from ``start``.
+
+    The ids are first packed into words of 64 bits, so that only the words need sorting.
+    """
+    word, bit = F.shiftright(id_column, 6), F.expr(f"shiftleft(1L, int({id_column} & 63))")
+    words = everything.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"), F.count("*").alias("_ids"))
+    placed = chosen.withColumn("_word", word).join(total_before(words, ["_word"], "_ids", "_earlier"), "_word")
+    earlier_in_word = F.expr(f"bit_count(_bits & ~shiftleft(-1L, int({id_column} & 63)))")
+    return placed.select(*chosen.columns, (F.col("_earlier") + earlier_in_word + start).alias(name))
+
+
 def last_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add ``name``: the last non-null ``value`` among all earlier rows.
 

@@ -34,11 +34,14 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     """
     side = 2 * math.sin(reach_m / EARTH_RADIUS_M / 2) / _CUBES_PER_REACH
     position = on_sphere("lat", "lon")
-    indexes = [F.floor(position[axis] / side).alias(axis) for axis in AXES]
-    cubed = checkpoint(sites.withColumn("_cube", F.struct(*within, *indexes))).rows
+    address = [*within, *AXES]
+    placed = checkpoint(sites.withColumns({axis: F.floor(position[axis] / side) for axis in AXES})).rows
+    # A cube goes by the smallest id among its sites.
+    cubes = checkpoint(placed.groupBy(*address).agg(F.min(site_id).alias("_cube")))
+    cubed = lookup(placed, cubes.rows, address, cubes.size).select(*sites.columns, "_cube")
     positions = cubed.groupBy("_cube", "lat", "lon").agg(F.min(site_id).alias(site_id))
 
-    neighbours = _neighbouring_cubes(cubed.select("_cube").distinct())
+    neighbours = _neighbouring_cubes(cubes.rows, within)
     probes = lookup(positions, neighbours.rows, ["_cube"], neighbours.size).selectExpr(
         "_cube AS a", "_neighbour AS _cube", "lat AS latitude", "lon AS longitude"
     )
@@ -52,10 +55,9 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     return lookup(members, clusters.rows, ["_cube"], clusters.size).drop("_cube")
 
 
-def _neighbouring_cubes(cubes: DataFrame) -> Staged:
-    steps = ", ".join(f"struct({x} AS x, {y} AS y, {z} AS z)" for x, y, z in _STEPS)
-    neighbour = F.col("_cube")
-    for axis in AXES:
-        neighbour = neighbour.withField(axis, F.expr(f"_cube.{axis} + step.{axis}"))
-    around = cubes.selectExpr("_cube", f"explode(array({steps})) AS step").select("_cube", neighbour.alias("_neighbour"))
-    return checkpoint(around.join(cubes.withColumnRenamed("_cube", "_neighbour"), "_neighbour", "left_semi"))
+def _neighbouring_cubes(cubes: DataFrame, within: Sequence[str]) -> Staged:
+    steps = ", ".join(f"struct({x} AS dx, {y} AS dy, {z} AS dz)" for x, y, z in _STEPS)
+    around = cubes.selectExpr("*", f"inline(array({steps}))").selectExpr(
+        "_cube AS _neighbour", *within, *(f"{axis} + d{axis} AS {axis}" for axis in AXES)
+    )
+    return checkpoint(around.join(cubes, [*within, *AXES]).select("_cube", "_neighbour"))

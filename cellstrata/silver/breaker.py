@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from cellstrata.operators.staging import Staged, stage
 from cellstrata.silver.cleaning import destroyed_columns, is_damaged
 from cellstrata.silver.rules import Rules
 
+logger = logging.getLogger(__name__)
+
 LIMIT_PERCENT = 5
 EXAMPLES_PER_COLUMN = 5
 
@@ -28,6 +31,9 @@ def screen(parsed: DataFrame, rules: Rules) -> Staged:
         raise MissingInputError(f"{rules.name} has no lines")
     if _over_limit(staged.totals["damaged"], staged.size):
         breaches = column_damage(staged.rows, rules).where("breached").orderBy("place").collect()
+        if breaches and "raw" in parsed.columns:
+            for example in destroyed_examples(staged.rows, rules).collect():
+                logger.warning("Destroyed in %s: %s", rules.name, example.asDict())
         if breaches:
             shares = ", ".join(f"{row.destroyed_share:.1%} of {row.column_name}" for row in breaches)
             raise BreakerError(f"Cleaning {rules.name} would destroy {shares}; the limit is {LIMIT_PERCENT}%")

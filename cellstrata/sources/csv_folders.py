@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellstrata.errors import JobError
 from cellstrata.functions.times import clock_text
+from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import INGESTION_STAMP
 
 # Standard CSV quoting. By default Spark escapes with backslashes and trims the cells it writes.
 _VERBATIM = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_EXPORT_FILE = re.compile(r"part-\d+-.*\.csv|_SUCCESS|_temporary")
 
 
 def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> DataFrame:
-    """Write CSV with a header in place of an earlier export, and return the rows as read back."""
+    """Write CSV with a header in place of an earlier export, and return the rows as read back.
+
+    A folder that holds anything but an export is refused, so a mistaken path costs no data.
+    """
+    if not all(map(_EXPORT_FILE.fullmatch, filesystem.child_names(rows.sparkSession, folder))):
+        raise JobError(f"{folder} holds other files than an earlier export")
     rows.write.mode("overwrite").options(sep=separator, **_VERBATIM).csv(folder)
     reader = rows.sparkSession.read.options(sep=separator, multiLine=True, lineSep="\n", **_VERBATIM)
     return reader.schema(rows.schema).csv(folder)

@@ -58,7 +58,7 @@ def locate(spark: SparkSession, source_dir: str, name: str, *places: str) -> str
 
 
 def spread(rows: DataFrame, id_column: str) -> DataFrame:
-    """Give all cores work when the input has fewer splits than there are cores, as gzip files have."""
-    if rows.rdd.getNumPartitions() * 2 > rows.sparkSession.sparkContext.defaultParallelism:
+    """Give all cores work when the input has far fewer splits than there are cores, as gzip files have."""
+    if rows.rdd.getNumPartitions() * 4 > rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(id_column)

@@ -39,14 +39,14 @@ def decode(messages: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name}: {'variant' if name in READINGS else 'string'}" for name in FIELDS)
     wrapped = F.expr("""concat('[', payload, ',{"event_id":"', xxhash64(payload), '"}]')""")
     pair = F.from_json(wrapped, f"array<struct<{schema}>>", _STRICT_JSON)
-    others = [column for column in messages.columns if column != "payload"]
-    event = F.expr("if(get(pair, 1).event_id = string(xxhash64(payload)), get(pair, 0), NULL)")
     fields = [
-        f"try_cast(to_json(event.{name}) AS double) AS {name}" if name in READINGS else f"event.{name}"
+        f"try_cast(to_json(pair[0].{name}) AS double) AS {name}" if name in READINGS else f"pair[0].{name} AS {name}"
         for name in FIELDS
     ]
+    event = F.expr(f"if(get(pair, 1).event_id = string(xxhash64(payload)), struct({', '.join(fields)}), NULL)")
+    others = [column for column in messages.columns if column != "payload"]
     parsed = messages.withColumn("pair", pair).withColumn("event", once(event))
-    return parsed.selectExpr(*others, "event IS NOT NULL AS readable", *fields)
+    return parsed.selectExpr(*others, "event IS NOT NULL AS readable", "event.*")
 
 
 def identified(messages: DataFrame) -> DataFrame:

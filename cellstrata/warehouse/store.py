@@ -32,6 +32,9 @@ _VERSION = re.compile(r"v\d+")
 _COMPLETE = "_SCHEMA"
 _DROPPED = "_DROPPED"
 
+# For each table's home, the folder that this run has put in place there.
+_own_versions: dict[str, OwnFolder] = {}
+
 
 class Outcome(StrEnum):
     """What a load or a build did to its table."""
@@ -48,7 +51,6 @@ class Warehouse:
         self.spark = spark
         self.root = filesystem.qualified(spark, root)
         self.catalog = Catalog(spark, self.root, database)
-        self._own: dict[str, OwnFolder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -66,10 +68,13 @@ class Warehouse:
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table's rows; with ``days``, only those stored under these dates."""
-        rows = self.spark.read.schema(table.stored_ddl).parquet(self.location(table))
+        location = self.location(table)
+        folders = [location]
         if days is not None:
-            rows = rows.where(F.col(table.partition).isin(list(days)))
-        return rows.selectExpr(*table.columns)
+            # Naming the folders spares listing the files of all other days.
+            folders = [f"{location}/{table.partition}={day}" for day in set(days).intersection(self.days(table))]
+        reader = self.spark.read.schema(table.stored_ddl).option("basePath", location)
+        return reader.parquet(*folders).selectExpr(*table.columns)
 
     def read_since(self, table: Table, day: date) -> DataFrame:
         """The rows stored under ``day`` and later dates."""
@@ -125,7 +130,7 @@ class Warehouse:
             return
         self._supersede(table, _DROPPED)
         if not self.superseded(table):
-            self._own.pop(str(table)).remove()
+            _own_versions.pop(self._home(table)).remove()
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the table as a whole and return its row count. ``rows`` may read the old table."""
@@ -181,9 +186,12 @@ class Warehouse:
             if days:
                 self.replace_days(table, _merged(table, self.read(table, days), changes.rows))
 
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
+
     def _versions(self, table: Table) -> list[str]:
         """The table's numbered folders, newest first."""
-        home = f"{self.root}/{table.layer}/{table.name}"
+        home = self._home(table)
         names = filter(_VERSION.fullmatch, filesystem.child_names(self.spark, home))
         return [f"{home}/{name}" for name in sorted(names, key=_version_number, reverse=True)]
 
@@ -199,7 +207,7 @@ class Warehouse:
 
     def _supersede(self, table: Table, marker: str, fill: Callable[[str], None] | None = None) -> None:
         number = max(map(_version_number, self._versions(table)), default=0) + 1
-        folder = OwnFolder(self.spark, f"{self.root}/{table.layer}/{table.name}/v{number:06d}")
+        folder = OwnFolder(self.spark, f"{self._home(table)}/v{number:06d}")
         try:
             if fill:
                 fill(folder.location)
@@ -208,9 +216,10 @@ class Warehouse:
             folder.remove()
             raise
         self.catalog.follow(table, folder.location if marker == _COMPLETE else None)
-        if earlier := self._own.get(str(table)):
+        earlier = _own_versions.get(self._home(table))
+        if earlier and earlier.location != folder.location:
             earlier.remove()
-        self._own[str(table)] = folder
+        _own_versions[self._home(table)] = folder
 
 
 def stage_by_day(table: Table, rows: DataFrame) -> tuple[Staged, list[date]]:

@@ -6,7 +6,7 @@ import gzip
 import math
 import re
 import string
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from random import Random
 
 import pyarrow.parquet as pq
@@ -16,10 +16,11 @@ from cellstrata.bronze import campaign, queries
 from cellstrata.bronze.flat_export import TREATMENTS, export_flat
 from cellstrata.bronze.landing import land
 from cellstrata.district import AREA, BATCH_RUN_AT
-from cellstrata.errors import MissingInputError
+from cellstrata.errors import JobError, MissingInputError
 from cellstrata.functions.text import MISSING_MARKERS
 from cellstrata.silver.load import read_silver
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS
+from cellstrata.sources.csv_folders import write_csv
 from cellstrata.sources.datasets import DATASETS
 from cellstrata.sources.inputs import read_lines
 from tests.builders import raw_lines, records, silver
@@ -70,6 +71,22 @@ def test_the_register_is_read_from_gzip(spark, awkward_dir, tmp_path):
     assert_same_rows(counted_from_zero, queries.cell_register_country_extract(spark, awkward_dir))
 
 
+def test_an_export_replaces_an_earlier_one_but_no_other_files(spark, tmp_path):
+    write_csv(spark.range(5), str(tmp_path))
+    assert records(write_csv(spark.range(1), str(tmp_path))) == [(0,)]
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(JobError, match="other files"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_logs_repeat_at_any_interval_up_to_the_cut_off(spark):
+    repeated = campaign.repeat(silver(spark, LOGS, {}), timedelta(days=3.3), 5, datetime(2026, 1, 27, 0, 24))
+    assert records(repeated, "copy", "string(timestamp_log)") == [
+        (0, "2026-01-20 10:00:00"), (1, "2026-01-23 17:12:00"), (2, "2026-01-27 00:24:00"),
+    ]
+
+
 def test_an_axis_without_spread_cannot_be_rescaled(spark):
     logs = silver(spark, LOGS, {"latitude": "10"}, {"latitude": "20"})
     moved = campaign.relocate(logs, AREA, (0, 0), datetime(2026, 1, 1))

@@ -15,7 +15,7 @@ from cellstrata.errors import JobError
 from cellstrata.operators.components import connected_components
 from cellstrata.operators.grouping import keep_greatest, top_per_key
 from cellstrata.operators.joins import lookup, unseen
-from cellstrata.operators.ordering import last_before, number_rows, total_before
+from cellstrata.operators.ordering import last_before, number_among, number_rows, total_before
 from cellstrata.operators.staging import shared_folder, small_frame, stage, staging_scope
 from cellstrata.session import run_together
 from tests.builders import records
@@ -46,6 +46,13 @@ def test_rows_are_numbered_in_code_point_order_with_nulls_last(rows, any_size):
     assert records(numbered, "number", "id") == [(n, row[1]) for n, row in enumerate(IN_ORDER, 2)]
 
 
+def test_a_few_rows_are_numbered_among_all_ids(spark, any_size):
+    ids = sorted({-(2**63), 2**63 - 1, *range(-70, 200), *Random(4).sample(range(10**12), 300)})
+    everything = small_frame(spark, zip(ids), "id bigint")
+    numbered = number_among(everything.where("id % 3 != 0"), everything, "id", "number", start=2)
+    assert records(numbered) == [(found, number) for number, found in enumerate(ids, 2) if found % 3]
+
+
 def test_running_total(rows, any_size):
     totals = accumulate((row[2] or 0 for row in IN_ORDER[:-1]), initial=0)
     expected = sorted((row[1], total) for row, total in zip(IN_ORDER, totals, strict=True))

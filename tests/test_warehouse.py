@@ -14,7 +14,6 @@ from cellstrata.operators.staging import small_frame, stage
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import Table
 from tests.builders import records, utc
-from tests.plans import physical_plan
 
 PLAIN = Table("silver", "plain", "name string, value bigint", key=("name",), never_empty=("value",))
 DAILY = Table("gold", "daily", "at timestamp, value bigint", key=("at",), by_day_of="at")
@@ -110,7 +109,8 @@ def test_reading_some_days_prunes_the_folders(warehouse, daily):
     warehouse.replace(DAILY, daily((MONDAY, 1), (TUESDAY, 2), (FRIDAY, 3)))
     recent = warehouse.read_since(DAILY, date(2026, 1, 20))
     assert records(recent, "value") == [(2,), (3,)]
-    assert "PartitionFilters: []" not in physical_plan(recent)
+    assert not any("2026-01-19" in file for file in recent.inputFiles())
+    assert warehouse.read(DAILY, [date(2030, 1, 1)]).isEmpty()
 
 
 def test_dropping_removes_the_files_of_this_run(warehouse, plain, tmp_path):
