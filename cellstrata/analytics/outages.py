@@ -39,7 +39,8 @@ def down_fraction(towers: DataFrame, baseline_day: date = STORM.first) -> DataFr
 def outage_episodes(towers: DataFrame) -> DataFrame:
     """One row per tower and run of consecutive days down. A tower has at most one row per day."""
     history = Window.partitionBy(*TOWER_KEY).orderBy("snapshot_day")
-    up_tomorrow = F.lead("status").over(history) & (F.datediff(F.lead("snapshot_day").over(history), "snapshot_day") == 1)
+    next_status, next_day = (F.lead(column).over(history) for column in ("status", "snapshot_day"))
+    up_tomorrow = next_status & (F.datediff(next_day, "snapshot_day") == 1)
     down = dated(towers).withColumn("up_tomorrow", up_tomorrow).where(~F.col("status"))
     # Within a run, the date and the row number grow in step.
     runs = down.withColumn("run", F.unix_date("snapshot_day") - F.row_number().over(history))

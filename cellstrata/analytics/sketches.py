@@ -41,5 +41,5 @@ def signal_percentiles(logs: DataFrame) -> DataFrame:
     return (
         readings.dropna(subset="value")
         .groupBy("log_day", "technology", "measure")
-        .agg(F.count("*").alias("value_count"), *(estimates[place].alias(name) for place, name in enumerate(PERCENTILES)))
+        .agg(F.count("*").alias("value_count"), *(estimates[n].alias(name) for n, name in enumerate(PERCENTILES)))
     )

@@ -1,6 +1,7 @@
 WITH whereabouts AS (
     SELECT phone_number AS telefone, timestamp_log::DATE AS data_referencia,
-        arg_max(if(latitude > 39.75, 'Norte', 'Sul') || if(longitude > -8.80e0, '-Leste', '-Oeste'), silver_row_id) AS zona
+        arg_max(if(latitude > 39.75, 'Norte', 'Sul') || if(longitude > -8.80e0, '-Leste', '-Oeste'), silver_row_id)
+            AS zona
     FROM silver_network_logs GROUP BY ALL
 )
 SELECT dia, zona, count(estado_antena) AS antennas, count(*) FILTER (NOT estado_antena) AS antennas_down,

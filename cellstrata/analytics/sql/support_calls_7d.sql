@@ -5,7 +5,8 @@ WITH totals AS (
     WHERE dataset = 'cdr_customers' AND phone_number IS NOT NULL AND custserv_calls IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY phone_number, file_day ORDER BY line_id DESC) = 1
 ), rises AS (
-    SELECT *, greatest(custserv_calls::BIGINT - lag(custserv_calls) OVER (PARTITION BY phone_number ORDER BY file_day), 0)
+    SELECT *, greatest(custserv_calls::BIGINT - lag(custserv_calls)
+        OVER (PARTITION BY phone_number ORDER BY file_day), 0)
         AS new_calls
     FROM totals
 )

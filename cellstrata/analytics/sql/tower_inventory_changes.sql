@@ -4,7 +4,8 @@ WITH steps AS (
     QUALIFY earlier IS NOT NULL
 ), compared AS (
     SELECT later, mcc, net, area, cell, unit,
-        any_value(status) FILTER (snapshot_day = earlier) AS was_up, any_value(status) FILTER (snapshot_day = later) AS is_up
+        any_value(status) FILTER (snapshot_day = earlier) AS was_up,
+        any_value(status) FILTER (snapshot_day = later) AS is_up
     FROM tower_snapshots JOIN steps ON snapshot_day IN (earlier, later)
     GROUP BY ALL
 )

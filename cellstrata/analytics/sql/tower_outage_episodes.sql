@@ -11,6 +11,7 @@ WITH states AS (
 SELECT opening.mcc, opening.net, opening.area, opening.cell, opening.unit, opening.snapshot_day AS first_day,
     min(closing.snapshot_day) AS last_day, min(closing.snapshot_day - opening.snapshot_day + 1)::INTEGER AS days_down,
     arg_min(closing.up_next, closing.snapshot_day) AS repaired
-FROM down AS opening JOIN down AS closing ON closing.tower = opening.tower AND closing.snapshot_day >= opening.snapshot_day
+FROM down AS opening JOIN down AS closing
+    ON closing.tower = opening.tower AND closing.snapshot_day >= opening.snapshot_day
 WHERE opening.starts AND closing.ends
 GROUP BY ALL

@@ -39,7 +39,8 @@ def phase_comparison(network_mart: DataFrame, storm: Period = STORM) -> DataFram
         drop_rate_pct(F.sum("telefones_sucesso"), F.sum("telefones_falha")).alias("drop_rate_pct"),
     )
     calm = F.max(F.when(F.col("phase") == "before", F.col("mean_rsrp")))
-    return phases.withColumn("rsrp_change", F.col("mean_rsrp") - calm.over(Window.partitionBy("zona", "tecnologia_rede")))
+    same_network = Window.partitionBy("zona", "tecnologia_rede")
+    return phases.withColumn("rsrp_change", F.col("mean_rsrp") - calm.over(same_network))
 
 
 def impact_by_zone(

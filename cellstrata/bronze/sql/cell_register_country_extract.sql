@@ -8,7 +8,8 @@ SELECT line_id, nullif(fields[1], '') AS radio,
 FROM (
     SELECT line_id, string_split(line_text, ',') AS fields,
         [regexp_extract(field, '^[[:space:]]*([+-]?\d+)[[:space:]]*$', 1) FOR field IN fields] AS whole,
-        [regexp_extract(field, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+))[[:space:]]*$', 1) FOR field IN fields] AS fractional
+        [regexp_extract(field, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+))[[:space:]]*$', 1) FOR field IN fields]
+            AS fractional
     FROM cell_register
 )
 WHERE len(fields) <= 14 AND mcc = 268

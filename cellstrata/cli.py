@@ -13,16 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cellstrata.bronze.inspection import file_structure
-from cellstrata.bronze.landing import land
 from cellstrata.errors import JobError, StructureError
 from cellstrata.functions.times import as_utc
 from cellstrata.gold import network_quality, views
 from cellstrata.gold.late_data import merge_late_lines
 from cellstrata.plans import layers
-from cellstrata.plans.batch import run_batch
-from cellstrata.quality import reports
+from cellstrata.plans.batch import run_batch, run_landing
 from cellstrata.quality.contracts import CONTRACTS, validate_stored
-from cellstrata.session import map_together, start_session
+from cellstrata.session import start_session
 from cellstrata.sources import datasets
 from cellstrata.sources.deliveries import scan_delivery
 from cellstrata.sources.inputs import read_lines
@@ -70,9 +68,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _land(spark: SparkSession, options: Options) -> None:
     """Land the raw datasets in daily CSV folders and profile them."""
-    lines = {dataset.name: read_lines(spark, options.source, dataset) for dataset in datasets.DATASETS}
-    map_together(spark, lambda dataset: land(lines[dataset.name], dataset, options.bronze, options.at), datasets.DATASETS)
-    reports.log_report("Bronze profile", reports.bronze_profile(*lines.values()))
+    run_landing(spark, options.source, options.bronze, options.at)
 
 
 def _inspect(spark: SparkSession, options: Options) -> None:

@@ -81,6 +81,11 @@ def from_epoch_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
+def in_micros(span: timedelta) -> int:
+    """A span in the unit of ``unix_micros``. Spark's own intervals would follow the session's summer time."""
+    return span // timedelta(microseconds=1)
+
+
 def clock_text(moment: datetime) -> str:
     """The UTC wall clock of ``moment``, as in ``2026-02-11 00:00:00``."""
     return as_utc(moment).replace(tzinfo=None).isoformat(sep=" ")

@@ -127,7 +127,8 @@ def _radio_conditions(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     Logs are first summed per phone. That makes the phones distinct, and shrinks a phone with very
     many logs before it is joined with its test result.
     """
-    readings = {name: plausible(reading) for name, reading in MEANS.items()} | {"distancia_antena_m": F.col("distance_m")}
+    readings = {name: plausible(reading) for name, reading in MEANS.items()}
+    readings["distancia_antena_m"] = F.col("distance_m")
     per_phone = logs.withColumns(readings).groupBy(*TOWER_KEY, "day", "phone_number").agg(
         *(F.sum(millionths(F.col(name))).alias(f"sum_{name}") for name in readings),
         *(F.count(name).alias(f"count_{name}") for name in readings),

@@ -36,7 +36,8 @@ def score_churn(churn_mart: DataFrame, customers: DataFrame, model_dir: str) ->
         F.avg("qualidade_audio_mos").alias("mean_mos"),
         F.min("qualidade_audio_mos").alias("worst_mos"),
     )
-    sides = customers.select(F.col("phone_number").alias("telefone"), is_held_out(F.col("silver_row_id")).alias("held_out"))
+    held_out = is_held_out(F.col("silver_row_id")).alias("held_out")
+    sides = customers.select(F.col("phone_number").alias("telefone"), held_out)
     examples = histories.join(sides, "telefone").withColumn("label", F.col("desistencia").cast("double"))
     rows, area = classify(examples, FEATURES, model_dir)
     logger.info("Churn model saved in %s; held-out area under the ROC curve: %s", model_dir, area)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellstrata.analytics.mobility import with_preceding
@@ -17,7 +18,7 @@ logger = logging.getLogger(__name__)
 READINGS = ("rsrp", "rsrq", "sinr", "velocity_kmh")
 
 # Readings further apart than this belong to different trips.
-HORIZON = "INTERVAL 15 MINUTES"
+HORIZON = timedelta(minutes=15)
 
 FEATURES = (
     "rsrp",
@@ -40,11 +41,13 @@ def score_handovers(logs: DataFrame, towers: DataFrame, model_dir: str) -> Score
     within the horizon. Whole phones are held out, so that no trip lies on both sides of the split.
     """
     state = ["timestamp_log", "tower_row_id", "distance_m", *READINGS]
-    served = stage(with_nearest_tower(logs, serving_towers(towers)).select("silver_row_id", "phone_number", *state)).rows
-    with_past = with_preceding(served, ["silver_row_id"], state, "previous").withColumn("newest_first", -F.col("silver_row_id"))
-    examples = with_preceding(with_past, ["newest_first"], ["timestamp_log", "tower_row_id"], "next").withColumns({
-        "previous": F.expr(f"if(timestamp_log - previous.timestamp_log <= {HORIZON}, previous, NULL)"),
-        "label": F.expr(f"if(next.timestamp_log - timestamp_log <= {HORIZON}, double(next.tower_row_id != tower_row_id), NULL)"),
+    served = with_nearest_tower(logs, serving_towers(towers)).select("silver_row_id", "phone_number", *state)
+    with_past = with_preceding(stage(served).rows, ["silver_row_id"], state, "previous")
+    backwards = with_past.withColumn("newest_first", -F.col("silver_row_id"))
+    trips = with_preceding(backwards, ["newest_first"], ["timestamp_log", "tower_row_id"], "next")
+    examples = trips.withColumns({
+        "previous": _within_horizon("previous"),
+        "label": (_within_horizon("next")["tower_row_id"] != F.col("tower_row_id")).cast("double"),
         "held_out": is_held_out(F.xxhash64("phone_number")),
     })
     rows, area = classify(examples.drop("next", "newest_first"), FEATURES, model_dir)
@@ -59,3 +62,7 @@ def score_handovers(logs: DataFrame, towers: DataFrame, model_dir: str) -> Score
         "score AS handover_probability",
     )
     return Scored(scored, area)
+
+
+def _within_horizon(neighbour: str) -> Column:
+    return F.when(F.abs(F.col(f"{neighbour}.timestamp_log") - F.col("timestamp_log")) <= HORIZON, F.col(neighbour))

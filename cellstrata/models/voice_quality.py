@@ -41,4 +41,5 @@ def estimate_mos(tests: DataFrame, model_dir: str) -> Scored:
     error = RegressionEvaluator().evaluate(held_out.withColumn("prediction", estimate)) if held_out else None
     logger.info("Voice quality model saved in %s; held-out root mean squared error: %s", model_dir, error)
     split = F.when(F.isnull("mos"), "unlabelled").when(F.col("held_out"), "held_out").otherwise("train")
-    return Scored(output.select("silver_row_id", split.alias("split_name"), "mos", estimate.alias("predicted_mos")), error)
+    rows = output.select("silver_row_id", split.alias("split_name"), "mos", estimate.alias("predicted_mos"))
+    return Scored(rows, error)

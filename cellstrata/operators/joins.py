@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cellstrata.operators.staging import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.cellstrata.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 500_000
 
 # A key with more than this share of the rows is hot, and gets one salt for each such share. That
 # bounds the hot keys by 10,000 and their salts by 20,000, whatever the size of the data.

@@ -53,7 +53,8 @@ def search(tree: dict, group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> n
 
     # The law of cosines decides, so that sites at mirrored positions tie exactly.
     sites, at = tree["leaves"][node], point[:, None]
-    cosine = here[at, 2] * tree["vectors"][sites, 2] + np.cos(lat)[at] * tree["cos"][sites] * np.cos(tree["lon"][sites] - lon[at])
+    cosine = np.cos(lat)[at] * tree["cos"][sites] * np.cos(tree["lon"][sites] - lon[at])
+    cosine += here[at, 2] * tree["vectors"][sites, 2]
     cosine = np.where(tree["vectors"][sites, 3] == here[at, 3], cosine.clip(-1, 1), -np.inf)
     starts = np.flatnonzero(np.diff(point, prepend=-1))
     best = np.maximum.reduceat(cosine.max(axis=1), starts)

@@ -23,8 +23,8 @@ from cellstrata.operators.tiles import search_by_tiles
 
 Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-# Every Python worker holds its own copy of the tree, so a site weighs as much as several joined rows.
-_ROWS_PER_SITE = 4
+# Every Python worker holds its own copy of the tree, so a site weighs more than a joined row.
+_ROWS_PER_SITE = 2
 
 # Tasks carry the tree's code with them, so executors do not need this package.
 cloudpickle.register_pickle_by_value(kd_tree)
@@ -74,5 +74,6 @@ def search_by_tree(points: DataFrame, sites: DataFrame, within: Sequence[str]) -
         return pa.array(found, mask=~known)
 
     searchable = F.when(has_position("latitude", "longitude"), F.col("_group"))
-    matched = with_group(points).withColumn("_id", once(nearest_id(searchable, F.radians("latitude"), F.radians("longitude"))))
+    winner = nearest_id(searchable, F.radians("latitude"), F.radians("longitude"))
+    matched = with_group(points).withColumn("_id", once(winner))
     return matched.join(F.broadcast(sites.select("_id", "site")), "_id", "left").select(*points.columns, "site")

@@ -53,7 +53,8 @@ def search_by_tiles(
     """Add to each point the ``site`` of the nearest of the sites, which have ``_id``, ``lat`` and ``lon``."""
     is_located = has_position("latitude", "longitude")
     site = F.struct(F.col("_id").alias("id"), on_sphere("lat", "lon").alias("position"), "site")
-    index = _TileIndex(points.where(is_located), sites.select(*within, "lat", "lon", site.alias("_site")), within, tiling)
+    candidates = sites.select(*within, "lat", "lon", site.alias("_site"))
+    index = _TileIndex(points.where(is_located), candidates, within, tiling)
 
     # The lists are sorted by id, so the first of the greatest cosines wins.
     winner = F.expr("get(_list, int(array_position(_cosines, array_max(_cosines))) - 1).site")

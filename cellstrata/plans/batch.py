@@ -1,4 +1,4 @@
-"""The nightly batch: raw lines to silver to gold, with the checks in between."""
+"""The nightly runs: raw data to bronze, and bronze to silver to gold, with the checks in between."""
 
 from __future__ import annotations
 
@@ -7,15 +7,19 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+
+from cellstrata.bronze.landing import land
 from cellstrata.gold.churn_risk import build_churn_risk
 from cellstrata.gold.network_quality import build_network_quality
 from cellstrata.operators.staging import staging_scope
 from cellstrata.plans.layers import set_up_gold, set_up_silver
-from cellstrata.quality.reports import gold_report, log_report, silver_report
+from cellstrata.quality.reports import bronze_profile, gold_report, log_report, silver_report
 from cellstrata.session import map_together
 from cellstrata.silver.load import load_silver
 from cellstrata.silver.rules import ALL_RULES
-from cellstrata.sources.inputs import require_lines
+from cellstrata.sources.datasets import DATASETS, Dataset
+from cellstrata.sources.inputs import read_lines, require_lines
 from cellstrata.warehouse.store import Outcome, Warehouse
 from cellstrata.warehouse.tables import CHURN_RISK, NETWORK_QUALITY, Table
 
@@ -27,6 +31,17 @@ class BatchResult(NamedTuple):
     failed_checks: list[str]
 
 
+def run_landing(spark: SparkSession, source_dir: str, bronze_dir: str, run_at: datetime) -> list[str]:
+    """Land the four datasets in daily CSV folders, profile what is there, and return the failed checks."""
+
+    def land_dataset(dataset: Dataset) -> DataFrame:
+        return land(read_lines(spark, source_dir, dataset), dataset, bronze_dir, run_at)
+
+    with staging_scope():
+        landed = map_together(spark, land_dataset, DATASETS)
+    return log_report("Bronze profile", bronze_profile(*landed))
+
+
 def run_batch(
     warehouse: Warehouse, source_dir: str, run_at: datetime, before_write: Callable[[Table], None] | None = None
 ) -> BatchResult:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstrata.district import BATCH_RUN_AT
-from cellstrata.operators.staging import small_frame, staging_scope
+from cellstrata.operators.staging import scratch_folder, small_frame, staging_scope
 from cellstrata.plans import layers
-from cellstrata.plans.batch import run_batch
+from cellstrata.plans.batch import run_batch, run_landing
 from cellstrata.silver.load import read_silver
 from cellstrata.silver.rules import CUSTOMERS, TESTS, TOWERS
 from cellstrata.sources.inputs import read_table
@@ -38,9 +38,14 @@ def batch_medallion_run(spark: SparkSession, source_dir: str) -> DataFrame:
     stopped = Warehouse.scratch(spark)
     with suppress(PlannedStop):
         run_batch(stopped, source_dir, BATCH_RUN_AT, _stop_before(TESTS.table, TOWERS.table))
-    restarted = Warehouse(spark, stopped.root)
-    stages = {"completed": lambda warehouse: run_batch(warehouse, source_dir, BATCH_RUN_AT)}
-    return _counts_after(restarted, stages, BATCH_TABLES).select("layer", "table_name", "row_count")
+    return _batch_counts(Warehouse(spark, stopped.root), source_dir)
+
+
+def raw_to_gold_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the raw datasets as daily CSV folders, run the batch from those files, and count every table's rows."""
+    bronze_dir = scratch_folder(spark, "bronze")
+    run_landing(spark, source_dir, bronze_dir, BATCH_RUN_AT)
+    return _batch_counts(Warehouse.scratch(spark), bronze_dir)
 
 
 def ensure_layers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,6 +129,11 @@ def _warehouse_with_customers(spark: SparkSession, source_dir: str) -> Warehouse
     return warehouse
 
 
+def _batch_counts(warehouse: Warehouse, source_dir: str) -> DataFrame:
+    stages = {"loaded": lambda target: run_batch(target, source_dir, BATCH_RUN_AT)}
+    return _counts_after(warehouse, stages, BATCH_TABLES).select("layer", "table_name", "row_count")
+
+
 def _counts_after(
     warehouse: Warehouse, stages: Mapping[str, Callable[[Warehouse], object]], tables: Sequence[Table]
 ) -> DataFrame:

@@ -6,7 +6,8 @@ FROM (
             count(*) - count(DISTINCT (id_antena_conectada, data_hora)) AS unique_key,
             count(*) FILTER (potencia_rsrp NOT BETWEEN -140 AND -44) AS rsrp_range,
             count(*) - count(torre_latitude + torre_longitude) AS coordinates_present,
-            count(*) FILTER (gold_row_id IS NULL OR data_hora IS NULL OR id_antena_conectada IS NULL) AS required_columns
+            count(*) FILTER (gold_row_id IS NULL OR data_hora IS NULL OR id_antena_conectada IS NULL)
+                AS required_columns
         FROM gold_network_quality_daily
     ) UNPIVOT (violations FOR rule_name IN (unique_key, rsrp_range, coordinates_present, required_columns))
     UNION ALL

@@ -1,6 +1,7 @@
 SELECT row_number() OVER (ORDER BY parsed_time, texts['phone_number'] NULLS LAST) AS silver_row_id,
     parsed_time AS date_of_test,
-    CASE WHEN numbers['signal_dbm'] IS NOT NULL THEN least(greatest(numbers['signal_dbm'], -140), -30) END AS signal_dbm,
+    CASE WHEN numbers['signal_dbm'] IS NOT NULL
+        THEN least(greatest(numbers['signal_dbm'], -140), -30) END AS signal_dbm,
     if(numbers['speed_m_s'] < 0, 0, numbers['speed_m_s']) AS speed_m_s,
     if(numbers['distance_from_site_m'] < 0, 0, numbers['distance_from_site_m']) AS distance_from_site_m,
     numbers['call_test_duration_s'] AS duration_s,

@@ -139,7 +139,8 @@ def _origin() -> list[Column]:
 
 def _records(lines: DataFrame) -> DataFrame:
     """The non-empty lines without their carriage return. ``position`` is consecutive within a block."""
-    texts = lines.selectExpr("file", "block", r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS text")
+    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    texts = lines.select("file", "block", text.alias("text"))
     return texts.where("text != ''").withColumn("position", F.monotonically_increasing_id())
 
 

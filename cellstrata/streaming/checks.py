@@ -8,22 +8,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.times import as_utc, utc_day
+from cellstrata.functions.times import as_utc, in_micros, utc_day
 from cellstrata.operators.grouping import union_all
 from cellstrata.streaming import events
 
 ORPHAN_WINDOW = timedelta(hours=24)
 
 # The allowances of the silver step, the churn mart and the hourly table, shortest first.
-LATENESS_BANDS = {"within_hour": timedelta(hours=1), "within_3_days": timedelta(days=3), "within_7_days": timedelta(days=7)}
+LATENESS_BANDS = {
+    "within_hour": timedelta(hours=1),
+    "within_3_days": timedelta(days=3),
+    "within_7_days": timedelta(days=7),
+}
 
 # How the quality check signs and words its log lines.
 QUALITY_MODULE = "stream_quality"
 VERDICT_PREFIX = "Streaming QA: "
 ALERT, OK = "ALERTA", "OK"
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def quality_report(bronze: DataFrame, silver: DataFrame, checked_at: datetime) -> DataFrame:
     """One row with the repeated ids of both tables, the recent ids that silver lacks, and a verdict."""
@@ -67,7 +69,7 @@ def lateness_profile(silver: DataFrame) -> DataFrame:
     lateness = F.unix_micros("ingested_at") - F.unix_micros("event_time")
     band = F.when(lateness < 0, "ahead")
     for name, allowance in LATENESS_BANDS.items():
-        band = band.when(lateness <= allowance // _MICROSECOND, name)
+        band = band.when(lateness <= in_micros(allowance), name)
     return silver.groupBy(utc_day("ingested_at").alias("ingest_day"), band.otherwise("beyond").alias("band")).agg(
         F.count("*").alias("event_count"), F.unix_seconds(F.timestamp_micros(F.max(lateness))).alias("max_lateness_s")
     )

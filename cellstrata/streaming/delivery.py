@@ -8,8 +8,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellstrata.functions.times import in_micros
 from cellstrata.operators.grouping import union_all
-from cellstrata.operators.joins import lookup, unseen
+from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
 from cellstrata.operators.staging import stage
 from cellstrata.sources.streams import drain
@@ -76,13 +77,14 @@ def update_sendings(warehouse: Warehouse, job_logs: DataFrame, messages: DataFra
         news, days = stage_by_day(SIGHTINGS, counted.withColumn("batch_id", F.lit(batch_id)))
         if not days:
             return
-        warehouse.append(SIGHTINGS, unseen(news.rows, news.size, warehouse.read(SIGHTINGS, days), SIGHTINGS.key))
+        warehouse.insert_new(SIGHTINGS, news, days)
         affected = _with_adjacent(days)
         matched = match_arrivals(warehouse.read(SIGHTINGS, _with_adjacent(affected)))
         warehouse.replace_days(SENDINGS, matched.where(SENDINGS.day().isin(affected)))
 
-    sent_id = F.regexp_extract("log_text", "event_id=([^ ]*)", 1).alias("event_id")
-    sent = first_sendings(job_logs).select(sent_id, F.col("logged_at").alias("seen_at"), F.lit(False).alias("is_arrival"))
+    sent = first_sendings(job_logs).selectExpr(
+        "regexp_extract(log_text, 'event_id=([^ ]*)', 1) AS event_id", "logged_at AS seen_at", "false AS is_arrival"
+    )
     arrived = events.identified(messages).selectExpr("event_id", "received_at AS seen_at", "true AS is_arrival")
     for table in (SIGHTINGS, SENDINGS):
         warehouse.create(table)
@@ -99,7 +101,7 @@ def match_arrivals(sightings: DataFrame) -> DataFrame:
     moment = F.unix_micros("seen_at")
     # At equal times a span opens before the messages and closes after them.
     ends = [
-        F.struct((moment + shift // timedelta(microseconds=1)).alias("moment"), F.lit(turn).alias("turn"))
+        F.struct((moment + in_micros(shift)).alias("moment"), F.lit(turn).alias("turn"))
         for shift, turn in ((EARLIEST_ARRIVAL, -1), (LATEST_ARRIVAL, 1))
     ]
     distinct = sightings.groupBy("event_id", "seen_at", "is_arrival").agg(F.sum("copies").alias("copies"))
@@ -112,7 +114,11 @@ def match_arrivals(sightings: DataFrame) -> DataFrame:
     sendings = sendings.agg(F.min("earlier").alias("earlier"), (F.max("earlier") - F.min("earlier")).alias("arrivals"))
     firsts = timeline.rows.where("is_arrival").select("earlier", "seen_at")
     return lookup(sendings, firsts, ["earlier"], timeline.totals["messages"], "left").selectExpr(
-        "event_id", "sent_at", "arrivals", "if(arrivals > 0, seen_at, NULL) AS first_received_at", "arrivals = 0 AS lost"
+        "event_id",
+        "sent_at",
+        "arrivals",
+        "if(arrivals > 0, seen_at, NULL) AS first_received_at",
+        "arrivals = 0 AS lost",
     )
 
 

@@ -43,7 +43,8 @@ def decode(messages: DataFrame) -> DataFrame:
         f"try_cast(to_json(pair[0].{name}) AS double) AS {name}" if name in READINGS else f"pair[0].{name} AS {name}"
         for name in FIELDS
     ]
-    event = F.expr(f"if(get(pair, 1).event_id = string(xxhash64(payload)), struct({', '.join(fields)}), NULL)")
+    is_readable = "get(pair, 0) IS NOT NULL AND get(pair, 1).event_id = string(xxhash64(payload))"
+    event = F.expr(f"if({is_readable}, struct({', '.join(fields)}), NULL)")
     others = [column for column in messages.columns if column != "payload"]
     parsed = messages.withColumn("pair", pair).withColumn("event", once(event))
     return parsed.selectExpr(*others, "event IS NOT NULL AS readable", "event.*")

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.times import utc_hour
+from cellstrata.functions.times import in_micros, utc_hour
 from cellstrata.gold.coverage import with_nearest_tower
 from cellstrata.operators.joins import unseen
 from cellstrata.operators.staging import stage
@@ -22,13 +22,20 @@ from cellstrata.warehouse.tables import Table
 
 ALLOWED_LATENESS = timedelta(days=7)
 
-# Sums instead of means, so that a batch can be added. ``batch_id`` is the last batch that was.
-HOURLY_TOTALS = Table(
+# What each batch added to each hour. The hourly table is recomputed from it, so a replay is harmless.
+HOURLY_INCREMENTS = Table(
+    "silver",
+    "live_hourly_increments",
+    """bucket_hour timestamp, network_type string, batch_id bigint, event_count bigint, rsrp_sum double,
+    sinr_sum double, sinr_count bigint, poor_signal_count bigint, newest_event timestamp""",
+    key=("bucket_hour", "network_type", "batch_id"),
+    by_day_of="bucket_hour",
+)
+HOURLY = Table(
     "gold",
-    "live_hourly_totals",
-    """bucket_hour timestamp, network_type string, event_count bigint, rsrp_sum double, sinr_sum double,
-    sinr_count bigint, poor_signal_count bigint, newest_event timestamp, batch_id bigint""",
-    key=("bucket_hour", "network_type"),
+    "live_hourly",
+    """bucket_hour timestamp, network_type string, event_count bigint, avg_rsrp double, avg_sinr double,
+    poor_signal_count bigint, newest_event timestamp""",
     by_day_of="bucket_hour",
 )
 SERVED_EVENTS = Table(
@@ -47,14 +54,15 @@ TOWER_HOURLY = Table(
 )
 
 
-def update_hourly_totals(warehouse: Warehouse, messages: DataFrame) -> None:
-    """Add the new events to the stored hourly totals. Resends are remembered for seven days of event time."""
+def update_hourly(warehouse: Warehouse, messages: DataFrame) -> None:
+    """Count the new events into the stored hourly table. Resends are remembered for seven days of event time."""
 
     def add(seen: DataFrame, batch_id: int) -> None:
-        new = _hourly_totals(seen.where("first_batch = last_batch")).withColumn("batch_id", F.lit(batch_id))
-        increments, days = stage_by_day(HOURLY_TOTALS, new)
+        new = _increments(seen.where("first_batch = last_batch")).withColumn("batch_id", F.lit(batch_id))
+        increments, days = stage_by_day(HOURLY_INCREMENTS, new)
         if days:
-            warehouse.replace_days(HOURLY_TOTALS, _added(warehouse.read(HOURLY_TOTALS, days), increments.rows))
+            warehouse.insert_new(HOURLY_INCREMENTS, increments, days)
+            warehouse.replace_days(HOURLY, _totals(warehouse.read(HOURLY_INCREMENTS, days)))
 
     # An aggregation takes the place of dropDuplicates, which would send all copies of a message to
     # one task. The extra hour keeps the oldest bucket that is still shown complete.
@@ -65,23 +73,16 @@ def update_hourly_totals(warehouse: Warehouse, messages: DataFrame) -> None:
         .groupBy("fingerprint", "event_time", "network_type", "rsrp", "sinr")
         .agg(F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch"))
     )
-    warehouse.create(HOURLY_TOTALS)
-    drain(seen, warehouse.progress_folder(HOURLY_TOTALS), add, mode="update")
+    for table in (HOURLY_INCREMENTS, HOURLY):
+        warehouse.create(table)
+    drain(seen, warehouse.progress_folder(HOURLY_INCREMENTS), add, mode="update")
 
 
 def recent_hours(warehouse: Warehouse) -> DataFrame:
     """The hourly figures for the seven days up to the newest event, in which no late event was dropped."""
-    totals = warehouse.read(HOURLY_TOTALS)
-    newest = totals.select(F.unix_micros(F.max("newest_event"))).scalar()
-    age = newest - F.unix_micros("bucket_hour")
-    return totals.where(age <= ALLOWED_LATENESS // timedelta(microseconds=1)).select(
-        "bucket_hour",
-        "network_type",
-        "event_count",
-        F.try_divide("rsrp_sum", "event_count").alias("avg_rsrp"),
-        F.try_divide("sinr_sum", "sinr_count").alias("avg_sinr"),
-        "poor_signal_count",
-    )
+    hours = warehouse.read(HOURLY)
+    age = hours.select(F.unix_micros(F.max("newest_event"))).scalar() - F.unix_micros("bucket_hour")
+    return hours.where(age <= in_micros(ALLOWED_LATENESS)).drop("newest_event")
 
 
 def update_tower_hourly(warehouse: Warehouse, messages: DataFrame, serving: DataFrame) -> None:
@@ -115,7 +116,7 @@ def _fingerprinted(messages: DataFrame) -> DataFrame:
     return events.accepted(events.identified(messages).withColumn("fingerprint", F.unhex(F.sha2(F.to_json(sent), 256))))
 
 
-def _hourly_totals(new_events: DataFrame) -> DataFrame:
+def _increments(new_events: DataFrame) -> DataFrame:
     return new_events.groupBy(utc_hour("event_time").alias("bucket_hour"), "network_type").agg(
         F.count("*").alias("event_count"),
         F.sum("rsrp").alias("rsrp_sum"),
@@ -126,10 +127,11 @@ def _hourly_totals(new_events: DataFrame) -> DataFrame:
     )
 
 
-def _added(stored: DataFrame, increments: DataFrame) -> DataFrame:
-    """The stored totals plus the increments, except those that a failed attempt has already added."""
-    due = increments.join(stored, [*HOURLY_TOTALS.key, "batch_id"], "left_anti")
-    sums = ("event_count", "rsrp_sum", "sinr_sum", "sinr_count", "poor_signal_count")
-    return stored.unionByName(due).groupBy(*HOURLY_TOTALS.key).agg(
-        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in ("newest_event", "batch_id"))
+def _totals(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("bucket_hour", "network_type").agg(
+        F.sum("event_count").alias("event_count"),
+        F.try_divide(F.sum("rsrp_sum"), F.sum("event_count")).alias("avg_rsrp"),
+        F.try_divide(F.sum("sinr_sum"), F.sum("sinr_count")).alias("avg_sinr"),
+        F.sum("poor_signal_count").alias("poor_signal_count"),
+        F.max("newest_event").alias("newest_event"),
     )

@@ -109,7 +109,7 @@ def stream_hourly_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aggregate the topic by hour and network type as it arrives, stopping after each instalment."""
     warehouse = Warehouse.scratch(spark)
     for messages in replay(read_table(spark, source_dir, TOPIC), "received_at"):
-        live.update_hourly_totals(warehouse, messages)
+        live.update_hourly(warehouse, messages)
     return live.recent_hours(warehouse)
 
 

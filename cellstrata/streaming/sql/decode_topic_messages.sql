@@ -7,6 +7,7 @@ SELECT message_id, body IS NOT NULL AS readable,
     try_cast(json_extract(body, 'longitude')::VARCHAR AS DOUBLE) AS longitude,
     body ->> 'event_time' AS event_time
 FROM (
-    SELECT message_id, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN try_cast(payload AS JSON) END AS body
+    SELECT message_id, CASE WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT'
+        THEN try_cast(payload AS JSON) END AS body
     FROM network_events
 )

@@ -10,7 +10,8 @@ FROM (
             '^[[:space:]]*(\d{4}-\d\d-\d\d)(?:[T ]((?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9})?)?)'
                 || '(?:Z|([+-])(\d\d):([0-5]\d))?)?[[:space:]]*$',
             ['date', 'clock', 'sign', 'hours', 'minutes']) AS piece,
-        coalesce(if(piece['sign'] = '-', -1, 1) * (60 * try_cast(piece['hours'] AS INTEGER) + try_cast(piece['minutes'] AS INTEGER)), 0)
+        coalesce(if(piece['sign'] = '-', -1, 1)
+            * (60 * try_cast(piece['hours'] AS INTEGER) + try_cast(piece['minutes'] AS INTEGER)), 0)
             AS offset_minutes
     FROM (SELECT event_time_raw FROM network_events_raw UNION SELECT event_time FROM decode_topic_messages)
 )

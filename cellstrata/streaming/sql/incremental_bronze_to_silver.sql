@@ -9,5 +9,6 @@ WITH stored AS (
     WHERE ingested_at > coalesce((FROM stored), to_timestamp(0)) - INTERVAL 1 HOUR
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC, ingest_batch_id DESC) = 1 AND accepted
 )
-SELECT event_id, phone_number, device_id, network_type, rsrp, sinr, latitude, longitude, event_time, ingested_at, inserted
+SELECT event_id, phone_number, device_id, network_type, rsrp, sinr, latitude, longitude, event_time, ingested_at,
+    inserted
 FROM (FROM earlier UNION ALL FROM offered ANTI JOIN earlier USING (event_id))

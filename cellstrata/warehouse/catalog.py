@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellstrata.warehouse.tables import Table
 
+# The temporary views that this run has registered. Only those need to follow later writes.
+_temporary_views: set[str] = set()
+
 
 class Catalog:
     """Registers tables in a catalog ``database``, or as temporary views of the session without one.
@@ -29,6 +32,7 @@ class Catalog:
         name = self._name(table)
         if self._database is None:
             self._spark.read.schema(table.stored_ddl).parquet(location).createOrReplaceTempView(name)
+            _temporary_views.add(name)
             return name
         layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         self._spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -40,7 +44,7 @@ class Catalog:
     def follow(self, table: Table, location: str | None) -> None:
         """Keep the table's name current after a write, or after a drop if ``location`` is None."""
         name = self._name(table)
-        if self._database is None and not self._spark.catalog.tableExists(name):
+        if self._database is None and name not in _temporary_views:
             return
         if location:
             self.register(table, location)

@@ -5,8 +5,8 @@ marks that folder complete, so readers see the old table or the new one and a fa
 nothing. Appends and day replacements go into the current folder through Spark's own committers.
 One job writes a table at a time.
 
-Folders that this run wrote are removed as soon as it supersedes them. Those of earlier runs are
-never removed; :meth:`Warehouse.superseded` lists them for the storage's retention policy.
+Numbered folders that this run wrote are removed as soon as it supersedes them. Those of earlier runs
+stay; :meth:`Warehouse.superseded` lists them for the storage's retention policy.
 """
 
 from __future__ import annotations
@@ -153,14 +153,15 @@ class Warehouse:
         self.catalog.follow(table, self.location(table))
         return written.get["size"]
 
-    def insert_new(self, table: Table, offered: Staged) -> int:
+    def insert_new(self, table: Table, offered: Staged, days: Iterable[date] | None = None) -> int:
         """Add the offered rows whose key the table lacks, and return their number.
 
         Stored rows never change, so repeating the call, even after half a write, doubles nothing.
+        Where the key fixes a row's day, give the rows' ``days`` and no other day is read.
         """
         rows = offered.rows
         if not self.create(table):
-            rows = unseen(rows, offered.size, self.read(table), table.key)
+            rows = unseen(rows, offered.size, self.read(table, days), table.key)
         return self.append(table, rows) if offered.size else 0
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date] = ()) -> int:

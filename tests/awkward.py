@@ -25,7 +25,9 @@ ABSENT = [None, "", "-", " ", "NA", "#N/A N/A", "1.#IND"]
 JUNK = ["5%", "1.234,5", "  ", "inf", "1e-05", "9" * 400, "\x015", "٣"]
 TEXTS = ['a;"b",c', " padded ", "línea\nnueva", "back\\slash\\", "#hash", "😀", "NULL", None]
 LABELS = ["LTE", " 4g", "5G/LTE", "WCDMA", "VoLTE", "voice lte", "HSPA+", "edge", "2", " 5 ", "wifi", "", None]
-MASTS = [(39.7, -8.9), (39.7, -8.7), (39.75, -8.8), (39.758, -8.8), (39.766, -8.8), (39.7755, -8.8), (50, 3), (39.6, -8.6)]
+MASTS = [(39.7, -8.9), (39.7, -8.7), (39.75, -8.8), (39.758, -8.8), (39.766, -8.8), (39.7755, -8.8)]
+MASTS += [(50, 3), (39.6, -8.6)]
+RUN_TIMES = ["2026-01-21 12:00", "2026-01-22 00:20", "2026-01-27 11:20", "2026-01-27 12:20", "2026-01-28 12:00"]
 POSITIONS = [(39.71, -8.81)] * 4 + [(39.75, -8.8), (0, 0), (-39.7, 171.1), (90, 0), (397.5, -8.7), (39.76, -8.79)]
 
 
@@ -150,7 +152,7 @@ def _event(random: Random, around: str) -> dict:
 def _event_tables(random: Random) -> dict[str, pa.Table]:
     landed, messages, logs = [], [], []
     for number in range(300):
-        run_at = random.choice(["2026-01-21 12:00", "2026-01-22 00:20", "2026-01-27 11:20", "2026-01-27 12:20", "2026-01-28 12:00"])
+        run_at = random.choice(RUN_TIMES)
         event = _event(random, run_at)
         event["event_time_raw"] = event.pop("event_time")
         if number % 20 == 0:
@@ -161,7 +163,8 @@ def _event_tables(random: Random) -> dict[str, pa.Table]:
         sent_at = random.choice(["2026-01-29 00:00", "2026-01-31 23:30", "2026-02-01 00:00", "2026-02-05 00:00"])
         event = _event(random, sent_at)
         event["event_id"] += random.choice(["", "+"])
-        text = json.dumps(event | random.choice([{}] * 12 + [{"sinr": "7"}, {"event_id": None}, {"phone_number": 912345678}]))
+        oddity = random.choice([{}] * 12 + [{"sinr": "7"}, {"event_id": None}, {"phone_number": 912345678}])
+        text = json.dumps(event | oddity)
         for _ in range(random.choice([0, 1, 1, 1, 2])):
             delay = timedelta(seconds=random.choice([-60.000001, -60, 0, 0, 3600, 3600.000001]))
             received = random.choice([text] * 30 + [text[:-1], text + "x", f"[{text}]", "null", "", None])
@@ -183,12 +186,14 @@ def _event_tables(random: Random) -> dict[str, pa.Table]:
     return {
         "network_events_raw": pa.Table.from_pylist(landed),
         "network_events": pa.Table.from_pylist(messages),
-        "job_logs": pa.Table.from_pylist(
-            [{"logged_at": utc(at), "module_name": module, "log_level": "INFO", "log_text": text} for at, module, text in logs]
-        ),
-        "streaming_checkpoints": pa.Table.from_pylist(
-            [{"job_name": job, "last_silver_watermark": mark, "updated_at": utc("2026-01-27")} for job, mark in jobs.items()]
-        ),
+        "job_logs": pa.Table.from_pylist([
+            {"logged_at": utc(at), "module_name": module, "log_level": "INFO", "log_text": text}
+            for at, module, text in logs
+        ]),
+        "streaming_checkpoints": pa.Table.from_pylist([
+            {"job_name": job, "last_silver_watermark": mark, "updated_at": utc("2026-01-27")}
+            for job, mark in jobs.items()
+        ]),
     }
 
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import shutil
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -69,6 +71,15 @@ def silver(spark: SparkSession, rules: Rules, *changes: Mapping) -> DataFrame:
     return to_silver(raw_lines(spark, rules, *changes), rules)
 
 
+def copy_keeping(source_dir: str, folder: Path, kept_ids: Mapping[str, list[int]]) -> str:
+    """A copy of the source folder in which some tables keep only the given lines."""
+    shutil.copytree(source_dir, folder)
+    for name, ids in kept_ids.items():
+        file = folder / f"{name}.parquet"
+        pq.write_table(pq.read_table(file).filter(pc.field("line_id").isin(ids)), file)
+    return str(folder)
+
+
 def payload(event_id: str | None, **changes) -> str:
     return json.dumps({"event_id": event_id, **SOUND_EVENT, **changes})
 

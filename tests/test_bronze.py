@@ -101,11 +101,13 @@ def test_the_flat_export_accounts_for_every_cell(spark, awkward_dir):
         if dataset is LOGS.dataset:
             lines = [line for line in lines if "latitude" in line and "longitude" in line]
         cells = [line[name] for line in lines for name in TREATMENTS[dataset.name].numeric if name in line]
-        cells = [re.sub(" dBm| dB| Mbps| km/h", "", c) if dataset is LOGS.dataset else c.replace(",", ".") for c in cells]
+        old, new = (" dBm| dB| Mbps| km/h", "") if dataset is LOGS.dataset else (",", ".")
+        cells = [re.sub(old, new, cell) for cell in cells]
         number = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
         values = [float(c) for c in cells if number.fullmatch(c.strip(string.whitespace)) and math.isfinite(float(c))]
 
-        rows_out = {"cdr_customers": len({tuple(line.items()) for line in lines}), "call_tests": 0}.get(dataset.name, len(lines))
+        distinct = len({tuple(line.items()) for line in lines})
+        rows_out = {"cdr_customers": distinct, "call_tests": 0}.get(dataset.name, len(lines))
         total = pytest.approx(sum(values)) if values else None
         assert found[dataset.name] == (table.num_rows, rows_out, len(values), len(cells) - len(values), total)
 

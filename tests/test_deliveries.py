@@ -28,7 +28,9 @@ from tests.compare import assert_same_rows
 
 HEADER = ";".join(CALL_TESTS.headers.values())
 DRIFTING = {
-    "bronze/call_tests/day=2026-01-20/a.csv": ' MOS ;phone_number;mos;Note;_ingested_at\r\n1;"p;""1""";2;x;t\r\n\r\n3;NA\r\n',
+    "bronze/call_tests/day=2026-01-20/a.csv": (
+        ' MOS ;phone_number;mos;Note;_ingested_at\r\n1;"p;""1""";2;x;t\r\n\r\n3;NA\r\n'
+    ),
     "bronze/call_tests/day=2026-01-20/B+ é%41.csv": '\n"Phone_Number";MOS\n six 6.1" ;4;surplus\n \n;\n"";5',
     "bronze/call_tests/day=2026-01-20/_late.csv": 'MOS;Phone_Number\n6;"two\r\n\nlines"\r\n7;after\n',
     "bronze/call_tests/../../outside:1.csv": "MOS\n8\n",
@@ -85,7 +87,8 @@ def test_structure_of_drifting_files(archive):
 
 def test_archived_paths_cannot_leave_their_folder(spark, tmp_path):
     paths = ["../escaped.csv", "/rooted.csv", "a/../../escaped.csv", "a//b.csv", "a/b.csv"]
-    unpack(small_frame(spark, [(path, "x") for path in paths], "file_path string, file_text string"), str(tmp_path / "root"))
+    archive = small_frame(spark, [(path, "x") for path in paths], "file_path string, file_text string")
+    unpack(archive, str(tmp_path / "root"))
     assert len(list((tmp_path / "root").rglob("*.csv"))) == len(list(tmp_path.rglob("*.csv"))) == len(paths)
 
 

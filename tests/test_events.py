@@ -73,7 +73,8 @@ def test_fields_of_the_wrong_kind_spoil_no_other_field(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    kafka = small_frame(spark, [(7, FIRST.at, payload("é").encode())], "offset bigint, timestamp timestamp, value binary")
+    columns = "offset bigint, timestamp timestamp, value binary"
+    kafka = small_frame(spark, [(7, FIRST.at, payload("é").encode())], columns)
     assert records(events.decode(as_messages(kafka)), "message_id", "received_at", "event_id") == [(7, FIRST.at, "é")]
 
 
@@ -141,14 +142,14 @@ def test_empty_event_tables_pass_the_quality_check(warehouse, caplog):
 
 def test_hourly_totals_survive_resends_late_events_and_a_replayed_batch(warehouse, topic, crash_after):
     newest = payload("a", event_time="2026-02-08T10:00")
-    live.update_hourly_totals(warehouse, topic.send(newest, newest))
+    live.update_hourly(warehouse, topic.send(newest, newest))
 
     differing = payload("a", event_time="2026-02-08T10:00", rsrp=-120, sinr=None)
     just_in_time, too_late = payload("b", event_time="2026-02-01T10:00"), payload("c", event_time="2026-02-01T09:59")
     crash_after("replace_days")
     with pytest.raises(Crash):
-        live.update_hourly_totals(warehouse, topic.send(newest, differing, just_in_time, too_late))
-    live.update_hourly_totals(warehouse, topic.send(just_in_time, payload("d", event_time="2026-02-01T10:30")))
+        live.update_hourly(warehouse, topic.send(newest, differing, just_in_time, too_late))
+    live.update_hourly(warehouse, topic.send(just_in_time, payload("d", event_time="2026-02-01T10:30")))
 
     assert records(live.recent_hours(warehouse)) == [
         (utc("2026-02-01 10:00"), "LTE", 2, -90, 10, 0), (utc("2026-02-08 10:00"), "LTE", 2, -105, 10, 1),
@@ -174,9 +175,10 @@ def test_a_sending_is_lost_until_its_message_arrives(spark, warehouse, topic, tm
     delivery.update_sendings(warehouse, job_logs.add(sent("a")), topic.send(payload("b"), at="2026-02-01 23:29"))
     assert records(warehouse.read(delivery.SENDINGS), "event_id", "lost") == [("a", True)]
 
+    topic.send(payload("a"), payload("a"), at="2026-02-02 00:30")
     crash_after("append")
     with pytest.raises(Crash):
-        delivery.update_sendings(warehouse, job_logs.stream(), topic.send(payload("a"), payload("a"), at="2026-02-02 00:30"))
+        delivery.update_sendings(warehouse, job_logs.stream(), topic.stream())
     delivery.update_sendings(warehouse, job_logs.add(sent("a"), sent("b")), topic.stream())
     assert records(warehouse.read(delivery.SENDINGS), "event_id", "arrivals", "first_received_at", "lost") == [
         ("a", 2, utc("2026-02-02 00:30"), False), ("b", 1, utc("2026-02-01 23:29"), False),

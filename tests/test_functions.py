@@ -57,13 +57,15 @@ def test_european_text(spark):
 
 def test_rounded_means_agree_with_decimal_arithmetic(spark):
     random = Random(1)
-    groups = {n: [Decimal(random.randint(-14000, 14000)) / 100 for _ in range(random.choice([2, 4, 50]))] for n in range(400)}
+    sizes = random.choices([2, 4, 50], k=400)
+    groups = {n: [Decimal(random.randint(-14000, 14000)) / 100 for _ in range(size)] for n, size in enumerate(sizes)}
     groups[400] = [Decimal("3.01"), Decimal("3.02")] * 20_000
     groups[401] = [Decimal("3.0149999"), Decimal("3.0150001")]
     rows = small_frame(spark, [(n, float(v)) for n, values in groups.items() for v in values], "n int, v double")
     means = rows.repartition(5).groupBy("n").agg(numbers.two_decimals(numbers.exact_mean(F.col("v"))))
     cent = Decimal("0.01")
-    assert dict(records(means)) == {n: float((sum(v) / len(v)).quantize(cent, ROUND_HALF_UP)) for n, v in groups.items()}
+    expected = {n: float((sum(values) / len(values)).quantize(cent, ROUND_HALF_UP)) for n, values in groups.items()}
+    assert dict(records(means)) == expected
 
 
 def test_churn_spellings(spark):
@@ -73,10 +75,10 @@ def test_churn_spellings(spark):
 
 
 def test_status_and_result_are_false_unless_known_to_be_good(spark):
-    assert evaluate(spark, flags.parse_tower_status, [" Live\n", "o\N{KELVIN SIGN}", "inactive", None]) == {
-        " Live\n": True, "o\N{KELVIN SIGN}": False, "inactive": False, None: False,
-    }
-    assert evaluate(spark, flags.parse_test_result, ["Passed", "DROP", None]) == {"Passed": True, "DROP": False, None: False}
+    statuses = {" Live\n": True, "o\N{KELVIN SIGN}": False, "inactive": False, None: False}
+    results = {"Passed": True, "DROP": False, None: False}
+    assert evaluate(spark, flags.parse_tower_status, statuses) == statuses
+    assert evaluate(spark, flags.parse_test_result, results) == results
 
 
 @pytest.mark.parametrize(
@@ -89,7 +91,8 @@ def test_status_and_result_are_false_unless_known_to_be_good(spark):
     ],
 )
 def test_each_source_has_its_own_precedence(spark, vocabulary, classes):
-    expected = dict(zip(["5G/LTE", "WCDMA", "voice lte", "HSPA+", " 2 ", "Unregistered", None], classes.split(), strict=True))
+    labels = ["5G/LTE", "WCDMA", "voice lte", "HSPA+", " 2 ", "Unregistered", None]
+    expected = dict(zip(labels, classes.split(), strict=True))
     assert evaluate(spark, vocabulary.classify, expected) == expected
 
 
@@ -133,7 +136,8 @@ def test_instants(spark):
 
 def test_utc_days_and_hours_also_before_the_epoch(spark):
     late, early = utc("2026-01-20 23:59:59.999999"), utc("1969-12-31 23:59:59.5")
-    assert evaluate(spark, times.utc_day, [late, early], "timestamp") == {late: date(2026, 1, 20), early: date(1969, 12, 31)}
+    days = evaluate(spark, times.utc_day, [late, early], "timestamp")
+    assert days == {late: date(2026, 1, 20), early: date(1969, 12, 31)}
     hours = evaluate(spark, times.utc_hour, [late, early], "timestamp")
     assert hours == {late: utc("2026-01-20 23:00"), early: utc("1969-12-31 23:00")}
 

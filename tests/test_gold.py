@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import shutil
 from datetime import date
 
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,7 +18,7 @@ from cellstrata.quality import contracts, evolution
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS, TOWERS
 from cellstrata.warehouse.store import Outcome
 from cellstrata.warehouse.tables import CHURN_RISK, NETWORK_QUALITY
-from tests.builders import raw_lines, records, silver
+from tests.builders import copy_keeping, raw_lines, records, silver
 from tests.compare import assert_same_rows, run_sql
 
 DAY_1, DAY_2 = date(2026, 1, 20), date(2026, 1, 21)
@@ -47,15 +44,6 @@ def towers(spark):
     return silver(spark, TOWERS, {}, {"snapshot_date": "2026-01-21"})
 
 
-def copy_keeping(source_dir, folder, kept_ids):
-    """A copy of the source folder in which some tables keep only the given lines."""
-    shutil.copytree(source_dir, folder)
-    for name, ids in kept_ids.items():
-        file = folder / f"{name}.parquet"
-        pq.write_table(pq.read_table(file).filter(pc.field("line_id").isin(ids)), file)
-    return str(folder)
-
-
 @pytest.mark.parametrize("build", [build_network_quality, build_churn_risk])
 def test_a_mart_needs_its_silver_tables(warehouse, build):
     with pytest.raises(MissingInputError, match="silver"):

@@ -40,9 +40,12 @@ def scattered(seed: int, count: int) -> np.ndarray:
 
 
 def frames(spark, points, sites, groups=1):
+    def frame(positions, columns):
+        return small_frame(spark, [(n, n % groups, *position) for n, position in enumerate(positions)], columns)
+
     return (
-        small_frame(spark, [(n, n % groups, *p) for n, p in enumerate(points)], "n int, day int, latitude double, longitude double"),
-        small_frame(spark, [(n, n % groups, *s) for n, s in enumerate(sites)], "id bigint, day int, lat double, lon double"),
+        frame(points, "n int, day int, latitude double, longitude double"),
+        frame(sites, "id bigint, day int, lat double, lon double"),
     )
 
 
@@ -52,7 +55,8 @@ def test_the_nearest_site_is_that_of_brute_force(spark, search, groups):
     sites = scattered(1, 300)
     points = np.concatenate([scattered(2, 1000), [(39.74, -8.81)] * 500, [(0, 0), (397.5, -8.7), (-1e6, 1e9)]])
     within = ["day"] if groups > 1 else []
-    found = records(nearest_site(*frames(spark, points, sites, groups), "id", within, search), "n", "site.id", "distance_m")
+    nearest = nearest_site(*frames(spark, points, sites, groups), "id", within, search)
+    found = records(nearest, "n", "site.id", "distance_m")
 
     same_group = np.arange(len(points))[:, None] % groups == np.arange(len(sites)) % groups
     expected = np.where(same_group, distances(points, sites), np.inf)

@@ -60,7 +60,8 @@ def test_running_total(rows, any_size):
 
 
 def test_last_value_is_carried_across_ranges(rows, any_size):
-    carried = accumulate([None, *(row[2] for row in IN_ORDER[:-1])], lambda last, value: last if value is None else value)
+    earlier = [None, *(row[2] for row in IN_ORDER[:-1])]
+    carried = accumulate(earlier, lambda last, value: last if value is None else value)
     expected = sorted((row[1], last) for row, last in zip(IN_ORDER, carried, strict=True))
     assert records(last_before(rows, ["key", "id"], "value", "last"), "id", "last") == expected
 

@@ -9,10 +9,13 @@ import pytest
 
 from cellstrata.cli import main, named_queries
 from cellstrata.errors import MissingInputError
+from cellstrata.plain_sql import plain_sql
 from cellstrata.plans import layers
+from cellstrata.plans.queries import raw_to_gold_run
 from cellstrata.silver.rules import ALL_RULES, TESTS, TOWERS
 from cellstrata.warehouse import tables
-from tests.builders import Topic, line_table, payload, records
+from tests.builders import Topic, copy_keeping, line_table, payload, records
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -29,7 +32,7 @@ def run(spark):
     return lambda *arguments: main([str(argument) for argument in arguments], spark)
 
 
-def test_from_raw_tables_over_csv_folders_to_published_views(spark, run, source, warehouse, monkeypatch, tmp_path, caplog):
+def test_from_raw_tables_over_csv_to_published_views(spark, run, source, warehouse, monkeypatch, tmp_path, caplog):
     bronze, staging, at = tmp_path / "bronze", tmp_path / "staging", ("--warehouse", warehouse.root)
     assert run("land", "--source", source, "--bronze", bronze) == 0
     assert run("inspect", "--bronze", bronze) == 0
@@ -51,6 +54,13 @@ def test_from_raw_tables_over_csv_folders_to_published_views(spark, run, source,
     assert [table for table in tables.BATCH_TABLES if not warehouse.exists(table)] == list(tables.GOLD_LAYER)
 
 
+def test_the_way_over_csv_loses_only_lines_without_a_day(spark, awkward_dir, tmp_path):
+    landed = run_sql(plain_sql("line_days"), awkward_dir).group_by("dataset").aggregate([("line_id", "list")])
+    kept_ids = {row["dataset"]: row["line_id_list"] for row in landed.to_pylist()}
+    expected = run_sql(plain_sql("batch_medallion_run"), copy_keeping(awkward_dir, tmp_path / "landed", kept_ids))
+    assert_same_rows(raw_to_gold_run(spark, awkward_dir), expected)
+
+
 def test_a_breach_stops_the_batch_before_gold(run, source, warehouse):
     # A made-up corrupted cell.
     pq.write_table(line_table(TESTS, [{"mos": "#####"}]), source / "call_tests.parquet")

@@ -68,7 +68,8 @@ def test_the_last_sound_line_wins_whole(spark):
     last_ones = [{"phone_number": "b", "day_mins": None}, {"phone_number": "b", "day_mins": "?"}]
     without_phone = [{"phone_number": "N/A"}, {"phone_number": "", "day_mins": "2"}]
     customers = silver(spark, CUSTOMERS, *earlier, *last_ones, *without_phone, {"phone_number": "b "})
-    assert records(customers, "silver_row_id", "phone_number", "day_mins") == [(1, "b", None), (2, "b ", 1), (3, None, 2)]
+    found = records(customers, "silver_row_id", "phone_number", "day_mins")
+    assert found == [(1, "b", None), (2, "b ", 1), (3, None, 2)]
 
 
 def test_optional_columns_may_be_absent(spark, warehouse):

@@ -146,7 +146,8 @@ def test_views_follow_every_kind_of_write(spark, daily, tmp_path, in_catalog):
     view = f"{database}.total" if database else "total"
 
     totals = []
-    for write, row in [(warehouse.replace, (MONDAY, 1)), (warehouse.append, (TUESDAY, 10)), (warehouse.replace_days, (MONDAY, 2))]:
+    writes = {warehouse.replace: (MONDAY, 1), warehouse.append: (TUESDAY, 10), warehouse.replace_days: (MONDAY, 2)}
+    for write, row in writes.items():
         write(DAILY, daily(row))
         totals.append(spark.table(view).first().total)
     assert totals == [1, 11, 12]
