@@ -41,7 +41,8 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, rules: Rules, run_at: da
         return Outcome.LOADED
 
     with staging_scope():
-        parsed = screen(parse(spread(lines, "line_id"), rules), rules)
+        needed = [*raw_columns_for(rules, rules.table.columns), "raw"]
+        parsed = screen(parse(spread(lines, "line_id"), rules).select(*needed), rules)
         logger.info("%d of %d lines of %s are damaged", parsed.totals["damaged"], parsed.size, rules.name)
         _, outcome = run_together(
             warehouse.spark,

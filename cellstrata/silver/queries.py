@@ -40,7 +40,7 @@ def silver_towers(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_logs_from_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the radio measurements from archived CSV files, each read by its own header."""
     lines = restore_delivery(read_table(spark, source_dir, "csv_drops"), LOGS.dataset).lines()
-    return _loaded(lines.withColumn("line_id", F.col("line_number")).drop("file_path", "line_number"), LOGS)
+    return _loaded(lines.withColumn("line_id", F.col("line_number")), LOGS)
 
 
 def quarantine_audit(spark: SparkSession, source_dir: str) -> DataFrame:

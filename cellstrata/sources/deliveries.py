@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from cellstrata.errors import MissingInputError
 from cellstrata.functions.text import ascii_lower, trimmed
+from cellstrata.functions.times import parse_day
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
-from cellstrata.operators.staging import Staged, small_frame, stage
+from cellstrata.operators.staging import Staged, checkpoint, small_frame, stage
 from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import INGESTION_STAMP, Dataset
 
@@ -34,9 +35,9 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 class Delivery:
     """The scanned CSV files of one dataset.
 
-    ``records`` are their non-empty lines. ``blocks`` has a row per file block, with the number of
-    its records and the text of its first one. ``path`` turns the URI in ``file`` into the
-    ``file_path`` by which files are named and ordered.
+    ``records`` are their non-empty lines, ``blocks`` counts those per file block, and ``heads`` has the
+    first of each file. ``path`` turns the URI in ``file`` into the ``file_path`` by which files are
+    named and ordered.
     """
 
     dataset: Dataset
@@ -44,17 +45,13 @@ class Delivery:
     path: Column
     records: DataFrame
     blocks: Staged
+    heads: Staged
 
     def files(self) -> DataFrame:
         """One row per file that has a header: ``file_path``, normalised ``headers`` and ``data_lines``."""
-        files = self.blocks.rows.groupBy("file").agg(
-            F.min("block").alias("header_block"),
-            F.min_by("first_text", "block").alias("header"),
-            (F.sum("records") - 1).alias("data_lines"),
-        )
-        cells = _split(F.col("header"), self.dataset.separator)
-        headers = F.transform(cells, lambda cell: ascii_lower(trimmed(_unquote(cell))))
-        return files.withColumns({"file_path": self.path, "headers": headers})
+        cells = F.slice("cells", 1, "width")
+        headers = F.transform(cells, lambda cell: ascii_lower(trimmed(F.coalesce(cell, F.lit("")))))
+        return self._split(self.heads.rows).withColumns({"file_path": self.path, "headers": headers})
 
     def listing(self) -> DataFrame:
         """The ``file_path`` of every file in Spark's file index, where empty files show up too."""
@@ -63,7 +60,7 @@ class Delivery:
         return small_frame(spark, zip(uris), "file string").select(self.path.alias("file_path"))
 
     def lines(self) -> DataFrame:
-        """One row per data line: ``file_path``, ``line_number``, and as text each column that some file has.
+        """One row per data line: ``file_path``, ``file_day``, ``line_number`` and the columns that some file has.
 
         Of repeated headers the last wins. ``line_id`` is among the columns only if every file has it.
         """
@@ -73,12 +70,18 @@ class Delivery:
         found = [column for column in headers if layout.totals[column] and (column != "line_id" or all_have_ids)]
 
         records = lookup(self.records, layout.rows, ["file", "block"], layout.size).where("position >= first_data")
-        picked = records.withColumn("cells", _split(F.col("text"), self.dataset.separator)).selectExpr(
+        return self._split(records).selectExpr(
             "file_path",
+            "file_day",
             f"earlier_lines + position - first_data + {FIRST_LINE_NUMBER} AS line_number",
             *(f"get(cells, places.{column}) AS {column}" for column in found),
         )
-        return picked.withColumns({column: _unquote(F.col(column)) for column in found})
+
+    def _split(self, records: DataFrame) -> DataFrame:
+        """Add the array ``cells``, as long as the widest header. Empty and absent cells are null."""
+        schema = ", ".join(f"cell_{place} string" for place in range(self.heads.totals["widest"] or 1))
+        parsed = F.from_csv("text", schema, {"sep": self.dataset.separator, "escape": '"'})
+        return records.withColumn("parsed", parsed).withColumn("cells", F.array("parsed.*")).drop("parsed")
 
     def _block_layout(self, headers: Mapping[str, str]) -> Staged:
         """Per block: where its data starts, how many data lines come earlier, and each column's place."""
@@ -94,34 +97,26 @@ class Delivery:
             "records - int(block = header_block) AS data_lines",
             f"struct({', '.join(places)}) AS places",
         )
+        blocks = blocks.withColumn("file_day", parse_day(F.regexp_extract("file_path", r".*/day=([^/]+)/", 1)))
         layout = total_before(blocks, ["file_path", "block"], "data_lines", "earlier_lines")
-        return stage(layout, **{column: F.count(f"places.{column}") for column in headers})
+        return checkpoint(layout, **{column: F.count(f"places.{column}") for column in headers})
 
 
 def scan_delivery(spark: SparkSession, folder: str, dataset: Dataset, path: Column | None = None) -> Delivery:
     """Scan all ``.csv`` files under ``folder``. Fails if there is none."""
-    no_file = MissingInputError(f"{dataset.name} has no CSV file under {folder}")
-    if not filesystem.exists(spark, folder):
-        raise no_file
-    text = _reader(spark).option("lineSep", "\n").text(folder)
-    runs_on = _ends_inside_quotes(F.col("text"), dataset.separator)
-    lines = stage(_records(text.select("value", *_origin())), unfinished=F.count_if(runs_on))
-    if lines.size == 0 and not text.inputFiles():
-        raise no_file
-
-    records = lines.rows
-    if lines.totals["unfinished"]:
-        # These files are among those that Spark has just listed, so their names fit in memory.
-        affected = F.col("file").isin([row.file for row in records.where(runs_on).select("file").distinct().collect()])
-        whole = _reader(spark).text(folder, wholetext=True).select("value", *_origin()).where(affected)
-        records = records.where(~affected).unionByName(stage(_multiline_records(whole, dataset.separator)).rows)
-
-    blocks = records.groupBy("file", "block").agg(
-        F.count("*").alias("records"),
-        F.min("position").alias("first_position"),
-        F.min_by("text", "position").alias("first_text"),
+    records = _scan_records(spark, folder, dataset)
+    counts = F.count("*").alias("records"), F.min("position").alias("first_position")
+    blocks = checkpoint(records.groupBy("file", "block").agg(*counts))
+    starts = blocks.rows.groupBy("file").agg(
+        F.min("block").alias("block"),
+        F.min_by("first_position", "block").alias("position"),
+        (F.sum("records") - 1).alias("data_lines"),
     )
-    return Delivery(dataset, folder, decoded_uri() if path is None else path, records, stage(blocks))
+    separator = dataset.separator
+    width = F.regexp_count(F.concat("text", F.lit(separator)), F.lit(_cell(separator) + separator))
+    heads = lookup(records, starts, ["file", "block", "position"], blocks.size).withColumn("width", width)
+    heads = checkpoint(heads.withColumnRenamed("block", "header_block"), widest=F.max("width"))
+    return Delivery(dataset, folder, decoded_uri() if path is None else path, records, blocks, heads)
 
 
 def decoded_uri(uri: Column | str = "file") -> Column:
@@ -133,6 +128,24 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
 
 
+def _scan_records(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    no_file = MissingInputError(f"{dataset.name} has no CSV file under {folder}")
+    if not filesystem.exists(spark, folder):
+        raise no_file
+    text = _reader(spark).option("lineSep", "\n").text(folder)
+    runs_on = _ends_inside_quotes(F.col("text"), dataset.separator)
+    lines = stage(_records(text.select("value", *_origin())), unfinished=F.count_if(runs_on))
+    if lines.size == 0 and not text.inputFiles():
+        raise no_file
+    if not lines.totals["unfinished"]:
+        return lines.rows
+
+    # These files are among those that Spark has just listed, so their names fit in memory.
+    affected = F.col("file").isin([row.file for row in lines.rows.where(runs_on).select("file").distinct().collect()])
+    whole = _reader(spark).text(folder, wholetext=True).select("value", *_origin()).where(affected)
+    return lines.rows.where(~affected).unionByName(stage(_multiline_records(whole, dataset.separator)).rows)
+
+
 def _origin() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
 
@@ -158,14 +171,3 @@ def _cell(separator: str) -> str:
 def _ends_inside_quotes(line: Column, separator: str) -> Column:
     finished_cells = f'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+{separator})*+'
     return line.contains('"') & line.rlike(f'^{finished_cells}"{_INSIDE_QUOTES}\\z')
-
-
-def _split(line: Column, separator: str) -> Column:
-    """The line's cells, still quoted. Lines without a quote skip the regular expression."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({_cell(separator)}){separator}"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.regexp_replace(cell, f'^"({_INSIDE_QUOTES})"', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstrata.errors import MissingInputError
-from cellstrata.functions.times import parse_day, parse_instant
+from cellstrata.functions.times import parse_instant
 from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import Dataset
 from cellstrata.sources.deliveries import scan_delivery
@@ -35,7 +35,7 @@ def read_csv_lines(spark: SparkSession, location: str, dataset: Dataset) -> Data
     return lines.select(
         F.col("line_id" if "line_id" in lines.columns else "line_number").try_cast("bigint").alias("line_id"),
         *(column for column in dataset.columns if column in lines.columns),
-        parse_day(F.regexp_extract("file_path", r".*/day=([^/]+)/", 1)).alias("file_day"),
+        "file_day",
         parse_instant(stamp).alias("ingested_at"),
     )
 

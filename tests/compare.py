@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 def run_sql(statement: str, source_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with each Parquet table of the folder as a view."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(source_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
