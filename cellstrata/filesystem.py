@@ -15,7 +15,10 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     system, path = _resolve(spark, location)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Joined in the JVM, so that a long listing does not cost a round trip for each entry.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column) -> Column:
-    """The value, for ``withColumn``, computed a single time per row.
+def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters use the column instead of computing the value again.
 
     Spark pushes a filter on a derived column below its projection by copying the whole expression
     into each condition, so a parser would run again for each. Filters stay above a generator's output.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

@@ -14,9 +14,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.evaluation import once
 from cellstrata.functions.geo import great_circle_m, has_position, on_sphere
 from cellstrata.operators import kd_tree
+from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.joins import fits_broadcast
 from cellstrata.operators.staging import checkpoint
 from cellstrata.operators.tiles import search_by_tiles
@@ -75,5 +75,5 @@ def search_by_tree(points: DataFrame, sites: DataFrame, within: Sequence[str]) -
 
     searchable = F.when(has_position("latitude", "longitude"), F.col("_group"))
     winner = nearest_id(searchable, F.radians("latitude"), F.radians("longitude"))
-    matched = with_group(points).withColumn("_id", once(winner))
+    matched = with_once(with_group(points), "_id", winner)
     return matched.join(F.broadcast(sites.select("_id", "site")), "_id", "left").select(*points.columns, "site")

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellstrata.errors import JobError
-from cellstrata.sources.filesystem import OwnFolder
+from cellstrata.filesystem import OwnFolder
 
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("staging_scope", default=None)
 

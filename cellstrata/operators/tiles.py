@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstrata.functions.evaluation import once
 from cellstrata.functions.geo import AXES, arc_cosine, has_position, on_sphere
+from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import lookup, with_totals
 from cellstrata.operators.staging import Staged, checkpoint
@@ -58,12 +58,10 @@ def search_by_tiles(
 
     # The lists are sorted by id, so the first of the greatest cosines wins.
     winner = F.expr("get(_list, int(array_position(_cosines, array_max(_cosines))) - 1).site")
-    return (
-        index.with_lists(points)
-        .withColumn("_here", once(on_sphere("latitude", "longitude")))
-        .withColumn("_cosines", F.transform("_list", lambda listed: arc_cosine(F.col("_here"), listed["position"])))
-        .select(*points.columns, once(F.when(is_located, winner)).alias("site"))
-    )
+    cosines = F.transform("_list", lambda listed: arc_cosine(F.col("_here"), listed["position"]))
+    scored = with_once(index.with_lists(points), "_here", on_sphere("latitude", "longitude"))
+    matched = with_once(scored.withColumn("_cosines", cosines), "site", F.when(is_located, winner))
+    return matched.select(*points.columns, "site")
 
 
 class _TileIndex:

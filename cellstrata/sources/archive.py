@@ -9,8 +9,8 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cellstrata import filesystem
 from cellstrata.operators.staging import scratch_folder
-from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import Dataset
 from cellstrata.sources.deliveries import Delivery, decoded_uri, scan_delivery
 

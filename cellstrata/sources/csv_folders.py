@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellstrata import filesystem
 from cellstrata.errors import JobError
 from cellstrata.functions.times import clock_text
-from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import INGESTION_STAMP
 
 # Standard CSV quoting. By default Spark escapes with backslashes and trims the cells it writes.

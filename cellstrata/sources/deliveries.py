@@ -13,13 +13,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from cellstrata import filesystem
 from cellstrata.errors import MissingInputError
 from cellstrata.functions.text import ascii_lower, trimmed
 from cellstrata.functions.times import parse_day
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
 from cellstrata.operators.staging import Staged, checkpoint, small_frame, stage
-from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import INGESTION_STAMP, Dataset
 
 # Line 1 of a delivery is its header.

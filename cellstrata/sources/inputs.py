@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellstrata import filesystem
 from cellstrata.errors import MissingInputError
 from cellstrata.functions.times import parse_instant
-from cellstrata.sources import filesystem
 from cellstrata.sources.datasets import Dataset
 from cellstrata.sources.deliveries import scan_delivery
 
+_SMALL_BYTES_PER_CORE = 1 << 20
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``NAME.parquet``."""
@@ -58,7 +60,8 @@ def locate(spark: SparkSession, source_dir: str, name: str, *places: str) -> str
 
 
 def spread(rows: DataFrame, id_column: str) -> DataFrame:
-    """Give all cores work when the input has far fewer splits than there are cores, as gzip files have."""
-    if rows.rdd.getNumPartitions() * 4 > rows.sparkSession.sparkContext.defaultParallelism:
+    """Give all cores a share of an input so small that Spark would scan and parse it in one or two tasks."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated_bytes > _SMALL_BYTES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism:
         return rows
     return rows.repartition(id_column)

@@ -42,6 +42,7 @@ SENDINGS = Table(
     "audit",
     "event_sendings",
     "event_id string, sent_at timestamp, arrivals bigint, first_received_at timestamp, lost boolean",
+    key=("event_id", "sent_at"),
     by_day_of="sent_at",
 )
 
@@ -66,7 +67,7 @@ def update_publish_rate(warehouse: Warehouse, job_logs: DataFrame) -> None:
 
 
 def update_sendings(warehouse: Warehouse, job_logs: DataFrame, messages: DataFrame) -> None:
-    """Record what both streams have brought, and match the sendings of the days that this can affect.
+    """Record what both streams have brought, and match the sendings of the events that it concerns.
 
     A stream-stream join would need watermarks, which drop late rows and hold back the last sendings.
     Here a sending shows as lost until a message for it arrives, in whatever order the two come.
@@ -78,9 +79,11 @@ def update_sendings(warehouse: Warehouse, job_logs: DataFrame, messages: DataFra
         if not days:
             return
         warehouse.insert_new(SIGHTINGS, news, days)
+        # Spans reach over midnight, both from the news to their sendings and from those to their messages.
         affected = _with_adjacent(days)
-        matched = match_arrivals(warehouse.read(SIGHTINGS, _with_adjacent(affected)))
-        warehouse.replace_days(SENDINGS, matched.where(SENDINGS.day().isin(affected)))
+        nearby = warehouse.read(SIGHTINGS, _with_adjacent(affected))
+        concerned = lookup(nearby, news.rows.select("event_id").distinct(), ["event_id"], news.size)
+        warehouse.upsert(SENDINGS, match_arrivals(concerned).where(SENDINGS.day().isin(affected)))
 
     sent = first_sendings(job_logs).selectExpr(
         "regexp_extract(log_text, 'event_id=([^ ]*)', 1) AS event_id", "logged_at AS seen_at", "false AS is_arrival"

@@ -8,11 +8,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.evaluation import once
 from cellstrata.functions.numbers import clip
 from cellstrata.functions.technology import EVENT_TECHNOLOGY
 from cellstrata.functions.text import trimmed
 from cellstrata.functions.times import parse_instant, utc_hour
+from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.grouping import keep_greatest
 
 # The fields of a message, and those of them that are numbers.
@@ -46,7 +46,7 @@ def decode(messages: DataFrame) -> DataFrame:
     is_readable = "get(pair, 0) IS NOT NULL AND get(pair, 1).event_id = string(xxhash64(payload))"
     event = F.expr(f"if({is_readable}, struct({', '.join(fields)}), NULL)")
     others = [column for column in messages.columns if column != "payload"]
-    parsed = messages.withColumn("pair", pair).withColumn("event", once(event))
+    parsed = with_once(messages.withColumn("pair", pair), "event", event)
     return parsed.selectExpr(*others, "event IS NOT NULL AS readable", "event.*")
 
 
@@ -69,7 +69,7 @@ def normalise(events: DataFrame) -> DataFrame:
         "device_id": trimmed("device_id"),
         "network_type": EVENT_TECHNOLOGY.classify("network_type"),
     }
-    timed = events.withColumn("event_time", once(parse_instant("event_time_raw")))
+    timed = with_once(events, "event_time", parse_instant("event_time_raw"))
     return timed.withColumns(readings | clipped | texts).drop("event_time_raw")
 
 

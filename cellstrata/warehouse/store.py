@@ -19,12 +19,12 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cellstrata import filesystem
 from cellstrata.errors import MissingInputError, UnusableDataError
+from cellstrata.filesystem import OwnFolder
 from cellstrata.operators.joins import unseen
-from cellstrata.operators.staging import Staged, measured, scratch_folder, stage, staging_scope
+from cellstrata.operators.staging import Staged, measured, scratch_folder, small_frame, stage, staging_scope
 from cellstrata.session import map_together
-from cellstrata.sources import filesystem
-from cellstrata.sources.filesystem import OwnFolder
 from cellstrata.warehouse.catalog import Catalog
 from cellstrata.warehouse.tables import Table
 
@@ -73,6 +73,8 @@ class Warehouse:
         if days is not None:
             # Naming the folders spares listing the files of all other days.
             folders = [f"{location}/{table.partition}={day}" for day in set(days).intersection(self.days(table))]
+        if not folders:
+            return small_frame(self.spark, [], table.ddl)
         reader = self.spark.read.schema(table.stored_ddl).option("basePath", location)
         return reader.parquet(*folders).selectExpr(*table.columns)
 

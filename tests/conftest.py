@@ -9,8 +9,7 @@ from pyspark.sql import SparkSession
 from cellstrata.operators.joins import BROADCAST_ROWS_SETTING
 from cellstrata.session import start_session
 from cellstrata.warehouse.store import Warehouse
-
-pytest.register_assert_rewrite("tests.compare")
+from tests.awkward import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +17,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Makes a job fail if one of its joins turns out to pair all rows with all rows.
+        "spark.sql.crossJoin.enabled": "false",
         # A zone that is not a whole number of hours from UTC exposes any result that depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -34,8 +35,6 @@ def sample_dir() -> Callable[[str], str]:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    from tests.awkward import write_awkward_tables
-
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 

@@ -10,10 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellstrata.functions import flags, geo, numbers, technology, text, times
-from cellstrata.functions.evaluation import once
 from cellstrata.operators.staging import small_frame
 from tests.builders import evaluate, records, utc
-from tests.plans import physical_plan
 
 
 def test_numbers_lose_units_blanks_and_decimal_commas(spark):
@@ -153,8 +151,3 @@ def test_distances(spark):
 def test_the_dividing_lines_belong_to_the_south_and_the_west(spark):
     places = small_frame(spark, [(39.75, -8.8), (39.751, -8.799)], "lat double, lon double")
     assert records(places.select("lat", geo.zone("lat", "lon"))) == [(39.75, "Sul-Oeste"), (39.751, "Norte-Leste")]
-
-
-def test_a_filter_does_not_repeat_an_expression_marked_once(spark):
-    rows = spark.range(5).withColumn("digest", once(F.md5(F.col("id").cast("string"))))
-    assert physical_plan(rows.where("digest > '1' AND digest < 'f'")).count("md5(") == 1

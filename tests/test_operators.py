@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellstrata.errors import JobError
 from cellstrata.operators.components import connected_components
+from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.grouping import keep_greatest, top_per_key
 from cellstrata.operators.joins import lookup, unseen
 from cellstrata.operators.ordering import last_before, number_among, number_rows, total_before
@@ -66,6 +67,15 @@ def test_last_value_is_carried_across_ranges(rows, any_size):
     assert records(last_before(rows, ["key", "id"], "value", "last"), "id", "last") == expected
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, rows, as_if_large):
+    numbered = number_rows(rows.repartition(5), ["key"], "number").repartition(3, "id")
+    before = sorted(numbered.collect(), key=lambda row: row.number)
+    environment = spark.sparkContext._jsc.env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(numbered.collect(), key=lambda row: row.number) == before
+    assert [row.number for row in before] == list(range(1, len(ROWS) + 1))
+
+
 def test_ordering_no_rows(rows):
     nothing = rows.where("id < 0")
     assert number_rows(nothing, ["id"], "number").isEmpty()
@@ -109,6 +119,12 @@ def test_unseen_rows(spark, rows, any_size):
     assert records(unseen(offered, 2, rows, ["key"])) == [("new",)]
 
 
+def test_filters_do_not_repeat_a_column_computed_once(rows):
+    digested = with_once(rows, "digest", F.md5("key"))
+    assert digested.count() == len(ROWS)
+    assert physical_plan(digested.where("digest > '1' AND digest < 'f'")).count("md5(") == 1
+
+
 def test_components_of_a_chain_a_star_and_a_pair(spark):
     chain, star = [(n, n + 1) for n in range(60)], [(100, n) for n in range(101, 140)]
     edges = small_frame(spark, [*chain, *star, (200, 201), (201, 200), (300, 300)], "a bigint, b bigint")
