@@ -1,5 +1,5 @@
 WITH landed AS (
-    FROM judged_events WHERE message_id IS NOT NULL
+    FROM validated_events WHERE message_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_time_raw DESC NULLS LAST, message_id DESC) = 1
 ), synced AS (
     SELECT 'cdr_customers' AS table_name, count(*) AS synced_rows FROM silver_cdr_customers

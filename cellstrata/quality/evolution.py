@@ -28,7 +28,7 @@ class Verdict(NamedTuple):
     accepted: bool
 
 
-def judge(published: Mapping[str, str], offered: StructType, version: str) -> Verdict:
+def compare_schemas(published: Mapping[str, str], offered: StructType, version: str) -> Verdict:
     """Compare by name and type. A rename is a removal, and old rows cannot fill a new required column."""
     major, minor, _ = map(int, version.split("."))
     types = {field.name: field.dataType.simpleString() for field in offered}
@@ -52,7 +52,7 @@ def offer_rows(warehouse: Warehouse, contract: Contract, rows: DataFrame) -> Ver
     """Append rows to a published mart if their schema is compatible, and write nothing otherwise."""
     current = as_published(warehouse, contract)
     mart = current.mart
-    verdict = judge(mart.types, rows.schema, current.version)
+    verdict = compare_schemas(mart.types, rows.schema, current.version)
     if not verdict.accepted:
         return verdict
     if verdict.offered_version != current.version:

@@ -30,13 +30,7 @@ def screen(parsed: DataFrame, rules: Rules) -> Staged:
     if staged.size == 0:
         raise MissingInputError(f"{rules.name} has no lines")
     if _over_limit(staged.totals["damaged"], staged.size):
-        breaches = column_damage(staged.rows, rules).where("breached").orderBy("place").collect()
-        if breaches and "raw" in parsed.columns:
-            for example in destroyed_examples(staged.rows, rules).collect():
-                logger.warning("Destroyed in %s: %s", rules.name, example.asDict())
-        if breaches:
-            shares = ", ".join(f"{row.destroyed_share:.1%} of {row.column_name}" for row in breaches)
-            raise BreakerError(f"Cleaning {rules.name} would destroy {shares}; the limit is {LIMIT_PERCENT}%")
+        _refuse_breaches(staged.rows, rules)
     return staged
 
 
@@ -74,6 +68,17 @@ def destroyed_examples(parsed: DataFrame, rules: Rules, limit: int = EXAMPLES_PE
     )
 
 
+def _refuse_breaches(parsed: DataFrame, rules: Rules) -> None:
+    breaches = sorted(column_damage(parsed, rules).where("breached").collect(), key=lambda row: row.place)
+    if not breaches:
+        return
+    if "raw" in parsed.columns:
+        for example in destroyed_examples(parsed, rules).collect():
+            logger.warning("Destroyed in %s: %s", rules.name, example.asDict())
+    shares = ", ".join(f"{row.destroyed_share:.1%} of {row.column_name}" for row in breaches)
+    raise BreakerError(f"Cleaning {rules.name} would destroy {shares}; the limit is {LIMIT_PERCENT}%")
+
+
 def _over_limit(destroyed: Column | int, lines: Column | int) -> Column | bool:
     """Compared in integers, so that exactly 5% passes."""
     return destroyed * 100 > lines * LIMIT_PERCENT

@@ -62,7 +62,7 @@ def quarantine_raw_logs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_load_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Judge each day's delivery on its own, and pass on the sound lines of the accepted days."""
+    """Check each day's delivery on its own, and pass on the sound lines of the accepted days."""
     warehouse = Warehouse.scratch(spark)
     return per_dataset(spark, source_dir, lambda lines, rules: gate_days(warehouse, lines, rules, BATCH_RUN_AT))
 

@@ -1,5 +1,5 @@
 WITH landed AS (
-    FROM judged_events ANTI JOIN network_events_raw USING (event_id)
+    FROM validated_events ANTI JOIN network_events_raw USING (event_id)
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_time_raw DESC NULLS LAST, message_id DESC) = 1
 )
 SELECT to_timestamp(floor(epoch(event_time) / 3600) * 3600) AS bucket_hour, network_type, count(*) AS event_count,

@@ -125,7 +125,11 @@ def merge_clean_events(warehouse: Warehouse, run: Run) -> StageCounts:
         cleaned, read, before = run_together(
             warehouse.spark, lambda: stage(events.clean(window)), window.count, warehouse.read(EVENTS_CLEAN).count
         )
-        inserted = warehouse.insert_new(EVENTS_CLEAN, cleaned)
+        if before:
+            inserted = warehouse.insert_new(EVENTS_CLEAN, cleaned)
+        else:
+            # The first fill is all or nothing: half of it would imply a watermark that hides the rest.
+            inserted = warehouse.replace(EVENTS_CLEAN, cleaned.rows)
     return _record(warehouse, run, EVENTS_CLEAN, StageCounts(read, cleaned.size, before, 0, inserted))
 
 

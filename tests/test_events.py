@@ -91,7 +91,7 @@ def test_landing_takes_the_greatest_time_text_and_only_new_messages(spark, wareh
     ]
 
 
-@pytest.mark.parametrize("method", ["insert_new", "upsert", "replace_days"])
+@pytest.mark.parametrize("method", ["insert_new", "replace", "upsert", "replace_days"])
 def test_a_sync_that_died_after_a_write_is_simply_retried(spark, warehouse, topic, crash_after, method):
     messages = topic.send(payload("a"), payload("a"), payload("b", rsrp=-120), payload("c", phone_number="123"))
     crash_after(method)

@@ -164,7 +164,7 @@ def test_a_contract_checks_names_and_types():
     ],
 )
 def test_schema_verdicts(spark, offered, verdict):
-    assert evolution.judge({"a": "int", "b": "string"}, StructType.fromDDL(offered), "1.2.3") == verdict
+    assert evolution.compare_schemas({"a": "int", "b": "string"}, StructType.fromDDL(offered), "1.2.3") == verdict
 
 
 def test_an_added_column_is_null_in_earlier_rows_and_binds_later_offers(warehouse, customers, logs, tests):
