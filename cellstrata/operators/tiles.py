@@ -13,6 +13,7 @@ efficient k-means clustering algorithm" (2002), applied to unit vectors. It neve
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ logger = logging.getLogger(__name__)
 
 # Cosines closer than this may be ordered either way by rounding, so both sites are kept.
 _ROUNDING = 1e-14
+_FEWEST_CUTS = 4
 _ONE_POSITION = "_box.south = _box.north AND _box.west = _box.east"
 
 
@@ -78,10 +80,13 @@ class _TileIndex:
         self._divided: list[Staged] = []
 
         points = points.select(*within, "latitude", "longitude")
-        candidates = checkpoint(sites.withColumn("_tile", F.lit(""))).rows
+        candidates, site_count, _ = checkpoint(sites.withColumn("_tile", F.lit("")))
+        # A level scans all points, at the cost of about two comparisons each, and compares each candidate
+        # twice with each part of its tile. Finer cuts save levels, up to where the second cost dominates.
+        budget = max(tiling.comparisons, 2 * points.count())
+        self._most_cuts = max(_FEWEST_CUTS, math.isqrt(budget // (2 * site_count or 1)))
+
         self._last = self._level(self._roots(points, candidates), candidates)
-        # Another level scans all points, which costs about as much as two comparisons for each.
-        budget = max(tiling.comparisons, 2 * self._last.totals["points"])
         while self._last.totals["overfull"] or self._last.totals["extra"] > budget:
             self._divided.append(self._last)
             tiles = self._occupied_parts(points)
@@ -121,14 +126,14 @@ class _TileIndex:
         overfull = divisible & (size > tiling.longest_list)
         worthwhile = overfull | divisible & (size > tiling.short_list) & (points > tiling.many_points)
         totals = {
-            "points": points,
             "divisible": F.when(worthwhile, 1),
             "overfull": F.when(overfull, 1),
             "extra": F.when(worthwhile, points * (size - tiling.short_list)),
             "entries": size,
             "settled_entries": F.when(~worthwhile, size),
         }
-        level = level.dropna(subset="_points").withColumn("_cuts", F.when(worthwhile, F.floor(F.sqrt(size))))
+        cuts = F.least(F.floor(F.sqrt(size)), F.lit(self._most_cuts))
+        level = level.dropna(subset="_points").withColumn("_cuts", F.when(worthwhile, cuts))
         level = checkpoint(level, **{name: F.coalesce(F.sum(part), F.lit(0)) for name, part in totals.items()})
         logger.debug("Level %d has %d tiles: %s", len(self._divided), level.size, level.totals)
         return level
