@@ -18,17 +18,20 @@ _MAX_FRONTIER = 2_000_000
 def build(group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> dict:
     """Halve the sites along their widest axis, level by level. Angles are in radians."""
     vectors = _embed(group, lat, lon)
+    keys = _split_keys(vectors)
     depth = ((len(lat) - 1) // _LEAF_SIZE).bit_length()
     # Repeating a few sites makes all nodes of a level equally large.
     members = np.resize(np.arange(len(lat)), -(-len(lat) >> depth) << depth)
-    levels = []
+    splits, boxes = [], []
     for level in range(depth + 1):
         members = members.reshape(1 << level, -1)
         low, high = vectors[members].min(axis=1), vectors[members].max(axis=1)
         axis = (high - low).argmax(axis=1)
-        members = np.take_along_axis(members, vectors[members, axis[:, None]].argsort(axis=1), axis=1)
-        levels.append((low, high, axis, vectors[members[:, members.shape[1] // 2]]))
-    return {"levels": levels, "leaves": members, "vectors": vectors, "cos": np.cos(lat), "lon": lon}
+        members = np.take_along_axis(members, keys[members, axis[:, None]].argsort(axis=1), axis=1)
+        median = members[:, members.shape[1] // 2]
+        splits.append((axis, keys[median, axis]))
+        boxes.append((low, high, vectors[median]))
+    return {"splits": splits, "boxes": boxes, "leaves": members, "vectors": vectors, "cos": np.cos(lat), "lon": lon}
 
 
 def search(tree: dict, group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
@@ -37,11 +40,11 @@ def search(tree: dict, group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> n
     point, node = np.arange(len(here)), np.zeros(len(here), dtype=np.intp)
 
     # The leaf that a point falls into bounds its distance. Only boxes within that bound are opened.
-    leaf = node
-    for _, _, axis, median in tree["levels"][:-1]:
-        leaf = 2 * leaf + (here[point, axis[leaf]] >= median[leaf, axis[leaf]])
+    keys, leaf = _split_keys(here), node
+    for axis, threshold in tree["splits"][:-1]:
+        leaf = 2 * leaf + (keys[point, axis[leaf]] >= threshold[leaf])
     bound = _squared(tree["vectors"][tree["leaves"][leaf]] - here[:, None]).min(axis=1)
-    for low, high, _, median in tree["levels"][1:]:
+    for low, high, median in tree["boxes"][1:]:
         if len(point) > _MAX_FRONTIER and len(here) > 1:
             halves = np.array_split(np.arange(len(here)), 2)
             return np.concatenate([search(tree, group[half], lat[half], lon[half]) for half in halves])
@@ -65,5 +68,10 @@ def _embed(group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat), group * _GROUP_SPACING])
 
 
+def _split_keys(vectors: np.ndarray) -> np.ndarray:
+    """Add ``x`` to the group axis, so that a split which falls inside a group cuts it by position."""
+    return np.column_stack([vectors[:, :3], vectors[:, 3] + vectors[:, 0]])
+
+
 def _squared(offsets: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", offsets, offsets)

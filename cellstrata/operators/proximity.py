@@ -42,7 +42,9 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     positions = cubed.groupBy("_cube", "lat", "lon").agg(F.min(site_id).alias(site_id))
 
     neighbours = _neighbouring_cubes(cubes.rows, within)
-    probes = lookup(positions, neighbours.rows, ["_cube"], neighbours.size).selectExpr(
+    # Each position fans out to dozens of cubes, so even a few megabytes of them need all cores.
+    shared_out = positions.repartition(sites.sparkSession.sparkContext.defaultParallelism, site_id)
+    probes = lookup(shared_out, neighbours.rows, ["_cube"], neighbours.size).selectExpr(
         "_cube AS a", "_neighbour AS _cube", "lat AS latitude", "lon AS longitude"
     )
     closest = nearest_site(checkpoint(probes).rows, positions, site_id, within=["_cube"])

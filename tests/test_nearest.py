@@ -105,6 +105,16 @@ def test_trees_of_any_size(monkeypatch, site_count, frontier):
     assert found.tolist() == distances(points, sites).argmin(axis=1).tolist()
 
 
+def test_one_tree_serves_groups_of_very_different_sizes():
+    random = np.random.default_rng(8)
+    points, sites = scattered(9, 2000), scattered(10, 1500)
+    site_groups = random.geometric(0.3, len(sites))
+    point_groups = random.choice(np.unique(site_groups), len(points))
+    found = kd_tree.search(kd_tree.build(site_groups, *np.radians(sites).T), point_groups, *np.radians(points).T)
+    expected = np.where(point_groups[:, None] == site_groups, distances(points, sites), np.inf)
+    assert found.tolist() == expected.argmin(axis=1).tolist()
+
+
 def test_clusters_are_those_of_brute_force(spark):
     random = np.random.default_rng(7)
     sparse = (39.7, -8.8) + random.uniform(-0.07, 0.07, (260, 2))
