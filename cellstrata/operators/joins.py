@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.operators.staging import checkpoint
+from cellstrata.operators.staging import Staged, checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.cellstrata.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -22,15 +22,24 @@ def fits_broadcast(rows: DataFrame, size: int) -> bool:
     return size <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def broadcast_if_small(table: Staged) -> DataFrame:
+    """Narrow staged rows, marked for broadcast if their counted size allows it."""
+    return F.broadcast(table.rows) if fits_broadcast(table.rows, table.size) else table.rows
+
+
 def lookup(facts: DataFrame, table: DataFrame, key: Sequence[str], table_size: int, how: str = "inner") -> DataFrame:
     """Join many facts (``inner`` or ``left``) to a table that has few rows per key.
 
-    A table whose counted size allows it is broadcast. Otherwise both sides are shuffled, with the
-    facts of each hot key spread over many tasks and the table's rows for it repeated to match.
+    A table whose counted size allows it is broadcast, and any other goes through :func:`salted_join`.
     The key must have the same types on both sides.
     """
     if fits_broadcast(table, table_size):
         return facts.join(F.broadcast(table), list(key), how)
+    return salted_join(facts, table, key, how)
+
+
+def salted_join(facts: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Shuffle both sides, with the facts of each hot key spread over many tasks and the table's rows repeated."""
     hot = _hot_keys(facts, key)
     is_listed = F.xxhash64(*key) == F.col("_hash")
     one_salt = F.coalesce(F.pmod(F.spark_partition_id(), "_salts"), F.lit(0))
