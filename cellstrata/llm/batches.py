@@ -15,19 +15,28 @@ from pyspark.sql.types import StructType
 # Working arrays are some tens of times larger than the text, and are fastest while they fit the cache.
 _PIECE_SIZE = 1 << 19
 
+Compute = Callable[..., Sequence]
 
-def map_pieces(rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], outputs: str) -> DataFrame:
+
+def map_pieces(rows: DataFrame, inputs: Sequence[str], compute: Compute, outputs: str) -> DataFrame:
     """Replace the columns ``inputs`` by ``outputs`` (in DDL), row for row and without a shuffle.
 
     ``compute`` takes an Arrow array for each input and returns an array or a list for each output.
     """
+    return map_pieces_with(rows, inputs, lambda: compute, outputs)
+
+
+def map_pieces_with(rows: DataFrame, inputs: Sequence[str], set_up: Callable[[], Compute], outputs: str) -> DataFrame:
+    """Like :func:`map_pieces`, with a function that each task makes for itself when it meets its first row."""
     carried = [field for field in rows.schema if field.name not in inputs]
     names = [field.name for field in carried]
     schema = StructType([*carried, *StructType.fromDDL(outputs)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = None
         for piece in pieces(batches, inputs):
+            compute = compute or set_up()
             results = compute(*(piece[name] for name in inputs))
             yield pa.record_batch([*(piece[name] for name in names), *results], schema=arrow_schema)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellstrata.llm.columns import doc_key, or_empty
+from cellstrata.llm.frequencies import frequencies
 from cellstrata.operators.joins import broadcast_if_small, lookup
 from cellstrata.operators.staging import Staged, stage
 
@@ -136,9 +137,7 @@ def _corpus_shingles(texts: DataFrame, widths: list[int], overlap: Overlap) -> D
 def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, overlap: Overlap) -> Staged:
     """The shingles of each window that are rarest in the corpus: one more than an occurrence may lack."""
     members = windows.withColumn("offset", F.explode("offsets")).withColumn("shingle", _shingle("offset", overlap))
-    vocabulary = stage(members.select("shingle").distinct())
-    shared = lookup(corpus_shingles.select("shingle"), vocabulary.rows, ["shingle"], vocabulary.size)
-    counts = stage(shared.groupBy("shingle").count())
+    counts = frequencies(corpus_shingles, members, "shingle")
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset"))
     ranked = lookup(members, counts.rows, ["shingle"], counts.size, "left").withColumn("rarity", rarity)
     prefixes = ranked.where("rarity <= size(offsets) - needed + 1 AND count > 0")

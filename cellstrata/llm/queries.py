@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellstrata.errors import MissingInputError
 from cellstrata.llm.decontamination import find_contamination
 from cellstrata.llm.importance import labelled_examples, resample
+from cellstrata.llm.licenses import scan_licenses
 from cellstrata.llm.line_dedup import dedupe_lines
+from cellstrata.llm.main_text import extract_main_text
 from cellstrata.llm.near_duplicates import near_duplicate_classes
+from cellstrata.llm.personal_data import PERSONAL_DATA
+from cellstrata.llm.sanitisation import sanitise
+from cellstrata.llm.tokenization import decode, encode
 from cellstrata.sources.inputs import read_table
 
 
@@ -18,16 +26,57 @@ def quality_resampling(spark: SparkSession, source_dir: str) -> DataFrame:
     return resample(docs, labelled_examples(docs, read_table(spark, source_dir, "labels")))
 
 
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its personal data by kind, all hidden spans as ``kind:start:end``, and the sanitised text."""
+    kinds = [detector.kind for detector in PERSONAL_DATA]
+
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return sanitise(read_table(spark, source_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.size(of_kind("term")).cast("bigint").alias("n_term"),
+        F.col("text").alias("sanitised_text"),
+    )
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
     return near_duplicate_classes(read_table(spark, source_dir, "documents"))
 
 
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of each web page, and its length in code points."""
+    pages = read_table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document without the lines that repeat an earlier line within two edits."""
     return dedupe_lines(read_table(spark, source_dir, "documents"))
 
 
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the licence families that it names, and its notices with their evidence as JSON."""
+    return scan_licenses(read_table(spark, source_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.array_join(F.sort_array(F.array_distinct("findings.family")), ",").alias("licenses"),
+        F.size("findings").cast("bigint").alias("n_notices"),
+        F.to_json("findings").alias("findings"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: the number of its tokens, and digests of their ids and of the text decoded from them."""
+    return tokenized(read_table(spark, source_dir, "documents"), keep_ids=False)
+
+
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document, how many words lie in passages of the benchmark, and a digest of the items found."""
     found = find_contamination(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
@@ -40,3 +89,27 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def tokenized(docs: DataFrame, keep_ids: bool = True, tokenizer_file: str | None = None) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, digests of the ids and of their decoded text, and the ``token_ids``.
+
+    The default tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer_file = tokenizer_file or _default_tokenizer()
+    kept = ["token_ids"] if keep_ids else []
+    counted = encode(docs.select("doc_id", "text"), tokenizer_file).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.col("token_ids").alias("to_decode"),
+        *kept,
+    )
+    decoded = decode(counted, tokenizer_file, "to_decode")
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *kept)
+
+
+def _default_tokenizer() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise MissingInputError("Set TOKENIZER_DIR to the folder that holds word_bpe_49k.json")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
