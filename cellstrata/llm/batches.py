@@ -22,25 +22,30 @@ def map_pieces(rows: DataFrame, inputs: Sequence[str], compute: Compute, outputs
     """Replace the columns ``inputs`` by ``outputs`` (in DDL), row for row and without a shuffle.
 
     ``compute`` takes an Arrow array for each input and returns an array or a list for each output.
+    Other columns are kept, but for those that have an output's name.
     """
     return map_pieces_with(rows, inputs, lambda: compute, outputs)
 
 
 def map_pieces_with(rows: DataFrame, inputs: Sequence[str], set_up: Callable[[], Compute], outputs: str) -> DataFrame:
     """Like :func:`map_pieces`, with a function that each task makes for itself when it meets its first row."""
-    carried = [field for field in rows.schema if field.name not in inputs]
-    names = [field.name for field in carried]
-    schema = StructType([*carried, *StructType.fromDDL(outputs)])
+    produced = StructType.fromDDL(outputs)
+    replaced = {name.lower() for name in (*inputs, *produced.names)}
+    carried = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
+    # Columns travel under their positions, since the task's interface cannot take every name.
+    plain = rows.toDF(*(f"_{place}" for place in range(len(rows.columns))))
+    arguments = [f"_{rows.columns.index(name)}" for name in inputs]
+    schema = StructType([*(plain.schema[place] for place in carried), *produced])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
-        for piece in pieces(batches, inputs):
+        for piece in pieces(batches, arguments):
             compute = compute or set_up()
-            results = compute(*(piece[name] for name in inputs))
-            yield pa.record_batch([*(piece[name] for name in names), *results], schema=arrow_schema)
+            results = compute(*(piece[name] for name in arguments))
+            yield pa.record_batch([*(piece[place] for place in carried), *results], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return plain.mapInArrow(run, schema).toDF(*(rows.columns[place] for place in carried), *produced.names)
 
 
 def pieces(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -52,7 +52,7 @@ def with_fingerprints(rows: DataFrame, columns: Mapping[str, str], chunking: Chu
         return [fingerprint_texts(piece.cast(pa.binary()).fill_null(b"").to_pylist(), chunking) for piece in pieces]
 
     outputs = ", ".join(f"`{name}` string" for name in columns.values())
-    return map_pieces(rows.drop(*set(columns.values()) - set(columns)), list(columns), compute, outputs)
+    return map_pieces(rows, list(columns), compute, outputs)
 
 
 def containment(part: Column, whole: Column) -> Column:

@@ -70,7 +70,7 @@ def scan_licenses(
                 findings[owner].append(judge(int(index - firsts[owner]), probabilities[:, index], pairs))
         return [findings]
 
-    return map_pieces(docs.drop("findings"), ["text"], scan, f"findings array<{_FINDING}>")
+    return map_pieces(docs, ["text"], scan, f"findings array<{_FINDING}>")
 
 
 def _word_pairs(texts: pa.Array) -> list[set[int]]:

@@ -28,7 +28,7 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
         sources = piece.cast(pa.binary()).fill_null(b"").to_pylist()
         return [[main_text(source.decode(errors="replace"), tree) for source in sources]]
 
-    return map_pieces(pages.drop("text"), ["html"], extract, "text string")
+    return map_pieces(pages, ["html"], extract, "text string")
 
 
 def train_classifier(labelled: DataFrame, max_pages: int = 2_000) -> Tree:

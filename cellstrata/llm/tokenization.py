@@ -34,7 +34,7 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     description = _read_description(tokenizer_file)
     shared = rows.sparkSession.sparkContext.broadcast(description)
-    return map_pieces_with(rows.drop("token_ids"), ["text"], lambda: _Encoder(shared.value), "token_ids array<int>")
+    return map_pieces_with(rows, ["text"], lambda: _Encoder(shared.value), "token_ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> DataFrame:
@@ -46,7 +46,7 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> Data
     description = _read_description(tokenizer_file)
     known = description["model"]["vocab"] | _special_ids(description)
     shared = rows.sparkSession.sparkContext.broadcast({token: text for text, token in known.items()})
-    return map_pieces_with(rows.drop("decoded"), [ids], lambda: _Decoder(shared.value), "decoded string")
+    return map_pieces_with(rows, [ids], lambda: _Decoder(shared.value), "decoded string")
 
 
 class _Encoder:
