@@ -59,7 +59,7 @@ def block_features(page: Page) -> list[Features]:
             following.words,
             following.link_density,
             is_prose=outline.tag_of(block) in _PROSE_TAGS,
-            is_headline=outline.tag_of(block) == "h1",
+            is_headline=block is outline.headline,
             in_furniture=outline.in_furniture[block.element],
             in_header=outline.in_header[block.element],
             in_story=outline.in_story[block.element],
@@ -91,6 +91,7 @@ class _Outline:
         story = self._find_story()
         self.story_is_marked = not _STORY_WORDS.isdisjoint(self._names[story.index])
         self.in_story = self._spread([it is story for it in elements])
+        self.headline = self._find_headline(story)
 
     def tag_of(self, block: Block) -> str:
         return self._page.elements[self._page.elements[block.element].holder].tag
@@ -116,6 +117,13 @@ class _Outline:
             return headed[-1]
         return [it for it in candidates if words[it.index] >= most * (1 if marked else 0.6)][-1]
 
+    def _find_headline(self, story: Element) -> Block | None:
+        """The first top heading in the story, or else the last one before it that is not the site's own."""
+        headings = [it for it in self._page.blocks if self.tag_of(it) == "h1" and not self.in_furniture[it.element]]
+        inside = [it for it in headings if self.in_story[it.element]]
+        before = [it for it in headings if it.element < story.index and not self.in_header[it.element]]
+        return next(iter(inside or reversed(before)), None)
+
     def _totals(self, per_block: list[float]) -> list[float]:
         """Per element, the sum over all the blocks inside it."""
         totals = [0.0] * len(self._page.elements)

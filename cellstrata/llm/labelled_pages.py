@@ -6,6 +6,7 @@ boxes, and flat. The words are filler, as no feature looks at them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
 _LAYOUTS = ("semantic", "named", "boxed", "flat")
@@ -24,18 +25,22 @@ class _PageWriter:
         self._article: list[str] = []
 
     def write(self) -> tuple[str, str]:
-        site_name = self._random.choice(["<div>{}</div>", '<h1><a href="/">{}</a></h1>']).format(self._words(1, 4))
+        site_name = self._random.choice(["{}", "<h1>{}</h1>", '<h1><a href="/">{}</a></h1>']).format(self._words(1, 4))
         top = [self._part("header", "masthead", site_name), self._menu()]
-        story = self._part("article", "post", self._story())
+        headline = self._kept("h1", 2, 12) if self._random.random() < 0.85 else ""
+        if self._random.random() < 0.2:
+            story = headline + self._part("article", "post", self._story(""))
+        else:
+            story = self._part("article", "post", self._story(headline))
         before, after = self._some(self._notice, self._advert, self._sidebar), self._some(self._sidebar, self._advert)
         after += self._some(self._comments, self._form) if self._layout != "flat" else []
         footer = self._part("footer", "footer", f"{self._links(' | ')}<br>&copy; {self._words(2, 12)}")
         return f"<html><body>{''.join([*top, *before, story, *after, footer])}</body></html>", "\n".join(self._article)
 
-    def _story(self) -> str:
-        parts = [self._kept("h1", 2, 12)] if self._random.random() < 0.85 else []
-        if parts and self._is_marked and self._random.random() < 0.4:
-            parts = [self._part("header", "post-header", f"{parts[0]}<div>{self._words(2, 7)}</div>")]
+    def _story(self, headline: str) -> str:
+        if headline and self._is_marked and self._random.random() < 0.4:
+            headline = self._part("header", "post-header", f"{headline}<div>{self._words(2, 7)}</div>")
+        inserts = [self._advert, self._form, self._comments, self._sidebar, self._promotion]
         choices = {
             lambda: self._kept("p", 15, 130): 12,
             lambda: self._kept("p", 1, 14): 3,
@@ -43,13 +48,12 @@ class _PageWriter:
             lambda: self._kept(self._random.choice(["blockquote", "pre", "div"]), 20, 70): 2,
             lambda: f"<ul>{''.join(self._kept('li', 1, 14) for _ in range(3))}</ul>": 1,
             lambda: f"<table><tr>{''.join(self._kept('td', 1, 5) for _ in range(3))}</table>": self._is_marked,
-            lambda: self._random.choice([self._advert, self._form, self._comments])(): 2 * self._is_marked,
+            lambda: self._random.choice(inserts)(): 3 * self._is_marked,
             lambda: f"<div>{self._words(0, 1)} {self._links(' ')}</div>": 0.5,
             lambda: f"<ul><li>{self._links('<li>')}</ul>": 0.5,
         }
-        parts.append(self._kept("p", 5, 100))
-        parts += [make() for make in self._random.choices(list(choices), choices.values(), k=self._random.randint(0, 9))]
-        return "".join(parts)
+        makers = self._random.choices(list(choices), choices.values(), k=self._random.randint(0, 9))
+        return "".join([headline, self._kept("p", 5, 100), *(make() for make in makers)])
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         """A block of the article, which may hold a link."""
@@ -59,7 +63,8 @@ class _PageWriter:
         return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
 
     def _menu(self) -> str:
-        return self._part("nav", "menu", self._random.choice([f"<ul><li>{self._links('<li>')}</ul>", self._links(" | ")]))
+        entries = self._random.choice([f"<ul><li>{self._links('<li>')}</ul>", self._links(" | ")])
+        return self._part("nav", "menu", entries)
 
     def _notice(self) -> str:
         return self._part("div", "cookie-notice", f'{self._words(6, 18)} <a href="/">{self._words(1, 3)}</a>')
@@ -67,6 +72,9 @@ class _PageWriter:
     def _advert(self) -> str:
         return self._part("div", "advert", self._words(3, 16))
 
+    def _promotion(self) -> str:
+        return self._part("aside", "promo", self._random.choice(["{}", "<p>{}</p>"]).format(self._words(10, 130)))
+
     def _sidebar(self) -> str:
         about = f"<p>{self._words(8, 40)}</p>" * (self._layout != "flat")
         return self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3><ul><li>{self._links('<li>')}</ul>{about}")
@@ -85,7 +93,7 @@ class _PageWriter:
             return inner
         return f'<div class="{name}">{inner}</div>' if self._is_marked else f"<div>{inner}</div>"
 
-    def _some(self, *makers) -> list[str]:
+    def _some(self, *makers: Callable[[], str]) -> list[str]:
         return [make() for make in makers if self._random.random() < 0.5]
 
     def _links(self, separator: str) -> str:
