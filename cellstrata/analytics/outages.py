@@ -15,7 +15,7 @@ from cellstrata.operators.grouping import distinct_days, union_all
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.nearest import nearest_site
 from cellstrata.operators.proximity import cluster_nearby
-from cellstrata.operators.staging import checkpoint, stage
+from cellstrata.operators.staging import stage
 from cellstrata.warehouse.tables import TOWER_KEY
 
 # Down towers this close to each other are one job for a repair crew.
@@ -120,6 +120,6 @@ def _down_snapshots(towers: DataFrame) -> DataFrame:
 
 def _logs_at_down_towers(logs: DataFrame, towers: DataFrame) -> DataFrame:
     tower_day = [*TOWER_KEY, "snapshot_day"]
-    down = checkpoint(_down_snapshots(towers).select("snapshot_row_id", *tower_day))
+    down = stage(_down_snapshots(towers).select("snapshot_row_id", *tower_day))
     served = with_nearest_tower(logs, serving_towers(towers)).withColumn("snapshot_day", local_day("timestamp_log"))
     return lookup(served, down.rows, tower_day, down.size)

@@ -10,7 +10,7 @@ from cellstrata.functions.numbers import DECIMAL, INTEGER, strict_number
 from cellstrata.functions.times import day_array
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import number_rows
-from cellstrata.operators.staging import checkpoint, stage
+from cellstrata.operators.staging import stage
 from cellstrata.sources.inputs import locate
 from cellstrata.warehouse.tables import TOWER_KEY
 
@@ -68,7 +68,7 @@ def daily_inventory(cells: DataFrame, tickets: DataFrame, area: Box, period: Per
     down_from, repaired_on = F.col("down_from"), F.col("repaired_on")
     open_days = F.filter(days, lambda day: (down_from <= day) & (repaired_on.isNull() | (repaired_on > day)))
     outages = tickets.select("cell_key", F.explode(open_days).alias("day")).groupBy("cell_key")
-    outages = checkpoint(outages.agg(F.collect_set("day").alias("days_down")), days=F.sum(F.size("days_down")))
+    outages = stage(outages.agg(F.collect_set("day").alias("days_down")), days=F.sum(F.size("days_down")))
 
     located = cells.where(area.contains(F.col("lat"), F.col("lon")))
     keyed = located.withColumn("cell_key", F.expr(" || '-' || ".join(TOWER_KEY)))

@@ -12,7 +12,7 @@ from cellstrata.functions.technology import TOWER_TECHNOLOGY
 from cellstrata.functions.times import parse_day
 from cellstrata.operators.grouping import keep_greatest
 from cellstrata.operators.nearest import Search, nearest_site
-from cellstrata.operators.staging import checkpoint
+from cellstrata.operators.staging import stage
 from cellstrata.warehouse.tables import TOWER_KEY
 
 # The silver tower columns that gold and the analyses use.
@@ -49,7 +49,7 @@ def latest_towers(towers: DataFrame) -> DataFrame:
 
 def serving_towers(towers: DataFrame) -> DataFrame:
     """The identity and position of the towers that can serve a log. Fails if there is none."""
-    current = checkpoint(latest_towers(towers).select("tower_row_id", *TOWER_KEY, "lat", "lon"))
+    current = stage(latest_towers(towers).select("tower_row_id", *TOWER_KEY, "lat", "lon"))
     if current.size == 0:
         raise UnusableDataError("No tower has coordinates")
     return current.rows

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellstrata.operators.joins import lookup
-from cellstrata.operators.staging import Staged, checkpoint
+from cellstrata.operators.staging import Staged, stage
 
 
 def connected_components(edges: DataFrame) -> Staged:
@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> Staged:
     labels = steps.pop()
     for step in reversed(steps):
         labels = step._replace(rows=relabel(step.rows, "label", labels))
-    return checkpoint(labels.rows)
+    return stage(labels.rows)
 
 
 def relabel(rows: DataFrame, column: str, labels: Staged) -> DataFrame:
@@ -41,10 +41,10 @@ def relabel(rows: DataFrame, column: str, labels: Staged) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> Staged:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return stage(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> Staged:
     first_end = f"if(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
     ends = edges.selectExpr("explode(array(a, b)) AS node", f"{first_end} AS leader")
-    return checkpoint(ends.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS label")))
+    return stage(ends.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS label")))

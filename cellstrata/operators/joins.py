@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.operators.staging import Staged, checkpoint
+from cellstrata.operators.staging import Staged, stage
 
 BROADCAST_ROWS_SETTING = "spark.cellstrata.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
@@ -74,4 +74,4 @@ def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
     counts = facts.groupBy(F.xxhash64(*key).alias("_hash")).count()
     rows_per_salt = counts.select(F.ceil(F.sum("count") * _HOT_SHARE)).scalar()
     salts = counts.select("_hash", F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts"))
-    return checkpoint(salts.where("_salts > 1")).rows
+    return stage(salts.where("_salts > 1")).rows

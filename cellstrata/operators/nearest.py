@@ -18,7 +18,7 @@ from cellstrata.functions.geo import great_circle_m, has_position, on_sphere
 from cellstrata.operators import kd_tree
 from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.joins import fits_broadcast
-from cellstrata.operators.staging import checkpoint
+from cellstrata.operators.staging import stage
 from cellstrata.operators.tiles import search_by_tiles
 
 Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -42,7 +42,7 @@ def nearest_site(
     """
     first = F.min_by(F.struct(*(column for column in sites.columns if column not in within)), site_id)
     usable = sites.where(has_position("lat", "lon")).dropna(subset=[site_id, *within])
-    positions = checkpoint(usable.groupBy(*within, "lat", "lon").agg(F.min(site_id).alias("_id"), first.alias("site")))
+    positions = stage(usable.groupBy(*within, "lat", "lon").agg(F.min(site_id).alias("_id"), first.alias("site")))
     if search is None:
         search = search_by_tree if fits_broadcast(sites, positions.size * _ROWS_PER_SITE) else search_by_tiles
     distance = great_circle_m(on_sphere("latitude", "longitude"), on_sphere("site.lat", "site.lon"))

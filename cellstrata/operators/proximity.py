@@ -18,7 +18,7 @@ from cellstrata.functions.geo import AXES, EARTH_RADIUS_M, on_sphere
 from cellstrata.operators.components import connected_components, relabel
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.nearest import nearest_site
-from cellstrata.operators.staging import Staged, checkpoint
+from cellstrata.operators.staging import Staged, stage
 
 # With 1.8 cubes to the reach, a cube's diagonal is within reach, and linked sites are at most two
 # cubes apart on each axis. Of two opposite steps one is enough.
@@ -35,9 +35,9 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     side = 2 * math.sin(reach_m / EARTH_RADIUS_M / 2) / _CUBES_PER_REACH
     position = on_sphere("lat", "lon")
     address = [*within, *AXES]
-    placed = checkpoint(sites.withColumns({axis: F.floor(position[axis] / side) for axis in AXES})).rows
+    placed = stage(sites.withColumns({axis: F.floor(position[axis] / side) for axis in AXES})).rows
     # A cube goes by the smallest id among its sites.
-    cubes = checkpoint(placed.groupBy(*address).agg(F.min(site_id).alias("_cube")))
+    cubes = stage(placed.groupBy(*address).agg(F.min(site_id).alias("_cube")))
     cubed = lookup(placed, cubes.rows, address, cubes.size).select(*sites.columns, "_cube")
     positions = cubed.groupBy("_cube", "lat", "lon").agg(F.min(site_id).alias(site_id))
 
@@ -47,11 +47,11 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     probes = lookup(shared_out, neighbours.rows, ["_cube"], neighbours.size).selectExpr(
         "_cube AS a", "_neighbour AS _cube", "lat AS latitude", "lon AS longitude"
     )
-    closest = nearest_site(checkpoint(probes).rows, positions, site_id, within=["_cube"])
+    closest = nearest_site(stage(probes).rows, positions, site_id, within=["_cube"])
     links = closest.where(F.col("distance_m") <= reach_m).selectExpr("a", "_cube AS b")
 
     members = relabel(cubed, "_cube", connected_components(links))
-    clusters = checkpoint(
+    clusters = stage(
         members.groupBy("_cube").agg(F.min(site_id).alias("cluster_id"), F.count("*").alias("cluster_size"))
     )
     return lookup(members, clusters.rows, ["_cube"], clusters.size).drop("_cube")
@@ -62,4 +62,4 @@ def _neighbouring_cubes(cubes: DataFrame, within: Sequence[str]) -> Staged:
     around = cubes.selectExpr("*", f"inline(array({steps}))").selectExpr(
         "_cube AS _neighbour", *within, *(f"{axis} + d{axis} AS {axis}" for axis in AXES)
     )
-    return checkpoint(around.join(cubes, [*within, *AXES]).select("_cube", "_neighbour"))
+    return stage(around.join(cubes, [*within, *AXES]).select("_cube", "_neighbour"))

@@ -30,7 +30,11 @@ class Staged(NamedTuple):
 
 
 def stage(rows: DataFrame, **totals: Column) -> Staged:
-    """Write rows as Parquet and read them back. Later passes then scan only the columns they need."""
+    """Write rows as Parquet and read them back.
+
+    That cuts their lineage, lets later passes scan only the columns they need, and gives the planner their true
+    size in place of an estimate, which in a loop of joins would grow beyond all bounds.
+    """
     spark = rows.sparkSession
     folder = _new_folder(spark, "stage")
     if (scope := _open_scope.get()) is not None:
@@ -41,16 +45,6 @@ def stage(rows: DataFrame, **totals: Column) -> Staged:
     return Staged(stored, observation.get["size"], observation.get)
 
 
-def checkpoint(rows: DataFrame, **totals: Column) -> Staged:
-    """Cut the lineage of narrow rows that are always read whole, as in the steps of a loop."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    observed, observation = measured(rows, **totals)
-    stored = observed.checkpoint()
-    return Staged(stored, observation.get["size"], observation.get)
-
-
 def measured(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
     """Count rows (``size``) and take further aggregates while they are written, without a second pass.
 
@@ -86,7 +80,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise JobError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cellstrata-"))
+    folder = OwnFolder(spark, f"file:{tempfile.gettempdir()}/cellstrata-{uuid.uuid4().hex}")
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.location)
     return context.getCheckpointDir()
 
 

@@ -24,7 +24,7 @@ from cellstrata.functions.geo import AXES, arc_cosine, has_position, on_sphere
 from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import lookup, with_totals
-from cellstrata.operators.staging import Staged, checkpoint
+from cellstrata.operators.staging import Staged, stage
 
 logger = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ class _TileIndex:
         self._divided: list[Staged] = []
 
         points = points.select(*within, "latitude", "longitude")
-        candidates, site_count, _ = checkpoint(sites.withColumn("_tile", F.lit("")))
+        candidates, site_count, _ = stage(sites.withColumn("_tile", F.lit("")))
         # A level scans all points, at the cost of about two comparisons each, and compares each candidate
         # twice with each part of its tile. Finer cuts save levels, up to where the second cost dominates.
         budget = max(tiling.comparisons, 2 * points.count())
@@ -134,7 +134,7 @@ class _TileIndex:
         }
         cuts = F.least(F.floor(F.sqrt(size)), F.lit(self._most_cuts))
         level = level.dropna(subset="_points").withColumn("_cuts", F.when(worthwhile, cuts))
-        level = checkpoint(level, **{name: F.coalesce(F.sum(part), F.lit(0)) for name, part in totals.items()})
+        level = stage(level, **{name: F.coalesce(F.sum(part), F.lit(0)) for name, part in totals.items()})
         logger.debug("Level %d has %d tiles: %s", len(self._divided), level.size, level.totals)
         return level
 
@@ -164,7 +164,7 @@ class _TileIndex:
             _box(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")),
             *(F.expr(f"{end}(_here.{axis}) AS _{end}_{axis}") for end in ("min", "max") for axis in AXES),
         )
-        return checkpoint(parts)
+        return stage(parts)
 
     def _contenders(self, candidates: DataFrame, tiles: Staged) -> DataFrame:
         """Give each tile those candidates of its parent that can beat the favourite, nearest to its centre."""
@@ -186,7 +186,7 @@ class _TileIndex:
         best_lead = " + ".join(f"greatest({way} * _min_{axis}, {way} * _max_{axis})" for axis, way in towards.items())
         can_win = f"if({_ONE_POSITION}, _cosine = _best, {best_lead} >= {-_ROUNDING})"
         kept = lookup(pairs, favourites, self._key, tiles.size).where(can_win)
-        return checkpoint(kept.select(*self._key, "_site")).rows
+        return stage(kept.select(*self._key, "_site")).rows
 
 
 def _box(south: Column, north: Column, west: Column, east: Column) -> Column:

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.operators.staging import checkpoint, stage, staging_scope
+from cellstrata.operators.staging import stage, staging_scope
 from cellstrata.session import run_together
 from cellstrata.silver.breaker import column_damage
 from cellstrata.silver.cleaning import is_damaged, parse
@@ -36,7 +36,7 @@ def gate_days(warehouse: Warehouse, lines: DataFrame, rules: Rules, run_at: date
 
     with staging_scope():
         parsed = stage(parsed.select("line_id", "file_day", "destroyed", "raw", "written")).rows
-        verdicts = checkpoint(day_verdicts(parsed, rules)).rows
+        verdicts = warehouse.spark.createDataFrame(day_verdicts(parsed, rules).toArrow())
         accepted = F.col("file_day").isin([row.file_day for row in verdicts.where("accepted").collect()])
         passed = parsed.where(accepted & ~is_damaged()).select("line_id", "written.*", "file_day")
         warehouse.create(table)

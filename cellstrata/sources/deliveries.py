@@ -19,7 +19,7 @@ from cellstrata.functions.text import ascii_lower, trimmed
 from cellstrata.functions.times import parse_day
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
-from cellstrata.operators.staging import Staged, checkpoint, small_frame, stage
+from cellstrata.operators.staging import Staged, small_frame, stage
 from cellstrata.sources.datasets import INGESTION_STAMP, Dataset
 
 # Line 1 of a delivery is its header.
@@ -99,14 +99,14 @@ class Delivery:
         )
         blocks = blocks.withColumn("file_day", parse_day(F.regexp_extract("file_path", r".*/day=([^/]+)/", 1)))
         layout = total_before(blocks, ["file_path", "block"], "data_lines", "earlier_lines")
-        return checkpoint(layout, **{column: F.count(f"places.{column}") for column in headers})
+        return stage(layout, **{column: F.count(f"places.{column}") for column in headers})
 
 
 def scan_delivery(spark: SparkSession, folder: str, dataset: Dataset, path: Column | None = None) -> Delivery:
     """Scan all ``.csv`` files under ``folder``. Fails if there is none."""
     records = _scan_records(spark, folder, dataset)
     counts = F.count("*").alias("records"), F.min("position").alias("first_position")
-    blocks = checkpoint(records.groupBy("file", "block").agg(*counts))
+    blocks = stage(records.groupBy("file", "block").agg(*counts))
     starts = blocks.rows.groupBy("file").agg(
         F.min("block").alias("block"),
         F.min_by("first_position", "block").alias("position"),
@@ -115,7 +115,7 @@ def scan_delivery(spark: SparkSession, folder: str, dataset: Dataset, path: Colu
     separator = dataset.separator
     width = F.regexp_count(F.concat("text", F.lit(separator)), F.lit(_cell(separator) + separator))
     heads = lookup(records, starts, ["file", "block", "position"], blocks.size).withColumn("width", width)
-    heads = checkpoint(heads.withColumnRenamed("block", "header_block"), widest=F.max("width"))
+    heads = stage(heads.withColumnRenamed("block", "header_block"), widest=F.max("width"))
     return Delivery(dataset, folder, decoded_uri() if path is None else path, records, blocks, heads)
 
 
