@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from cellstrata.llm.bag_minhash import occurrences, shingle_bags, signatures, weighted_jaccard
 from cellstrata.llm.batches import list_array, map_pieces
 from cellstrata.llm.hashing import mix
-from cellstrata.operators.components import connected_components, relabel
+from cellstrata.llm.linking import linked_groups
+from cellstrata.operators.components import relabel
 from cellstrata.operators.joins import broadcast_if_small, lookup, salted_join
 from cellstrata.operators.staging import Staged, stage
 
@@ -81,7 +82,7 @@ def _duplicates(docs: DataFrame, similarity: Similarity) -> Staged:
     pairs = stage(banded.selectExpr("doc_id AS a", "leader AS b").distinct())
     texts = stage(_among(texts, pairs.rows.selectExpr("explode(array(a, b)) AS doc_id"))).rows
     links = _verified(pairs.rows, texts, similarity).rows
-    labels = connected_components(links.union(copies.rows.select("doc_id", "leader")))
+    labels = linked_groups(links.union(copies.rows.select("doc_id", "leader")))
 
     members = _with_class(banded, labels)
     mixed = stage(_mixed_groups(members, "band"))
@@ -148,7 +149,7 @@ def _settle(texts: DataFrame, labels: Staged, similarity: Similarity) -> Staged:
         members = _contenders(_with_class(members, labels))
         pairs = stage(candidates(members).distinct())
         if pairs.size and (links := _verified(pairs.rows, texts, similarity)).size:
-            merged = connected_components(relabel(relabel(links.rows, "a", labels), "b", labels))
+            merged = linked_groups(relabel(relabel(links.rows, "a", labels), "b", labels))
             labels = stage(relabel(labels.rows, "label", merged).unionByName(merged.rows).distinct())
     return labels
 
@@ -190,6 +191,6 @@ def _against_pivots(members: DataFrame) -> DataFrame:
 
 
 def _against_outsiders(members: DataFrame) -> DataFrame:
-    outsiders = members.where("class != pivot.class").selectExpr("shingle", "struct(doc_id, class, weight, reach) AS it")
+    outsiders = members.where("class != pivot.class").selectExpr("shingle", "(doc_id, class, weight, reach) AS it")
     met = salted_join(members, outsiders, ["shingle"]).where("class = pivot.class OR class < it.class")
     return met.where("weight <= it.reach AND it.weight <= reach").selectExpr("doc_id AS a", "it.doc_id AS b")
