@@ -8,6 +8,7 @@ So a few features say where in the markup the block stands.
 from __future__ import annotations
 
 import re
+from operator import itemgetter
 from typing import NamedTuple
 
 from cellstrata.llm.html_blocks import Block, Element, Page
@@ -27,10 +28,12 @@ _WHOLE_PAGE_TAGS = frozenset(["", "html", "head", "body"])
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NO_NEIGHBOUR = Block("", 0, 0.0, 0)
+# More words than this tell nothing further, and a tree would only learn the longest block that it has seen.
+_FULL_PARAGRAPH_WORDS = 50
 
 
 class Features(NamedTuple):
-    """The story is the element that most likely holds the article. ``has_story`` if the page has more than that."""
+    """The story is the element that most likely holds the article. A page without any such structure has none."""
 
     words: int
     link_density: float
@@ -52,17 +55,14 @@ def block_features(page: Page) -> list[Features]:
     has_story = not all(outline.in_story[block.element] for block in page.blocks) or outline.story_is_marked
     return [
         Features(
-            block.words,
-            block.link_density,
-            previous.words,
-            previous.link_density,
-            following.words,
-            following.link_density,
+            *_shallow(block),
+            *_shallow(previous),
+            *_shallow(following),
             is_prose=outline.tag_of(block) in _PROSE_TAGS,
             is_headline=block is outline.headline,
             in_furniture=outline.in_furniture[block.element],
             in_header=outline.in_header[block.element],
-            in_story=outline.in_story[block.element],
+            in_story=has_story and outline.in_story[block.element],
             has_story=has_story,
         )
         for previous, block, following in zip(padded, page.blocks, padded[2:], strict=False)
@@ -118,11 +118,16 @@ class _Outline:
         return [it for it in candidates if words[it.index] >= most * (1 if marked else 0.6)][-1]
 
     def _find_headline(self, story: Element) -> Block | None:
-        """The first top heading in the story, or else the last one before it that is not the site's own."""
-        headings = [it for it in self._page.blocks if self.tag_of(it) == "h1" and not self.in_furniture[it.element]]
-        inside = [it for it in headings if self.in_story[it.element]]
-        before = [it for it in headings if it.element < story.index and not self.in_header[it.element]]
-        return next(iter(inside or reversed(before)), None)
+        """The story's top heading that leads into the most text, or else the last one before it but the site's."""
+        headings = [
+            (block, following_words)
+            for block, following_words in zip(self._page.blocks, [*self._plain_words[1:], 0], strict=False)
+            if self.tag_of(block) == "h1" and not self.in_furniture[block.element]
+        ]
+        if inside := [heading for heading in headings if self.in_story[heading[0].element]]:
+            return max(inside, key=itemgetter(1))[0]
+        before = [it for it, _ in headings if it.element < story.index and not self.in_header[it.element]]
+        return before[-1] if before else None
 
     def _totals(self, per_block: list[float]) -> list[float]:
         """Per element, the sum over all the blocks inside it."""
@@ -140,6 +145,10 @@ class _Outline:
         return flags
 
 
+def _shallow(block: Block) -> tuple[int, float]:
+    return min(block.words, _FULL_PARAGRAPH_WORDS), block.link_density
+
+
 def _names(element: Element) -> list[str]:
     if element.tag in _WHOLE_PAGE_TAGS or not element.attributes:
         return [element.tag]

@@ -1,7 +1,7 @@
 """A small table of made-up pages with known articles, on which the default main-text classifier is trained.
 
 The same parts of a page are laid out in four ways: with semantic tags, with telling class names, in anonymous
-boxes, and flat. The words are filler, as no feature looks at them.
+boxes, and flat, which is the hardest and so comes twice as often. The words are filler: no feature looks at them.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from random import Random
 
-_LAYOUTS = ("semantic", "named", "boxed", "flat")
+_LAYOUTS = ("semantic", "named", "boxed", "flat", "flat")
 
 
-def labelled_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text."""
     random = Random(seed)
     return [_PageWriter(random, _LAYOUTS[number % len(_LAYOUTS)]).write() for number in range(count)]
@@ -25,17 +25,15 @@ class _PageWriter:
         self._article: list[str] = []
 
     def write(self) -> tuple[str, str]:
-        site_name = self._random.choice(["{}", "<h1>{}</h1>", '<h1><a href="/">{}</a></h1>']).format(self._words(1, 4))
-        top = [self._part("header", "masthead", site_name), self._menu()]
         headline = self._kept("h1", 2, 12) if self._random.random() < 0.85 else ""
         if self._random.random() < 0.2:
             story = headline + self._part("article", "post", self._story(""))
         else:
             story = self._part("article", "post", self._story(headline))
-        before, after = self._some(self._notice, self._advert, self._sidebar), self._some(self._sidebar, self._advert)
-        after += self._some(self._comments, self._form) if self._layout != "flat" else []
-        footer = self._part("footer", "footer", f"{self._links(' | ')}<br>&copy; {self._words(2, 12)}")
-        return f"<html><body>{''.join([*top, *before, story, *after, footer])}</body></html>", "\n".join(self._article)
+        before = self._some(self._notice, self._masthead, self._menu, self._advert, self._sidebar)
+        responses = self._some(self._comments, self._form) if self._layout != "flat" else []
+        after = self._some(self._sidebar, self._advert, self._footer)
+        return f"<html><body>{''.join([*before, story, *responses, *after])}</body></html>", "\n".join(self._article)
 
     def _story(self, headline: str) -> str:
         if headline and self._is_marked and self._random.random() < 0.4:
@@ -62,6 +60,14 @@ class _PageWriter:
         linked = self._random.randint(0, min(len(words) * 2 // 3, 8)) * (self._random.random() < 0.3)
         return f'<{tag}><a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}</{tag}>'
 
+    def _masthead(self) -> str:
+        shapes = ["{}", '<h1><a href="/">{}</a></h1>'] + ["<h1>{}</h1>"] * self._is_marked
+        return self._part("header", "masthead", self._random.choice(shapes).format(self._words(1, 4)))
+
+    def _footer(self) -> str:
+        lines = [self._links(" | "), f"&copy; {self._words(2, 12)}"]
+        return self._part("footer", "footer", "<br>".join(self._random.sample(lines, self._random.randint(1, 2))))
+
     def _menu(self) -> str:
         entries = self._random.choice([f"<ul><li>{self._links('<li>')}</ul>", self._links(" | ")])
         return self._part("nav", "menu", entries)
@@ -76,14 +82,14 @@ class _PageWriter:
         return self._part("aside", "promo", self._random.choice(["{}", "<p>{}</p>"]).format(self._words(10, 130)))
 
     def _sidebar(self) -> str:
-        about = f"<p>{self._words(8, 40)}</p>" * (self._layout != "flat")
+        about = f"<p>{self._words(8, 130)}</p>" * (self._layout != "flat")
         return self._part("aside", "sidebar", f"<h3>{self._words(1, 3)}</h3><ul><li>{self._links('<li>')}</ul>{about}")
 
     def _form(self) -> str:
         return f"<form><p>{self._words(4, 25)}</p><label>{self._words(1, 3)}</label><input></form>"
 
     def _comments(self) -> str:
-        posts = (f"<div><b>{self._words(1, 3)}</b><p>{self._words(4, 60)}</p></div>" for _ in range(2))
+        posts = (f"<div><b>{self._words(1, 3)}</b><p>{self._words(4, 160)}</p></div>" for _ in range(2))
         return self._part("div", "comments", "".join(posts))
 
     def _part(self, tag: str, name: str, inner: str) -> str:
