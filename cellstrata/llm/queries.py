@@ -16,7 +16,7 @@ from cellstrata.llm.main_text import extract_main_text
 from cellstrata.llm.near_duplicates import near_duplicate_classes
 from cellstrata.llm.personal_data import PERSONAL_DATA
 from cellstrata.llm.sanitisation import sanitise
-from cellstrata.llm.tokenization import decode, encode
+from cellstrata.llm.tokenization import round_trip
 from cellstrata.sources.inputs import read_table
 
 
@@ -74,7 +74,7 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: the number of its tokens, and digests of their ids and of the text decoded from them."""
-    return tokenized(read_table(spark, source_dir, "documents"), keep_ids=False)
+    return tokenized(read_table(spark, source_dir, "documents")).drop("token_ids")
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,22 +91,18 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def tokenized(docs: DataFrame, keep_ids: bool = True, tokenizer_file: str | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, digests of the ids and of their decoded text, and the ``token_ids``.
 
     The default tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer_file = tokenizer_file or _default_tokenizer()
-    kept = ["token_ids"] if keep_ids else []
-    counted = encode(docs.select("doc_id", "text"), tokenizer_file).select(
+    return round_trip(docs.select("doc_id", "text"), tokenizer_file or _default_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.col("token_ids").alias("to_decode"),
-        *kept,
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
-    decoded = decode(counted, tokenizer_file, "to_decode")
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *kept)
 
 
 def _default_tokenizer() -> str:

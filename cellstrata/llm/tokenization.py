@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from cellstrata.llm.batches import list_array, map_pieces_with
+from cellstrata.llm.batches import Compute, list_array, map_pieces_with
 from cellstrata.llm.bpe import Merges
 
 # Bounds the memory of a task: it forgets the stretches that it has encoded once they hold so many characters.
@@ -32,8 +32,7 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and blank texts have no tokens. Every row stands alone and keeps its other columns, but for any that is
     already called ``token_ids``.
     """
-    description = _read_description(tokenizer_file)
-    shared = rows.sparkSession.sparkContext.broadcast(description)
+    shared = rows.sparkSession.sparkContext.broadcast(_read_description(tokenizer_file))
     return map_pieces_with(rows, ["text"], lambda: _Encoder(shared.value), "token_ids array<int>")
 
 
@@ -43,12 +42,26 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> Data
     Null and unknown ids are skipped, and a null list gives an empty text. Other columns are kept as in
     :func:`encode`.
     """
-    description = _read_description(tokenizer_file)
-    known = description["model"]["vocab"] | _special_ids(description)
-    shared = rows.sparkSession.sparkContext.broadcast({token: text for text, token in known.items()})
+    shared = rows.sparkSession.sparkContext.broadcast(_read_description(tokenizer_file))
     return map_pieces_with(rows, [ids], lambda: _Decoder(shared.value), "decoded string")
 
 
+def round_trip(rows: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Replace ``text`` by the ``token_ids`` of :func:`encode` and their ``decoded`` text, in one pass."""
+    shared = rows.sparkSession.sparkContext.broadcast(_read_description(tokenizer_file))
+
+    def set_up() -> Compute:
+        encoder, decoder = _Encoder(shared.value), _Decoder(shared.value)
+
+        def both(texts: pa.Array) -> list[pa.Array]:
+            encoded = encoder(texts)
+            return [*encoded, *decoder(*encoded)]
+
+        return both
+
+    return map_pieces_with(rows, ["text"], set_up, "token_ids array<int>, decoded string")
+
+
 class _Encoder:
     def __init__(self, description: dict) -> None:
         model = description["model"]
@@ -87,7 +100,8 @@ class _Encoder:
 
 
 class _Decoder:
-    def __init__(self, texts: dict[int, str]) -> None:
+    def __init__(self, description: dict) -> None:
+        texts = {token: text for text, token in (description["model"]["vocab"] | _special_ids(description)).items()}
         # The null at the end stands for every id that is out of range.
         self._texts = pa.array([*map(texts.get, range(max(texts) + 1)), None], pa.string())
 
