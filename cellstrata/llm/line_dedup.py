@@ -7,7 +7,8 @@ verified by banded bit-parallel edit distance.
 
 A segment that many different lines share, as those of one template do, is not paired as it is. Its lines
 are divided by a second pigeonhole: an edit touches at most two of ``2 * max_edits + 1`` parts of the
-alphabet, so similar lines spell the same in at least one part.
+alphabet, so similar lines spell the same in at least one part. And as one earlier match is enough for a line,
+a large crowd is searched in growing samples of it, each only by the lines that are still without a match.
 
 Everything runs in Spark's own expressions. The joins carry hashes; only candidates' texts are fetched.
 """
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 
 from cellstrata.llm.columns import bind, doc_key
 from cellstrata.llm.edit_distance import banded_distance
+from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import broadcast_if_small, lookup, salted_join
 from cellstrata.operators.staging import Staged, stage
 
 _DIGEST = ["digest_high", "digest_low"]
 # When the size of a broadcast is judged, so many line numbers weigh as much as one narrow row.
 _NUMBERS_PER_ROW = 8
+_SAMPLE_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -127,46 +130,66 @@ def _later_of_similar(lines: DataFrame, texts: DataFrame, matching: LineMatching
     segments = matching.max_edits + 1
     index = lines.select(F.col("id").alias("other"), F.explode(F.slice("keys", 1, segments)).alias("key"))
     probes = lines.select("id", F.posexplode("keys").alias("slot", "key"))
-    crowded = stage(index.groupBy("key").count().where(F.col("count") > matching.crowd).select("key"))
+    crowds = stage(index.groupBy("key").count().where(F.col("count") > matching.crowd), largest=F.max("count"))
 
     # A crowded key stands in the index once, without a line, so that no probe meets more than a few rows.
-    sparse = lookup(index, crowded.rows.withColumn("crowded", F.lit(True)), ["key"], crowded.size, "left")
-    entries = sparse.where("crowded IS NULL").select("key", "other").unionByName(crowded.rows, allowMissingColumns=True)
+    sparse = lookup(index, crowds.rows, ["key"], crowds.size, "left").where("count IS NULL")
+    entries = sparse.unionByName(crowds.rows, allowMissingColumns=True).drop("count")
     met = probes.select("id", "key", (F.col("slot") < segments).alias("indexed")).join(entries, "key")
     met = stage(met.where("other IS NULL OR other != id")).rows
 
     wanted = stage(met.select(F.explode(F.array("id", "other")).alias("id")).dropna().distinct())
     fetched = _fetch_lines(lines.join(broadcast_if_small(wanted), "id", "left_semi"), texts)
-    in_crowds = _crowd_candidates(met.where("other IS NULL"), fetched, matching.max_edits)
-    candidates = met.select("id", "other").dropna().union(in_crowds)
+    members = _divided(met.where("other IS NULL"), fetched, matching.max_edits)
+
+    one_in = 1
+    while (crowds.totals["largest"] or 0) > one_in * matching.crowd * _SAMPLE_GROWTH:
+        one_in *= _SAMPLE_GROWTH
+    matched, asking = [], members
+    while one_in:
+        candidates = _crowd_candidates(asking, members.where(F.xxhash64("id") % one_in == 0), matching.max_edits)
+        if one_in == 1:
+            candidates = candidates.union(met.select("id", "other").dropna())
+        matched.append(_verified(candidates, fetched, matching.max_edits))
+        asking = asking.join(broadcast_if_small(matched[-1]), "id", "left_anti")
+        one_in //= _SAMPLE_GROWTH
+    return stage(union_all(found.rows for found in matched).distinct()) if len(matched) > 1 else matched[0]
+
+
+def _verified(candidates: DataFrame, fetched: DataFrame, max_edits: int) -> Staged:
+    """The ``id`` of the later line of each pair ``id``, ``other`` that is within ``max_edits``."""
     pairs = stage(candidates.selectExpr("least(id, other) AS id", "greatest(id, other) AS other").distinct()).rows
-
     others = fetched.selectExpr("id AS other", "first AS other_first", "line AS other_line")
-    distance = banded_distance(F.col("line"), F.col("other_line"), matching.max_edits)
+    distance = banded_distance(F.col("line"), F.col("other_line"), max_edits)
     verified = pairs.join(fetched, "id").join(others, "other").where(distance.isNotNull())
     return stage(verified.selectExpr("if(first > other_first, id, other) AS id").distinct())
 
 
-def _crowd_candidates(members: DataFrame, fetched: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs ``id``, ``other`` that share a crowded segment and their spelling in one part of the alphabet.
+def _crowd_candidates(asking: DataFrame, members: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs of an asking ``id`` and an earlier ``other`` line that share a crowded segment and a spelling.
 
     They must also agree in the parity of nearly all character counts, of which an edit changes two at most.
     """
+    others = members.selectExpr("key", "spelling", "(id, first, indexed, parity) AS it")
+    met = salted_join(asking, others, ["key", "spelling"]).where(f"bit_count(parity ^ it.parity) <= {2 * max_edits}")
+    return met.where("(indexed OR it.indexed) AND it.first < first").selectExpr("id", "it.id AS other")
+
+
+def _divided(members: DataFrame, fetched: DataFrame, max_edits: int) -> DataFrame:
+    """Each member of a crowd once per part of the alphabet, with a hash of its ``spelling`` in that part."""
     parts = 2 * max_edits + 1
     codes = F.transform(F.split("line", ""), lambda char: F.ascii(char))
     spellings = ", ".join(f"xxhash64({part}, filter(codes, code -> code % {parts} = {part}))" for part in range(parts))
     keys = members.groupBy("id").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
-    described = fetched.join(keys, "id").select("id", "keys", codes.alias("codes")).selectExpr(
+    described = fetched.join(keys, "id").withColumn("codes", codes).selectExpr(
         "id",
+        "first",
         "keys",
         f"array({spellings}) AS spellings",
         "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code % 64)) AS parity",
     )
-    divided = stage(described).rows.select("id", "parity", "spellings", F.inline("keys"))
-    divided = divided.withColumn("spelling", F.explode("spellings")).drop("spellings")
-    index = divided.where("indexed").selectExpr("key", "spelling", "id AS other", "parity AS other_parity")
-    met = salted_join(divided, index, ["key", "spelling"])
-    return met.where(f"id != other AND bit_count(parity ^ other_parity) <= {2 * max_edits}").select("id", "other")
+    listed = stage(described).rows.select("id", "first", "parity", "spellings", F.inline("keys"))
+    return listed.withColumn("spelling", F.explode("spellings")).drop("spellings")
 
 
 def _fetch_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
