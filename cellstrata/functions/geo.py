@@ -9,6 +9,8 @@ from cellstrata import district
 
 EARTH_RADIUS_M = 6_371_000.0
 AXES = ("x", "y", "z")
+# Cosines closer than this may be ordered either way by rounding, or give the same distance.
+COSINE_ROUNDING = 1e-14
 
 
 def has_position(latitude: str, longitude: str) -> Column:
@@ -40,6 +42,14 @@ def great_circle_m(a: Column, b: Column) -> Column:
     return F.when(F.isnotnull(a["x"] + b["x"]), F.acos(arc_cosine(a, b)) * EARTH_RADIUS_M)
 
 
+def nearest_of(sites: Column, here: Column) -> Column:
+    """Of structs with an ``id`` and an :func:`on_sphere` ``position``, the first by distance and then by id."""
+    ranks = F.transform(
+        sites, lambda site, place: F.struct(great_circle_m(here, site["position"]), site["id"], place.alias("place"))
+    )
+    return F.get(sites, F.when(F.size(sites) == 1, 0).otherwise(F.array_min(ranks)["place"]))
+
+
 def is_east(longitude: Column, east_of: float = district.EAST_OF) -> Column:
     """True on the side of the district that the storm hit."""
     return longitude > east_of

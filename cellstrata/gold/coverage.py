@@ -11,7 +11,7 @@ from cellstrata.errors import UnusableDataError
 from cellstrata.functions.technology import TOWER_TECHNOLOGY
 from cellstrata.functions.times import parse_day
 from cellstrata.operators.grouping import keep_greatest
-from cellstrata.operators.nearest import Search, nearest_site
+from cellstrata.operators.nearest import Finder, Search, site_finder
 from cellstrata.operators.staging import stage
 from cellstrata.warehouse.tables import TOWER_KEY
 
@@ -57,5 +57,10 @@ def serving_towers(towers: DataFrame) -> DataFrame:
 
 def with_nearest_tower(points: DataFrame, serving: DataFrame, search: Search | None = None) -> DataFrame:
     """Add ``tower_row_id``, the tower's key and ``distance_m`` for the nearest of :func:`serving_towers`."""
-    nearest = nearest_site(points, serving, "tower_row_id", search=search)
-    return nearest.select(*points.columns, "site.*", "distance_m").drop("lat", "lon")
+    return tower_finder(serving, search)(points)
+
+
+def tower_finder(serving: DataFrame, search: Search | None = None) -> Finder:
+    """Index the towers once, and return a function that does :func:`with_nearest_tower` for any points."""
+    find = site_finder(serving, "tower_row_id", search=search)
+    return lambda points: find(points).select(*points.columns, "site.*", "distance_m").drop("lat", "lon")

@@ -31,11 +31,11 @@ def build(group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> dict:
         median = members[:, members.shape[1] // 2]
         splits.append((axis, keys[median, axis]))
         boxes.append((low, high, vectors[median]))
-    return {"splits": splits, "boxes": boxes, "leaves": members, "vectors": vectors, "cos": np.cos(lat), "lon": lon}
+    return {"splits": splits, "boxes": boxes, "leaves": members, "vectors": vectors}
 
 
-def search(tree: dict, group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """For each point, the index of the nearest site in its group; of equally near ones the first."""
+def search(tree: dict, group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sites of each point's group that are nearest up to rounding: how many, and their indices in a row."""
     here = _embed(group, lat, lon)
     point, node = np.arange(len(here)), np.zeros(len(here), dtype=np.intp)
 
@@ -47,21 +47,20 @@ def search(tree: dict, group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> n
     for low, high, median in tree["boxes"][1:]:
         if len(point) > _MAX_FRONTIER and len(here) > 1:
             halves = np.array_split(np.arange(len(here)), 2)
-            return np.concatenate([search(tree, group[half], lat[half], lon[half]) for half in halves])
+            found = [search(tree, group[half], lat[half], lon[half]) for half in halves]
+            return tuple(map(np.concatenate, zip(*found, strict=True)))
         point, node = point.repeat(2), (2 * node[:, None] + (0, 1)).ravel()
         at = here.take(point, axis=0)
         np.minimum.at(bound, point, _squared(at - median.take(node, axis=0)))
         near = _squared(at - at.clip(low.take(node, axis=0), high.take(node, axis=0))) <= bound[point] + _ROUNDING
         point, node = point[near], node[near]
 
-    # The law of cosines decides, so that sites at mirrored positions tie exactly.
-    sites, at = tree["leaves"][node], point[:, None]
-    cosine = np.cos(lat)[at] * tree["cos"][sites] * np.cos(tree["lon"][sites] - lon[at])
-    cosine += here[at, 2] * tree["vectors"][sites, 2]
-    cosine = np.where(tree["vectors"][sites, 3] == here[at, 3], cosine.clip(-1, 1), -np.inf)
-    starts = np.flatnonzero(np.diff(point, prepend=-1))
-    best = np.maximum.reduceat(cosine.max(axis=1), starts)
-    return np.minimum.reduceat(np.where(cosine == best[at], sites, len(tree["lon"])).min(axis=1), starts)
+    sites, point = tree["leaves"][node].ravel(), point.repeat(tree["leaves"].shape[1])
+    chords = _squared(tree["vectors"].take(sites, axis=0) - here.take(point, axis=0))
+    np.minimum.at(bound, point, chords)
+    near = chords <= bound[point] + _ROUNDING
+    pairs = np.unique(point[near] << 32 | sites[near])
+    return np.bincount(pairs >> 32, minlength=len(here)), pairs & 0xFFFFFFFF
 
 
 def _embed(group: np.ndarray, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:

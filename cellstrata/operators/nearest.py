@@ -1,7 +1,9 @@
 """The exactly nearest site of every point, without comparing every point with every site.
 
 The distinct site positions are counted first. Few enough are broadcast as a search tree, and the
-points are then neither shuffled nor read twice. More are searched by joins over tiles.
+points are then neither shuffled nor read twice. More are searched by joins over tiles. Both
+searches only narrow the choice down to the sites that are nearest up to rounding. One expression then
+decides for both, so they give the same answer.
 """
 
 from __future__ import annotations
@@ -14,14 +16,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.geo import great_circle_m, has_position, on_sphere
+from cellstrata.functions.geo import great_circle_m, has_position, nearest_of, on_sphere
 from cellstrata.operators import kd_tree
 from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.joins import fits_broadcast
 from cellstrata.operators.staging import stage
 from cellstrata.operators.tiles import search_by_tiles
 
-Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+Finder = Callable[[DataFrame], DataFrame]
+Search = Callable[[DataFrame, Sequence[str]], Finder]
 
 # Every Python worker holds its own copy of the tree, so a site weighs more than a joined row.
 _ROWS_PER_SITE = 2
@@ -40,16 +43,22 @@ def nearest_site(
     sites that agree with it in those columns. Both new columns are null for a point without a
     position or without any site. ``search`` overrides the choice of method.
     """
+    return site_finder(sites, site_id, within, search)(points)
+
+
+def site_finder(sites: DataFrame, site_id: str, within: Sequence[str] = (), search: Search | None = None) -> Finder:
+    """Prepare the sites once, and return a function that does :func:`nearest_site` for any points."""
     first = F.min_by(F.struct(*(column for column in sites.columns if column not in within)), site_id)
     usable = sites.where(has_position("lat", "lon")).dropna(subset=[site_id, *within])
     positions = stage(usable.groupBy(*within, "lat", "lon").agg(F.min(site_id).alias("_id"), first.alias("site")))
     if search is None:
         search = search_by_tree if fits_broadcast(sites, positions.size * _ROWS_PER_SITE) else search_by_tiles
+    find = search(positions.rows, within)
     distance = great_circle_m(on_sphere("latitude", "longitude"), on_sphere("site.lat", "site.lon"))
-    return search(points, positions.rows, within).withColumn("distance_m", distance)
+    return lambda points: find(points).withColumn("distance_m", distance)
 
 
-def search_by_tree(points: DataFrame, sites: DataFrame, within: Sequence[str]) -> DataFrame:
+def search_by_tree(sites: DataFrame, within: Sequence[str]) -> Finder:
     """Like :func:`search_by_tiles`, for sites whose number has been found small enough to broadcast."""
 
     def with_group(rows: DataFrame) -> DataFrame:
@@ -57,23 +66,31 @@ def search_by_tree(points: DataFrame, sites: DataFrame, within: Sequence[str]) -
             return rows.withColumn("_group", F.lit(0))
         return rows.join(F.broadcast(sites.groupBy(*within).agg(F.min("_id").alias("_group"))), list(within), "left")
 
-    listed = with_group(sites).selectExpr("_id", "_group", "radians(lat)", "radians(lon)").toArrow().sort_by("_id")
+    listed = with_group(sites).select("_id", "_group", "lat", "lon").toArrow()
     ids, groups, lats, lons = (column.to_numpy() for column in listed.columns)
     names, numbers = np.unique(groups, return_inverse=True)
-    tree = kd_tree.build(numbers, lats, lons) if len(ids) else None
-    shared = points.sparkSession.sparkContext.broadcast((ids, names, tree))
+    tree = kd_tree.build(numbers, np.radians(lats), np.radians(lons)) if len(ids) else None
+    shared = sites.sparkSession.sparkContext.broadcast(((ids.astype(np.int64), lats, lons), names, tree))
 
-    @F.arrow_udf("bigint")
-    def nearest_id(group: pa.Array, lat: pa.Array, lon: pa.Array) -> pa.Array:
-        site_ids, group_names, site_tree = shared.value
+    @F.arrow_udf("array<struct<id: bigint, lat: double, lon: double>>")
+    def near_sites(group: pa.Array, lat: pa.Array, lon: pa.Array) -> pa.Array:
+        fields, group_names, site_tree = shared.value
         known = group.is_valid().to_numpy(zero_copy_only=False) & (site_tree is not None)
-        found = np.zeros(len(group), dtype=np.int64)
+        counts, found = np.zeros(len(group) + 1, np.int32), np.empty(0, np.intp)
         if known.any():
             group, lat, lon = (column.filter(known).to_numpy() for column in (group, lat, lon))
-            found[known] = site_ids[kd_tree.search(site_tree, group_names.searchsorted(group), lat, lon)]
-        return pa.array(found, mask=~known)
+            counts[1:][known], found = kd_tree.search(site_tree, group_names.searchsorted(group), lat, lon)
+        values = pa.StructArray.from_arrays([field[found] for field in fields], ["id", "lat", "lon"])
+        return pa.ListArray.from_arrays(counts.cumsum(dtype=np.int32), values)
 
     searchable = F.when(has_position("latitude", "longitude"), F.col("_group"))
-    winner = nearest_id(searchable, F.radians("latitude"), F.radians("longitude"))
-    matched = with_once(with_group(points), "_id", winner)
-    return matched.join(F.broadcast(sites.select("_id", "site")), "_id", "left").select(*points.columns, "site")
+    placed = F.transform("_near", lambda it: F.struct(it.id.alias("id"), on_sphere(it.lat, it.lon).alias("position")))
+    contested = nearest_of(placed, on_sphere("latitude", "longitude"))["id"]
+    winner = F.when(F.size("_near") > 1, contested).otherwise(F.get("_near", 0)["id"])
+
+    def find(points: DataFrame) -> DataFrame:
+        near = near_sites(searchable, F.radians("latitude"), F.radians("longitude"))
+        matched = with_once(with_once(with_group(points), "_near", near), "_id", winner)
+        return matched.join(F.broadcast(sites.select("_id", "site")), "_id", "left").select(*points.columns, "site")
+
+    return find

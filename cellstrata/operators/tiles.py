@@ -2,8 +2,8 @@
 
 The points are divided into tiles, and each tile keeps only the sites that can be nearest to one of
 its points. A tile with too many such candidates is divided again, so towns get small tiles while a
-stray point far away keeps a large one. All of this works on tile summaries and sites. The points
-themselves are only scanned, and at the end they look up their tile's short list.
+stray point far away keeps a large one. All of this works on the sites and on the distinct positions
+that are still being divided. The points are scanned once for that, and once to look up their tile's list.
 
 A site is dropped from a tile when the tile lies wholly on the far side of the bisector between that
 site and the one nearest to the tile's centre. That is the filtering rule of Kanungo et al., "An
@@ -14,13 +14,22 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstrata.functions.geo import AXES, arc_cosine, has_position, on_sphere
+from cellstrata.functions.geo import (
+    AXES,
+    COSINE_ROUNDING,
+    EARTH_RADIUS_M,
+    arc_cosine,
+    has_position,
+    nearest_of,
+    on_sphere,
+)
 from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import lookup, with_totals
@@ -28,8 +37,6 @@ from cellstrata.operators.staging import Staged, stage
 
 logger = logging.getLogger(__name__)
 
-# Cosines closer than this may be ordered either way by rounding, so both sites are kept.
-_ROUNDING = 1e-14
 _FEWEST_CUTS = 4
 _ONE_POSITION = "_box.south = _box.north AND _box.west = _box.east"
 
@@ -50,20 +57,29 @@ class Tiling:
 
 
 def search_by_tiles(
-    points: DataFrame, sites: DataFrame, within: Sequence[str], tiling: Tiling = Tiling()
-) -> DataFrame:
-    """Add to each point the ``site`` of the nearest of the sites, which have ``_id``, ``lat`` and ``lon``."""
+    sites: DataFrame, within: Sequence[str], tiling: Tiling = Tiling()
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds to points the ``site`` of the nearest site. Sites have ``_id``, ``lat`` and ``lon``."""
     is_located = has_position("latitude", "longitude")
     site = F.struct(F.col("_id").alias("id"), on_sphere("lat", "lon").alias("position"), "site")
-    candidates = sites.select(*within, "lat", "lon", site.alias("_site"))
-    index = _TileIndex(points.where(is_located), candidates, within, tiling)
+    candidates = stage(sites.select(*within, "lat", "lon", site.alias("_site"), F.lit("").alias("_tile")))
 
-    # The lists are sorted by id, so the first of the greatest cosines wins.
-    winner = F.expr("get(_list, int(array_position(_cosines, array_max(_cosines))) - 1).site")
     cosines = F.transform("_list", lambda listed: arc_cosine(F.col("_here"), listed["position"]))
-    scored = with_once(index.with_lists(points), "_here", on_sphere("latitude", "longitude"))
-    matched = with_once(scored.withColumn("_cosines", cosines), "site", F.when(is_located, winner))
-    return matched.select(*points.columns, "site")
+    steps = {
+        "_here": on_sphere("latitude", "longitude"),
+        "_cosines": cosines,
+        "_bar": F.array_max("_cosines") - COSINE_ROUNDING,
+        "_near": F.expr("filter(_list, (listed, place) -> _cosines[place] >= _bar)"),
+        "site": F.when(is_located, nearest_of(F.col("_near"), F.col("_here"))["site"]),
+    }
+
+    def find(points: DataFrame) -> DataFrame:
+        matched = _TileIndex(points.where(is_located), candidates, within, tiling).with_lists(points)
+        for name, value in steps.items():
+            matched = with_once(matched, name, value)
+        return matched.select(*points.columns, "site")
+
+    return find
 
 
 class _TileIndex:
@@ -73,23 +89,25 @@ class _TileIndex:
     along each axis if it is worth dividing.
     """
 
-    def __init__(self, points: DataFrame, sites: DataFrame, within: Sequence[str], tiling: Tiling) -> None:
+    def __init__(self, points: DataFrame, sites: Staged, within: Sequence[str], tiling: Tiling) -> None:
         self._within = list(within)
         self._key = [*within, "_tile"]
         self._tiling = tiling
         self._divided: list[Staged] = []
 
-        points = points.select(*within, "latitude", "longitude")
-        candidates, site_count, _ = stage(sites.withColumn("_tile", F.lit("")))
-        # A level scans all points, at the cost of about two comparisons each, and compares each candidate
+        distinct = points.groupBy(*within, "latitude", "longitude").agg(F.count("*").alias("_points"))
+        places, place_count, _ = stage(distinct.withColumn("_tile", F.lit("")))
+        # A level scans the positions, at the cost of about two comparisons each, and compares each candidate
         # twice with each part of its tile. Finer cuts save levels, up to where the second cost dominates.
-        budget = max(tiling.comparisons, 2 * points.count())
-        self._most_cuts = max(_FEWEST_CUTS, math.isqrt(budget // (2 * site_count or 1)))
+        budget = max(tiling.comparisons, 2 * place_count)
+        self._most_cuts = max(_FEWEST_CUTS, math.isqrt(budget // (2 * sites.size or 1)))
 
-        self._last = self._level(self._roots(points, candidates), candidates)
+        candidates = sites.rows
+        self._last = self._level(self._roots(places, candidates), candidates)
         while self._last.totals["overfull"] or self._last.totals["extra"] > budget:
             self._divided.append(self._last)
-            tiles = self._occupied_parts(points)
+            places = stage(self._step_down(places, self._last).dropna(subset="_parent")).rows
+            tiles = self._occupied_parts(places)
             candidates = self._contenders(candidates, tiles)
             self._last = self._level(tiles.rows, candidates)
 
@@ -100,13 +118,14 @@ class _TileIndex:
         settled = [level.rows.where(F.isnull("_cuts")) for level in self._divided]
         lists = union_all([*settled, self._last.rows]).select(*self._key, "_list").where(F.size("_list") > 0)
         entries = sum(level.totals["settled_entries"] for level in self._divided) + self._last.totals["entries"]
-        return lookup(self._descend(points), lists, self._key, entries, "left")
+        deepest = reduce(self._step_down, self._divided, points.withColumn("_tile", F.lit("")))
+        return lookup(deepest, lists, self._key, entries, "left")
 
-    def _roots(self, points: DataFrame, sites: DataFrame) -> DataFrame:
+    def _roots(self, places: DataFrame, sites: DataFrame) -> DataFrame:
         """A root's box holds most of its sites. The ring of slots around a box takes everything beyond."""
         lat, lon = (F.percentile_approx(axis, [0.02, 0.98], 100) for axis in ("lat", "lon"))
         boxes = sites.groupBy(*self._within).agg(_box(lat[0], lat[1], lon[0], lon[1]))
-        loads = points.groupBy(*self._within).agg(F.count("*").alias("_points"))
+        loads = places.groupBy(*self._within).agg(F.sum("_points").alias("_points"))
         return union_all([boxes, loads]).withColumn("_tile", F.lit(""))
 
     def _level(self, tiles: DataFrame, candidates: DataFrame) -> Staged:
@@ -138,29 +157,25 @@ class _TileIndex:
         logger.debug("Level %d has %d tiles: %s", len(self._divided), level.size, level.totals)
         return level
 
-    def _descend(self, points: DataFrame) -> DataFrame:
-        """Add each point's deepest ``_tile``, and its ``_parent`` if the last division concerned it."""
+    def _step_down(self, points: DataFrame, level: Staged) -> DataFrame:
+        """Move the points of the level's divided tiles to their part's ``_tile``, and give those a ``_parent``."""
         row = "coalesce(width_bucket(latitude, _box.south, _box.north, _cuts), 0)"
         column = "coalesce(width_bucket(longitude, _box.west, _box.east, _cuts), 0)"
         step = {
             "_parent": F.expr("if(_cuts IS NULL, NULL, _tile)"),
             "_tile": F.expr(f"if(_cuts IS NULL, _tile, _tile || '/' || string({row} * (_cuts + 2) + {column}))"),
         }
-        points = points.withColumn("_tile", F.lit(""))
-        for depth, level in enumerate(self._divided):
-            grids = level.rows.dropna(subset="_cuts").select(*self._key, "_box", "_cuts")
-            if depth == 0 and not self._within:
-                points = with_totals(points, grids.drop("_tile"))
-            else:
-                points = lookup(points, grids, self._key, level.totals["divisible"], "left")
-            points = points.withColumns(step).drop("_box", "_cuts")
-        return points
-
-    def _occupied_parts(self, points: DataFrame) -> Staged:
+        grids = level.rows.dropna(subset="_cuts").select(*self._key, "_box", "_cuts")
+        if level is self._divided[0] and not self._within:
+            points = with_totals(points, grids.drop("_tile"))
+        else:
+            points = lookup(points, grids, self._key, level.totals["divisible"], "left")
+        return points.withColumns(step).drop("_box", "_cuts")
+
+    def _occupied_parts(self, places: DataFrame) -> Staged:
         """The parts of the divided tiles that hold points, with the tightest boxes around those."""
-        inside = self._descend(points).dropna(subset="_parent").withColumn("_here", on_sphere("latitude", "longitude"))
-        parts = inside.groupBy(*self._key, "_parent").agg(
-            F.count("*").alias("_points"),
+        parts = places.withColumn("_here", on_sphere("latitude", "longitude")).groupBy(*self._key, "_parent").agg(
+            F.sum("_points").alias("_points"),
             _box(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")),
             *(F.expr(f"{end}(_here.{axis}) AS _{end}_{axis}") for end in ("min", "max") for axis in AXES),
         )
@@ -184,7 +199,8 @@ class _TileIndex:
 
         towards = {axis: f"(_site.position.{axis} - _favourite.{axis})" for axis in AXES}
         best_lead = " + ".join(f"greatest({way} * _min_{axis}, {way} * _max_{axis})" for axis, way in towards.items())
-        can_win = f"if({_ONE_POSITION}, _cosine = _best, {best_lead} >= {-_ROUNDING})"
+        ties = f"acos(_cosine) * {EARTH_RADIUS_M} = acos(_best) * {EARTH_RADIUS_M}"
+        can_win = f"{best_lead} >= {-COSINE_ROUNDING} AND (NOT ({_ONE_POSITION}) OR {ties})"
         kept = lookup(pairs, favourites, self._key, tiles.size).where(can_win)
         return stage(kept.select(*self._key, "_site")).rows
 

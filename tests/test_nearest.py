@@ -73,6 +73,18 @@ def test_ties_go_to_the_smallest_id(spark, search):
     assert [site for _, site in records(found, "n", "site.id")] == [0, 2, 42] * 10
 
 
+def test_both_searches_settle_near_ties_by_the_reported_distance(spark):
+    random = np.random.default_rng(11)
+    points = np.concatenate([[(39.7281, -8.3032)], (random.uniform(0, 1, (3_000, 2)) * 4 + (38, -10)).round(4)])
+    steps = np.where(np.arange(len(points))[:, None] % 2, (0, 0.001), (0.001, 0))
+    sites = np.stack([points + steps, points - steps], axis=1).reshape(-1, 2).round(4)
+    by_tree, by_tiles = (
+        records(nearest_site(*frames(spark, points, sites), "id", search=search), "n", "site.id", "distance_m")
+        for search in (search_by_tree, search_by_tiles)
+    )
+    assert by_tree == by_tiles and by_tree[0][1] == 0
+
+
 @both_searches
 def test_points_without_a_position_or_a_site_stay_unmatched(spark, search):
     points = [(1.0, 1.0), (1.0, 1.0), (None, 1.0), (1.0, 1.0), (np.nan, 1.0), (1.0, 1.0), (1.0, np.inf)]
@@ -101,7 +113,7 @@ def test_trees_of_any_size(monkeypatch, site_count, frontier):
     monkeypatch.setattr(kd_tree, "_MAX_FRONTIER", frontier)
     points, sites = scattered(5, 500), scattered(6, 1000)[:site_count]
     tree = kd_tree.build(np.zeros(site_count), *np.radians(sites).T)
-    found = kd_tree.search(tree, np.zeros(len(points)), *np.radians(points).T)
+    _, found = kd_tree.search(tree, np.zeros(len(points)), *np.radians(points).T)
     assert found.tolist() == distances(points, sites).argmin(axis=1).tolist()
 
 
@@ -110,7 +122,7 @@ def test_one_tree_serves_groups_of_very_different_sizes():
     points, sites = scattered(9, 2000), scattered(10, 1500)
     site_groups = random.geometric(0.3, len(sites))
     point_groups = random.choice(np.unique(site_groups), len(points))
-    found = kd_tree.search(kd_tree.build(site_groups, *np.radians(sites).T), point_groups, *np.radians(points).T)
+    _, found = kd_tree.search(kd_tree.build(site_groups, *np.radians(sites).T), point_groups, *np.radians(points).T)
     expected = np.where(point_groups[:, None] == site_groups, distances(points, sites), np.inf)
     assert found.tolist() == expected.argmin(axis=1).tolist()
 
