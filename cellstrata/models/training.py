@@ -63,7 +63,8 @@ def classify(examples: DataFrame, features: Sequence[str], model_dir: str) -> Sc
 
 
 def feature_vector(features: Sequence[str]) -> Column:
-    """Each feature's value, or 0 if it is unknown, followed by flags that tell the unknown ones."""
-    values = [f"coalesce(double({feature}), 0)" for feature in features]
-    unknown = [f"double(({feature}) IS NULL)" for feature in features]
+    """Each feature's value, or 0 if it is null or not finite, followed by flags that tell these unknown ones."""
+    finite = [f"if(abs(double({feature})) < double('inf'), double({feature}), NULL)" for feature in features]
+    values = [f"coalesce({feature}, 0)" for feature in finite]
+    unknown = [f"double({feature} IS NULL)" for feature in finite]
     return array_to_vector(F.expr(f"array({', '.join(values + unknown)})"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cellstrata.errors import MissingInputError
@@ -11,10 +12,11 @@ from cellstrata.gold import churn_risk
 from cellstrata.models import queries
 from cellstrata.models.churn import score_churn
 from cellstrata.models.handover import score_handovers
+from cellstrata.models.training import feature_vector
 from cellstrata.models.voice_quality import estimate_mos
 from cellstrata.silver.load import read_silver, read_silvers
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS, TOWERS
-from tests.builders import records, silver
+from tests.builders import evaluate, records, silver
 from tests.compare import assert_same_rows
 
 
@@ -87,3 +89,9 @@ def test_voice_quality_needs_a_training_row(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no row to train on"):
         estimate_mos(silver(spark, TESTS, {"mos": None}), str(tmp_path / "none"))
     assert records(estimate_mos(silver(spark, TESTS, {}), str(tmp_path / "one")).rows, "predicted_mos") == [(4,)]
+
+
+def test_a_feature_that_is_not_finite_counts_as_unknown(spark):
+    expected = {4.0: [2, 0], -1.0: [0, 1], np.inf: [0, 1], None: [0, 1]}
+    found = evaluate(spark, lambda name: vector_to_array(feature_vector([f"sqrt({name})"])), expected, "double")
+    assert found == expected
