@@ -11,6 +11,9 @@ from cellstrata.functions.text import is_filled
 from cellstrata.sources.datasets import INGESTION_STAMP
 from cellstrata.sources.deliveries import Delivery
 
+STRUCTURE_COLUMNS = """file_path string, dataset string, data_lines bigint, absent_columns string,
+    repeated_columns string, unknown_headers int, loadable boolean"""
+
 
 def filled_cells(delivery: Delivery) -> DataFrame:
     """One row per data line and column whose cell holds something."""

@@ -1,17 +1,24 @@
-"""Landing raw lines in daily CSV folders."""
+"""Landing raw lines in daily CSV folders.
+
+A line goes to ``DATASET/day=OWN_DAY/file_day=DELIVERY_DAY``. Each delivery thus has its own part of a day's
+folder: late lines join their day without touching what is there, and a rerun replaces only its own part.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellstrata import filesystem
 from cellstrata.district import Period
 from cellstrata.errors import MissingInputError
-from cellstrata.functions.times import day_array, parse_day, parse_local_time
-from cellstrata.sources.csv_folders import write_daily_csv
+from cellstrata.functions.times import day_array, local_time, parse_day, parse_local_time
+from cellstrata.operators.staging import small_frame
+from cellstrata.sources.csv_folders import read_written, write_daily_csv
 from cellstrata.sources.datasets import CALL_TESTS, NETWORK_LOGS, TOWERS, Dataset
+from cellstrata.sources.inputs import line_id, locate_lines
 
 
 def own_day(dataset: Dataset) -> Column:
@@ -28,19 +35,48 @@ def own_day(dataset: Dataset) -> Column:
 def land(lines: DataFrame, dataset: Dataset, bronze_dir: str, run_at: datetime) -> DataFrame:
     """Write each line to the folder of its own day, and return the dataset's folders as read back.
 
-    Lines without an own day are left out. Fails if there is no line at all.
+    Lines without an own day are left out, and those of undated files count as delivered on the day of the run.
+    Fails if there is no line at all.
     """
     if lines.isEmpty():
         raise MissingInputError(f"{dataset.name} has no lines to land")
+    lines = with_delivery_day(lines, run_at)
     return _write(lines.withColumn("day", own_day(dataset)).dropna(subset="day"), dataset, bronze_dir, run_at)
 
 
+def with_delivery_day(lines: DataFrame, run_at: datetime) -> DataFrame:
+    """Date the lines of undated files by the run, and number them after those of all earlier days."""
+    today = local_time(run_at).cast("date")
+    numbered = F.when(F.isnull("file_day"), line_id(today, F.col("line_id"))).otherwise(F.col("line_id"))
+    return lines.withColumns({"line_id": numbered, "file_day": F.coalesce("file_day", today)})
+
+
+def landed_ids(spark: SparkSession, bronze_dir: str, dataset: Dataset) -> DataFrame:
+    """The ``line_id``, own ``day`` and ``file_day`` of every landed line, as read back."""
+    folder, columns = f"{bronze_dir}/{dataset.name}", "line_id bigint, day date, file_day date"
+    if not filesystem.exists(spark, folder):
+        return small_frame(spark, [], columns)
+    return read_written(spark, folder, dataset.separator, columns)
+
+
+def landed_parts(spark: SparkSession, bronze_dir: str, dataset: Dataset) -> list[tuple[date, date]]:
+    """The pairs of an own day and a delivery day that have a folder; none if the dataset was not landed."""
+
+    def days_in(folder: str, prefix: str) -> list[date]:
+        names = filesystem.child_names(spark, folder)
+        return [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+    root = locate_lines(spark, bronze_dir, dataset)
+    return [(day, part) for day in days_in(root, "day=") for part in days_in(f"{root}/day={day}", "file_day=")]
+
+
 def replicate_snapshot(
     lines: DataFrame, dataset: Dataset, bronze_dir: str, period: Period, run_at: datetime
 ) -> DataFrame:
     """Write the lines of the latest delivery into the folder of every day of a period."""
     snapshot = lines.where(F.col("file_day") == lines.select(F.max("file_day")).scalar())
-    return _write(snapshot.withColumn("day", F.explode(day_array(period.days))), dataset, bronze_dir, run_at)
+    daily = snapshot.withColumn("day", F.explode(day_array(period.days))).withColumn("file_day", F.col("day"))
+    return _write(daily, dataset, bronze_dir, run_at)
 
 
 def landed_totals(landed: DataFrame, dataset: Dataset) -> DataFrame:
@@ -53,5 +89,5 @@ def landed_totals(landed: DataFrame, dataset: Dataset) -> DataFrame:
 
 def _write(lines: DataFrame, dataset: Dataset, bronze_dir: str, run_at: datetime) -> DataFrame:
     cells = [column for column in dataset.columns if column in lines.columns]
-    rows = lines.select("line_id", *cells, "day")
+    rows = lines.select("line_id", *cells, "day", "file_day")
     return write_daily_csv(rows, f"{bronze_dir}/{dataset.name}", dataset.separator, run_at, dataset.headers)

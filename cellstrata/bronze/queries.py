@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from cellstrata.bronze import campaign, landing
 from cellstrata.bronze.flat_export import export_flat
-from cellstrata.bronze.inspection import file_structure, filled_cells
+from cellstrata.bronze.inspection import STRUCTURE_COLUMNS, file_structure, filled_cells
 from cellstrata.bronze.register import country_cells, daily_inventory, read_register
 from cellstrata.district import AREA, BATCH_RUN_AT, CAMPAIGN
 from cellstrata.functions.numbers import european_text
 from cellstrata.operators.grouping import union_all
-from cellstrata.operators.staging import scratch_folder, stage
+from cellstrata.operators.staging import scratch_folder, small_frame, stage
 from cellstrata.session import map_together
 from cellstrata.silver.load import per_dataset, read_silver, read_silvers
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS, Rules
@@ -49,11 +49,13 @@ def read_bronze_files(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def bronze_structure_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each archived CSV file: absent, repeated and unknown headers, and whether it can be loaded."""
+    """For each archived CSV file, if any: absent, repeated and unknown headers, and whether it can be loaded."""
     archive = read_table(spark, source_dir, "csv_drops")
 
     def structure(dataset: Dataset) -> DataFrame:
         listing = archived_files(archive, dataset).where(F.col("file_path").endswith(".csv"))
+        if listing.isEmpty():
+            return small_frame(spark, [], STRUCTURE_COLUMNS)
         return file_structure(restore_delivery(archive, dataset), listing)
 
     return union_all(map_together(spark, structure, DATASETS))

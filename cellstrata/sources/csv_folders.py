@@ -6,8 +6,9 @@ import re
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellstrata import filesystem
 from cellstrata.errors import JobError
@@ -27,8 +28,7 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> DataFrame:
     if not all(map(_EXPORT_FILE.fullmatch, filesystem.child_names(rows.sparkSession, folder))):
         raise JobError(f"{folder} holds other files than an earlier export")
     rows.write.mode("overwrite").options(sep=separator, **_VERBATIM).csv(folder)
-    reader = rows.sparkSession.read.options(sep=separator, multiLine=True, lineSep="\n", **_VERBATIM)
-    return reader.schema(rows.schema).csv(folder)
+    return read_written(rows.sparkSession, folder, separator, rows.schema)
 
 
 def write_daily_csv(
@@ -36,14 +36,19 @@ def write_daily_csv(
 ) -> DataFrame:
     """Write each row, stamped with the run time, into the folder ``day=yyyy-MM-dd`` of its ``day``.
 
-    The folders of these days are replaced and other days stay. Returns the whole folder as read
-    back, every cell as text.
+    Rows with a ``file_day`` go one level deeper, into ``file_day=yyyy-MM-dd``. The innermost folders that get
+    rows are replaced, and all others stay. Returns the whole folder as read back, every cell as text.
     """
-    cells = [*(column for column in rows.columns if column != "day"), INGESTION_STAMP]
-    stamped = rows.withColumn(INGESTION_STAMP, F.lit(clock_text(run_at))).select(*cells, "day")
-    titled = stamped.hint("rebalance", "day").withColumnsRenamed(dict(headers or {}))
+    levels = [column for column in ("day", "file_day") if column in rows.columns]
+    cells = [*(column for column in rows.columns if column not in levels), INGESTION_STAMP]
+    stamped = rows.withColumn(INGESTION_STAMP, F.lit(clock_text(run_at))).select(*cells, *levels)
+    titled = stamped.hint("rebalance", *levels).withColumnsRenamed(dict(headers or {}))
     writer = titled.write.mode("overwrite").options(sep=separator, partitionOverwriteMode="dynamic", **_VERBATIM)
-    writer.partitionBy("day").csv(folder)
+    writer.partitionBy(*levels).csv(folder)
+    columns = [*(f"{cell} string" for cell in cells), *(f"{level} date" for level in levels)]
+    return read_written(rows.sparkSession, folder, separator, ", ".join(columns))
 
-    reader = rows.sparkSession.read.options(sep=separator, multiLine=True, lineSep="\n", **_VERBATIM)
-    return reader.schema(", ".join([*(f"{cell} string" for cell in cells), "day date"])).csv(folder)
+
+def read_written(spark: SparkSession, folder: str, separator: str, schema: StructType | str) -> DataFrame:
+    """The leading cells of the files that this module wrote, and the values in their folders' names."""
+    return spark.read.options(sep=separator, multiLine=True, lineSep="\n", **_VERBATIM).schema(schema).csv(folder)

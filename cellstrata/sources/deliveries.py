@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellstrata import filesystem
@@ -20,6 +20,7 @@ from cellstrata.functions.times import parse_day
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
 from cellstrata.operators.staging import Staged, small_frame, stage
+from cellstrata.sources.csv_records import cell_pattern, ends_inside_quotes, joined_records, without_line_end
 from cellstrata.sources.datasets import INGESTION_STAMP, Dataset
 
 # Line 1 of a delivery is its header.
@@ -28,8 +29,6 @@ FIRST_LINE_NUMBER = 2
 # Columns that landing adds to a file, with their headers.
 _BOOKKEEPING = {"line_id": "line_id", "ingested_at": INGESTION_STAMP}
 
-_INSIDE_QUOTES = '(?:[^"]++|"")*+'
-
 
 @dataclass(frozen=True)
 class Delivery:
@@ -60,9 +59,10 @@ class Delivery:
         return small_frame(spark, zip(uris), "file string").select(self.path.alias("file_path"))
 
     def lines(self) -> DataFrame:
-        """One row per data line: ``file_path``, ``file_day``, ``line_number`` and the columns that some file has.
+        """One row per data line: ``file_path``, ``file_day``, its numbers, and the columns that some file has.
 
-        Of repeated headers the last wins. ``line_id`` is among the columns only if every file has it.
+        ``line_number`` runs through all files, and ``line_of_day`` through those of one ``file_day``. Of repeated
+        headers the last wins. ``line_id`` is among the columns only if every file has it.
         """
         headers = {**self.dataset.headers, **_BOOKKEEPING}
         layout = self._block_layout(headers)
@@ -74,6 +74,7 @@ class Delivery:
             "file_path",
             "file_day",
             f"earlier_lines + position - first_data + {FIRST_LINE_NUMBER} AS line_number",
+            f"earlier_of_day + position - first_data + {FIRST_LINE_NUMBER} AS line_of_day",
             *(f"get(cells, places.{column}) AS {column}" for column in found),
         )
 
@@ -97,14 +98,18 @@ class Delivery:
             "records - int(block = header_block) AS data_lines",
             f"struct({', '.join(places)}) AS places",
         )
-        blocks = blocks.withColumn("file_day", parse_day(F.regexp_extract("file_path", r".*/day=([^/]+)/", 1)))
+        delivered = parse_day(F.regexp_extract("file_path", r".*/(?:file_)?day=([^/]+)/", 1))
+        so_far = F.sum("data_lines").over(Window.partitionBy("file_day").orderBy("file_path", "block"))
+        blocks = blocks.withColumn("file_day", delivered).withColumn("earlier_of_day", so_far - F.col("data_lines"))
         layout = total_before(blocks, ["file_path", "block"], "data_lines", "earlier_lines")
         return stage(layout, **{column: F.count(f"places.{column}") for column in headers})
 
 
-def scan_delivery(spark: SparkSession, folder: str, dataset: Dataset, path: Column | None = None) -> Delivery:
-    """Scan all ``.csv`` files under ``folder``. Fails if there is none."""
-    records = _scan_records(spark, folder, dataset)
+def scan_delivery(
+    spark: SparkSession, folder: str, dataset: Dataset, path: Column | None = None, below: str = ""
+) -> Delivery:
+    """Scan all ``.csv`` files under ``folder``, or under what the pattern ``below`` adds. Fails if there is none."""
+    records = _scan_records(spark, folder, below, dataset)
     counts = F.count("*").alias("records"), F.min("position").alias("first_position")
     blocks = stage(records.groupBy("file", "block").agg(*counts))
     starts = blocks.rows.groupBy("file").agg(
@@ -113,10 +118,10 @@ def scan_delivery(spark: SparkSession, folder: str, dataset: Dataset, path: Colu
         (F.sum("records") - 1).alias("data_lines"),
     )
     separator = dataset.separator
-    width = F.regexp_count(F.concat("text", F.lit(separator)), F.lit(_cell(separator) + separator))
+    width = F.regexp_count(F.concat("text", F.lit(separator)), F.lit(cell_pattern(separator) + separator))
     heads = lookup(records, starts, ["file", "block", "position"], blocks.size).withColumn("width", width)
     heads = stage(heads.withColumnRenamed("block", "header_block"), widest=F.max("width"))
-    return Delivery(dataset, folder, decoded_uri() if path is None else path, records, blocks, heads)
+    return Delivery(dataset, folder + below, decoded_uri() if path is None else path, records, blocks, heads)
 
 
 def decoded_uri(uri: Column | str = "file") -> Column:
@@ -128,46 +133,23 @@ def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
 
 
-def _scan_records(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+def _scan_records(spark: SparkSession, folder: str, below: str, dataset: Dataset) -> DataFrame:
     no_file = MissingInputError(f"{dataset.name} has no CSV file under {folder}")
     if not filesystem.exists(spark, folder):
         raise no_file
-    text = _reader(spark).option("lineSep", "\n").text(folder)
-    runs_on = _ends_inside_quotes(F.col("text"), dataset.separator)
-    lines = stage(_records(text.select("value", *_origin())), unfinished=F.count_if(runs_on))
+    text = _reader(spark).option("lineSep", "\n").text(folder + below)
+    written = text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS block", "value")
+    # Numbered after the filter, so that the positions in a block are consecutive.
+    filled = written.select("file", "block", without_line_end("value").alias("text")).where("text != ''")
+    runs_on = ends_inside_quotes(F.col("text"), dataset.separator)
+    lines = stage(filled.withColumn("position", F.monotonically_increasing_id()), unfinished=F.count_if(runs_on))
     if lines.size == 0 and not text.inputFiles():
         raise no_file
     if not lines.totals["unfinished"]:
         return lines.rows
 
-    # These files are among those that Spark has just listed, so their names fit in memory.
-    affected = F.col("file").isin([row.file for row in lines.rows.where(runs_on).select("file").distinct().collect()])
-    whole = _reader(spark).text(folder, wholetext=True).select("value", *_origin()).where(affected)
-    return lines.rows.where(~affected).unionByName(stage(_multiline_records(whole, dataset.separator)).rows)
-
-
-def _origin() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")]
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The non-empty lines without their carriage return. ``position`` is consecutive within a block."""
-    text = F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)")
-    texts = lines.select("file", "block", text.alias("text"))
-    return texts.where("text != ''").withColumn("position", F.monotonically_increasing_id())
-
-
-def _multiline_records(files: DataFrame, separator: str) -> DataFrame:
-    """The records of whole files. A file with line breaks inside quotes cannot be read in blocks."""
-    record = f"\\uFEFF?((?:{_cell(separator)}{separator})*+{_cell(separator)})"
-    return _records(files.withColumn("value", F.explode(F.regexp_extract_all("value", F.lit(record), 1))))
-
-
-def _cell(separator: str) -> str:
-    """The pattern of a cell. A quote that is not at its start, or is never closed, is plain text."""
-    return f'(?:"{_INSIDE_QUOTES}")?[^{separator}\\n]*+'
-
-
-def _ends_inside_quotes(line: Column, separator: str) -> Column:
-    finished_cells = f'(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+{separator})*+'
-    return line.contains('"') & line.rlike(f'^{finished_cells}"{_INSIDE_QUOTES}\\z')
+    affected = stage(lines.rows.where(runs_on).select("file", F.lit(True).alias("affected")).distinct())
+    plain = lookup(lines.rows, affected.rows, ["file"], affected.size, "left").where("affected IS NULL")
+    numbered = written.withColumn("position", F.monotonically_increasing_id())
+    broken = lookup(numbered, affected.rows, ["file"], affected.size).drop("affected")
+    return plain.drop("affected").unionByName(stage(joined_records(broken, dataset.separator)).rows)

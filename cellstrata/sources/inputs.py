@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstrata import filesystem
 from cellstrata.errors import MissingInputError
 from cellstrata.functions.times import parse_instant
+from cellstrata.operators.staging import small_frame
 from cellstrata.sources.datasets import Dataset
 from cellstrata.sources.deliveries import scan_delivery
 
 _SMALL_BYTES_PER_CORE = 1 << 20
+_IDS_PER_DAY = 10**12
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -19,29 +24,46 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(locate(spark, source_dir, name, f"{name}.parquet"))
 
 
-def read_lines(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
+def read_lines(
+    spark: SparkSession, source_dir: str, dataset: Dataset, folder_days: Collection[date] | None = None
+) -> DataFrame:
     """A dataset's raw lines: ``line_id``, the cells as text, ``file_day`` and ``ingested_at``.
 
-    They come from ``NAME.parquet``, from daily CSV folders under ``NAME/`` or ``bronze/NAME/``, or
-    from the flat file ``NAME.csv``, whichever is found first.
+    The id of a CSV line is the one that it was landed with, or else follows from its place in its day's files.
+    Of daily CSV folders, only those of ``folder_days`` are opened if these are given.
     """
-    name = dataset.name
-    location = locate(spark, source_dir, name, f"{name}.parquet", name, f"bronze/{name}", f"{name}.csv")
-    return spark.read.parquet(location) if location.endswith(".parquet") else read_csv_lines(spark, location, dataset)
-
-
-def read_csv_lines(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
-    """The lines of CSV files. Their id is the one they were landed with, or else their line number."""
-    lines = scan_delivery(spark, location, dataset).lines()
+    location = locate_lines(spark, source_dir, dataset)
+    if location.endswith(".parquet"):
+        return spark.read.parquet(location)
+    below = ""
+    if folder_days is not None:
+        names = {f"day={day}" for day in folder_days}.intersection(filesystem.child_names(spark, location))
+        if not names:
+            cells = ", ".join(f"{column} string" for column in dataset.columns)
+            return small_frame(spark, [], f"line_id bigint, {cells}, file_day date, ingested_at timestamp")
+        below = "/{" + ",".join(sorted(names)) + "}"
+    lines = scan_delivery(spark, location, dataset, below=below).lines()
     stamp = F.col("ingested_at") if "ingested_at" in lines.columns else F.lit("")
+    number = F.col("line_id") if "line_id" in lines.columns else line_id(F.col("file_day"), F.col("line_of_day"))
     return lines.select(
-        F.col("line_id" if "line_id" in lines.columns else "line_number").try_cast("bigint").alias("line_id"),
+        number.try_cast("bigint").alias("line_id"),
         *(column for column in dataset.columns if column in lines.columns),
         "file_day",
         parse_instant(stamp).alias("ingested_at"),
     )
 
 
+def line_id(file_day: Column, place: Column) -> Column:
+    """An id that rises with the delivery day and the place in it, whichever other days are read along."""
+    return F.coalesce(F.unix_date(file_day), F.lit(0)).cast("bigint") * _IDS_PER_DAY + place
+
+
+def locate_lines(spark: SparkSession, source_dir: str, dataset: Dataset) -> str:
+    """The first that exists of ``NAME.parquet``, the folders ``NAME`` and ``bronze/NAME``, and ``NAME.csv``."""
+    name = dataset.name
+    return locate(spark, source_dir, name, f"{name}.parquet", name, f"bronze/{name}", f"{name}.csv")
+
+
 def require_lines(spark: SparkSession, source_dir: str, dataset: Dataset) -> DataFrame:
     """Like :func:`read_lines`, but fails, naming the dataset, if it has no line."""
     lines = read_lines(spark, source_dir, dataset)

@@ -47,12 +47,36 @@ def test_landing_again_replaces_only_the_days_that_it_brings(spark, tmp_path):
     landed("2026-01-20", "21/01/2026 10:00", "21/01/2026 10:00", "no clock")
     stamp = "2026-02-11 00:00:00"
     assert landed("2026-01-21") == [(date(2026, 1, 20), stamp), (date(2026, 1, 21), stamp)]
-    file = next((tmp_path / "call_tests/day=2026-01-20").glob("*.csv"))
+    file = next((tmp_path / "call_tests/day=2026-01-20").rglob("*.csv"))
     assert file.read_text().startswith("line_id;Date Of Test;Signal (dBm);")
     with pytest.raises(MissingInputError, match="call_tests"):
         landed()
 
 
+def test_a_late_line_joins_its_day_without_erasing_it(spark, tmp_path):
+    first = raw_lines(spark, TESTS, {}, {})
+    second = raw_lines(spark, TESTS, {"line_id": 30, "file_day": date(2026, 1, 22)})
+    for delivery in (first, second, second):
+        land(delivery, TESTS.dataset, str(tmp_path), BATCH_RUN_AT)
+    landed = read_lines(spark, str(tmp_path), TESTS.dataset)
+    assert records(landed, "line_id", "day(file_day)") == [(10, 20), (20, 20), (30, 22)]
+
+
+def test_csv_files_get_the_same_ids_night_by_night_as_all_at_once(spark, tmp_path):
+    header = ";".join(CUSTOMERS.dataset.headers.values())
+    nights = {"2026-01-20": ["7;False", "8;False", "9;False"], "2026-01-21": ["9;True"]}
+    for day, lines in nights.items():
+        for source in (day, "all"):
+            (folder := tmp_path / source / f"cdr_customers/day={day}").mkdir(parents=True)
+            (folder / "data.csv").write_text("\n".join([header, *(line.replace(";", ";" * 16) for line in lines)]))
+        land(read_lines(spark, str(tmp_path / day), CUSTOMERS.dataset), CUSTOMERS.dataset, str(tmp_path), BATCH_RUN_AT)
+    nightly, at_once = (
+        records(read_silver(spark, str(source), CUSTOMERS, ["phone_number", "churn", "line_id"]))
+        for source in (tmp_path, tmp_path / "all")
+    )
+    assert nightly == at_once and [churn for _, churn, _ in nightly] == [False, False, True]
+
+
 def test_landing_lines_of_which_none_has_a_day(spark, tmp_path):
     assert land(raw_lines(spark, TESTS, {"date_of_test": None}), TESTS.dataset, str(tmp_path), BATCH_RUN_AT).isEmpty()
 

@@ -6,6 +6,7 @@ import csv
 import io
 import string
 from collections.abc import Iterator
+from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from cellstrata.silver.queries import silver_logs_from_files
 from cellstrata.silver.rules import LOGS, TESTS
 from cellstrata.sources.archive import restore_delivery, unpack
 from cellstrata.sources.datasets import CALL_TESTS, DATASETS, NETWORK_LOGS, Dataset
-from cellstrata.sources.deliveries import scan_delivery
+from cellstrata.sources.deliveries import Delivery, scan_delivery
 from cellstrata.sources.inputs import read_lines
 from tests.builders import line_table, records
 from tests.compare import assert_same_rows
@@ -101,6 +102,51 @@ def test_a_file_split_into_many_blocks_keeps_its_header_and_line_numbers(spark,
     assert records(delivery.lines(), "line_number", "mos") == [(n, str(n)) for n in range(2, 601)]
 
 
+@pytest.fixture
+def scan_in_blocks(spark, configure, tmp_path):
+    """Write a file with line breaks and stray quotes in its cells, and scan it in many blocks."""
+
+    def scan(*further_cells: str) -> tuple[str, Delivery]:
+        random = Random(3)
+        cells = ["plain", 'six 6.1"', '"a\nb"', '"\r\n\n;""x""\n"', '";"', *further_cells]
+        lines = [";".join(random.choices(cells, k=2)) for _ in range(400)]
+        text = "\n".join(["MOS;Phone_Number", '1;"' + "longer than a block\n" * 150 + '"', *lines, 'closed"\n'])
+        (tmp_path / "a.csv").write_text(text, newline="")
+        configure("spark.sql.files.maxPartitionBytes", 900)
+        delivery = scan_delivery(spark, str(tmp_path), CALL_TESTS)
+        assert delivery.blocks.size > 5
+        return text, delivery
+
+    return scan
+
+
+def test_quoted_line_breaks_and_stray_quotes_keep_a_file_splittable(scan_in_blocks):
+    text, delivery = scan_in_blocks()
+    expected = expected_cells({"bronze/call_tests/a.csv": text}, CALL_TESTS)
+    assert records(filled_cells(delivery).drop("file_path")) == [(n, column, cell) for n, column, _, cell in expected]
+
+
+def test_stray_opening_quotes_end_their_records_where_python_ends_them(scan_in_blocks):
+    def parsed(text: str) -> list[list[str]]:
+        return list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";")))
+
+    text, delivery = scan_in_blocks('"stray', '";')
+    assert [parsed(record) for *_, record in records(delivery.records, "block", "position", "text")] == [
+        [cells] for cells in parsed(text)
+    ]
+
+
+def test_a_quote_that_is_never_closed_swallows_no_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('MOS;Phone_Number\n1;"open\n2;p\n\n3;p\n')
+    assert records(scan_delivery(spark, str(tmp_path), CALL_TESTS).lines(), "mos") == [("1",), ("2",), ("3",)]
+
+
+def test_the_structure_check_skips_absent_datasets(spark, tmp_path):
+    files = pa.table({"file_path": ["bronze/call_tests/a.csv"], "file_text": [HEADER]})
+    pq.write_table(files, tmp_path / "csv_drops.parquet")
+    assert records(bronze_structure_check(spark, str(tmp_path)), "dataset", "loadable") == [("call_tests", True)]
+
+
 def test_a_dataset_without_files_is_named(spark, archive, tmp_path):
     with pytest.raises(MissingInputError, match="network_logs"):
         restore_delivery(archive, NETWORK_LOGS)
