@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.numbers import exact_mean, two_decimals
+from cellstrata.functions.numbers import decimal_sums, rounded_mean
 from cellstrata.functions.times import local_day
 from cellstrata.gold.coverage import serving_towers, with_nearest_tower
 from cellstrata.operators.grouping import union_all
@@ -66,12 +66,12 @@ def call_drops(logs: DataFrame, tests: DataFrame, towers: DataFrame, tiebreak: s
     placed = stage(placed.select(local_day("time").alias("test_day"), "dropped", "distance_from_site_m", "last.*")).rows
 
     drops, tested = F.count_if("dropped"), F.count("*")
-    drop_distance = exact_mean(F.when(F.col("dropped"), F.col("distance_from_site_m")))
+    drop_distances = decimal_sums(F.when(F.col("dropped"), F.col("distance_from_site_m")))
     return with_nearest_tower(placed, serving_towers(towers)).groupBy("tower_row_id", "test_day").agg(
         tested.alias("test_count"),
         drops.alias("drop_count"),
-        two_decimals(100 * drops / tested).alias("drop_rate_pct"),
-        two_decimals(drop_distance).alias("avg_critical_handover_dist_m"),
+        F.round(100 * drops / tested, 2).alias("drop_rate_pct"),
+        rounded_mean(drop_distances).alias("avg_critical_handover_dist_m"),
     )
 
 

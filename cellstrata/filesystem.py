@@ -21,16 +21,33 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new small file. Fails if the file exists."""
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     system, path = _resolve(spark, location)
-    stream = system.create(path, False)
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, location: str, text: str, overwrite: bool = False) -> None:
+    """Write a small file. Without ``overwrite``, fails if the file exists."""
+    system, path = _resolve(spark, location)
+    stream = system.create(path, overwrite)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
 
 
+def usage(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    system, path = _resolve(spark, location)
+    summary = system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute location with its scheme."""
     system, path = _resolve(spark, location)

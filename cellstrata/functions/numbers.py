@@ -20,6 +20,8 @@ NO_READING = ("-", " ")
 _CONTROLS = "".join(chr(code) for code in range(32) if chr(code) not in string.whitespace)
 
 _MILLION = 1e6
+# Beyond this many millionths a sum of doubles is no longer exact.
+_EXACT_SUMS = 2.0**53
 
 
 def parse_number(name: str) -> Column:
@@ -49,36 +51,47 @@ def strict_number(text: Column, data_type: str, pattern: str = DECIMAL) -> Colum
     return _as_double(digits) if data_type == "double" else digits.try_cast(data_type)
 
 
-def clip(value: Column, low: float | None, high: float | None) -> Column:
+def clip(value: Column, low: Column | float | None, high: Column | float | None) -> Column:
     """Limit a value to its bounds. Null stays null, which ``least`` and ``greatest`` do not ensure."""
     clipped = value if low is None else F.greatest(value, F.lit(low))
     clipped = clipped if high is None else F.least(clipped, F.lit(high))
     return F.when(F.isnotnull(value), clipped)
 
 
-def millionths(value: Column) -> Column:
-    """A reading in millionths, for sums that do not depend on the order of their terms.
+def decimal_sums(value: Column) -> Column:
+    """Aggregate: the ``count`` of the readings, and the exact sum of the decimals that were written.
 
-    A reading with up to six decimals becomes a whole number, and doubles add those exactly up to
-    2**53. Unlike decimals they are fast, and beyond that they lose a last digit instead of overflowing.
+    The sum has two parts. Whole ``millionths`` are added as doubles, which is fast, exact up to 2**53, and beyond
+    that loses a last digit instead of overflowing. The few readings with more decimals add their ``rest``, in
+    units of 1e-16.
     """
-    scaled = value * _MILLION
-    whole = F.rint(scaled)
-    return F.when(whole / _MILLION == value, whole).otherwise(scaled)
+    whole = F.rint(value * _MILLION)
+    rest = value.try_cast("decimal(26, 16)") * 10**6 - whole.try_cast("decimal(16, 0)")
+    small_rest = (rest.try_cast("decimal(12, 10)") * 10**10).cast("bigint")
+    return _sums(F.count(value), F.sum(whole), F.sum(F.when(whole / _MILLION != value, small_rest)))
 
 
-def mean_of_millionths(total: Column, count: Column) -> Column:
-    """The mean reading, from a sum of :func:`millionths`; null for a count of 0."""
-    return F.try_divide(total, count * _MILLION)
+def merged_sums(sums: Column) -> Column:
+    """Aggregate: the :func:`decimal_sums` of several groups together."""
+    return _sums(F.sum(sums["count"]), F.sum(sums["millionths"]), F.sum(sums["rest"]))
+
+
+def rounded_mean(sums: Column) -> Column:
+    """The exact mean of :func:`decimal_sums`, rounded once to two decimals, halves away from zero."""
+    total = sums["millionths"].try_cast("decimal(16, 0)") * 10**10 + sums["rest"]
+    # Cutting the mean off after its third decimal never moves it across a half.
+    thousandths = F.call_function("div", total, sums["count"].cast("decimal(19, 0)") * 10**13)
+    is_exact = F.abs(sums["millionths"]) < _EXACT_SUMS
+    return F.round(F.when(is_exact, thousandths / 1000).otherwise(_mean(sums)), 2)
 
 
 def exact_mean(value: Column) -> Column:
-    """Aggregate: the double nearest to the mean of the decimals that were written."""
-    return mean_of_millionths(F.sum(millionths(value)), F.count(value))
+    """Aggregate: the mean of the decimals that were written, whatever the order of its terms."""
+    return _mean(decimal_sums(value))
 
 
 def two_decimals(value: Column | str) -> Column:
-    """Round halves away from zero, after removing the noise that could have moved a value off a half."""
+    """Round a sum of a few amounts, halves away from zero, after removing the noise of adding doubles."""
     return F.round(F.round(value, 11), 2)
 
 
@@ -87,6 +100,14 @@ def european_text(name: str) -> Column:
     return F.translate(F.call_function("format_number", F.round(name, 2), F.lit("0.0#")), ".", ",")
 
 
+def _sums(count: Column, millionths: Column, rest: Column) -> Column:
+    return F.struct(count.alias("count"), millionths.alias("millionths"), F.coalesce(rest, F.lit(0)).alias("rest"))
+
+
+def _mean(sums: Column) -> Column:
+    return F.try_divide(sums["millionths"] + sums["rest"] / 1e10, sums["count"] * _MILLION)
+
+
 def _as_double(text: Column) -> Column:
     value = text.try_cast("double")
     # Zero times infinity is NaN, so a number too large for a double becomes null.

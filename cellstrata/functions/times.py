@@ -96,6 +96,11 @@ def local_time(moment: datetime) -> Column:
     return F.lit(clock_text(moment)).cast("timestamp_ntz")
 
 
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Like ``isin``, which cannot pass dates before the year 1000 on to Spark."""
+    return F.array_contains(day_array(days), day)
+
+
 def day_array(days: Iterable[date]) -> Column:
     """A literal array of dates."""
     return F.lit([day.isoformat() for day in days]).cast("array<date>")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from cellstrata.errors import MissingInputError
 from cellstrata.functions.geo import is_east
-from cellstrata.functions.numbers import exact_mean, two_decimals
+from cellstrata.functions.numbers import decimal_sums, rounded_mean
 from cellstrata.functions.times import day_array, local_day
+from cellstrata.gold.rebuilding import with_added_columns
 from cellstrata.operators.grouping import distinct_days, union_all
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS
 from cellstrata.warehouse.store import Outcome, Warehouse
@@ -43,7 +44,8 @@ def store_churn_risk(warehouse: Warehouse, customers: DataFrame, logs: DataFrame
     if not days:
         logger.warning("There are neither logs nor tests, so %s stays as it is", CHURN_RISK)
         return Outcome.SKIPPED
-    stored = warehouse.replace(CHURN_RISK, customer_days(customers, logs, tests, days))
+    rows = customer_days(customers, logs, tests, days)
+    stored = warehouse.replace(CHURN_RISK, with_added_columns(warehouse, CHURN_RISK, rows))
     logger.info("Stored %d rows in %s", stored, CHURN_RISK)
     return Outcome.LOADED
 
@@ -93,7 +95,7 @@ def _activity_by_phone(logs: DataFrame, tests: DataFrame) -> DataFrame:
     facts = F.struct(
         F.bool_or(is_east(F.col("longitude"))).alias("in_east"),
         F.count_if(~F.col("result")).alias("drops"),
-        two_decimals(exact_mean(F.col("mos"))).alias("mos"),
+        rounded_mean(decimal_sums(F.col("mos"))).alias("mos"),
     )
     return (
         union_all([seen, tested])

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellstrata.gold import churn_risk, network_quality
+from cellstrata.gold.late_data import days_late
 from cellstrata.operators.staging import staging_scope
 from cellstrata.session import map_together
-from cellstrata.silver.load import read_silvers
+from cellstrata.silver.load import read_silvers, to_silver
+from cellstrata.silver.rules import Rules
+from cellstrata.sources.inputs import read_lines
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import CHURN_RISK, NETWORK_QUALITY, Table
 
@@ -27,6 +30,16 @@ def read_customer_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn_risk.customer_days(*read_silvers(spark, source_dir, churn_risk.INPUTS).values())
 
 
+def read_on_time(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """The customers, logs and tests of the churn risk mart, from the lines that did not come late."""
+
+    def on_time(rules: Rules) -> DataFrame:
+        lines = read_lines(spark, source_dir, rules.dataset)
+        return to_silver(lines.where(days_late(rules) <= 0), rules, churn_risk.INPUTS[rules])
+
+    return map_together(spark, on_time, churn_risk.INPUTS)
+
+
 def warehouse_with(spark: SparkSession, source_dir: str, *marts: Table) -> Warehouse:
     """A scratch warehouse that holds the given marts."""
     warehouse = Warehouse.scratch(spark)

@@ -6,17 +6,19 @@ import logging
 from datetime import date, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellstrata.bronze.landing import own_day
+from cellstrata.bronze.landing import landed_parts, own_day
+from cellstrata.functions.times import is_among
 from cellstrata.gold import churn_risk
-from cellstrata.gold.row_ids import first_free_id
+from cellstrata.gold.rebuilding import first_free_id, with_added_columns
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.staging import stage, staging_scope
 from cellstrata.session import run_together
 from cellstrata.silver.cleaning import parse, raw_columns_for, silver_rows
 from cellstrata.silver.rules import LOGS, TESTS, Rules
+from cellstrata.sources.inputs import read_lines
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import CHURN_RISK
 
@@ -47,7 +49,7 @@ def merge_late_lines(
 ) -> LateMerge:
     """Recompute the days for which lines came one to three days late, and rewrite only those days.
 
-    The lines are all raw lines delivered so far, because a late test can replace an earlier report
+    The lines must hold all that was delivered for those days, as a late test can replace an earlier report
     of the same test. With ``delivered_since``, only late lines in files from that day on count as news.
     """
     merge = _late_arrivals(log_lines, test_lines, delivered_since)
@@ -62,10 +64,21 @@ def merge_late_lines(
             lambda: first_free_id(warehouse, CHURN_RISK, merge.days),
         )
         rows = churn_risk.customer_days(customers, logs, tests, first_id=first_id)
-        warehouse.replace_days(CHURN_RISK, rows, merge.days)
+        warehouse.replace_days(CHURN_RISK, with_added_columns(warehouse, CHURN_RISK, rows, merge.days), merge.days)
     return merge
 
 
+def read_late_days(spark: SparkSession, source_dir: str, delivered_since: date | None = None) -> list[DataFrame]:
+    """The log and test lines that :func:`merge_late_lines` needs.
+
+    Of landed folders only those days are opened for which something came late, as their names tell.
+    """
+    parts = [landed_parts(spark, source_dir, rules.dataset) for rules in (LOGS, TESTS)]
+    since = delivered_since or date.min
+    late = {day for found in parts for day, delivered in found if delivered > day and delivered >= since}
+    return [read_lines(spark, source_dir, rules.dataset, late if all(parts) else None) for rules in (LOGS, TESTS)]
+
+
 def _late_arrivals(log_lines: DataFrame, test_lines: DataFrame, since: date | None) -> LateMerge:
     deliveries = union_all(
         lines.select("file_day", own_day(rules.dataset).alias("day"))
@@ -87,6 +100,6 @@ def _admitted_rows(lines: DataFrame, rules: Rules, days: list[date]) -> DataFram
     """The silver rows of some days. These lines are a slice of many deliveries, so no breaker applies."""
     columns = churn_risk.INPUTS[rules]
     candidates = lines.where(F.col("file_day") <= days[-1] + timedelta(days=ALLOWED_DAYS_LATE))
-    admitted = candidates.where(own_day(rules.dataset).isin(days) & (days_late(rules) <= ALLOWED_DAYS_LATE))
+    admitted = candidates.where(is_among(own_day(rules.dataset), days) & (days_late(rules) <= ALLOWED_DAYS_LATE))
     parsed = stage(parse(admitted, rules).select(*raw_columns_for(rules, columns)))
     return silver_rows(parsed.rows, rules, columns)

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellstrata.functions.geo import zone
-from cellstrata.functions.numbers import mean_of_millionths, millionths, two_decimals
+from cellstrata.functions.numbers import decimal_sums, merged_sums, rounded_mean
 from cellstrata.functions.technology import TOWER_TECHNOLOGY
 from cellstrata.functions.times import local_day, parse_day
 from cellstrata.gold.coverage import TOWER_COLUMNS, located, serving_towers, with_nearest_tower
-from cellstrata.gold.row_ids import first_free_id
+from cellstrata.gold.rebuilding import first_free_id, with_added_columns
 from cellstrata.operators.ordering import number_rows
 from cellstrata.operators.staging import staging_scope
 from cellstrata.silver.rules import LOGS, TESTS, TOWERS
@@ -53,18 +53,25 @@ def build_network_quality(warehouse: Warehouse) -> Outcome:
 def store_network_quality(warehouse: Warehouse, logs: DataFrame, tests: DataFrame, towers: DataFrame) -> Outcome:
     """Replace the mart as a whole. Without any log it is emptied, so that it never shows stale figures."""
     with staging_scope():
-        stored = warehouse.replace(NETWORK_QUALITY, numbered(tower_days(logs, tests, towers)))
+        rows = numbered(tower_days(logs, tests, towers))
+        stored = warehouse.replace(NETWORK_QUALITY, with_added_columns(warehouse, NETWORK_QUALITY, rows))
     logger.info("Stored %d rows in %s", stored, NETWORK_QUALITY)
     return Outcome.LOADED if stored else Outcome.CLEARED
 
 
+def backfill_from_silver(warehouse: Warehouse, days: Sequence[date]) -> int:
+    """:func:`backfill_network_quality` from the stored tables. Of logs and tests, only those days are opened."""
+    logs, tests = (warehouse.read(rules.table, days) for rules in (LOGS, TESTS))
+    return backfill_network_quality(warehouse, days, logs, tests, warehouse.read(TOWERS.table))
+
+
 def backfill_network_quality(
     warehouse: Warehouse, days: Sequence[date], logs: DataFrame, tests: DataFrame, towers: DataFrame
 ) -> int:
     """Recompute and rewrite only the given days of the stored mart, and return their row count."""
     with staging_scope():
         rows = numbered(tower_days(logs, tests, towers, days), first_free_id(warehouse, NETWORK_QUALITY, days))
-        return warehouse.replace_days(NETWORK_QUALITY, rows, days)
+        return warehouse.replace_days(NETWORK_QUALITY, with_added_columns(warehouse, NETWORK_QUALITY, rows, days), days)
 
 
 def numbered(rows: DataFrame, start: int = 1) -> DataFrame:
@@ -75,10 +82,11 @@ def numbered(rows: DataFrame, start: int = 1) -> DataFrame:
 def tower_days(logs: DataFrame, tests: DataFrame, towers: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """The mart's rows before numbering: one per tower snapshot with coordinates, on all or some ``days``.
 
-    Each log counts at its nearest tower. There are no rows if there is no log at all.
+    Each log counts at its nearest tower. A build of all days has no rows if there is no log at all.
     """
     serving = serving_towers(towers)
-    snapshots = located(towers).withColumn("day", parse_day("snapshot_date")).where(F.lit(not logs.isEmpty()))
+    has_rows = F.lit(days is not None or not logs.isEmpty())
+    snapshots = located(towers).withColumn("day", parse_day("snapshot_date")).where(has_rows)
     logs = logs.withColumn("day", local_day("timestamp_log"))
     outcomes = last_tests(tests).selectExpr("phone_number", "test_day AS day", "last_result")
     if days is not None:
@@ -127,19 +135,18 @@ def _radio_conditions(logs: DataFrame, outcomes: DataFrame) -> DataFrame:
     Logs are first summed per phone. That makes the phones distinct, and shrinks a phone with very
     many logs before it is joined with its test result.
     """
-    readings = {name: plausible(reading) for name, reading in MEANS.items()}
-    readings["distancia_antena_m"] = F.col("distance_m")
-    per_phone = logs.withColumns(readings).groupBy(*TOWER_KEY, "day", "phone_number").agg(
-        *(F.sum(millionths(F.col(name))).alias(f"sum_{name}") for name in readings),
-        *(F.count(name).alias(f"count_{name}") for name in readings),
+    per_phone = logs.groupBy(*TOWER_KEY, "day", "phone_number").agg(
+        *(decimal_sums(plausible(reading)).alias(name) for name, reading in MEANS.items()),
+        F.sum("distance_m").alias("metres"),
+        F.count("distance_m").alias("distances"),
     )
-    means = {name: mean_of_millionths(F.sum(f"sum_{name}"), F.sum(f"count_{name}")) for name in readings}
     is_phone, result = F.isnotnull("phone_number"), F.col("last_result")
     return (
         per_phone.join(outcomes, ["phone_number", "day"], "left")
         .groupBy(*TOWER_KEY, "day")
         .agg(
-            *(two_decimals(mean).alias(name) for name, mean in means.items()),
+            *(rounded_mean(merged_sums(F.col(name))).alias(name) for name in MEANS),
+            F.round(F.try_divide(F.sum("metres"), F.sum("distances")), 2).alias("distancia_antena_m"),
             *(F.count_if(is_phone & result.eqNullSafe(counted)).alias(name) for name, counted in PHONE_COUNTS.items()),
         )
     )

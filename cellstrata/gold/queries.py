@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from cellstrata.district import STORM
 from cellstrata.functions.times import local_day
 from cellstrata.gold import churn_risk, coverage, network_quality, views
-from cellstrata.gold.from_source import warehouse_with
-from cellstrata.gold.late_data import days_late, merge_late_lines
+from cellstrata.gold.from_source import read_on_time, warehouse_with
+from cellstrata.gold.late_data import merge_late_lines, read_late_days
 from cellstrata.operators.nearest import Search
 from cellstrata.operators.staging import staging_scope
 from cellstrata.operators.tiles import search_by_tiles
 from cellstrata.session import map_together
 from cellstrata.silver.load import read_silver, read_silvers, to_silver
-from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS, TOWERS, Rules
+from cellstrata.silver.rules import LOGS, TESTS, TOWERS, Rules
 from cellstrata.sources.inputs import read_lines
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import CHURN_RISK, NETWORK_QUALITY, TOWER_KEY
@@ -119,16 +119,10 @@ def churn_late_data_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the churn mart from the lines that came on time, then merge those up to three days late."""
     warehouse = Warehouse.scratch(spark)
     warehouse.create(CHURN_RISK)
-    lines = {rules: read_lines(spark, source_dir, rules.dataset) for rules in churn_risk.INPUTS}
-
-    def on_time(rules: Rules) -> DataFrame:
-        punctual = lines[rules] if rules is CUSTOMERS else lines[rules].where(days_late(rules) <= 0)
-        return to_silver(punctual, rules, churn_risk.INPUTS[rules])
-
     with staging_scope():
-        customers, logs, tests = map_together(spark, on_time, churn_risk.INPUTS)
+        customers, logs, tests = read_on_time(spark, source_dir)
         churn_risk.store_churn_risk(warehouse, customers, logs, tests)
-        merge = merge_late_lines(warehouse, customers, lines[LOGS], lines[TESTS])
+        merge = merge_late_lines(warehouse, customers, *read_late_days(spark, source_dir))
 
     recomputed = F.col("data_referencia").isin(merge.days)
     return warehouse.read(CHURN_RISK).drop("gold_row_id").withColumn("recomputed", recomputed)

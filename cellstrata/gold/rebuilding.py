@@ -1,17 +1,33 @@
-"""Keeping a mart's surrogate ids unique when only some of its days are rebuilt."""
+"""What rebuilt rows owe to the stored mart: ids that stay unique, and the values of added columns."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellstrata.operators.grouping import keep_greatest
 from cellstrata.warehouse.store import Warehouse
-from cellstrata.warehouse.tables import Table
+from cellstrata.warehouse.tables import Table, backquoted
 
 
 def first_free_id(warehouse: Warehouse, mart: Table, rebuilt_days: Sequence[date]) -> int:
     """The id after the highest one on the days that stay, so a repeated rebuild gives the same ids."""
     staying = warehouse.read(mart).where(~F.coalesce(mart.day().isin(*rebuilt_days), F.lit(False)))
     return (staying.agg(F.max("gold_row_id")).first()[0] or 0) + 1
+
+
+def with_added_columns(
+    warehouse: Warehouse, mart: Table, rows: DataFrame, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Give the rebuilt rows of all or some ``days`` what their keys hold in columns that no build computes."""
+    added = [backquoted(name) for name, _ in warehouse.as_stored(mart).added]
+    if not added:
+        return rows
+    # As a struct, a key matches also where it holds nulls.
+    key = F.struct(*mart.key).alias("key")
+    stored = warehouse.read(mart, days).select(key, "gold_row_id", F.struct(*added).alias("added"))
+    rebuilt = mart.conform(rows).select(key, F.struct("*").alias("rebuilt"))
+    return rebuilt.join(keep_greatest(stored, ["key"], "gold_row_id"), "key", "left").select("rebuilt.*", "added.*")

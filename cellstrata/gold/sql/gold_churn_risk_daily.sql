@@ -6,7 +6,8 @@ WITH days AS (
     FROM silver_network_logs GROUP BY ALL
 ), calls AS (
     SELECT phone_number, date_of_test::DATE AS data_referencia, count(*) FILTER (NOT result) AS drops,
-        round(avg(mos)::DECIMAL(18, 9), 2)::DOUBLE AS mean_mos
+        round(sum(replace(mos::VARCHAR::DECIMAL(38, 16)::VARCHAR, '.', '')::HUGEINT)
+            // count(mos) // 10_000_000_000_000 / 10) / 100 AS mean_mos
     FROM silver_call_tests GROUP BY ALL
 )
 SELECT row_number() OVER (ORDER BY data_referencia, phone_number NULLS LAST) AS gold_row_id,

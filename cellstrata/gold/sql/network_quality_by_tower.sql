@@ -2,10 +2,16 @@
 WITH conditions AS (
     SELECT mcc, net, area, cell, unit, log_day AS snapshot_day,
         round(avg(distance_m), 2) AS distancia_antena_m,
-        round(avg(rsrp)::DECIMAL(18, 9), 2)::DOUBLE AS potencia_rsrp,
-        round(avg(rsrq)::DECIMAL(18, 9), 2)::DOUBLE AS qualidade_rsrq,
-        round(avg(sinr)::DECIMAL(18, 9), 2)::DOUBLE AS ruido_sinr,
-        round((avg(downlink_mbps) FILTER (downlink_mbps BETWEEN 0 AND 5000))::DECIMAL(18, 9), 2)::DOUBLE
+        round(sum(replace(rsrp::VARCHAR::DECIMAL(38, 16)::VARCHAR, '.', '')::HUGEINT)
+            // count(rsrp) // 10_000_000_000_000 / 10) / 100 AS potencia_rsrp,
+        round(sum(replace(rsrq::VARCHAR::DECIMAL(38, 16)::VARCHAR, '.', '')::HUGEINT)
+            // count(rsrq) // 10_000_000_000_000 / 10) / 100 AS qualidade_rsrq,
+        round(sum(replace(sinr::VARCHAR::DECIMAL(38, 16)::VARCHAR, '.', '')::HUGEINT)
+            // count(sinr) // 10_000_000_000_000 / 10) / 100 AS ruido_sinr,
+        round(sum(replace(downlink_mbps::VARCHAR::DECIMAL(38, 16)::VARCHAR, '.', '')::HUGEINT)
+                FILTER (downlink_mbps BETWEEN 0 AND 5000)
+            // count(downlink_mbps)
+                FILTER (downlink_mbps BETWEEN 0 AND 5000) // 10_000_000_000_000 / 10) / 100
             AS velocidade_downlink,
         count(DISTINCT served.phone_number) FILTER (last_result) AS succeeded,
         count(DISTINCT served.phone_number) FILTER (NOT last_result) AS failed,

@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cellstrata.operators.joins import with_totals
 from cellstrata.operators.staging import stage
 
 # monotonically_increasing_id holds the position within the partition in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+_SAMPLES_PER_RANGE = 50
+_FEWEST_ROWS_PER_RANGE = 10_000
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -27,6 +30,29 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return ranged.withColumn(name, number).drop("_range", "_position")
 
 
+def number_staged_rows(rows: DataFrame, size: int, order: Sequence[str], name: str) -> DataFrame:
+    """Like :func:`number_rows` for about ``size`` rows that are cheap to read again, without writing them once more.
+
+    The range bounds and the rows per range are found from the ``order`` columns alone, which must be unique
+    together. The whole rows are then sorted and numbered on their way to whoever reads the result.
+    """
+    spark = rows.sparkSession
+    range_count = min(int(spark.conf.get("spark.sql.shuffle.partitions")), size // _FEWEST_ROWS_PER_RANGE + 1)
+    key = F.struct(*(part for column in order for part in (F.isnull(column).alias(f"_no_{column}"), column)))
+    keyed = rows.withColumns({"_key": key, "_range": F.lit(0)})
+    if range_count > 1:
+        sample = keyed.where(F.pmod(F.xxhash64("_key"), size // (range_count * _SAMPLES_PER_RANGE)) == 0)
+        ordered = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+        cuts = f"transform(sequence(0, {range_count - 1}), n -> get(keys, int(size(keys) / {range_count} * n)))"
+        keyed = with_totals(keyed, spark.createDataFrame(ordered.selectExpr(f"{cuts} AS _starts").toArrow()))
+        for step in (1 << power for power in reversed(range((range_count - 1).bit_length()))):
+            keyed = keyed.withColumn("_range", F.expr(f"_range + if(get(_starts, _range + {step}) <= _key, {step}, 0)"))
+    earlier = _total_of_earlier_ranges(keyed, range_count, F.lit(1))
+    in_ranges = keyed.select(*rows.columns, "_range").repartitionById(range_count, "_range")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*map(F.asc_nulls_last, order)))
+    return in_ranges.withColumn(name, earlier + place).drop("_range")
+
+
 def total_before(rows: DataFrame, order: Sequence[str], weight: str, name: str) -> DataFrame:
     """Add ``name``: the sum of the integer column ``weight`` over all earlier rows."""
     ranged, range_count = _sort_into_ranges(rows, order)

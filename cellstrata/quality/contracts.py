@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from cellstrata.errors import StructureError
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import CHURN_RISK, NETWORK_QUALITY, Table
 
+logger = logging.getLogger(__name__)
+
 
 class Rule(NamedTuple):
     """A SQL condition on one row. As with a check constraint, only a false result violates it."""
@@ -59,12 +62,27 @@ CHURN_RISK_CONTRACT = Contract(
 CONTRACTS = (NETWORK_QUALITY_CONTRACT, CHURN_RISK_CONTRACT)
 
 
+def as_published(warehouse: Warehouse, contract: Contract) -> Contract:
+    """The contract with the mart's current version and columns. Older rows are null in added columns."""
+    version = warehouse.schema_version(contract.mart) or contract.version
+    return replace(contract, mart=warehouse.as_stored(contract.mart), version=version)
+
+
 def validate_stored(warehouse: Warehouse, contract: Contract) -> DataFrame:
-    """:func:`validate` for the stored mart, whose files must have the contract's columns and types."""
+    """:func:`validate` for the stored mart, whose files must have the columns and types of its published version."""
+    contract = as_published(warehouse, contract)
     require_schema(warehouse.stored_types(contract.mart), contract)
     return validate(warehouse.read(contract.mart), contract)
 
 
+def log_violations(warehouse: Warehouse, contract: Contract) -> list[str]:
+    """Log the findings of :func:`validate_stored`, and return the violated rules of severity error."""
+    findings = validate_stored(warehouse, contract).collect()
+    for finding in findings:
+        logger.log(logging.INFO if finding.passed else logging.WARNING, "%s", finding.asDict())
+    return [f"{row.mart} {row.rule_name}" for row in findings if row.severity == "error" and not row.passed]
+
+
 def require_schema(types: Mapping[str, str], contract: Contract) -> None:
     """Fail, naming them, if promised columns are absent or of another type. Further columns may exist."""
     if wrong := [f"{name} {kind}" for name, kind in contract.mart.types.items() if types.get(name) != kind]:

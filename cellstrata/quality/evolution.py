@@ -3,20 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellstrata.operators.staging import small_frame
-from cellstrata.quality.contracts import Contract
+from cellstrata.errors import StructureError
+from cellstrata.quality.contracts import Contract, as_published
 from cellstrata.warehouse.store import Warehouse
-from cellstrata.warehouse.tables import Table
-
-# The marts whose schema has moved on from the one that their contract declares.
-PUBLISHED_SCHEMAS = Table("audit", "published_schemas", "mart string, version string, ddl string", key=("mart",))
 
 
 class Verdict(NamedTuple):
@@ -40,14 +34,6 @@ def compare_schemas(published: Mapping[str, str], offered: StructType, version:
     return Verdict("none", "identical", version, accepted=True)
 
 
-def as_published(warehouse: Warehouse, contract: Contract) -> Contract:
-    """The contract with the mart's current version and columns. Older rows are null in added columns."""
-    if not warehouse.exists(PUBLISHED_SCHEMAS):
-        return contract
-    entry = warehouse.read(PUBLISHED_SCHEMAS).where(F.col("mart") == contract.mart.name).first()
-    return replace(contract, mart=replace(contract.mart, ddl=entry.ddl), version=entry.version) if entry else contract
-
-
 def offer_rows(warehouse: Warehouse, contract: Contract, rows: DataFrame) -> Verdict:
     """Append rows to a published mart if their schema is compatible, and write nothing otherwise."""
     current = as_published(warehouse, contract)
@@ -57,8 +43,9 @@ def offer_rows(warehouse: Warehouse, contract: Contract, rows: DataFrame) -> Ver
         return verdict
     if verdict.offered_version != current.version:
         # The wider schema is published first: it reads the old rows, while the old one would hide new cells.
-        mart = replace(mart, ddl=", ".join(f"{name} {kind}" for name, kind in (mart.types | dict(rows.dtypes)).items()))
-        entry = (mart.name, verdict.offered_version, mart.ddl)
-        warehouse.upsert(PUBLISHED_SCHEMAS, small_frame(warehouse.spark, [entry], PUBLISHED_SCHEMAS.ddl))
+        added = {name: kind for name, kind in rows.dtypes if name not in mart.types}
+        if mart.partition in map(str.lower, added):
+            raise StructureError(f"{mart} uses the name {mart.partition} for its folders")
+        warehouse.add_columns(mart, added, verdict.offered_version)
     warehouse.append(mart, rows)
     return verdict

@@ -94,7 +94,7 @@ def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     def store(rules: Rules) -> None:
         with staging_scope():
-            warehouse.replace(rules.table, read_silver(spark, source_dir, rules))
+            warehouse.replace(rules.table, read_silver(spark, source_dir, rules, rules.table.columns))
 
     map_together(spark, store, ALL_RULES)
     return reports.silver_report(warehouse)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,13 +69,20 @@ def destroyed_examples(parsed: DataFrame, rules: Rules, limit: int = EXAMPLES_PE
     )
 
 
+def warn_of_damage(parsed: DataFrame, rules: Rules) -> None:
+    """Log one warning per damaged column, with its count and its first destroyed cells."""
+    examples = sorted(destroyed_examples(parsed, rules).collect())
+    for (column, count), found in groupby(examples, lambda row: (row.column_name, row.destroyed_count)):
+        texts = [row.raw_text for row in found]
+        logger.warning("Cleaning %s destroys %d cells of %s, first %s", rules.name, count, column, texts)
+
+
 def _refuse_breaches(parsed: DataFrame, rules: Rules) -> None:
     breaches = sorted(column_damage(parsed, rules).where("breached").collect(), key=lambda row: row.place)
     if not breaches:
         return
     if "raw" in parsed.columns:
-        for example in destroyed_examples(parsed, rules).collect():
-            logger.warning("Destroyed in %s: %s", rules.name, example.asDict())
+        warn_of_damage(parsed, rules)
     shares = ", ".join(f"{row.destroyed_share:.1%} of {row.column_name}" for row in breaches)
     raise BreakerError(f"Cleaning {rules.name} would destroy {shares}; the limit is {LIMIT_PERCENT}%")
 

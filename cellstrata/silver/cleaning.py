@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from cellstrata.errors import StructureError
 from cellstrata.functions.numbers import clip
 from cellstrata.operators.grouping import keep_greatest
-from cellstrata.operators.ordering import number_rows
+from cellstrata.operators.ordering import number_rows, number_staged_rows
 from cellstrata.silver.rules import Rules
 
 ROW_ID = "silver_row_id"
@@ -44,6 +46,11 @@ def is_damaged() -> Column:
     return F.col("destroyed") != ""
 
 
+def survives(rules: Rules) -> Column:
+    """True for a parsed line that is sound and has everything essential."""
+    return reduce(and_, map(F.isnotnull, rules.essential), ~is_damaged())
+
+
 def destroyed_columns() -> Column:
     """The destroyed columns of a parsed line as an array; null if there is none."""
     return F.when(is_damaged(), F.split("destroyed", _SEPARATOR))
@@ -64,16 +71,19 @@ def with_integers(parsed: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def silver_rows(parsed: DataFrame, rules: Rules, columns: Sequence[str]) -> DataFrame:
+def silver_rows(parsed: DataFrame, rules: Rules, columns: Sequence[str], staged_size: int | None = None) -> DataFrame:
     """The given silver columns of the lines that survive; ``line_id`` may be among them.
 
-    Numbering takes a global sort, so it is done only if ``silver_row_id`` is asked for.
+    Numbering takes a global sort, so it is done only if ``silver_row_id`` is asked for. If the lines are
+    staged and the result is read only once, give their ``staged_size`` to spare storing the sorted rows.
     """
-    rows = parsed.select(*raw_columns_for(rules, columns)).where(~is_damaged()).drop("destroyed")
-    rows = with_integers(rows.dropna(subset=rules.essential) if rules.essential else rows, rules)
+    sound = parsed.select(*raw_columns_for(rules, columns)).where(survives(rules))
+    rows = with_integers(sound.drop("destroyed"), rules)
     if rules.one_row_per_key:
         rows = keep_greatest(rows, rules.order, "line_id")
-    if ROW_ID in columns:
+    if ROW_ID in columns and staged_size and not rules.one_row_per_key:
+        rows = number_staged_rows(rows, staged_size, rules.order, ROW_ID)
+    elif ROW_ID in columns:
         rows = number_rows(rows, rules.order, ROW_ID)
 
     derived = {name: F.col(source) for name, source in rules.renamed.items() if name in columns}

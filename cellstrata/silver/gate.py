@@ -19,7 +19,7 @@ from cellstrata.warehouse.tables import Table
 
 
 def passed_table(rules: Rules) -> Table:
-    """Where the gate stores a dataset's sound lines, as written and by day, ready for the silver load."""
+    """Where the gate stores a dataset's sound lines, as written and by day."""
     cells = ", ".join(f"{column} string" for column in rules.dataset.columns)
     return Table("bronze", f"{rules.name}_passed", f"line_id bigint, {cells}, file_day date", by_day_of="file_day")
 

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstrata.operators.grouping import union_all
-from cellstrata.operators.staging import staging_scope
+from cellstrata.operators.staging import Staged, staging_scope
 from cellstrata.session import map_together, run_together
-from cellstrata.silver.breaker import screen
-from cellstrata.silver.cleaning import parse, raw_columns_for, silver_rows
+from cellstrata.silver.breaker import screen, warn_of_damage
+from cellstrata.silver.cleaning import parse, raw_columns_for, silver_rows, survives
 from cellstrata.silver.quarantine import quarantine
 from cellstrata.silver.rules import ALL_RULES, Rules
 from cellstrata.sources.inputs import read_lines, spread
@@ -32,11 +32,11 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, rules: Rules, run_at: da
     lines are parsed once; the breaker, the quarantine and the table all use that one pass.
     """
 
-    def replace_table(parsed: DataFrame) -> Outcome:
-        rows = silver_rows(parsed, rules, rules.table.columns)
-        if rules.keep_if_empty and rows.isEmpty():
+    def replace_table(parsed: Staged) -> Outcome:
+        if rules.keep_if_empty and parsed.rows.where(survives(rules)).isEmpty():
             logger.warning("No line of %s survived, so %s stays as it is", rules.name, rules.table)
             return Outcome.SKIPPED
+        rows = silver_rows(parsed.rows, rules, rules.table.columns, parsed.size)
         logger.info("Loaded %d rows into %s", warehouse.replace(rules.table, rows), rules.table)
         return Outcome.LOADED
 
@@ -44,10 +44,11 @@ def load_silver(warehouse: Warehouse, lines: DataFrame, rules: Rules, run_at: da
         needed = [*raw_columns_for(rules, rules.table.columns), "raw"]
         parsed = screen(parse(spread(lines, "line_id"), rules).select(*needed), rules)
         logger.info("%d of %d lines of %s are damaged", parsed.totals["damaged"], parsed.size, rules.name)
-        _, outcome = run_together(
+        outcome, *_ = run_together(
             warehouse.spark,
+            lambda: replace_table(parsed),
             lambda: quarantine(warehouse, parsed.rows, rules, run_at),
-            lambda: replace_table(parsed.rows),
+            lambda: parsed.totals["damaged"] and warn_of_damage(parsed.rows, rules),
         )
     return outcome
 
@@ -57,7 +58,7 @@ def to_silver(lines: DataFrame, rules: Rules, columns: Sequence[str] | None = No
 
     Only the cells that the checks and ``columns`` need are read.
     """
-    columns = columns or rules.table.columns
+    columns = columns or rules.columns
     parsed = parse(spread(lines, "line_id"), rules).select(*raw_columns_for(rules, columns))
     return silver_rows(screen(parsed, rules).rows, rules, columns)
 

@@ -71,7 +71,7 @@ def _loaded(lines: DataFrame, rules: Rules) -> DataFrame:
     warehouse = Warehouse.scratch(lines.sparkSession)
     warehouse.create(rules.table)
     load_silver(warehouse, lines, rules, BATCH_RUN_AT)
-    return warehouse.read(rules.table)
+    return warehouse.read(rules.table).select(*rules.columns)
 
 
 def _quarantine_lines(warehouse: Warehouse, lines: DataFrame, rules: Rules) -> None:

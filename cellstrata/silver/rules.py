@@ -16,7 +16,7 @@ from cellstrata.functions.times import has_time, parse_local_time
 from cellstrata.sources import datasets
 from cellstrata.sources.datasets import Dataset
 from cellstrata.warehouse import tables
-from cellstrata.warehouse.tables import TOWER_KEY, Quarantine, Table
+from cellstrata.warehouse.tables import ORIGIN, TOWER_KEY, Quarantine, Table
 
 
 class Cell(NamedTuple):
@@ -64,6 +64,11 @@ class Rules:
     def name(self) -> str:
         return self.dataset.name
 
+    @property
+    def columns(self) -> list[str]:
+        """The silver table's columns, without those that tell a row's origin."""
+        return [column for column in self.table.columns if column not in ORIGIN]
+
     @property
     def cells(self) -> dict[str, Cell]:
         cells = {column: TEXT if column in self.dataset.textual else NUMBER for column in self.dataset.columns}

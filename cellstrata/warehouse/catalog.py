@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellstrata.warehouse.tables import Table
+from cellstrata import filesystem
+from cellstrata.warehouse.tables import Table, backquoted
+
+# What Spark calls the folder of the rows whose day is null.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 # The temporary views that this run has registered. Only those need to follow later writes.
 _temporary_views: set[str] = set()
@@ -16,40 +21,47 @@ _temporary_views: set[str] = set()
 class Catalog:
     """Registers tables in a catalog ``database``, or as temporary views of the session without one.
 
-    Catalog tables are external, so dropping one never touches its files.
+    The database is recorded under the warehouse's root, so that writers which are not told of it keep it
+    current too. Catalog tables are external, so dropping one never touches its files.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None) -> None:
         self._spark = spark
         self._database = database
+        self._recorded = f"{root}/_databases"
         # Keeps the temporary views of two warehouses in one session apart.
         self._suffix = hashlib.sha256(root.encode()).hexdigest()[:8]
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+            filesystem.write_text(spark, f"{self._recorded}/{database}", "", overwrite=True)
 
     def register(self, table: Table, location: str) -> str:
         """Point the table's SQL name at ``location`` and return the name."""
-        name = self._name(table)
+        name = self._name(table, self._database)
         if self._database is None:
-            self._spark.read.schema(table.stored_ddl).parquet(location).createOrReplaceTempView(name)
             _temporary_views.add(name)
-            return name
-        layout = f"PARTITIONED BY ({table.partition})" if table.partition else ""
-        self._spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._spark.sql(f"CREATE TABLE {name} ({table.stored_ddl}) USING parquet {layout} LOCATION {quoted(location)}")
-        if table.partition:
-            self._spark.catalog.recoverPartitions(name)
+        self.follow(table, location)
         return name
 
-    def follow(self, table: Table, location: str | None) -> None:
-        """Keep the table's name current after a write, or after a drop if ``location`` is None."""
-        name = self._name(table)
-        if self._database is None and name not in _temporary_views:
-            return
-        if location:
-            self.register(table, location)
-        else:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+    def follow(self, table: Table, location: str | None, written_days: Sequence[str] | None = None) -> None:
+        """Keep the table's names current after a write, or after a drop if ``location`` is None.
+
+        A write that went into the table's present folder names its ``written_days``, and nothing else is looked at.
+        """
+        if (view := self._name(table, None)) in _temporary_views:
+            if location:
+                self._spark.read.schema(table.stored_ddl).parquet(location).createOrReplaceTempView(view)
+            else:
+                self._spark.catalog.dropTempView(view)
+        for database in filesystem.child_names(self._spark, self._recorded):
+            name = self._name(table, database)
+            if location is None:
+                self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+            elif written_days is not None and self._spark.catalog.tableExists(name):
+                self._add_days(name, table, written_days)
+            else:
+                self._spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+                self._move(name, table, location)
 
     def publish_view(self, name: str, select: str) -> DataFrame:
         """Create or replace a view. It is stored as text, so it follows rebuilds of its tables."""
@@ -57,9 +69,31 @@ class Catalog:
         self._spark.sql(f"CREATE OR REPLACE {kind} {name} AS {select}")
         return self._spark.table(name)
 
-    def _name(self, table: Table) -> str:
+    def _name(self, table: Table, database: str | None) -> str:
         plain = f"{table.layer}_{table.name}"
-        return f"`{self._database}`.{plain}" if self._database else f"{plain}_{self._suffix}"
+        return f"`{database}`.{plain}" if database else f"{plain}_{self._suffix}"
+
+    def _add_days(self, name: str, table: Table, days: Sequence[str]) -> None:
+        if days:
+            partitions = " ".join(f"PARTITION ({table.partition} = '{day}')" for day in days)
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        self._spark.catalog.refreshTable(name)
+
+    def _move(self, name: str, table: Table, location: str) -> None:
+        """Alter the table in place, so that no reader ever finds it absent."""
+        sql = self._spark.sql
+        layout = f"USING parquet PARTITIONED BY ({table.partition})" if table.partition else "USING parquet"
+        sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.stored_ddl}) {layout} LOCATION {quoted(location)}")
+        sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
+        for column, kind in table.added:
+            if column not in self._spark.table(name).columns:
+                sql(f"ALTER TABLE {name} ADD COLUMNS ({backquoted(column)} {kind})")
+        if table.partition:
+            for (folder,) in sql(f"SHOW PARTITIONS {name}").collect():
+                day = f"PARTITION ({table.partition} = '{folder.partition('=')[2]}')"
+                sql(f"ALTER TABLE {name} {day} SET LOCATION {quoted(f'{location}/{folder}')}")
+            sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self._spark.catalog.refreshTable(name)
 
 
 def quoted(text: str) -> str:

@@ -11,8 +11,10 @@ stay; :meth:`Warehouse.superseded` lists them for the storage's retention policy
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 from datetime import date
 from enum import StrEnum
 
@@ -25,12 +27,13 @@ from cellstrata.filesystem import OwnFolder
 from cellstrata.operators.joins import unseen
 from cellstrata.operators.staging import Staged, measured, scratch_folder, small_frame, stage, staging_scope
 from cellstrata.session import map_together
-from cellstrata.warehouse.catalog import Catalog
-from cellstrata.warehouse.tables import Table
+from cellstrata.warehouse.catalog import NO_DAY, Catalog
+from cellstrata.warehouse.tables import Table, backquoted
 
 _VERSION = re.compile(r"v\d+")
 _COMPLETE = "_SCHEMA"
 _DROPPED = "_DROPPED"
+_ADDED = "_ADDED-"
 
 # For each table's home, the folder that this run has put in place there.
 _own_versions: dict[str, OwnFolder] = {}
@@ -45,7 +48,7 @@ class Outcome(StrEnum):
 
 
 class Warehouse:
-    """The tables under ``root``. With ``database``, they are also kept registered in Spark's catalog."""
+    """The tables under ``root``. Once it has been given a ``database``, every writer keeps them registered there."""
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
@@ -68,20 +71,40 @@ class Warehouse:
 
     def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
         """The table's rows; with ``days``, only those stored under these dates."""
-        location = self.location(table)
+        table, location = self.as_stored(table), self.location(table)
         folders = [location]
         if days is not None:
             # Naming the folders spares listing the files of all other days.
             folders = [f"{location}/{table.partition}={day}" for day in set(days).intersection(self.days(table))]
         if not folders:
-            return small_frame(self.spark, [], table.ddl)
+            return table.conform(small_frame(self.spark, [], table.ddl))
         reader = self.spark.read.schema(table.stored_ddl).option("basePath", location)
-        return reader.parquet(*folders).selectExpr(*table.columns)
+        return reader.parquet(*folders).selectExpr(*map(backquoted, table.columns))
 
     def read_since(self, table: Table, day: date) -> DataFrame:
         """The rows stored under ``day`` and later dates."""
         return self.read(table, self.days(table, since=day))
 
+    def as_stored(self, table: Table) -> Table:
+        """The table with the columns that it has gained since it was declared."""
+        if (version := self.schema_version(table)) is None:
+            return table
+        added = json.loads(filesystem.read_text(self.spark, f"{self.location(table)}/{_ADDED}{version}"))
+        return replace(table, added=tuple(added.items()))
+
+    def schema_version(self, table: Table) -> str | None:
+        """The version under which the table last gained columns, if it has."""
+        folder = self._current(table) if table.evolves else None
+        names = filesystem.child_names(self.spark, folder) if folder else []
+        versions = (name.removeprefix(_ADDED) for name in names if name.startswith(_ADDED))
+        return max(versions, key=lambda version: [*map(int, version.split("."))], default=None)
+
+    def add_columns(self, table: Table, types: Mapping[str, str], version: str) -> None:
+        """Widen the table for all its readers and writers. The stored rows are null in the new columns."""
+        added = dict(self.as_stored(table).added) | dict(types)
+        filesystem.write_text(self.spark, f"{self.location(table)}/{_ADDED}{version}", json.dumps(added))
+        self.catalog.follow(self.as_stored(table), self.location(table))
+
     def progress_folder(self, table: Table) -> str:
         """Where a stream that feeds the table keeps its progress. Emptying the table resets it too."""
         return f"{self.location(table)}/_progress"
@@ -90,8 +113,8 @@ class Warehouse:
         """The column types found in the table's files, or the declared ones while it has no file."""
         location = self.location(table)
         if all(name.startswith(("_", ".")) for name in filesystem.child_names(self.spark, location)):
-            return table.types
-        return dict(self.spark.read.parquet(location).dtypes)
+            return self.as_stored(table).types
+        return dict(self.spark.read.parquet(location, mergeSchema=bool(self.schema_version(table))).dtypes)
 
     def days(self, table: Table, since: date = date.min) -> list[date]:
         """The dates, from ``since`` on, for which the table has a folder."""
@@ -113,7 +136,7 @@ class Warehouse:
 
     def sql_name(self, table: Table) -> str:
         """A name under which SQL finds the table, now and after it is rebuilt."""
-        return self.catalog.register(table, self.location(table))
+        return self.catalog.register(self.as_stored(table), self.location(table))
 
     def create(self, table: Table) -> bool:
         """Create the table, empty, unless it exists. Returns whether it was created."""
@@ -136,7 +159,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the table as a whole and return its row count. ``rows`` may read the old table."""
-        writer, written = _writer(table, rows)
+        writer, written = _writer(self.as_stored(table), rows)
 
         def fill(location: str) -> None:
             writer.mode("append").parquet(location)
@@ -150,9 +173,10 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, creating the table if needed, and return their number."""
         self.create(table)
+        table, location = self.as_stored(table), self.location(table)
         writer, written = _writer(table, rows)
-        writer.mode("append").parquet(self.location(table))
-        self.catalog.follow(table, self.location(table))
+        writer.mode("append").parquet(location)
+        self.catalog.follow(table, location, written.get.get("days", "").split())
         return written.get["size"]
 
     def insert_new(self, table: Table, offered: Staged, days: Iterable[date] | None = None) -> int:
@@ -168,26 +192,28 @@ class Warehouse:
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date] = ()) -> int:
         """Replace the days that occur in ``rows``, empty the other ``days``, and leave the rest alone."""
-        location = self.location(table)
+        table, location = self.as_stored(table), self.location(table)
         writer, written = _writer(table, rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
         for day in set(days).intersection(self.days(table)):
             if day.isoformat() not in written.get["days"]:
                 nothing = table.conform(rows).drop(table.partition).limit(0)
                 nothing.write.mode("overwrite").parquet(f"{location}/{table.partition}={day}")
-        self.catalog.follow(table, location)
+        self.catalog.follow(table, location, written.get["days"].split())
         return written.get["size"]
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Update the rows whose key exists and insert the others. Only days that change are rewritten."""
         self.create(table)
+        table = self.as_stored(table)
         if table.partition is None:
             self.replace(table, _merged(table, self.read(table), rows))
             return
         with staging_scope():
             changes, days = stage_by_day(table, rows)
             if days:
-                self.replace_days(table, _merged(table, self.read(table, days), changes.rows))
+                merged = _merged(table, self.read(table, days), changes.rows)
+                self.replace_days(replace(table, sorted_by_day=False), merged)
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
@@ -211,9 +237,12 @@ class Warehouse:
     def _supersede(self, table: Table, marker: str, fill: Callable[[str], None] | None = None) -> None:
         number = max(map(_version_number, self._versions(table)), default=0) + 1
         folder = OwnFolder(self.spark, f"{self._home(table)}/v{number:06d}")
+        table, version = self.as_stored(table), self.schema_version(table)
         try:
             if fill:
                 fill(folder.location)
+            if version:
+                filesystem.write_text(self.spark, f"{folder.location}/{_ADDED}{version}", json.dumps(dict(table.added)))
             filesystem.write_text(self.spark, f"{folder.location}/{marker}", table.stored_ddl)
         except BaseException:
             folder.remove()
@@ -245,9 +274,12 @@ def _writer(table: Table, rows: DataFrame) -> tuple[DataFrameWriter, Observation
     if table.partition is None:
         rows, written = measured(rows, **totals)
         return rows.write, written
-    # Rebalancing gives each day few files, and still splits a day that is too large for one task.
-    rows = rows.withColumn(table.partition, table.day()).hint("rebalance", table.partition)
-    rows, written = measured(rows, days=_day_list(table.partition), **totals)
+    rows = rows.withColumn(table.partition, table.day())
+    if not table.sorted_by_day:
+        # Rebalancing gives each day few files, and still splits a day that is too large for one task.
+        rows = rows.hint("rebalance", table.partition)
+    folders = F.coalesce(F.col(table.partition).cast("string"), F.lit(NO_DAY))
+    rows, written = measured(rows, days=_day_list(folders), **totals)
     return rows.write.partitionBy(table.partition), written
 
 

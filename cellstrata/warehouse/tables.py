@@ -9,20 +9,26 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.times import local_day, utc_day
+from cellstrata.functions.numbers import clip
+from cellstrata.functions.times import local_day, parse_day, utc_day
 from cellstrata.sources import datasets
 from cellstrata.sources.datasets import Dataset
 
 # The five numbers that identify a cell.
 TOWER_KEY = ("mcc", "net", "area", "cell", "unit")
 
+# The line that a silver row comes from, so that a later delivery can be merged in.
+ORIGIN = ("line_id", "file_day")
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and schema, and how it is stored.
 
     ``key`` identifies a row in merges. A table with ``by_day_of`` has one folder per date of that
-    column. A rebuild in which one of the ``never_empty`` columns is null in every row is refused.
+    column; if it is ``sorted_by_day``, its rows are written as they come. A rebuild in which one of the
+    ``never_empty`` columns is null in every row is refused. A table that ``evolves`` may have gained
+    columns, which are ``added`` as pairs of a name and a type.
     """
 
     layer: str
@@ -30,14 +36,17 @@ class Table:
     ddl: str
     key: tuple[str, ...] = ()
     by_day_of: str | None = None
+    sorted_by_day: bool = False
     never_empty: tuple[str, ...] = ()
+    evolves: bool = False
+    added: tuple[tuple[str, str], ...] = ()
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(column.split() for column in re.split(r",\s+", self.ddl))
+        return dict(column.split() for column in re.split(r",\s+", self.ddl)) | dict(self.added)
 
     @property
     def columns(self) -> list[str]:
@@ -52,16 +61,26 @@ class Table:
 
     @property
     def stored_ddl(self) -> str:
-        return f"{self.ddl}, day date" if self.partition == "day" else self.ddl
+        types = self.types | ({self.partition: "date"} if self.partition else {})
+        return ", ".join(f"{backquoted(name)} {kind}" for name, kind in types.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns, in order and with their types."""
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
+        """The table's columns, in order and with their types. Added ones are null if the rows lack them."""
+        absent = {name for name, _ in self.added}.difference(rows.columns if self.added else ())
+        values = {name: "NULL" if name in absent else backquoted(name) for name in self.types}
+        return rows.selectExpr(*(f"CAST({values[n]} AS {kind}) AS {backquoted(n)}" for n, kind in self.types.items()))
 
     def day(self) -> Column:
-        """The date under which a row is stored."""
+        """The date under which a row is stored. An instant outside the years 1 to 9999 goes to the nearest one."""
         kind = self.types[self.by_day_of]
-        return {"date": F.col, "timestamp": utc_day, "timestamp_ntz": local_day}[kind](self.by_day_of)
+        if kind == "timestamp":
+            return clip(utc_day(self.by_day_of), F.expr("DATE '0001-01-01'"), F.expr("DATE '9999-12-31'"))
+        return {"date": F.col, "timestamp_ntz": local_day, "string": parse_day}[kind](self.by_day_of)
+
+
+def backquoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 class Quarantine(NamedTuple):
@@ -86,7 +105,8 @@ CDR_CUSTOMERS = Table(
     """silver_row_id bigint, phone_number string, account_length int, vmail_message int,
     day_mins double, day_calls int, day_charge double, eve_mins double, eve_calls int, eve_charge double,
     night_mins double, night_calls int, night_charge double, intl_mins double, intl_calls int, intl_charge double,
-    custserv_calls int, churn boolean""",
+    custserv_calls int, churn boolean, line_id bigint, file_day date""",
+    key=("phone_number",),
 )
 NETWORK_LOGS = Table(
     "silver",
@@ -95,7 +115,10 @@ NETWORK_LOGS = Table(
     network_provider string, nt_ohe_lte boolean, nt_ohe_gsm boolean, nt_ohe_umts boolean, nt_ohe_nr boolean,
     nt_ohe_cdma boolean, nt_ohe_other boolean, rsrp double, rsrq double, sinr double, pci double,
     downlink_mbps double, uplink_mbps double, velocity_kmh double, latitude double, longitude double,
-    phone_number string""",
+    phone_number string, line_id bigint, file_day date""",
+    key=("line_id",),
+    by_day_of="timestamp_log",
+    sorted_by_day=True,
 )
 CALL_TESTS = Table(
     "silver",
@@ -103,7 +126,10 @@ CALL_TESTS = Table(
     """silver_row_id bigint, date_of_test timestamp_ntz, signal_dbm double, speed_m_s double,
     distance_from_site_m double, duration_s double, setup_time_s double, result boolean, mos double,
     phone_number string, tech_ohe_gsm boolean, tech_ohe_umts boolean, tech_ohe_lte boolean,
-    tech_ohe_volte boolean, tech_ohe_nr boolean, tech_ohe_other boolean""",
+    tech_ohe_volte boolean, tech_ohe_nr boolean, tech_ohe_other boolean, line_id bigint, file_day date""",
+    key=("date_of_test", "phone_number"),
+    by_day_of="date_of_test",
+    sorted_by_day=True,
 )
 TOWERS = Table(
     "silver",
@@ -111,7 +137,9 @@ TOWERS = Table(
     """silver_row_id bigint, mcc int, net int, area int, cell int, unit bigint, lon double, lat double,
     range_m int, samples int, changeable int, created string, updated string, average_signal double,
     snapshot_date string, status boolean, radio_ohe_gsm boolean, radio_ohe_umts boolean, radio_ohe_lte boolean,
-    radio_ohe_nr boolean, radio_ohe_cdma boolean, radio_ohe_other boolean""",
+    radio_ohe_nr boolean, radio_ohe_cdma boolean, radio_ohe_other boolean, line_id bigint, file_day date""",
+    key=(*TOWER_KEY, "snapshot_date"),
+    by_day_of="snapshot_date",
 )
 
 CDR_QUARANTINE = _quarantine("cdr", datasets.CDR_CUSTOMERS)
@@ -128,8 +156,10 @@ NETWORK_QUALITY = Table(
     estado_antena boolean, distancia_antena_m double, tecnologia_rede string, potencia_rsrp double,
     qualidade_rsrq double, ruido_sinr double, velocidade_downlink double, telefones_sucesso bigint,
     telefones_falha bigint, telefones_sem_teste bigint, mcc int, net int, area int, cell int, unit bigint""",
+    key=("data_hora", *TOWER_KEY),
     by_day_of="data_hora",
     never_empty=("id_antena_conectada", "estado_antena", "distancia_antena_m"),
+    evolves=True,
 )
 CHURN_RISK = Table(
     "gold",
@@ -140,6 +170,7 @@ CHURN_RISK = Table(
     key=("data_referencia", "telefone"),
     by_day_of="data_referencia",
     never_empty=("telefone", "data_referencia", "desistencia"),
+    evolves=True,
 )
 
 EVENT_FIELDS = """event_id string, phone_number string, device_id string, network_type string,

@@ -59,8 +59,10 @@ def test_rounded_means_agree_with_decimal_arithmetic(spark):
     groups = {n: [Decimal(random.randint(-14000, 14000)) / 100 for _ in range(size)] for n, size in enumerate(sizes)}
     groups[400] = [Decimal("3.01"), Decimal("3.02")] * 20_000
     groups[401] = [Decimal("3.0149999"), Decimal("3.0150001")]
+    groups[402], groups[403] = [Decimal("3.014999999999")], [Decimal("-3.01"), Decimal("-3.01999999999999")]
+    groups[404] = [Decimal("3e20"), Decimal("1e20")]
     rows = small_frame(spark, [(n, float(v)) for n, values in groups.items() for v in values], "n int, v double")
-    means = rows.repartition(5).groupBy("n").agg(numbers.two_decimals(numbers.exact_mean(F.col("v"))))
+    means = rows.repartition(5).groupBy("n").agg(numbers.rounded_mean(numbers.decimal_sums(F.col("v"))))
     cent = Decimal("0.01")
     expected = {n: float((sum(values) / len(values)).quantize(cent, ROUND_HALF_UP)) for n, values in groups.items()}
     assert dict(records(means)) == expected

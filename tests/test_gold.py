@@ -8,13 +8,21 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellstrata.bronze.landing import land
+from cellstrata.district import BATCH_RUN_AT
 from cellstrata.errors import MissingInputError, StructureError, UnusableDataError
 from cellstrata.gold import queries, views
-from cellstrata.gold.churn_risk import build_churn_risk, store_churn_risk
-from cellstrata.gold.late_data import LateMerge, merge_late_lines
-from cellstrata.gold.network_quality import backfill_network_quality, build_network_quality, store_network_quality
+from cellstrata.gold.churn_risk import build_churn_risk, customer_days, store_churn_risk
+from cellstrata.gold.late_data import LateMerge, merge_late_lines, read_late_days
+from cellstrata.gold.network_quality import (
+    backfill_from_silver,
+    backfill_network_quality,
+    build_network_quality,
+    store_network_quality,
+)
 from cellstrata.plain_sql import plain_sql
 from cellstrata.quality import contracts, evolution
+from cellstrata.silver.load import to_silver
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS, TOWERS
 from cellstrata.warehouse.store import Outcome
 from cellstrata.warehouse.tables import CHURN_RISK, NETWORK_QUALITY
@@ -176,5 +184,44 @@ def test_an_added_column_is_null_in_earlier_rows_and_binds_later_offers(warehous
     assert evolution.offer_rows(warehouse, contract, wider).offered_version == "1.3.0"
     assert not evolution.offer_rows(warehouse, contract, rows).accepted
 
-    published = evolution.as_published(warehouse, contract)
-    assert records(warehouse.read(published.mart), "discount") == [(0,), *[(None,)] * 4]
+    assert contracts.as_published(warehouse, contract).version == "1.3.0"
+    assert records(warehouse.read(CHURN_RISK), "discount") == [(0,), *[(None,)] * 4]
+
+
+def test_added_columns_reach_every_reader_and_survive_merges_and_rebuilds(spark, warehouse, customers, logs, tests):
+    contract, added = contracts.CHURN_RISK_CONTRACT, {"day": F.lit("kept"), "odd `name`.": F.col("gold_row_id")}
+    mart = customer_days(customers, logs, tests)
+    warehouse.replace(CHURN_RISK, mart.where(F.col("data_referencia") == DAY_2))
+    name = warehouse.sql_name(CHURN_RISK)
+    nullable = (F.when(F.col("gold_row_id") > 0, value).alias(column) for column, value in added.items())
+    evolution.offer_rows(warehouse, contract, mart.where(F.col("data_referencia") == DAY_1).select("*", *nullable))
+
+    late_test = raw_lines(spark, TESTS, {"mos": "2", "file_day": DAY_2})
+    merge_late_lines(warehouse, customers, raw_lines(spark, LOGS, {"timestamp_log": "2026-01-19"}), late_test)
+    assert records(warehouse.read(CHURN_RISK, [DAY_1]), "qualidade_audio_mos", "day") == [(2, "kept"), (None, "kept")]
+    assert warehouse.read(CHURN_RISK, []).columns[-2:] == list(added)
+    assert contracts.log_violations(warehouse, contract) == ["churn_risk_daily required_columns"]
+
+    store_churn_risk(warehouse, customers, logs, tests)
+    assert records(spark.table(name), "day", "`odd ``name``.`") == [("kept", 1), ("kept", 2), *[(None, None)] * 2]
+
+
+def test_a_backfill_and_a_late_merge_open_only_their_days(spark, warehouse, customers, tmp_path):
+    changes = {
+        LOGS: [{}, {"timestamp_log": "2026-01-21", "file_day": DAY_2}],
+        TESTS: [{}, {"date_of_test": "2026-01-21", "file_day": DAY_2}, {"mos": "2", "file_day": DAY_2}],
+        TOWERS: [{}],
+    }
+    for rules, lines in ((rules, raw_lines(spark, rules, *lines)) for rules, lines in changes.items()):
+        warehouse.replace(rules.table, to_silver(lines, rules, rules.table.columns))
+        land(lines, rules.dataset, str(tmp_path / "bronze"), BATCH_RUN_AT)
+    other_days = list(tmp_path.glob("**/day=2026-01-21/**/part-*"))
+    for file in other_days:
+        file.write_text("Made-up damage that fails any job which opens the file.")
+    for mart in (NETWORK_QUALITY, CHURN_RISK):
+        warehouse.create(mart)
+
+    assert len(other_days) == 4 and backfill_from_silver(warehouse, [DAY_1]) == 1
+    merge = merge_late_lines(warehouse, customers, *read_late_days(spark, str(tmp_path / "bronze")))
+    assert merge == LateMerge([DAY_1], late_lines=1, refused_lines=0)
+    assert records(warehouse.read(CHURN_RISK), "qualidade_audio_mos") == [(2,), (None,)]

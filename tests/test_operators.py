@@ -16,7 +16,7 @@ from cellstrata.operators.components import connected_components
 from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.grouping import keep_greatest, top_per_key
 from cellstrata.operators.joins import lookup, unseen
-from cellstrata.operators.ordering import last_before, number_among, number_rows, total_before
+from cellstrata.operators.ordering import last_before, number_among, number_rows, number_staged_rows, total_before
 from cellstrata.operators.staging import shared_folder, small_frame, stage, staging_scope
 from cellstrata.session import run_together
 from tests.builders import records
@@ -165,3 +165,10 @@ def test_jobs_run_to_their_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_staged_rows_are_numbered_alike_without_another_write(spark):
+    rows = spark.range(65_000).selectExpr("id", "if(id % 3 = 0, 'hot', nullif(string(hash(id) % 50), '7')) AS name")
+    numbered = number_staged_rows(rows, 65_000, ["name", "id"], "number")
+    assert not numbered.inputFiles()
+    assert [number for *_, number in records(numbered, "name", "id", "number")] == list(range(1, 65_001))

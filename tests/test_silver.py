@@ -11,6 +11,7 @@ from cellstrata.errors import BreakerError, MissingInputError, StructureError
 from cellstrata.plain_sql import plain_sql
 from cellstrata.silver.gate import gate_days, passed_table
 from cellstrata.silver.load import load_silver
+from cellstrata.silver.merge import merge_delivery
 from cellstrata.silver.queries import quarantine_audit, quarantine_raw_logs
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS, TOWERS
 from cellstrata.warehouse.store import Outcome
@@ -25,9 +26,10 @@ def load(spark, warehouse):
     return lambda rules, *lines: load_silver(warehouse, raw_lines(spark, rules, *lines), rules, BATCH_RUN_AT)
 
 
-def test_exactly_five_percent_per_column_passes(warehouse, load):
+def test_exactly_five_percent_per_column_passes_with_warnings(warehouse, load, caplog):
     assert load(TESTS, DAMAGED, {"signal_dbm": "5%"}, {"date_of_test": "soon"}, *[SOUND] * 17) is Outcome.LOADED
     assert warehouse.read(TESTS.quarantine.raw).count() == 3
+    assert caplog.text.count("Cleaning call_tests destroys 1 cells") == 3 and "of mos, first ['4,2/5']" in caplog.text
 
 
 def test_more_than_five_percent_writes_nothing(load, tmp_path):
@@ -89,6 +91,19 @@ def test_the_gate_stores_nothing_of_a_refused_day(spark, warehouse):
     assert records(warehouse.read(TESTS.quarantine.audit), "line_number") == [(4,)]
 
 
+def test_the_highest_line_wins_whichever_delivery_brought_it(spark, warehouse, tmp_path):
+    def merge(*lines):
+        merge_delivery(warehouse, raw_lines(spark, TESTS, *lines), TESTS, BATCH_RUN_AT)
+        return set((tmp_path / "warehouse/silver/call_tests").rglob("*.parquet"))
+
+    anonymous = {"phone_number": None}
+    first = merge(anonymous | {"line_id": 5}, {"line_id": 6, "date_of_test": "2026-01-19"})
+    second = merge(anonymous | {"line_id": 9, "mos": "2"})
+    assert merge(anonymous | {"line_id": 7, "mos": "3"}, {"line_id": 6, "date_of_test": "2026-01-19"}) == second
+    assert ["day=2026-01-19" in str(file) for file in first & second] == [True]
+    assert records(warehouse.read(TESTS.table), "line_id", "mos", "silver_row_id") == [(6, 4, 1), (9, 2, 3)]
+
+
 def test_the_audit_trail_and_the_raw_logs(spark, awkward_dir):
     audit, raw = quarantine_audit(spark, awkward_dir), quarantine_raw_logs(spark, awkward_dir)
     assert_same_rows(audit.drop("row_id"), run_sql(plain_sql("quarantine_trail"), awkward_dir))

@@ -136,7 +136,7 @@ def test_files_of_earlier_runs_are_listed_but_never_removed(spark, warehouse, pl
 
 
 @pytest.mark.parametrize("in_catalog", [False, True])
-def test_views_follow_every_kind_of_write(spark, daily, tmp_path, in_catalog):
+def test_views_follow_every_kind_of_write(spark, daily, tmp_path, monkeypatch, in_catalog):
     database = "followed" if in_catalog else None
     if database:
         spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / 'database'}'")
@@ -145,12 +145,19 @@ def test_views_follow_every_kind_of_write(spark, daily, tmp_path, in_catalog):
     warehouse.catalog.publish_view("total", f"SELECT sum(value) AS total FROM {warehouse.sql_name(DAILY)}")
     view = f"{database}.total" if database else "total"
 
-    totals = []
-    writes = {warehouse.replace: (MONDAY, 1), warehouse.append: (TUESDAY, 10), warehouse.replace_days: (MONDAY, 2)}
-    for write, row in writes.items():
+    # The writer is not told of the database, and as in a later process, it leaves the old folders on disk.
+    totals, writer = [], Warehouse(spark, warehouse.root)
+    for write, row in [
+        (writer.replace, (MONDAY, 1)),
+        (writer.append, (TUESDAY, 10)),
+        (writer.replace_days, (MONDAY, 2)),
+        (writer.append, (None, 100)),
+        (writer.replace, (MONDAY, 99)),
+    ]:
+        monkeypatch.setattr("cellstrata.warehouse.store._own_versions", {})
         write(DAILY, daily(row))
         totals.append(spark.table(view).first().total)
-    assert totals == [1, 11, 12]
+    assert totals == [1, 11, 12, 112, 99]
 
     name = warehouse.sql_name(DAILY)
     warehouse.drop(DAILY)
