@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,13 @@ from pyspark.sql import functions as F
 from cellstrata.operators.staging import scratch_folder, staging_scope
 from cellstrata.sources.inputs import locate
 
+_PARTITIONS_PER_TOPIC = 1 << 16
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """The topic as a stream of messages. Needs Spark's Kafka connector on the class path."""
@@ -19,8 +27,25 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str) -> DataFrame:
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Kafka records in the shape that the event jobs take: ``message_id``, ``received_at``, ``payload``."""
-    return records.selectExpr("offset AS message_id", "timestamp AS received_at", "string(value) AS payload")
+    """Kafka records in the shape that the event jobs take: ``message_id``, ``received_at``, ``payload``.
+
+    Offsets repeat between partitions, so the id is made of the offset and then the partition.
+    """
+    message_id = f"offset * {_PARTITIONS_PER_TOPIC} + partition AS message_id"
+    return records.selectExpr(message_id, "timestamp AS received_at", "string(value) AS payload")
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start inside the block keep their state in RocksDB, unless the session names a store."""
+    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def stream_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

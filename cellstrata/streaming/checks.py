@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +13,11 @@ from pyspark.sql import functions as F
 from cellstrata.functions.times import as_utc, in_micros, utc_day
 from cellstrata.operators.grouping import union_all
 from cellstrata.streaming import events
+from cellstrata.streaming.sync import write_log
+from cellstrata.warehouse.store import Warehouse
 
 ORPHAN_WINDOW = timedelta(hours=24)
+JOB_LOG_COLUMNS = "logged_at timestamp, module_name string, log_level string, log_text string"
 
 # The allowances of the silver step, the churn mart and the hourly table, shortest first.
 LATENESS_BANDS = {
@@ -75,6 +80,24 @@ def lateness_profile(silver: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def logged_writes(warehouse: Warehouse) -> Iterator[list[tuple]]:
+    """Collect what the sync logs about this warehouse inside the block, as rows of ``JOB_LOG_COLUMNS``."""
+    lines: list[tuple] = []
+
+    def listen(record: logging.LogRecord) -> bool:
+        if record.warehouse == warehouse.root:
+            logged_at = datetime.fromtimestamp(record.created, timezone.utc)
+            lines.append((logged_at, record.name, record.levelname, record.getMessage()))
+        return True
+
+    write_log.addFilter(listen)
+    try:
+        yield lines
+    finally:
+        write_log.removeFilter(listen)
+
+
 def completed_writes(job_logs: DataFrame) -> DataFrame:
     """The table writes that the jobs have logged as complete, from their ``key=value`` fields."""
     text = F.col("log_text")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.times import in_micros
+from cellstrata.functions.times import EPOCH, SECONDS_PER_HOUR, in_micros
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
@@ -23,6 +24,7 @@ SENDER_MODULE = "producer_network_events"
 # A message belongs to a sending if it arrives in this span around it. The clocks are not in step.
 EARLIEST_ARRIVAL = timedelta(minutes=-1)
 LATEST_ARRIVAL = timedelta(hours=1)
+_SPAN_HOURS = math.ceil(max(-EARLIEST_ARRIVAL, LATEST_ARRIVAL) / timedelta(hours=1))
 
 PUBLISH_RATE = Table(
     "audit",
@@ -79,11 +81,12 @@ def update_sendings(warehouse: Warehouse, job_logs: DataFrame, messages: DataFra
         if not days:
             return
         warehouse.insert_new(SIGHTINGS, news, days)
-        # Spans reach over midnight, both from the news to their sendings and from those to their messages.
-        affected = _with_adjacent(days)
-        nearby = warehouse.read(SIGHTINGS, _with_adjacent(affected))
+        # News concern the sendings within one span of them, and those need the messages within one more.
+        hours = _hours_of(news.rows)
+        nearby = warehouse.read(SIGHTINGS, _days_of(_around(hours, 2 * _SPAN_HOURS)))
         concerned = lookup(nearby, news.rows.select("event_id").distinct(), ["event_id"], news.size)
-        warehouse.upsert(SENDINGS, match_arrivals(concerned).where(SENDINGS.day().isin(affected)))
+        affected = _hour("sent_at").isin(_around(hours, _SPAN_HOURS))
+        warehouse.upsert(SENDINGS, match_arrivals(concerned).where(affected))
 
     sent = first_sendings(job_logs).selectExpr(
         "regexp_extract(log_text, 'event_id=([^ ]*)', 1) AS event_id", "logged_at AS seen_at", "false AS is_arrival"
@@ -125,5 +128,19 @@ def match_arrivals(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _with_adjacent(days: Iterable[date]) -> list[date]:
-    return sorted({day + timedelta(days=step) for day in days for step in (-1, 0, 1)})
+def _hour(instant: str) -> Column:
+    return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
+
+
+def _hours_of(sightings: DataFrame) -> list[int]:
+    """The hours since 1970 that occur. The calendar bounds their number, whatever the row count."""
+    return [hour for (hour,) in sightings.select(_hour("seen_at")).distinct().collect() if hour is not None]
+
+
+def _around(hours: Iterable[int], reach: int) -> list[int]:
+    return sorted({hour + step for hour in hours for step in range(-reach, reach + 1)})
+
+
+def _days_of(hours: Iterable[int]) -> set[date]:
+    ordinals = {EPOCH.toordinal() + hour // 24 for hour in hours}
+    return {date.fromordinal(min(max(ordinal, 1), date.max.toordinal())) for ordinal in ordinals}

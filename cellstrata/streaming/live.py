@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellstrata.functions.times import in_micros, utc_hour
-from cellstrata.gold.coverage import with_nearest_tower
 from cellstrata.operators.joins import unseen
+from cellstrata.operators.nearest import Finder
 from cellstrata.operators.staging import stage
-from cellstrata.sources.streams import drain
+from cellstrata.sources.streams import drain, state_on_disk
 from cellstrata.streaming import events
 from cellstrata.warehouse.store import Warehouse, stage_by_day
 from cellstrata.warehouse.tables import Table
@@ -41,10 +41,18 @@ HOURLY = Table(
 SERVED_EVENTS = Table(
     "silver",
     "live_served_events",
-    "fingerprint binary, event_time timestamp, rsrp double, tower_row_id bigint, cell int",
+    "fingerprint binary, event_time timestamp, batch_id bigint",
     key=("fingerprint",),
     by_day_of="event_time",
 )
+TOWER_INCREMENTS = Table(
+    "silver",
+    "live_tower_increments",
+    """bucket_hour timestamp, tower_row_id bigint, batch_id bigint, cell int, event_count bigint, rsrp_sum double,
+    poor_signal_count bigint""",
+    key=("bucket_hour", "tower_row_id", "batch_id"),
+    by_day_of="bucket_hour",
+)
 TOWER_HOURLY = Table(
     "gold",
     "live_tower_hourly",
@@ -75,7 +83,8 @@ def update_hourly(warehouse: Warehouse, messages: DataFrame) -> None:
     )
     for table in (HOURLY_INCREMENTS, HOURLY):
         warehouse.create(table)
-    drain(seen, warehouse.progress_folder(HOURLY_INCREMENTS), add, mode="update")
+    with state_on_disk(warehouse.spark):
+        drain(seen, warehouse.progress_folder(HOURLY_INCREMENTS), add, mode="update")
 
 
 def recent_hours(warehouse: Warehouse) -> DataFrame:
@@ -85,27 +94,27 @@ def recent_hours(warehouse: Warehouse) -> DataFrame:
     return hours.where(age <= in_micros(ALLOWED_LATENESS)).drop("newest_event")
 
 
-def update_tower_hourly(warehouse: Warehouse, messages: DataFrame, serving: DataFrame) -> None:
-    """Attach the new events to the nearest of the ``serving`` towers, and recompute the days they touch.
+def update_tower_hourly(warehouse: Warehouse, messages: DataFrame, with_tower: Finder) -> None:
+    """Count the new events into the hours of the towers that a ``tower_finder`` gives them.
 
     Events count however late they are, so resends are recognised in a table stored by day, which
-    unlike stream state can grow without limit.
+    unlike stream state can grow without limit. A replayed batch overlooks its own entries there.
     """
 
-    def attach(batch: DataFrame, _: int) -> None:
+    def attach(batch: DataFrame, batch_id: int) -> None:
         readings = _fingerprinted(batch).select("fingerprint", "event_time", "rsrp", "latitude", "longitude")
-        distinct, days = stage_by_day(SERVED_EVENTS, readings.distinct())
+        distinct, days = stage_by_day(SERVED_EVENTS, readings.distinct().withColumn("batch_id", F.lit(batch_id)))
         if not days:
             return
-        new = unseen(distinct.rows, distinct.size, warehouse.read(SERVED_EVENTS, days), SERVED_EVENTS.key)
-        warehouse.append(SERVED_EVENTS, with_nearest_tower(stage(new).rows, serving))
-        hours = warehouse.read(SERVED_EVENTS, days).groupBy(
-            utc_hour("event_time").alias("bucket_hour"), "tower_row_id", "cell"
-        )
-        figures = F.count("*").alias("event_count"), F.avg("rsrp").alias("avg_rsrp"), events.poor_signal_count()
-        warehouse.replace_days(TOWER_HOURLY, hours.agg(*figures))
-
-    for table in (SERVED_EVENTS, TOWER_HOURLY):
+        earlier = warehouse.read(SERVED_EVENTS, days).where(F.col("batch_id") != batch_id)
+        new = stage(unseen(distinct.rows, distinct.size, earlier, SERVED_EVENTS.key))
+        increments, days = stage_by_day(TOWER_INCREMENTS, _tower_increments(with_tower(new.rows)))
+        if days:
+            warehouse.insert_new(TOWER_INCREMENTS, increments, days)
+            warehouse.append(SERVED_EVENTS, new.rows)
+            warehouse.replace_days(TOWER_HOURLY, _tower_totals(warehouse.read(TOWER_INCREMENTS, days)))
+
+    for table in (SERVED_EVENTS, TOWER_INCREMENTS, TOWER_HOURLY):
         warehouse.create(table)
     drain(messages, warehouse.progress_folder(TOWER_HOURLY), attach)
 
@@ -135,3 +144,17 @@ def _totals(increments: DataFrame) -> DataFrame:
         F.sum("poor_signal_count").alias("poor_signal_count"),
         F.max("newest_event").alias("newest_event"),
     )
+
+
+def _tower_increments(served: DataFrame) -> DataFrame:
+    return served.groupBy(utc_hour("event_time").alias("bucket_hour"), "tower_row_id", "cell", "batch_id").agg(
+        F.count("*").alias("event_count"), F.sum("rsrp").alias("rsrp_sum"), events.poor_signal_count()
+    )
+
+
+def _tower_totals(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("bucket_hour", "tower_row_id", "cell").agg(
+        F.sum("event_count").alias("event_count"),
+        F.try_divide(F.sum("rsrp_sum"), F.sum("event_count")).alias("avg_rsrp"),
+        F.sum("poor_signal_count").alias("poor_signal_count"),
+    )

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellstrata.functions.times import parse_instant
-from cellstrata.gold.coverage import TOWER_COLUMNS, serving_towers
-from cellstrata.operators.staging import stage
+from cellstrata.gold.coverage import TOWER_COLUMNS, serving_towers, tower_finder
+from cellstrata.operators.grouping import union_all
+from cellstrata.operators.staging import small_frame, stage
 from cellstrata.session import run_together
 from cellstrata.silver.load import read_silver
 from cellstrata.silver.rules import TOWERS
@@ -116,9 +117,9 @@ def stream_hourly_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_tower_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Attach the topic's events to their nearest tower as they arrive, and report poor signal by hour."""
     warehouse = Warehouse.scratch(spark)
-    serving = serving_towers(read_silver(spark, source_dir, TOWERS, TOWER_COLUMNS))
+    with_tower = tower_finder(serving_towers(read_silver(spark, source_dir, TOWERS, TOWER_COLUMNS)))
     for messages in replay(read_table(spark, source_dir, TOPIC), "received_at"):
-        live.update_tower_hourly(warehouse, messages, serving)
+        live.update_tower_hourly(warehouse, messages, with_tower)
     return warehouse.read(live.TOWER_HOURLY)
 
 
@@ -143,6 +144,19 @@ def table_insert_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.completed_writes(read_table(spark, source_dir, JOB_LOGS))
 
 
+def sync_audit_log(spark: SparkSession, source_dir: str, first: Run = CLOSING_RUN) -> DataFrame:
+    """Sync twice, the second time without new messages, and read the completed writes from the syncs' own log."""
+    warehouse, audits = _warehouse_with_bronze(spark, source_dir), []
+    for number, run in enumerate([first, Run("run-2", first.at + timedelta(minutes=15))], 1):
+        with checks.logged_writes(warehouse) as lines:
+            sync.sync(warehouse, stream_table(spark, source_dir, TOPIC), run)
+        writes = checks.completed_writes(small_frame(spark, lines, checks.JOB_LOG_COLUMNS))
+        audits.append(writes.withColumn("run_no", F.lit(number)))
+    return union_all(audits).select(
+        "run_no", "target_table", "function_name", "operation", "ingest_batch_id", "new_rows", "rows_written"
+    )
+
+
 def quality_alert_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, how often the event quality check passed or raised an alert."""
     return checks.alert_history(read_table(spark, source_dir, JOB_LOGS))

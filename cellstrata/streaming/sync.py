@@ -2,6 +2,7 @@
 
 Each step can run alone and can be repeated. Bronze and silver only ever gain the event ids that they
 lack, and gold is recomputed from silver, so a run that stopped between two writes is simply run again.
+Each step logs its write as ``key=value`` fields, once when it starts and once when it is complete.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from cellstrata.operators.staging import small_frame, stage, staging_scope
 from cellstrata.session import run_together
 from cellstrata.sources.streams import drain
 from cellstrata.streaming import events
+from cellstrata.streaming.ledger import Ledger
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import CHECKPOINTS, EVENT_TABLES, EVENTS_CLEAN, EVENTS_HOURLY, EVENTS_RAW, Table
 
-logger = logging.getLogger(__name__)
+# The operations dashboard depends on these lines, so they are logged whatever the level of other loggers.
+write_log = logging.getLogger("cellstrata.sync_writes")
+write_log.setLevel(logging.INFO)
 
 LAYERS = ("bronze", "silver", "gold")
 
@@ -98,8 +102,9 @@ def land_topic(warehouse: Warehouse, messages: DataFrame, run: Run) -> StageCoun
     The copy with the greatest time text wins, then the last message. Give the stream no rate limit,
     so that all of a run's copies meet in one micro-batch.
     """
-    warehouse.create(EVENTS_RAW)
-    before = warehouse.read(EVENTS_RAW).count()
+    _log_write(warehouse, run, EVENTS_RAW, "start")
+    bronze = Ledger(warehouse, EVENTS_RAW, "ingestion_timestamp")
+    before = bronze.rows
     read = offered = inserted = 0
 
     def land(batch: DataFrame, _: int) -> None:
@@ -108,7 +113,7 @@ def land_topic(warehouse: Warehouse, messages: DataFrame, run: Run) -> StageCoun
         winners = keep_greatest(copies, ["event_id"], "event_time_raw", "message_id", copies=F.count("*"))
         stamps = {"ingestion_timestamp": F.lit(as_utc(run.at)), "ingest_batch_id": F.lit(run.name)}
         staged = stage(winners.withColumns(stamps), messages=F.sum("copies"))
-        inserted += warehouse.insert_new(EVENTS_RAW, staged)
+        inserted += bronze.insert_new(staged)
         offered += staged.size
         read += staged.totals["messages"] or 0
 
@@ -118,18 +123,15 @@ def land_topic(warehouse: Warehouse, messages: DataFrame, run: Run) -> StageCoun
 
 def merge_clean_events(warehouse: Warehouse, run: Run) -> StageCounts:
     """Clean what landed since an hour before the watermark, and insert the events that silver lacks."""
-    warehouse.create(EVENTS_CLEAN)
+    _log_write(warehouse, run, EVENTS_CLEAN, "start")
+    silver = _silver_ledger(warehouse)
     since = read_watermark(warehouse) - LOOKBACK
     window = warehouse.read_since(EVENTS_RAW, since.date()).where(F.col("ingestion_timestamp") > since)
     with staging_scope():
-        cleaned, read, before = run_together(
-            warehouse.spark, lambda: stage(events.clean(window)), window.count, warehouse.read(EVENTS_CLEAN).count
-        )
-        if before:
-            inserted = warehouse.insert_new(EVENTS_CLEAN, cleaned)
-        else:
-            # The first fill is all or nothing: half of it would imply a watermark that hides the rest.
-            inserted = warehouse.replace(EVENTS_CLEAN, cleaned.rows)
+        cleaned, read = run_together(warehouse.spark, lambda: stage(events.clean(window)), window.count)
+        before = silver.rows
+        # The first fill is all or nothing: half of it would imply a watermark that hides the rest.
+        inserted = silver.insert_new(cleaned) if before else silver.fill(cleaned.rows)
     return _record(warehouse, run, EVENTS_CLEAN, StageCounts(read, cleaned.size, before, 0, inserted))
 
 
@@ -152,6 +154,7 @@ def refresh_hourly(warehouse: Warehouse, run: Run) -> StageCounts:
     The window starts on a whole hour, so its oldest bucket is never cut short. Earlier hours of that
     day are carried over, because the table is rewritten by days.
     """
+    _log_write(warehouse, run, EVENTS_HOURLY, "start")
     warehouse.create(EVENTS_HOURLY)
     start = as_utc(run.at).replace(minute=0, second=0, microsecond=0) - REFRESH_WINDOW
     in_window = F.col("bucket_hour") >= start
@@ -171,9 +174,12 @@ def refresh_hourly(warehouse: Warehouse, run: Run) -> StageCounts:
     return _record(warehouse, run, EVENTS_HOURLY, counts)
 
 
+def _silver_ledger(warehouse: Warehouse) -> Ledger:
+    return Ledger(warehouse, EVENTS_CLEAN, "ingested_at")
+
+
 def _silver_watermark(warehouse: Warehouse) -> datetime:
-    warehouse.create(EVENTS_CLEAN)
-    return _latest(warehouse.read(EVENTS_CLEAN), "ingested_at") or EPOCH
+    return _silver_ledger(warehouse).latest or EPOCH
 
 
 def _latest(rows: DataFrame, column: str) -> datetime | None:
@@ -182,7 +188,17 @@ def _latest(rows: DataFrame, column: str) -> datetime | None:
 
 
 def _record(warehouse: Warehouse, run: Run, table: Table, counts: StageCounts) -> StageCounts:
-    logger.info("Run %s wrote %s: %s", run.name, table, counts)
     row = (run.name, as_utc(run.at), table.layer, *counts, counts.after)
     warehouse.append(SYNC_AUDIT, small_frame(warehouse.spark, [row], SYNC_AUDIT.ddl))
+    figures = {"source_rows": counts.read, "new_rows": counts.inserted, "rows_inserted": counts.inserted}
+    _log_write(warehouse, run, table, "complete", **figures, rows_deleted=counts.deleted, total_rows=counts.after)
     return counts
+
+
+def _log_write(warehouse: Warehouse, run: Run, table: Table, phase: str, **figures: int) -> None:
+    step = {EVENTS_RAW: land_topic, EVENTS_CLEAN: merge_clean_events, EVENTS_HOURLY: refresh_hourly}[table]
+    operation = "INSERT" if table is EVENTS_HOURLY else "MERGE"
+    fields = {"function": step.__name__, "phase": phase, "target_table": table, "operation": operation}
+    batch = {"ingest_batch_id": run.name} if table is EVENTS_RAW else {}
+    text = " ".join(f"{key}={value}" for key, value in (fields | batch | figures).items())
+    write_log.info("table_insert %s", text, extra={"warehouse": warehouse.root})

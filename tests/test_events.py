@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cellstrata.errors import MissingInputError
 from cellstrata.functions.times import EPOCH
-from cellstrata.gold.coverage import serving_towers
+from cellstrata.gold.coverage import serving_towers, tower_finder
 from cellstrata.operators.staging import small_frame
 from cellstrata.silver.rules import TOWERS
 from cellstrata.sources.streams import as_messages, stream_table
@@ -17,6 +19,7 @@ from cellstrata.streaming.sync import Run, StageCounts
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import CHECKPOINTS, EVENT_TABLES, EVENTS_CLEAN, EVENTS_HOURLY, EVENTS_RAW
 from tests.builders import Feed, Topic, payload, records, silver, utc
+from tests.plans import physical_plan
 
 FIRST, SECOND = Run("first", utc("2026-02-01 10:20")), Run("second", utc("2026-02-08 10:20"))
 
@@ -73,9 +76,11 @@ def test_fields_of_the_wrong_kind_spoil_no_other_field(spark):
 
 
 def test_kafka_records_become_messages(spark):
-    columns = "offset bigint, timestamp timestamp, value binary"
-    kafka = small_frame(spark, [(7, FIRST.at, payload("é").encode())], columns)
-    assert records(events.decode(as_messages(kafka)), "message_id", "received_at", "event_id") == [(7, FIRST.at, "é")]
+    columns = "offset bigint, partition int, timestamp timestamp, value binary"
+    sent = {"é": (7, 0), "b": (7, 1), "a": (8, 0)}
+    kafka = small_frame(spark, [(*place, FIRST.at, payload(name).encode()) for name, place in sent.items()], columns)
+    found = records(events.decode(as_messages(kafka)), "message_id", "received_at", "event_id")
+    assert [row[1:] for row in found] == [(FIRST.at, name) for name in sent]
 
 
 def test_landing_takes_the_greatest_time_text_and_only_new_messages(spark, warehouse, topic, tmp_path):
@@ -91,7 +96,7 @@ def test_landing_takes_the_greatest_time_text_and_only_new_messages(spark, wareh
     ]
 
 
-@pytest.mark.parametrize("method", ["insert_new", "replace", "upsert", "replace_days"])
+@pytest.mark.parametrize("method", ["append", "replace", "upsert", "replace_days"])
 def test_a_sync_that_died_after_a_write_is_simply_retried(spark, warehouse, topic, crash_after, method):
     messages = topic.send(payload("a"), payload("a"), payload("b", rsrp=-120), payload("c", phone_number="123"))
     crash_after(method)
@@ -104,6 +109,58 @@ def test_a_sync_that_died_after_a_write_is_simply_retried(spark, warehouse, topi
     assert records(warehouse.read(EVENTS_HOURLY)) == [(utc("2026-02-01 10:00"), "LTE", 2, -105, 10, 1, FIRST.at)]
 
 
+def test_a_later_sync_that_died_between_a_table_and_its_ids_is_retried(spark, warehouse, topic, crash_after):
+    sync.sync(warehouse, topic.send(payload("a")), FIRST, layers=["bronze"])
+    crash_after("append")
+    with pytest.raises(Crash):
+        sync.land_topic(warehouse, topic.send(payload("a"), payload("b")), SECOND)
+    assert sync.land_topic(warehouse, topic.send(payload("b"), payload("c")), SECOND).after == 3
+    assert records(warehouse.read(EVENTS_RAW), "event_id") == [("a",), ("b",), ("c",)]
+
+
+def test_a_later_sync_neither_scans_history_nor_shuffles_its_ids(warehouse, topic, monkeypatch, as_if_large):
+    sync.sync(warehouse, topic.send(payload("a"), payload("b")), FIRST)
+    read_whole, plans, read, write = [], [], Warehouse.read, DataFrameWriter.parquet
+
+    def reading(self, table, days=None):
+        read_whole.extend([table] if days is None else [])
+        return read(self, table, days)
+
+    monkeypatch.setattr(Warehouse, "read", reading)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda it, to: plans.append(physical_plan(it._df)) or write(it, to))
+    sync.sync(warehouse, topic.send(payload("b"), payload("c")), SECOND)
+
+    assert EVENTS_RAW not in read_whole and EVENTS_CLEAN not in read_whole
+    lookups = [re.search(r"ShuffledHashJoin.*?event_ids_[^\n]*", plan, re.DOTALL) for plan in plans]
+    assert [("Bucketed: true" in it[0], "Exchange" in it[0]) for it in lookups if it] == [(True, False)] * 2
+    assert records(warehouse.read(sync.SYNC_AUDIT).where("run_name = 'second'"), "stage", "rows_after") == [
+        ("bronze", 3), ("gold", 1), ("silver", 3),
+    ]
+    assert sync.read_watermark(warehouse) == SECOND.at
+
+
+def test_the_audit_reads_the_lines_that_the_sync_logs(spark, warehouse, topic):
+    with checks.logged_writes(warehouse) as lines:
+        sync.sync(warehouse, topic.send(payload("a"), payload("b"), payload("c", rsrp=None)), FIRST)
+    assert [re.search(r"phase=(\w+)", line[-1])[1] for line in lines] == ["start", "complete"] * 3
+    writes = checks.completed_writes(small_frame(spark, lines, checks.JOB_LOG_COLUMNS))
+    assert records(writes, "target_table", "operation", "ingest_batch_id", "new_rows", "rows_written") == [
+        ("bronze.network_events_raw", "MERGE", "first", 3, 3),
+        ("gold.network_events_hourly", "INSERT", None, 1, 1),
+        ("silver.network_events_clean", "MERGE", None, 2, 2),
+    ]
+
+
+def test_events_beyond_the_ends_of_the_calendar_count(spark, warehouse, topic):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
+    messages = topic.send(*(payload(time, event_time=time) for time in times))
+    sync.sync(warehouse, messages, FIRST)
+    live.update_tower_hourly(warehouse, messages, tower_finder(serving_towers(silver(spark, TOWERS, {}))))
+    earliest, latest = (-62_135_600_400, 1), (253_402_300_800, 1)
+    assert records(warehouse.read(EVENTS_HOURLY), "unix_seconds(bucket_hour)", "event_count") == [latest]
+    assert records(warehouse.read(live.TOWER_HOURLY), "unix_seconds(bucket_hour)", "event_count") == [earliest, latest]
+
+
 def test_the_watermark_falls_back_to_silver_and_then_to_the_epoch(spark, warehouse, topic):
     assert sync.read_watermark(warehouse) == EPOCH
     sync.sync(warehouse, topic.send(payload("a")), FIRST, layers=["bronze"])
@@ -140,9 +197,10 @@ def test_empty_event_tables_pass_the_quality_check(warehouse, caplog):
     assert "Streaming QA: OK" in caplog.text
 
 
-def test_hourly_totals_survive_resends_late_events_and_a_replayed_batch(warehouse, topic, crash_after):
+def test_hourly_totals_survive_resends_late_events_and_a_replayed_batch(warehouse, topic, crash_after, tmp_path):
     newest = payload("a", event_time="2026-02-08T10:00")
     live.update_hourly(warehouse, topic.send(newest, newest))
+    assert list(tmp_path.rglob("*.changelog")) and not list(tmp_path.rglob("*.delta"))
 
     differing = payload("a", event_time="2026-02-08T10:00", rsrp=-120, sinr=None)
     just_in_time, too_late = payload("b", event_time="2026-02-01T10:00"), payload("c", event_time="2026-02-01T09:59")
@@ -157,12 +215,12 @@ def test_hourly_totals_survive_resends_late_events_and_a_replayed_batch(warehous
 
 
 def test_tower_hours_count_very_late_events_once(spark, warehouse, topic, crash_after):
-    serving = serving_towers(silver(spark, TOWERS, {"cell": "7"}, {"cell": "8", "lat": "41"}))
+    with_tower = tower_finder(serving_towers(silver(spark, TOWERS, {"cell": "7"}, {"cell": "8", "lat": "41"})))
     old = payload("old", event_time="2020-01-01", latitude=41)
     crash_after("append")
     with pytest.raises(Crash):
-        live.update_tower_hourly(warehouse, topic.send(payload("a"), old), serving)
-    live.update_tower_hourly(warehouse, topic.send(old, old.replace("D1", "D2")), serving)
+        live.update_tower_hourly(warehouse, topic.send(payload("a"), old), with_tower)
+    live.update_tower_hourly(warehouse, topic.send(old, old.replace("D1", "D2")), with_tower)
     assert records(warehouse.read(live.TOWER_HOURLY), "cell", "event_count") == [(7, 1), (8, 2)]
 
 
