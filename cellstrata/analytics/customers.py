@@ -1,6 +1,6 @@
 """Customers at risk: moving voice quality, recent support calls, and whom to call first.
 
-Every window here runs over one row per phone and day, so the calendar bounds its size.
+Every window here runs over one row per day, so the calendar bounds its size.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cellstrata.bronze.campaign import with_exposure
 from cellstrata.functions.numbers import exact_mean, two_decimals
 from cellstrata.functions.times import day_array, local_day
-from cellstrata.gold.churn_risk import total_charge
-from cellstrata.operators.grouping import top_per_key, union_all
+from cellstrata.gold.churn_risk import CHARGES, total_charge
+from cellstrata.operators.grouping import keep_greatest, top_per_key, union_all
 from cellstrata.operators.staging import stage
 from cellstrata.silver.cleaning import is_damaged, parse, with_integers
 from cellstrata.silver.rules import CUSTOMERS
@@ -39,20 +40,29 @@ def moving_voice_quality(customers: DataFrame, tests: DataFrame, days: Sequence[
 
 def recent_support_calls(billing_lines: DataFrame) -> DataFrame:
     """Per phone and delivery: the running total of support calls, its rise, and the rises of seven days."""
-    parsed = with_integers(parse(billing_lines, CUSTOMERS), CUSTOMERS)
-    parsed = stage(parsed.select("line_id", "file_day", "phone_number", "custserv_calls", "destroyed")).rows
-    totals = (
-        parsed.where(~is_damaged())
-        .dropna(subset=["phone_number", "custserv_calls"])
-        .groupBy("phone_number", "file_day")
-        .agg(F.max_by("custserv_calls", "line_id").alias("custserv_calls"))
-    )
+    totals = _daily_snapshots(billing_lines, "custserv_calls")
     total = F.col("custserv_calls").cast("bigint")
     rise = F.greatest(total - F.lag(total).over(_history("file_day")), F.lit(0))
     recent = F.sum("new_calls").over(_last_week("file_day"))
     return totals.withColumn("new_calls", rise).withColumn("custserv_calls_7d", recent)
 
 
+def daily_cancellations(billing_lines: DataFrame, logs: DataFrame) -> DataFrame:
+    """Per delivery, inside and outside the storm zone: who could still cancel, who did, and the share that is left.
+
+    A customer is at risk from their second snapshot on, until the first that shows them as gone.
+    """
+    earlier = _history("file_day").rowsBetween(Window.unboundedPreceding, -1)
+    snapshots = _daily_snapshots(billing_lines, "churn", *CHARGES).withColumn("had_left", F.max("churn").over(earlier))
+    days = with_exposure(snapshots.where("NOT had_left"), logs).groupBy("file_day", "affected").agg(
+        F.count("*").alias("at_risk"),
+        F.count_if("churn").alias("cancellations"),
+        F.sum(F.when(F.col("churn"), total_charge())).alias("lost_charge_eur"),
+    )
+    staying = F.product(1 - F.col("cancellations") / F.col("at_risk"))
+    return days.withColumn("retained_share", staying.over(Window.partitionBy("affected").orderBy("file_day")))
+
+
 def revenue_at_risk(customers: DataFrame, tests: DataFrame, support: DataFrame, days: Sequence[date]) -> DataFrame:
     """Thirty days of charges for customers with poor voice quality who keep calling support.
 
@@ -85,6 +95,15 @@ def retention_priorities(churn_mart: DataFrame, length: int = RETENTION_LIST_LEN
     return ranked.select("data_referencia", "priority", *facts)
 
 
+def _daily_snapshots(billing_lines: DataFrame, subject: str, *further: str) -> DataFrame:
+    """Per phone and ``file_day``, some columns of the last sound line that has a value for ``subject``."""
+    parsed = with_integers(parse(billing_lines, CUSTOMERS), CUSTOMERS)
+    parsed = stage(parsed.select("line_id", "file_day", "phone_number", subject, *further, "destroyed")).rows
+    sound = parsed.where(~is_damaged()).dropna(subset=["phone_number", subject]).drop("destroyed")
+    latest = keep_greatest(sound, ["phone_number", "file_day"], "line_id")
+    return latest.select("phone_number", "file_day", subject, *further)
+
+
 def _calendar(customers: DataFrame, days: Sequence[date]) -> DataFrame:
     """The rows to be reported: every customer with a phone, on every day."""
     known = customers.dropna(subset="phone_number")

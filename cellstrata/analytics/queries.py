@@ -91,6 +91,12 @@ def revenue_at_risk_30d(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.revenue_at_risk(silver[CUSTOMERS], silver[TESTS], support, days)
 
 
+def storm_cancellations_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each day's cancellations and the share of customers retained, inside and outside the storm zone."""
+    logs = read_silver(spark, source_dir, LOGS, churn_risk.INPUTS[LOGS])
+    return customers.daily_cancellations(read_lines(spark, source_dir, CUSTOMERS.dataset), logs)
+
+
 def retention_priority_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each day's hundred most valuable storm-affected customers who have not left yet."""
     return customers.retention_priorities(read_customer_days(spark, source_dir))

@@ -66,11 +66,16 @@ def apply_storm(lines: DataFrame, storm: Period = STORM) -> DataFrame:
     )
 
 
-def add_support_calls(customers: DataFrame, logs: DataFrame, extra_calls: int, storm: Period = STORM) -> DataFrame:
-    """Flag as ``affected`` the customers seen in the east during the storm, and raise their support calls."""
+def with_exposure(customers: DataFrame, logs: DataFrame, storm: Period = STORM) -> DataFrame:
+    """Flag as ``affected`` the rows of the phones that were seen in the east during the storm."""
     exposed = logs.where(storm.contains(local_day("timestamp_log")) & is_east(F.col("longitude")))
     phones = exposed.select("phone_number").distinct().withColumn("affected", F.lit(True))
-    flagged = customers.join(phones, "phone_number", "left").fillna({"affected": False})
+    return customers.join(phones, "phone_number", "left").fillna({"affected": False})
+
+
+def add_support_calls(customers: DataFrame, logs: DataFrame, extra_calls: int, storm: Period = STORM) -> DataFrame:
+    """Flag as ``affected`` the customers seen in the east during the storm, and raise their support calls."""
+    flagged = with_exposure(customers, logs, storm)
     extra = F.when(F.col("affected"), extra_calls).otherwise(0)
     return flagged.withColumn("custserv_calls", F.col("custserv_calls").cast("bigint") + extra)
 
