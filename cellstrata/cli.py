@@ -7,25 +7,29 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cellstrata.bronze.inspection import file_structure
-from cellstrata.errors import JobError, StructureError
+from cellstrata.errors import JobError, MissingInputError, StructureError
 from cellstrata.functions.times import as_utc
-from cellstrata.gold import network_quality, views
-from cellstrata.gold.late_data import merge_late_lines
+from cellstrata.gold import churn_risk, network_quality, views
+from cellstrata.gold.coverage import serving_towers, tower_finder
+from cellstrata.gold.late_data import merge_late_lines, read_late_days
 from cellstrata.plans import layers
-from cellstrata.plans.batch import run_batch, run_landing
-from cellstrata.quality.contracts import CONTRACTS, validate_stored
+from cellstrata.plans.batch import run_batch, run_delivery, run_landing
+from cellstrata.quality.contracts import CONTRACTS, log_violations
 from cellstrata.session import start_session
+from cellstrata.silver.gate import gate_days
+from cellstrata.silver.load import per_dataset
 from cellstrata.sources import datasets
 from cellstrata.sources.deliveries import scan_delivery
 from cellstrata.sources.inputs import read_lines
 from cellstrata.sources.streams import kafka_messages, stream_table
-from cellstrata.streaming import checks, sync
+from cellstrata.streaming import checks, delivery, live, sync
 from cellstrata.warehouse import tables
 from cellstrata.warehouse.store import Warehouse
 
@@ -94,17 +98,34 @@ def _batch(spark: SparkSession, options: Options) -> None:
     run_batch(_warehouse(spark, options), options.source, options.at)
 
 
+def _deliver(spark: SparkSession, options: Options) -> None:
+    """Take one delivery through landing and the daily gate, and merge it into the silver tables."""
+    run_delivery(_warehouse(spark, options), partial(read_lines, spark, options.source), options.bronze, options.at)
+
+
+def _gate(spark: SparkSession, options: Options) -> None:
+    """Judge each delivered day on its own, store the sound lines of the accepted days, and show the refused ones."""
+    verdicts = per_dataset(spark, options.source, partial(gate_days, _warehouse(spark, options), run_at=options.at))
+    verdicts.where("NOT accepted").show(truncate=False)
+
+
+def _marts(spark: SparkSession, options: Options) -> None:
+    """Build both marts from the stored silver tables."""
+    warehouse = _warehouse(spark, options)
+    layers.set_up_gold(warehouse)
+    network_quality.build_network_quality(warehouse)
+    churn_risk.build_churn_risk(warehouse)
+
+
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Rebuild some days of the network quality mart from the stored silver tables."""
-    warehouse = _warehouse(spark, options)
-    silver = (warehouse.read(rules.table) for rules in network_quality.INPUTS)
-    network_quality.backfill_network_quality(warehouse, options.days, *silver)
+    network_quality.backfill_from_silver(_warehouse(spark, options), options.days)
 
 
 def _merge_late(spark: SparkSession, options: Options) -> None:
     """Merge late logs and tests into the churn mart."""
     warehouse = _warehouse(spark, options)
-    lines = (read_lines(spark, options.source, dataset) for dataset in (datasets.NETWORK_LOGS, datasets.CALL_TESTS))
+    lines = read_late_days(spark, options.source, options.since)
     merge_late_lines(warehouse, warehouse.read(tables.CDR_CUSTOMERS), *lines, delivered_since=options.since)
 
 
@@ -120,22 +141,31 @@ def _publish(spark: SparkSession, options: Options) -> None:
 def _validate(spark: SparkSession, options: Options) -> None:
     """Check both marts against their contracts, and fail if a rule of severity error is violated."""
     warehouse = _warehouse(spark, options)
-    findings = [finding for contract in CONTRACTS for finding in validate_stored(warehouse, contract).collect()]
-    for finding in findings:
-        logger.log(logging.INFO if finding.passed else logging.WARNING, "%s", finding.asDict())
-    if broken := [f"{row.mart} {row.rule_name}" for row in findings if row.severity == "error" and not row.passed]:
+    if broken := [rule for contract in CONTRACTS for rule in log_violations(warehouse, contract)]:
         raise JobError(f"Violated contract rules: {', '.join(broken)}")
 
 
 def _sync(spark: SparkSession, options: Options) -> None:
     """Bring the event tables up to date, from Kafka or from TOPIC.parquet in a source folder."""
-    messages = None
-    if options.kafka:
-        messages = kafka_messages(spark, options.kafka, options.topic)
-    elif options.source:
-        messages = stream_table(spark, options.source, options.topic)
     run = sync.Run(f"sync-{options.at:%Y%m%dT%H%M%S}", options.at)
-    sync.sync(_warehouse(spark, options), messages, run, options.layers)
+    sync.sync(_warehouse(spark, options), _messages(spark, options), run, options.layers)
+
+
+def _live(spark: SparkSession, options: Options) -> None:
+    """Bring a live table up to date with the topic and with the sender's job_logs.parquet in the source folder."""
+    warehouse, messages = _warehouse(spark, options), None
+    if options.table != "publish-rate" and (messages := _messages(spark, options)) is None:
+        raise MissingInputError(f"{options.table} needs --kafka or --source")
+    if options.table == "hourly":
+        live.update_hourly(warehouse, messages)
+    elif options.table == "tower-hourly":
+        live.update_tower_hourly(warehouse, messages, tower_finder(serving_towers(warehouse.read(tables.TOWERS))))
+    elif not options.source:
+        raise MissingInputError(f"{options.table} needs --source for the sender's log")
+    elif options.table == "publish-rate":
+        delivery.update_publish_rate(warehouse, stream_table(spark, options.source, "job_logs"))
+    else:
+        delivery.update_sendings(warehouse, stream_table(spark, options.source, "job_logs"), messages)
 
 
 def _check_events(spark: SparkSession, options: Options) -> None:
@@ -162,16 +192,25 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database)
 
 
+def _messages(spark: SparkSession, options: Options) -> DataFrame | None:
+    if options.kafka:
+        return kafka_messages(spark, options.kafka, options.topic)
+    return stream_table(spark, options.source, options.topic) if options.source else None
+
+
 def _run_time(text: str) -> datetime:
     return as_utc(datetime.fromisoformat(text))
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, bronze, warehouse, timed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, bronze, warehouse, timed, topic = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--source", required=True, help="folder with the inputs")
     bronze.add_argument("--bronze", required=True, help="folder with one folder of CSV files per dataset")
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
     warehouse.add_argument("--database", help="catalog database in which tables and views are registered")
+    topic.add_argument("--kafka", metavar="SERVERS", help="brokers from which the topic is read")
+    topic.add_argument("--source", help="folder with TOPIC.parquet, which is read if there are no brokers")
+    topic.add_argument("--topic", default="network_events")
     now = datetime.now(timezone.utc).replace(microsecond=0)
     timed.add_argument("--at", type=_run_time, default=now, help="run time, UTC unless it has a zone (default: now)")
 
@@ -187,6 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     command("inspect", _inspect, bronze)
     command("setup", _setup, source, warehouse)
     command("batch", _batch, source, warehouse, timed)
+    command("deliver", _deliver, source, bronze, warehouse, timed)
+    command("gate", _gate, source, warehouse, timed)
+    command("marts", _marts, warehouse)
     command("backfill", _backfill, warehouse).add_argument("days", nargs="+", type=date.fromisoformat)
     late = command("merge-late", _merge_late, source, warehouse)
     late.add_argument("--since", type=date.fromisoformat, help="first delivery day that was not merged yet")
@@ -194,12 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--salt-file", type=Path, help="file with the secret for the masked churn view")
     command("validate", _validate, warehouse)
 
-    events = command("sync", _sync, warehouse, timed)
-    origin = events.add_mutually_exclusive_group()
-    origin.add_argument("--kafka", metavar="SERVERS")
-    origin.add_argument("--source")
-    events.add_argument("--topic", default="network_events")
+    events = command("sync", _sync, warehouse, timed, topic)
     events.add_argument("--layers", nargs="+", choices=sync.LAYERS, default=sync.LAYERS)
+    live_tables = ("hourly", "tower-hourly", "publish-rate", "lost-events")
+    command("live", _live, warehouse, topic).add_argument("table", choices=live_tables)
     command("check-events", _check_events, warehouse, timed)
     command("reset", _reset, warehouse).add_argument("what", choices=_RESETS)
 

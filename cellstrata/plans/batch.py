@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellstrata.bronze.landing import land
+from cellstrata.bronze.landing import land, with_delivery_day
+from cellstrata.errors import MissingInputError, StructureError
 from cellstrata.gold.churn_risk import build_churn_risk
 from cellstrata.gold.network_quality import build_network_quality
+from cellstrata.operators.grouping import union_all
 from cellstrata.operators.staging import staging_scope
 from cellstrata.plans.layers import set_up_gold, set_up_silver
 from cellstrata.quality.reports import bronze_profile, gold_report, log_report, silver_report
 from cellstrata.session import map_together
 from cellstrata.silver.load import load_silver
-from cellstrata.silver.rules import ALL_RULES
+from cellstrata.silver.merge import merge_delivery
+from cellstrata.silver.rules import ALL_RULES, Rules
 from cellstrata.sources.datasets import DATASETS, Dataset
 from cellstrata.sources.inputs import read_lines, require_lines
 from cellstrata.warehouse.store import Outcome, Warehouse
 from cellstrata.warehouse.tables import CHURN_RISK, NETWORK_QUALITY, Table
 
+logger = logging.getLogger(__name__)
+
+DELIVERY_VERDICTS = Table(
+    "audit",
+    "delivery_verdicts",
+    "dataset string, file_day date, line_count bigint, bad_lines bigint, first_breach string, accepted boolean",
+    key=("dataset", "file_day"),
+)
+
 
 class BatchResult(NamedTuple):
     """What the run did to each table, and the quality checks that failed without stopping it."""
@@ -42,6 +56,30 @@ def run_landing(spark: SparkSession, source_dir: str, bronze_dir: str, run_at: d
     return log_report("Bronze profile", bronze_profile(*landed))
 
 
+def run_delivery(
+    warehouse: Warehouse, delivered: Callable[[Dataset], DataFrame], bronze_dir: str, run_at: datetime
+) -> None:
+    """Land one delivery of whole days, merge its accepted days into silver, and record each day's verdict.
+
+    ``delivered`` gives a dataset's raw lines. One that is absent or lacks a column is reported and stops nothing.
+    The cost follows the delivery, not the warehouse, and a stopped run is simply started again.
+    """
+
+    def take(rules: Rules) -> DataFrame | None:
+        try:
+            lines = with_delivery_day(delivered(rules.dataset), run_at)
+            land(lines, rules.dataset, bronze_dir, run_at)
+            return merge_delivery(warehouse, lines, rules, run_at).withColumn("dataset", F.lit(rules.name))
+        except (MissingInputError, StructureError) as refusal:
+            logger.warning("%s", refusal)
+            return None
+
+    set_up_silver(warehouse)
+    with staging_scope():
+        if verdicts := [found for found in map_together(warehouse.spark, take, ALL_RULES) if found is not None]:
+            warehouse.upsert(DELIVERY_VERDICTS, union_all(verdicts))
+
+
 def run_batch(
     warehouse: Warehouse, source_dir: str, run_at: datetime, before_write: Callable[[Table], None] | None = None
 ) -> BatchResult:
@@ -68,12 +106,13 @@ def run_batch(
             rules.table: partial(load_silver, warehouse, lines, rules, run_at)
             for rules, lines in zip(ALL_RULES, inputs, strict=True)
         })
-    failed = log_report("Silver checks", silver_report(warehouse))
-
-    set_up_gold(warehouse)
-    outcomes |= run_steps({
-        NETWORK_QUALITY: partial(build_network_quality, warehouse),
-        CHURN_RISK: partial(build_churn_risk, warehouse),
-    })
-    failed += log_report("Gold audit", gold_report(warehouse))
+        failed = log_report("Silver checks", silver_report(warehouse))
+
+    with staging_scope():
+        set_up_gold(warehouse)
+        outcomes |= run_steps({
+            NETWORK_QUALITY: partial(build_network_quality, warehouse),
+            CHURN_RISK: partial(build_churn_risk, warehouse),
+        })
+        failed += log_report("Gold audit", gold_report(warehouse))
     return BatchResult(outcomes, failed)

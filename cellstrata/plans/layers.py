@@ -70,4 +70,4 @@ def _drop(warehouse: Warehouse, tables: Iterable[Table]) -> None:
     for table in tables:
         warehouse.drop(table)
         for folder in warehouse.superseded(table):
-            logger.info("%s was written by an earlier run and is no longer in use", folder)
+            logger.warning("%s is no longer in use, but stays on disk as an earlier run wrote it", folder)

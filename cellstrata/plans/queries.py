@@ -7,18 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import suppress
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellstrata.bronze.landing import landed_ids
 from cellstrata.district import BATCH_RUN_AT
+from cellstrata.operators.grouping import union_all
 from cellstrata.operators.staging import scratch_folder, small_frame, staging_scope
 from cellstrata.plans import layers
-from cellstrata.plans.batch import run_batch, run_landing
+from cellstrata.plans.batch import DELIVERY_VERDICTS, run_batch, run_delivery, run_landing
 from cellstrata.silver.load import read_silver
-from cellstrata.silver.rules import CUSTOMERS, TESTS, TOWERS
-from cellstrata.sources.inputs import read_table
+from cellstrata.silver.rules import ALL_RULES, CUSTOMERS, TESTS, TOWERS, Rules
+from cellstrata.sources.inputs import read_lines, read_table
 from cellstrata.sources.streams import deliver, stream_table
 from cellstrata.streaming.queries import CLOSING_RUN, TOPIC
 from cellstrata.streaming.sync import SYNC_AUDIT, Run, sync
@@ -48,6 +50,30 @@ def raw_to_gold_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return _batch_counts(Warehouse.scratch(spark), bronze_dir)
 
 
+def nightly_delivery_run(spark: SparkSession, source_dir: str, night: date = date(2026, 1, 29)) -> DataFrame:
+    """Deliver the days before, on and after ``night``, then that night again, and account for every landed line."""
+    warehouse, bronze_dir = Warehouse.scratch(spark), scratch_folder(spark, "bronze")
+
+    def deliver_days(chosen: Column) -> None:
+        run_delivery(warehouse, lambda it: read_lines(spark, source_dir, it).where(chosen), bronze_dir, BATCH_RUN_AT)
+
+    def account(rules: Rules) -> DataFrame:
+        fates = {"quarantined_lines": rules.quarantine.raw, "silver_rows": rules.table}
+        lines = landed_ids(spark, bronze_dir, rules.dataset)
+        for name, table in fates.items():
+            lines = lines.join(warehouse.read(table).select("line_id", F.lit(1).alias(name)), "line_id", "left")
+        parts = lines.groupBy(F.lit(rules.name).alias("dataset"), "file_day", F.col("day").alias("own_day"))
+        return parts.agg(F.count("*").alias("landed_lines"), *(F.count(name).alias(name) for name in fates))
+
+    day = F.col("file_day")
+    for days in (day < night, day == night, day > night, day == night):
+        deliver_days(days)
+    warehouse.create(DELIVERY_VERDICTS)
+    return union_all(map(account, ALL_RULES)).join(warehouse.read(DELIVERY_VERDICTS), ["dataset", "file_day"]).select(
+        "dataset", "file_day", "own_day", "accepted", "landed_lines", "quarantined_lines", "silver_rows"
+    )
+
+
 def ensure_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Set up a warehouse that holds one table, twice, and show what each setup created."""
     warehouse = _warehouse_with_customers(spark, source_dir)
@@ -125,7 +151,7 @@ def _topic_by_run(spark: SparkSession, source_dir: str) -> Iterator[tuple[Run, D
 def _warehouse_with_customers(spark: SparkSession, source_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     with staging_scope():
-        warehouse.replace(CUSTOMERS.table, read_silver(spark, source_dir, CUSTOMERS))
+        warehouse.replace(CUSTOMERS.table, read_silver(spark, source_dir, CUSTOMERS, CUSTOMERS.table.columns))
     return warehouse
 
 

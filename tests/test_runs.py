@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,9 +13,12 @@ from cellstrata.errors import MissingInputError
 from cellstrata.plain_sql import plain_sql
 from cellstrata.plans import layers
 from cellstrata.plans.queries import raw_to_gold_run
-from cellstrata.silver.rules import ALL_RULES, TESTS, TOWERS
+from cellstrata.silver.gate import passed_table
+from cellstrata.silver.load import read_silver
+from cellstrata.silver.rules import ALL_RULES, CUSTOMERS, LOGS, TESTS, TOWERS
+from cellstrata.streaming import delivery, live
 from cellstrata.warehouse import tables
-from tests.builders import Topic, copy_keeping, line_table, payload, records
+from tests.builders import Feed, Topic, copy_keeping, line_table, payload, records, utc
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -40,10 +44,10 @@ def test_from_raw_tables_over_csv_to_published_views(spark, run, source, warehou
     monkeypatch.setattr("cellstrata.operators.staging.shared_folder", lambda _: str(staging))
     assert run("batch", "--source", bronze, *at) == 0
     assert "Gold audit: failed checks: storm_seen" in caplog.text
-    assert staging.exists() and not list(staging.glob("stage-*"))
+    assert staging.exists() and not list(staging.iterdir())
 
     assert run("backfill", *at, "2026-01-20") == 0
-    assert run("merge-late", "--source", source, *at) == 0
+    assert run("merge-late", "--source", bronze, *at) == 0
     assert run("validate", *at) == 0
     assert run("publish", *at) == 0
     assert records(spark.table("vw_storm_impact_executive"), "zona", "receita_em_risco_eur") == [("Sul-Oeste", 4)]
@@ -98,6 +102,44 @@ def test_the_event_layers_run_one_by_one_and_outlive_batch_resets(spark, run, so
     assert list(warehouse.row_counts(tables.EVENT_TABLES).values()) == [2, 1, 1, 1]
 
 
+def test_nightly_deliveries_are_merged_into_a_lasting_warehouse(run, source, warehouse, tmp_path, caplog):
+    places = ("--bronze", tmp_path / "bronze", "--warehouse", warehouse.root)
+    assert run("deliver", "--source", source, *places) == 0
+    first_night = set((tmp_path / "warehouse/silver/network_logs").rglob("*.parquet"))
+
+    # A made-up corrupted cell spoils the day of the tests.
+    later, night = tmp_path / "later", {"line_id": 20, "file_day": date(2026, 1, 21)}
+    later.mkdir()
+    for rules, changes in ((LOGS, {}), (CUSTOMERS, {"churn": "yes"}), (TESTS, {"mos": "#####"})):
+        pq.write_table(line_table(rules, [night | changes]), later / f"{rules.name}.parquet")
+    assert run("deliver", "--source", later, *places) == 0
+    assert "Refused call_tests of 2026-01-21 because of mos" in caplog.text and "towers has no data" in caplog.text
+
+    stored = [records(warehouse.read(rules.table), "line_id", "silver_row_id") for rules in ALL_RULES]
+    assert stored == [[(20, 2)], [(10, 1), (20, 2)], [(10, 1)], [(10, 1)]]
+    assert first_night < set(tmp_path.rglob("*.parquet")) and warehouse.read(TESTS.quarantine.raw).isEmpty()
+    assert run("marts", "--warehouse", warehouse.root) == 0
+    assert records(warehouse.read(tables.CHURN_RISK), "desistencia") == [(True,)]
+
+
+def test_the_gate_and_the_live_jobs_have_commands(spark, run, source, warehouse):
+    Topic(spark, source / "network_events.parquet").send(payload("a"))
+    sent = utc("2026-02-01 10:15"), delivery.SENDER_MODULE, "event_sent event_id=a dup=False"
+    Feed(spark, source / "job_logs.parquet", "logged_at timestamp, module_name string, log_text string").add(sent)
+    warehouse.replace(tables.TOWERS, read_silver(spark, str(source), TOWERS, tables.TOWERS.columns))
+    written = {
+        ("gate",): passed_table(TESTS),
+        ("live", "hourly"): live.HOURLY,
+        ("live", "tower-hourly"): live.TOWER_HOURLY,
+        ("live", "publish-rate"): delivery.PUBLISH_RATE,
+        ("live", "lost-events"): delivery.SENDINGS,
+    }
+    for command, table in written.items():
+        assert run(*command, "--source", source, "--warehouse", warehouse.root) == 0
+        assert warehouse.read(table).count() == 1
+    assert run("live", "hourly", "--warehouse", warehouse.root) == 1
+
+
 def test_a_named_query_is_written_as_parquet(spark, run, source, tmp_path):
     assert run("query", "last_test_per_phone_day", "--source", source, "--output", tmp_path / "result") == 0
     assert records(spark.read.parquet(str(tmp_path / "result")), "last_result") == [(True,)]
