@@ -15,20 +15,15 @@ from pyspark.sql.types import StructType
 # Working arrays are some tens of times larger than the text, and are fastest while they fit the cache.
 _PIECE_SIZE = 1 << 19
 
-Compute = Callable[..., Sequence]
 
-
-def map_pieces(rows: DataFrame, inputs: Sequence[str], compute: Compute, outputs: str) -> DataFrame:
+def map_pieces(
+    rows: DataFrame, inputs: Sequence[str], compute: Callable[..., Sequence], outputs: str, size: int = _PIECE_SIZE
+) -> DataFrame:
     """Replace the columns ``inputs`` by ``outputs`` (in DDL), row for row and without a shuffle.
 
     ``compute`` takes an Arrow array for each input and returns an array or a list for each output.
     Other columns are kept, but for those that have an output's name.
     """
-    return map_pieces_with(rows, inputs, lambda: compute, outputs)
-
-
-def map_pieces_with(rows: DataFrame, inputs: Sequence[str], set_up: Callable[[], Compute], outputs: str) -> DataFrame:
-    """Like :func:`map_pieces`, with a function that each task makes for itself when it meets its first row."""
     produced = StructType.fromDDL(outputs)
     replaced = {name.lower() for name in (*inputs, *produced.names)}
     carried = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
@@ -39,20 +34,20 @@ def map_pieces_with(rows: DataFrame, inputs: Sequence[str], set_up: Callable[[],
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = None
-        for piece in pieces(batches, arguments):
-            compute = compute or set_up()
+        for piece in pieces(batches, arguments, size):
             results = compute(*(piece[name] for name in arguments))
             yield pa.record_batch([*(piece[place] for place in carried), *results], schema=arrow_schema)
 
     return plain.mapInArrow(run, schema).toDF(*(rows.columns[place] for place in carried), *produced.names)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a piece holds a bounded number of bytes or elements plus one row."""
+def pieces(
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str], size: int = _PIECE_SIZE
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a piece holds at most ``size`` bytes or elements plus one row."""
     for batch in batches:
         sizes = sum(_sizes(batch[name]) for name in columns)
-        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _PIECE_SIZE, prepend=-1))
+        firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // size, prepend=-1))
         for start, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -1,69 +1,71 @@
-"""Byte-pair encoding of words by speculation and verification.
+"""Byte-pair encoding of many words at once, by speculation and verification.
 
 A row of tokens is the byte-pair encoding of its text exactly if every two neighbours are compatible, that is,
 if merging their joint text gives back just those two. So the longest match proposes tokens cheaply, all pairs
-of a batch are checked in a few array steps, and only the words that fail are merged rule by rule.
+are checked in a few array steps, and only the words that fail are merged rule by rule.
+
+Words come as one array of symbols, the tokens that no rule makes. A result is an array of the same length
+that holds each token at the place of its first symbol, and ``NO_TOKEN`` elsewhere.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Mapping, Sequence
-from itertools import chain
 
 import numpy as np
+import pandas as pd
+
+NO_TOKEN = -1
 
-_NEVER = np.iinfo(np.int64).max
+# Merging in step costs the square of a word's length, so longer words are merged with a heap.
+_SHORT_WORD = 64
+_LOW_HALF = (1 << 32) - 1
 
 
 class Merges:
     """The merge rules of a vocabulary in which ``suffix`` marks the last token of a word."""
 
     def __init__(self, ids: Mapping[str, int], rules: Sequence[Sequence[str]], suffix: str) -> None:
-        table = np.array([(ids[left], ids[right], ids[left + right]) for left, right in rules]).reshape(-1, 3)
+        table = np.array([(ids[left], ids[right], ids[left + right]) for left, right in rules], int).reshape(-1, 3)
         left, right, merged = table.T
-        self._rules = {(first, second): (rank, token) for rank, (first, second, token) in enumerate(table.tolist())}
-        # Per token: the rank of the rule that makes it, or -1 for a single symbol, and its two parts.
+        # Per token: the rank of the rule that makes it, or -1 for a symbol, and its two parts.
         self._rank, self._left, self._right = np.full((3, max(ids.values()) + 1), -1)
         self._rank[merged], self._left[merged], self._right[merged] = np.arange(len(table)), left, right
-        if len(set(merged)) < len(merged) or (self._rank[table[:, :2]].T >= self._rank[merged]).any():
-            raise ValueError("Each token must be made by one rule, which comes after those of its parts")
-        by_pair = np.argsort(left << 32 | right)
-        self._pairs, self._pair_ranks = np.append((left << 32 | right)[by_pair], _NEVER), np.append(by_pair, _NEVER)
-
-        # A token that merging never yields from its own text must not be proposed.
-        reachable = np.ones(len(self._rank), bool)
-        reachable[merged] = self.compatible(left, right, self._rank[merged])
-        while (orphaned := reachable[merged] & ~(reachable[left] & reachable[right])).any():
-            reachable[merged[orphaned]] = False
-        usable = [(text, token) for text, token in ids.items() if reachable[token]]
-        self._inner = {text: token for text, token in usable if not text.endswith(suffix)}
-        self._final = {text.removesuffix(suffix): token for text, token in usable if text.endswith(suffix)}
-        self._longest = max(map(len, chain(self._inner, self._final)))
-
-    def encode(self, words: Sequence[str]) -> list[list[int]]:
-        """The tokens of each of the non-empty words."""
-        encoded = [self.propose(word) for word in words]
-        tokens = np.fromiter(chain.from_iterable(encoded), np.int64)
-        owners = np.arange(len(words)).repeat(np.fromiter(map(len, encoded), np.intp))
-        seams = np.flatnonzero(owners[1:] == owners[:-1])
-        holds = self.compatible(tokens[seams], tokens[seams + 1], np.full(len(seams), _NEVER))
-        for failed in np.unique(owners[seams[~holds]]).tolist():
-            encoded[failed] = self.merge(words[failed])
-        return encoded
-
-    def propose(self, word: str) -> list[int]:
-        """From left to right, the longest token that fits."""
-        tokens, start = [], 0
-        while len(word) - start > self._longest or word[start:] not in self._final:
-            end = min(len(word) - 1, start + self._longest)
-            while end > start + 1 and word[start:end] not in self._inner:
-                end -= 1
-            tokens.append(self._inner[word[start:end]])
-            start = end
-        return [*tokens, self._final[word[start:]]]
-
-    def compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray) -> np.ndarray:
+        self._is_final = np.isin(np.arange(len(self._rank)), [ids[text] for text in ids if text.endswith(suffix)])
+        in_order = (self._rank[table[:, :2]].T < self._rank[merged]).all()
+        if len(set(merged)) < len(merged) or not in_order or self._is_final[left].any():
+            raise ValueError("Each token must be made by one rule within a word, which comes after those of its parts")
+        self._pairs, self._merged, self._never = pd.Index(left << 32 | right), merged, len(table)
+        self._edges, self._token_after_edge = self._build_trie()
+
+    def encode(self, symbols: np.ndarray) -> np.ndarray:
+        tokens = self.propose(symbols)
+        words = np.cumsum(self._is_final[symbols]) - self._is_final[symbols]
+        places = np.flatnonzero(tokens != NO_TOKEN)
+        holds = self.compatible(tokens[places[:-1]], tokens[places[1:]], self._never)
+        failed = np.isin(words, words[places[1:][~holds]])
+        tokens[failed] = self.merge(symbols[failed])
+        return tokens
+
+    def propose(self, symbols: np.ndarray) -> np.ndarray:
+        """From left to right, the longest token that fits. The trie is walked from all places in step."""
+        longest, lengths, padded = symbols.copy(), np.ones(len(symbols), int), np.append(symbols, _LOW_HALF)
+        starts, nodes, depth = np.arange(len(symbols)), np.zeros(len(symbols), int), 0
+        while len(starts):
+            edges = self._edges.get_indexer(nodes << 32 | padded[starts + depth])
+            going, depth = np.flatnonzero(edges >= 0), depth + 1
+            starts, nodes, reached = starts[going], edges[going] + 1, self._token_after_edge[edges[going]]
+            whole = np.flatnonzero(reached != NO_TOKEN)
+            longest[starts[whole]], lengths[starts[whole]] = reached[whole], depth
+        taken, steps = bytearray(len(symbols)), lengths.tolist()
+        place, end = 0, len(symbols)
+        while place < end:
+            taken[place] = True
+            place += steps[place]
+        return np.where(np.frombuffer(taken, bool), longest, NO_TOKEN)
+
+    def compatible(self, left: np.ndarray, right: np.ndarray, before: np.ndarray | int) -> np.ndarray:
         """Pair by pair, whether no rule of a rank below ``before`` joins anything across the seam.
 
         The two tokens are taken apart along the seam, the later merge first. The parts that meet there did so
@@ -71,31 +73,81 @@ class Merges:
         """
         holds, pending = np.ones(len(left), bool), np.arange(len(left))
         while len(pending):
-            pair = left << 32 | right
-            slot = self._pairs.searchsorted(pair)
-            joined = (self._pairs[slot] == pair) & (self._pair_ranks[slot] < before)
+            joined = self._rank_of(left, right) < before
             holds[pending[joined]] = False
-            going = ~joined & (np.maximum(self._rank[left], self._rank[right]) >= 0)
+            divisible = np.maximum(self._rank[left], self._rank[right]) >= 0
+            going = np.flatnonzero(divisible & ~joined & ~self._is_final[left])
             pending, left, right = pending[going], left[going], right[going]
             undo_left = self._rank[left] > self._rank[right]
             before = np.where(undo_left, self._rank[left], self._rank[right] + 1)
             left, right = np.where(undo_left, self._right[left], left), np.where(undo_left, right, self._left[right])
         return holds
 
-    def merge(self, word: str) -> list[int]:
-        """Apply the rules by rank, leftmost first. A heap keeps very long words fast."""
-        tokens = [None, *(self._inner[symbol] for symbol in word[:-1]), self._final[word[-1]], None]
+    def merge(self, symbols: np.ndarray) -> np.ndarray:
+        """Apply the rules to whole words by rank, leftmost first."""
+        ends = np.flatnonzero(self._is_final[symbols]) + 1
+        sizes, tokens = np.diff(ends, prepend=0), np.empty_like(symbols)
+        is_short = sizes <= _SHORT_WORD
+        tokens[is_short.repeat(sizes)] = self._merge_in_step(symbols[is_short.repeat(sizes)], sizes[is_short])
+        for end, size in zip(ends[~is_short], sizes[~is_short], strict=True):
+            tokens[end - size : end] = self._merge_with_heap(symbols[end - size : end].tolist())
+        return tokens
+
+    def _merge_in_step(self, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """In each step every word applies its first rule, or leaves if it has none."""
+        finished, places = np.full(len(tokens), NO_TOKEN), np.arange(len(tokens))
+        while len(sizes):
+            ranked = self._rank_of(tokens, np.roll(tokens, -1)) << 32 | np.arange(len(tokens))
+            best = np.minimum.reduceat(ranked, np.cumsum(sizes) - sizes)
+            has_rule = best >> 32 < self._never
+            staying, seams = has_rule.repeat(sizes), best[has_rule] & _LOW_HALF
+            finished[places[~staying]] = tokens[~staying]
+            tokens[seams], staying[seams + 1] = self._merged[best[has_rule] >> 32], False
+            tokens, places, sizes = tokens[staying], places[staying], sizes[has_rule] - 1
+        return finished
+
+    def _merge_with_heap(self, word: list[int]) -> list[int]:
+        tokens, queue = [NO_TOKEN, *word, NO_TOKEN], []
         earlier, later = list(range(-1, len(tokens))), list(range(1, len(tokens) + 1))
-        rule_for = self._rules.get
-        queue = [(rule, at) for at in range(1, len(word)) if (rule := rule_for((tokens[at], tokens[at + 1])))]
-        heapq.heapify(queue)
+
+        def pair_at(seam: int) -> int:
+            return tokens[seam] << 32 | tokens[later[seam]]
+
+        def offer(*seams: int) -> None:
+            for seam in seams:
+                if (pair := pair_at(seam)) in self._pairs:
+                    heapq.heappush(queue, (self._pairs.get_loc(pair), seam, pair))
+
+        offer(*range(1, len(word)))
         while queue:
-            rule, at = heapq.heappop(queue)
-            partner = later[at]
-            if rule_for((tokens[at], tokens[partner])) is rule:
-                tokens[at], tokens[partner] = rule[1], None
-                later[at], earlier[later[partner]] = later[partner], at
-                for seam in (earlier[at], at):
-                    if new_rule := rule_for((tokens[seam], tokens[later[seam]])):
-                        heapq.heappush(queue, (new_rule, seam))
-        return [token for token in tokens if token is not None]
+            rank, seam, pair = heapq.heappop(queue)
+            if pair_at(seam) == pair:
+                partner = later[seam]
+                tokens[seam], tokens[partner] = self._merged.item(rank), NO_TOKEN
+                later[seam], earlier[later[partner]] = later[partner], seam
+                offer(earlier[seam], seam)
+        return tokens[1:-1]
+
+    def _rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(left << 32 | right)
+        return np.where(ranks < 0, self._never, ranks)
+
+    def _build_trie(self) -> tuple[pd.Index, np.ndarray]:
+        """The edges, as a node and a symbol, and the token that each completes. Edge ``n`` leads to node ``n + 1``.
+
+        A token that merging never yields from its own text is left out, as it must not be proposed.
+        """
+        merged = self._merged
+        parts = self._left[merged], self._right[merged]
+        survivors = np.column_stack([merged, *parts])[self.compatible(*parts, self._rank[merged])]
+        spellings = {symbol: (symbol,) for symbol in np.flatnonzero(self._rank < 0).tolist()}
+        for token, left, right in survivors.tolist():
+            if left in spellings and right in spellings:
+                spellings[token] = spellings[left] + spellings[right]
+        nodes, tokens = {}, {}
+        for token, spelling in spellings.items():
+            node = 0
+            for symbol in spelling:
+                node = nodes.setdefault(node << 32 | symbol, len(nodes) + 1)
+            tokens[node] = token
+        return pd.Index(list(nodes)), np.array([tokens.get(node, NO_TOKEN) for node in nodes.values()])

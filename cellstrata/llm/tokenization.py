@@ -1,29 +1,26 @@
 """Encoding texts as token ids, and decoding them, as the ``tokenizers`` library does with the same file.
 
-The file must describe a byte-pair model with word ends that drops white space. Its normaliser and its word
-pattern are run by that library, so that the Unicode tables agree; the tokens come from :mod:`.bpe`. A task
-cuts its texts at white space and encodes each distinct stretch once. Nothing is shuffled.
+The file must describe a byte-pair model with word ends that drops white space. A task cuts a batch of texts at
+white space, has each distinct stretch spelled in single symbols (:mod:`.spelling`), and turns those into tokens
+(:mod:`.bpe`). Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from cellstrata.llm.batches import Compute, list_array, map_pieces_with
-from cellstrata.llm.bpe import Merges
+from cellstrata.llm.batches import list_array, map_pieces
+from cellstrata.llm.bpe import NO_TOKEN, Merges
+from cellstrata.llm.spelling import Speller
 
-# Bounds the memory of a task: it forgets the stretches that it has encoded once they hold so many characters.
-_REMEMBERED_CHARS = 3_000_000
+# Larger pieces than usual, as the share of distinct stretches falls with their size.
+_PIECE_SIZE = 1 << 21
 
 
 def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -32,118 +29,71 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and blank texts have no tokens. Every row stands alone and keeps its other columns, but for any that is
     already called ``token_ids``.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_read_description(tokenizer_file))
-    return map_pieces_with(rows, ["text"], lambda: _Encoder(shared.value), "token_ids array<int>")
+    codec = Codec(tokenizer_file)
+    return map_pieces(rows, ["text"], lambda texts: [codec.encode(texts)], "token_ids array<int>", _PIECE_SIZE)
 
 
-def decode(rows: DataFrame, tokenizer_file: str, ids: str = "token_ids") -> DataFrame:
-    """Replace the column ``ids`` by ``decoded``: the tokens, special ones included, joined by blanks.
+def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Replace ``token_ids`` by ``decoded``: the tokens, special ones included, joined by blanks.
 
     Null and unknown ids are skipped, and a null list gives an empty text. Other columns are kept as in
     :func:`encode`.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_read_description(tokenizer_file))
-    return map_pieces_with(rows, [ids], lambda: _Decoder(shared.value), "decoded string")
+    codec = Codec(tokenizer_file)
+    return map_pieces(rows, ["token_ids"], lambda lists: [codec.decode(lists)], "decoded string")
 
 
 def round_trip(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``text`` by the ``token_ids`` of :func:`encode` and their ``decoded`` text, in one pass."""
-    shared = rows.sparkSession.sparkContext.broadcast(_read_description(tokenizer_file))
+    codec = Codec(tokenizer_file)
 
-    def set_up() -> Compute:
-        encoder, decoder = _Encoder(shared.value), _Decoder(shared.value)
+    def both(texts: pa.Array) -> list[pa.Array]:
+        lists = codec.encode(texts)
+        return [lists, codec.decode(lists)]
 
-        def both(texts: pa.Array) -> list[pa.Array]:
-            encoded = encoder(texts)
-            return [*encoded, *decoder(*encoded)]
+    return map_pieces(rows, ["text"], both, "token_ids array<int>, decoded string", _PIECE_SIZE)
 
-        return both
 
-    return map_pieces_with(rows, ["text"], set_up, "token_ids array<int>, decoded string")
+class Codec:
+    """A tokenizer file, read once and then carried by the tasks."""
 
-
-class _Encoder:
-    def __init__(self, description: dict) -> None:
+    def __init__(self, tokenizer_file: str) -> None:
+        description = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+        if not _is_plain(description):
+            raise ValueError(f"{tokenizer_file} is no plain byte-pair tokenizer with word ends")
         model = description["model"]
         rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
-        self._merges = Merges(model["vocab"], rules, model["end_of_word_suffix"])
-        self._special = _special_ids(description)
-        choices = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or "(?!)"
-        self._split_at_special = re.compile(f"({choices})").split
-        self._words = _WordSplitter(description)
-        self._known: dict[str, tuple[int, ...]] = {}
-        self._known_chars = 0
-
-    def __call__(self, texts: pa.Array) -> list[pa.Array]:
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
-        stretches = split.flatten().dictionary_encode()
-        distinct = stretches.dictionary.to_pylist()
-        if self._known_chars > _REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        self._learn([stretch for stretch in distinct if stretch not in self._known])
-        encoded = pa.array([self._known[stretch] for stretch in distinct], pa.list_(pa.int32())).take(stretches.indices)
-        return [pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)]
-
-    def _learn(self, stretches: Sequence[str]) -> None:
-        parsed = [list(self._parse(stretch)) for stretch in stretches]
-        words = list({part for parts in parsed for part in parts if isinstance(part, str)})
-        tokens = dict(zip(words, self._merges.encode(words), strict=True))
-        tokens |= {token: [token] for token in self._special.values()}
-        for stretch, parts in zip(stretches, parsed, strict=True):
-            self._known[stretch] = tuple(chain.from_iterable(tokens[part] for part in parts))
-        self._known_chars += sum(map(len, stretches))
-
-    def _parse(self, stretch: str) -> Iterator[str | int]:
-        """The words of a stretch, and the ids of the special tokens between them."""
-        for part in self._split_at_special(stretch):
-            yield from [self._special[part]] if part in self._special else self._words(part)
-
-
-class _Decoder:
-    def __init__(self, description: dict) -> None:
-        texts = {token: text for text, token in (description["model"]["vocab"] | _special_ids(description)).items()}
+        self._speller = Speller(description)
+        self._merges = Merges(self._speller.vocabulary(), rules, model["end_of_word_suffix"])
+        texts = {token: text for text, token in self._speller.vocabulary().items() if token != self._speller.separator}
         # The null at the end stands for every id that is out of range.
         self._texts = pa.array([*map(texts.get, range(max(texts) + 1)), None], pa.string())
 
-    def __call__(self, lists: pa.Array) -> list[pa.Array]:
+    def encode(self, texts: pa.Array) -> pa.Array:
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        stretches = split.flatten().dictionary_encode()
+        tokens = self._merges.encode(self._speller.spell(stretches.dictionary))
+        tokens = tokens[tokens != NO_TOKEN].astype(np.int32)
+        is_end = tokens == self._speller.separator
+        encoded = list_array(tokens[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1).take(stretches.indices)
+        return pa.ListArray.from_arrays(encoded.offsets.take(split.offsets), encoded.values)
+
+    def decode(self, lists: pa.Array) -> pa.Array:
         ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(self._texts) - 1
         tokens = self._texts.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
         if tokens.null_count:
             owners = np.arange(len(lists)).repeat(sizes)[tokens.is_valid().to_numpy(zero_copy_only=False)]
             tokens, sizes = tokens.drop_null(), np.bincount(owners, minlength=len(lists))
-        return [pc.binary_join(list_array(tokens, sizes), " ")]
+        return pc.binary_join(list_array(tokens, sizes), " ")
 
 
-class _WordSplitter:
-    """The steps of a tokenizer that come before its model."""
-
-    def __init__(self, description: dict) -> None:
-        no_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
-        front = Tokenizer.from_str(json.dumps(description | no_model))
-        self._normalise = front.normalizer.normalize_str if front.normalizer is not None else str
-        self._split = front.pre_tokenizer.pre_tokenize_str
-
-    def __call__(self, text: str) -> list[str]:
-        return [word for word, _ in self._split(self._normalise(text))]
-
-
-def _read_description(tokenizer_file: str) -> dict:
-    description = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
+def _is_plain(description: dict) -> bool:
     model, added = description["model"], description["added_tokens"]
-    supported = (
+    return bool(
         model["type"] == "BPE"
         and model.get("end_of_word_suffix")
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges", "byte_fallback")))
         and not any(token["normalized"] or token["single_word"] or len(token["content"].split()) > 1 for token in added)
         and description["decoder"] is None
-        and description["pre_tokenizer"] is not None
-        and _WordSplitter(description)(" a\t\n. ! b ") == ["a", ".", "!", "b"]
     )
-    if not supported:
-        raise ValueError(f"{tokenizer_file} is not a plain byte-pair tokenizer with word ends that drops white space")
-    return description
-
-
-def _special_ids(description: dict) -> dict[str, int]:
-    return {token["content"]: token["id"] for token in description["added_tokens"]}

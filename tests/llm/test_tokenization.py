@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import os
+from itertools import chain
 from random import Random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from cellstrata.llm.bpe import Merges
+from cellstrata.llm.bpe import NO_TOKEN, Merges
 from cellstrata.llm.queries import bpe_round_trip
 from cellstrata.llm.tokenization import decode, encode
 from cellstrata.operators.staging import small_frame
@@ -30,7 +32,11 @@ def by_the_library(tokenizer_file: str, texts: list[str | None]) -> list[tuple[l
     return [(ids, tokenizer.decode(ids, skip_special_tokens=False)) for ids in encoded]
 
 
-@pytest.mark.parametrize("seed", range(20))
+def listed(tokens: np.ndarray) -> list[int]:
+    return tokens[tokens != NO_TOKEN].tolist()
+
+
+@pytest.mark.parametrize("seed", range(10))
 def test_exactly_the_wrong_proposals_are_merged_again(monkeypatch, seed):
     random, rules = Random(seed), []
     ids = {token: number for number, token in enumerate(["a", "b", "a</w>", "b</w>"])}
@@ -39,18 +45,20 @@ def test_exactly_the_wrong_proposals_are_merged_again(monkeypatch, seed):
         if not left.endswith(">") and left + right not in ids and len(left + right.removesuffix("</w>")) < 7:
             rules.append((left, right))
             ids[left + right] = len(ids)
-    words = sorted({"".join(random.choices("ab", k=random.randint(1, 14))) for _ in range(400)})
-    model = BPE(ids, rules, end_of_word_suffix="</w>")
-    expected = {word: [token.id for token in model.tokenize(word)] for word in words}
+    words = sorted({"".join(random.choices("ab", k=random.randint(1, 14 if n % 50 else 200))) for n in range(400)})
+    spelled, expected = (
+        [[token.id for token in model.tokenize(word)] for word in words]
+        for model in (BPE(ids, known, end_of_word_suffix="</w>") for known in ([], rules))
+    )
 
     merges, merged = Merges(ids, rules, "</w>"), []
-    monkeypatch.setattr(merges, "merge", lambda word: merged.append(word) or Merges.merge(merges, word))
-    assert merges.encode(words) == list(expected.values())
-    assert merged == [word for word in words if merges.propose(word) != expected[word]]
+    monkeypatch.setattr(merges, "merge", lambda symbols: merged.extend(symbols) or Merges.merge(merges, symbols))
+    assert listed(merges.encode(np.concatenate(spelled))) == list(chain(*expected))
+    wrong = (word for word, right in zip(spelled, expected, strict=True) if listed(merges.propose(np.array(word))) != right)
+    assert merged == list(chain(*wrong))
 
 
-def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, monkeypatch, tokenizer_file):
-    monkeypatch.setattr("cellstrata.llm.tokenization._REMEMBERED_CHARS", 1_000)
+def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, tokenizer_file):
     random = Random(1)
     pieces = [
         " ", "\n", "\x0b", "\x1c", "\x85", " ", " ", "​", "\x00", "It'S", "'ll", "'", "é", "́",
@@ -58,6 +66,7 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, monkeypatch,
     ]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 12))) for _ in range(1_000)]
     texts += ["".join(chr(random.randrange(0xD800) + 0x10000 * (n % 2)) for _ in range(20)) for n in range(400)]
+    texts += [" ".join(f"{chr(n)} {chr(n)}{chr(random.randrange(n, n + 80))}x" for n in range(0x1200))]
     texts += [None, "", "ab" * 50_000, prose(1, 150_000), prose(2, 100)]
     rows = [*enumerate(texts), (0, texts[0]), (None, "no id")]
 
