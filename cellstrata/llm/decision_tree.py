@@ -23,7 +23,8 @@ def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
     majority = bool(2 * labels.sum() > len(labels))
     if max_depth == 0 or labels.all() or not labels.any():
         return majority
-    cuts = [(*cut, feature) for feature, values in enumerate(features.T) if (cut := _best_cut(values, labels, min_leaf))]
+    best_cuts = (_best_cut(values, labels, min_leaf) for values in features.T)
+    cuts = [(*cut, feature) for feature, cut in enumerate(best_cuts) if cut]
     if not cuts:
         return majority
     _, threshold, feature = min(cuts)

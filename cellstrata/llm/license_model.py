@@ -35,8 +35,11 @@ class LicenseModel(NamedTuple):
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
         """A row per class and a column per paragraph."""
+        return _softmax(self.logits(paragraphs))
+
+    def logits(self, paragraphs: pa.Array) -> np.ndarray:
         owners, features = _present(paragraphs, self.vocabulary)
-        return _softmax(_sparse_product(self.weights, features, owners, len(paragraphs)) + self.bias)
+        return _sparse_product(self.weights, features, owners, len(paragraphs)) + self.bias
 
 
 def fit_model(examples: Sequence[tuple[str, str]]) -> LicenseModel:
@@ -50,7 +53,7 @@ def fit_model(examples: Sequence[tuple[str, str]]) -> LicenseModel:
     vocabulary = _frequent_ngrams(paragraphs.filter(~held_out))
     weights, bias = _descend(*_present(paragraphs.filter(~held_out), vocabulary), truth[:, ~held_out], len(vocabulary))
 
-    logits = np.log(LicenseModel(classes, vocabulary, weights, bias).probabilities(paragraphs.filter(held_out)) + 1e-300)
+    logits = LicenseModel(classes, vocabulary, weights, bias).logits(paragraphs.filter(held_out))
     is_unknown = (np.array(classes) == UNKNOWN)[:, None]
 
     def surprise(setting: tuple[float, float]) -> float:

@@ -38,7 +38,10 @@ def train_model(labelled: DataFrame, max_examples: int = 50_000) -> LicenseModel
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel | None = None, confirmation: Confirmation = Confirmation(), separator: str = "\n"
+    docs: DataFrame,
+    model: LicenseModel | None = None,
+    confirmation: Confirmation = Confirmation(),
+    separator: str = "\n",
 ) -> DataFrame:
     """Replace ``text`` by its ``findings``: the paragraphs, numbered from 0, that are more likely a notice than not.
 

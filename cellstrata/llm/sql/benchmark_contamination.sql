@@ -13,7 +13,8 @@ WITH texts AS (
     FROM worded
 ), stretches AS (
     SELECT is_item, id, size, unnest(range(len(words) - size + 1)) AS start,
-        unnest([array_to_string(words[place + 1 : place + size], ' ') FOR place IN range(len(words) - size + 1)]) AS stretch
+        unnest([array_to_string(words[place + 1 : place + size], ' ')
+            FOR place IN range(len(words) - size + 1)]) AS stretch
     FROM sized
     WHERE size > 0
 ), hit_words AS (

@@ -46,7 +46,7 @@ def few_words(seed: int) -> tuple[list[tuple], list[tuple]]:
     random = Random(seed)
 
     def babble(count: int) -> list[str]:
-        return random.choices(["a", "A", "b", "É", "é", "7", "x y"], k=count)
+        return random.choices(["a", "A", "b", "É", "é", "7", "x\u00a0y"], k=count)
 
     items = [babble(count) for count in (2, 3, 4, 9, 10, 11, 25)] + [["solo"], ["a"] * 12]
     texts = [[*babble(n % 9), *random.choice(items)[random.randint(0, 1) :], *babble(n % 4)] for n in range(60)]

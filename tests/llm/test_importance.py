@@ -18,7 +18,8 @@ from tests.plans import physical_plan
 def test_held_out_good_documents_stay_and_junk_goes(spark, sample_dir):
     docs, labels = (read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
     drawn = resample(docs, labelled_examples(docs, labels.where("doc_id % 2 = 0")))
-    kept = dict(drawn.join(labels.where("doc_id % 2 = 1"), "doc_id").groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
+    held_out = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(held_out.groupBy("quality").agg(F.expr("avg(int(keep))")).collect())
     assert kept[1] > 0.98 and kept[0] < 0.05
 
 
@@ -54,6 +55,7 @@ def test_empty_tables(spark):
 
 def test_the_examples_are_bounded_and_ignore_other_labels(spark):
     docs = documents(spark, [(n, "text") for n in range(9)])
-    labels = small_frame(spark, [(0, 0), (1, None), (None, 1), (2, 1), (2, 1), (3, 1), (4, 1)], "doc_id bigint, quality int")
+    qualities = [(0, 0), (1, None), (None, 1), (2, 1), (2, 1), (3, 1), (4, 1)]
+    labels = small_frame(spark, qualities, "doc_id bigint, quality int")
     assert records(labelled_examples(docs, labels), "doc_id") == [(2,), (3,), (4,)]
     assert labelled_examples(docs, labels.dropna(), max_examples=2).count() == 2

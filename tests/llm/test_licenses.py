@@ -50,13 +50,15 @@ def test_unseen_wordings(spark, model):
 def test_a_prediction_without_a_matching_template_is_unknown(spark, model):
     strict = Confirmation(templates={"MIT": ["Permission is hereby granted"]})
     found = scan_licenses(documents(spark, [(1, "Released under the MIT License.")]), model, strict)
-    assert records(found, "findings.family", "findings.predicted", "findings.template_share") == [(["unknown"], ["MIT"], [0])]
+    (finding,) = found.first().findings
+    assert (finding.family, finding.predicted, finding.template_share) == ("unknown", "MIT", 0)
 
 
 def test_a_model_is_trained_on_a_table(spark):
-    examples = [(family, f"{text} {n}") for n in range(40) for family, text in (("own", "for staff only"), ("none", "hi"))]
+    wordings = {"own": ["for staff only"], "none": ["hello"]}
+    examples = [(family, f"{text} {n}") for n in range(40) for family, (text,) in wordings.items()]
     trained = train_model(small_frame(spark, [*examples, (None, None)], "family string, text string"))
-    found = scan_licenses(documents(spark, [(1, "For staff only!")]), trained, Confirmation(templates={"own": ["staff only"]}))
+    found = scan_licenses(documents(spark, [(1, "For staff only!")]), trained, Confirmation(templates=wordings))
     assert records(found, "findings.family") == [(["own"],)]
 
 
@@ -71,7 +73,7 @@ def test_odd_rows(spark, model):
 
 
 def test_the_query_finds_the_notices_of_the_sample_and_nothing_else(spark, sample_dir):
-    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights reserved"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "All rights"}
     docs = pq.read_table(f"{sample_dir('sf0.1')}/documents.parquet").to_pylist()
     expected = [(doc["doc_id"], ",".join(name for name, mark in marks.items() if mark in doc["text"])) for doc in docs]
     assert records(license_scan(spark, sample_dir("sf0.1")), "doc_id", "licenses") == sorted(expected)

@@ -101,7 +101,8 @@ def test_odd_rows(spark):
     docs = documents(spark, rows)
     assert records(dedupe_lines(docs)) == [
         (1, None, 0, 0, 0), (2, "", 1, 0, 0), (3, "own\n\n", 4, 1, 0), (3, "own\n\n", 4, 1, 0), (4, " ", 2, 0, 1),
-        (5, long, 1, 0, 0), (6, "end", 2, 0, 1), (7, "one id", 1, 0, 0), (7, "two texts", 2, 1, 0), (None, notice, 1, 0, 0),
+        (5, long, 1, 0, 0), (6, "end", 2, 0, 1), (7, "one id", 1, 0, 0), (7, "two texts", 2, 1, 0),
+        (None, notice, 1, 0, 0),
     ]
     remaining = without_repeated_lines(docs.where("doc_id IS NULL OR doc_id < 5"))
     assert remaining.columns == docs.columns

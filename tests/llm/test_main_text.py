@@ -25,17 +25,20 @@ STORY = f"<h1>A headline</h1>{BODY}"
 MENU = '<ul><li><a href="/">Home</a><li><a href="/n">Local news</a><li><a href="/a">About us</a></ul>'
 
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1><p>{NOISE}</p></header><nav>{MENU}</nav><main><article>{STORY}"
-    f'<footer>{NOISE}</footer></article><section id="comments"><article><p>{NOISE}</p></article></section></main>',
-    "furniture inside": f'<article><header><h1>A headline</h1><p class="byline">By someone</p></header><aside><p>{NOISE}'
-    f'</p></aside>{BODY}<div class="inlineAd">{NOISE}</div><form><p>{NOISE}</p><button>Go</button></form></article>',
-    "class names": f'<div id="cookie-bar"><p>{NOISE}</p></div><div id="content"><div class="post">{STORY}</div>'
-    f'<div class="comment-list"><div class="comment-content"><p>{NOISE * 5}</p></div></div></div>',
-    "wrapped": f'<form id="page"><div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{NOISE}</div></div></form>',
-    "anonymous": f'<div class="c1">{MENU}</div><div class="c2"><div class="c3">{STORY}</div><div class="c4"><h3>Replies</h3>'
-    f'<div><b>someone</b><p>{NOISE}</p></div></div></div><div class="c5">&copy; 2026 A site</div>',
-    "headline apart": f'<div>{MENU}</div><div><div class="title"><h1>A headline</h1></div><div class="entry-content">{BODY}'
-    "</div></div><div>&copy; 2026 A site</div>",
+    "semantic": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav>{MENU}</nav><main><article>{STORY}
+        <footer>{NOISE}</footer></article><section id="comments"><article><p>{NOISE}</p></article></section></main>""",
+    "furniture inside": f"""<article><header><h1>A headline</h1><p class="byline">By someone</p></header>
+        <aside><p>{NOISE}</p></aside>{BODY}<div class="inlineAd">{NOISE}</div>
+        <form><p>{NOISE}</p><button>Go</button></form></article>""",
+    "class names": f"""<div id="cookie-bar"><p>{NOISE}</p></div><div id="content"><div class="post">{STORY}</div>
+        <div class="comment-list"><div class="comment-content"><p>{NOISE * 5}</p></div></div></div>""",
+    "wrapped": f"""<form id="page"><div class="has-sidebar"><div>{STORY}</div>
+        <div class="sidebar">{NOISE}</div></div></form>""",
+    "anonymous": f"""<div class="c1">{MENU}</div><div class="c2"><div class="c3">{STORY}</div>
+        <div class="c4"><h3>Replies</h3><div><b>someone</b><p>{NOISE}</p></div></div></div>
+        <div class="c5">&copy; 2026 A site</div>""",
+    "headline apart": f"""<div>{MENU}</div><div><div class="title"><h1>A headline</h1></div>
+        <div class="entry-content">{BODY}</div></div><div>&copy; 2026 A site</div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Also</b>{MENU}<tr><td>&copy; 2026 A site</table>",
     "teasers": f'<article>{STORY}</article><article><h2><a href="/o">Other</a></h2><p>{NOISE}</p></article>',
     "flat": f'<div>{MENU}</div>{STORY}<div><a href="/i">Imprint</a> | <a href="/p">Privacy</a></div>',
@@ -90,7 +93,8 @@ def test_a_classifier_follows_the_table_that_it_is_trained_on(spark):
 
 def test_odd_rows(spark, classifier):
     long = prose(4, 200_000)
-    sources = [None, "", f"<nav>{MENU}</nav>", "<div>" * 50_000 + f"<p>{long}", "<" * 100_000 + '<a x="' * 50_000, STORY]
+    deep, hostile = "<div>" * 50_000 + f"<p>{long}", "<" * 100_000 + '<a x="' * 50_000
+    sources = [None, "", f"<nav>{MENU}</nav>", deep, hostile, STORY]
     rows = [*((n, source, "theirs") for n, source in enumerate(sources)), (5, STORY, None), (None, STORY, None)]
     pages = small_frame(spark, rows, "page_id bigint, html string, text string")
     found = records(extract_main_text(pages, classifier))

@@ -61,7 +61,7 @@ def hard_cases(seed: int) -> list[tuple[int, str]]:
 @pytest.mark.parametrize("most", [1, 3, 200])
 def test_signatures_agree_as_often_as_the_weighted_similarity_says(most):
     random = Random(most)
-    texts = [" ".join(f"w{pair}x{n} " * random.randint(n == 0, most) for n in range(12)) for pair in range(60) for _ in "ab"]
+    texts = [" ".join(f"w{text // 2}x{n} " * random.randint(n == 0, most) for n in range(12)) for text in range(120)]
     exact = np.array([similarity(bag(a, 1), bag(b, 1)) for a, b in zip(texts[::2], texts[1::2], strict=True)])
     left, right = (shingle_bags(pa.array(side), 1) for side in (texts[::2], texts[1::2]))
     assert weighted_jaccard(left, right) == pytest.approx(exact)

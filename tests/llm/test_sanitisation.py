@@ -50,7 +50,7 @@ def term_spans(texts: list[str], policy: Policy) -> list[list[tuple[str, int, in
     for number, text in enumerate(texts):
         for _, start, end in base_spans(text):
             with_entity[text[start:end]] += 1
-            in_reach = (m for m in WORD.finditer(text) if start - policy.reach <= m.start() and m.end() <= end + policy.reach)
+            in_reach = (m for m in WORD.finditer(text) if max(start - m.start(), m.end() - end) <= policy.reach)
             for term in {m[0].lower() for m in in_reach if m.end() <= start or m.start() >= end}:
                 together[text[start:end], term].append(number)
     hidden = defaultdict(set)
@@ -60,7 +60,10 @@ def term_spans(texts: list[str], policy: Policy) -> list[list[tuple[str, int, in
         if len({texts[n] for n in numbers}) >= policy.min_texts and mutual > policy.max_disclosure * information:
             for number in numbers:
                 hidden[number].add(term)
-    return [[("term", *m.span()) for m in WORD.finditer(text) if m[0].lower() in hidden[n]] for n, text in enumerate(texts)]
+    return [
+        [("term", *match.span()) for match in WORD.finditer(text) if match[0].lower() in hidden[number]]
+        for number, text in enumerate(texts)
+    ]
 
 
 def spans_of(result) -> list[list[tuple]]:
@@ -77,7 +80,7 @@ def test_the_base_spans_are_those_of_the_plain_patterns(spark, without_python):
     assert spans_of(sanitise(documents(spark, enumerate(texts)), NO_TERMS)) == [base_spans(text) for text in texts]
 
 
-@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.4, min_texts=2, reach=25)], ids=["default", "recurring"])
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.4, min_texts=2, reach=25)])
 def test_the_hidden_terms_are_those_of_counting_by_hand(spark, request, policy):
     if policy.min_texts > 1:
         request.getfixturevalue("as_if_large")
@@ -103,11 +106,11 @@ def test_a_term_is_generalised_if_that_is_safe_and_removed_otherwise(spark):
 def test_odd_rows(spark):
     long_runs = f"{'7' * 200_000} {'a' * 200_000} @ {'1 ' * 50_000}"
     rows = [
-        (1, None), (2, ""), (3, "😀﻿10.0.0.1﻿."), (3, "😀﻿10.0.0.1﻿."), (4, "1.2.3.4@example.org"),
+        (1, None), (2, ""), *[(3, "😀\ufeff10.0.0.1\ufeff.")] * 2, (4, "1.2.3.4@example.org"),
         (5, f"{long_runs}x@a{'.b' * 50_000}"), (6, "é a@b.c " * 20_000), (None, "+1 555 010 9999"),
     ]
     assert records(sanitise(documents(spark, rows), NO_TERMS), "doc_id", "size(spans)", "text") == [
-        (1, 0, ""), (2, 0, ""), (3, 1, "😀﻿[IP]﻿."), (3, 1, "😀﻿[IP]﻿."), (4, 2, "[EMAIL]"),
+        (1, 0, ""), (2, 0, ""), *[(3, 1, "😀\ufeff[IP]\ufeff.")] * 2, (4, 2, "[EMAIL]"),
         (5, 1, f"{long_runs}[EMAIL]"), (6, 20_000, "é [EMAIL] " * 20_000), (None, 1, "[PHONE]"),
     ]
 

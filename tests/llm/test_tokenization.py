@@ -54,15 +54,16 @@ def test_exactly_the_wrong_proposals_are_merged_again(monkeypatch, seed):
     merges, merged = Merges(ids, rules, "</w>"), []
     monkeypatch.setattr(merges, "merge", lambda symbols: merged.extend(symbols) or Merges.merge(merges, symbols))
     assert listed(merges.encode(np.concatenate(spelled))) == list(chain(*expected))
-    wrong = (word for word, right in zip(spelled, expected, strict=True) if listed(merges.propose(np.array(word))) != right)
+    proposed = [listed(merges.propose(np.array(word))) for word in spelled]
+    wrong = (word for word, guess, right in zip(spelled, proposed, expected, strict=True) if guess != right)
     assert merged == list(chain(*wrong))
 
 
 def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, tokenizer_file):
     random = Random(1)
     pieces = [
-        " ", "\n", "\x0b", "\x1c", "\x85", " ", " ", "​", "\x00", "It'S", "'ll", "'", "é", "́",
-        "ΟΔΟΣ", "İ", "ǅ", "ẞ", "½", "٣", "2026", "漢字", "😀", "!?", "<|endoftext|>", "<|STARTOFTEXT|>", "</w>", "word",
+        *" \n\x0b\x1c\x85\xa0\u2003\u200b\x00\u0301", "It'S", "'ll", "'", "e\u0301", "ΟΔΟΣ", "İ", "ǅ", "ẞ", "½", "٣",
+        "2026", "漢字", "😀", "!?", "<|endoftext|>", "<|STARTOFTEXT|>", "</w>", "word",
     ]
     texts = ["".join(random.choices(pieces, k=random.randint(1, 12))) for _ in range(1_000)]
     texts += ["".join(chr(random.randrange(0xD800) + 0x10000 * (n % 2)) for _ in range(20)) for n in range(400)]
@@ -79,7 +80,8 @@ def test_odd_texts_are_encoded_and_decoded_as_by_the_library(spark, tokenizer_fi
 
 
 def test_unknown_ids_are_skipped(spark, tokenizer_file):
-    lists = small_frame(spark, [(1, None), (2, []), (3, [-1, 256, None, 49_407, 49_408])], "n int, token_ids array<int>")
+    rows = [(1, None), (2, []), (3, [-1, 256, None, 49_407, 49_408])]
+    lists = small_frame(spark, rows, "n int, token_ids array<int>")
     assert records(decode(lists, tokenizer_file)) == [(1, ""), (2, ""), (3, "!</w> <|endoftext|>")]
 
 
