@@ -110,11 +110,11 @@ class Warehouse:
         return f"{self.location(table)}/_progress"
 
     def stored_types(self, table: Table) -> dict[str, str]:
-        """The column types found in the table's files, or the declared ones while it has no file."""
-        location = self.location(table)
+        """The column types found in the table's files, or the declared ones for what has not been written yet."""
+        table, location = self.as_stored(table), self.location(table)
         if all(name.startswith(("_", ".")) for name in filesystem.child_names(self.spark, location)):
-            return self.as_stored(table).types
-        return dict(self.spark.read.parquet(location, mergeSchema=bool(self.schema_version(table))).dtypes)
+            return table.types
+        return dict(table.added) | dict(self.spark.read.parquet(location, mergeSchema=bool(table.added)).dtypes)
 
     def days(self, table: Table, since: date = date.min) -> list[date]:
         """The dates, from ``since`` on, for which the table has a folder."""

@@ -96,7 +96,7 @@ def test_archived_paths_cannot_leave_their_folder(spark, tmp_path):
 def test_a_file_split_into_many_blocks_keeps_its_header_and_line_numbers(spark, configure, as_if_large, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", 700)
     (tmp_path / "a.csv").write_text("\n" * 800 + "Phone_Number;MOS\n" + "".join(f"p;{n}\n\n" for n in range(2, 600)))
-    (tmp_path / "b.csv").write_text("﻿MOS\n600\n", encoding="utf-8")
+    (tmp_path / "b.csv").write_text("\ufeffMOS\n600\n", encoding="utf-8")
     delivery = scan_delivery(spark, str(tmp_path), CALL_TESTS)
     assert delivery.blocks.size > 5
     assert records(delivery.lines(), "line_number", "mos") == [(n, str(n)) for n in range(2, 601)]
