@@ -30,7 +30,7 @@ from cellstrata.functions.geo import (
     nearest_of,
     on_sphere,
 )
-from cellstrata.operators.evaluation import with_once
+from cellstrata.operators.evaluation import bind, with_once
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import lookup, with_totals
 from cellstrata.operators.staging import Staged, stage
@@ -64,24 +64,28 @@ def search_by_tiles(
     site = F.struct(F.col("_id").alias("id"), on_sphere("lat", "lon").alias("position"), "site")
     candidates = stage(sites.select(*within, "lat", "lon", site.alias("_site"), F.lit("").alias("_tile")))
 
-    cosines = F.transform("_list", lambda listed: arc_cosine(F.col("_here"), listed["position"]))
-    steps = {
-        "_here": on_sphere("latitude", "longitude"),
-        "_cosines": cosines,
-        "_bar": F.array_max("_cosines") - COSINE_ROUNDING,
-        "_near": F.expr("filter(_list, (listed, place) -> _cosines[place] >= _bar)"),
-        "site": F.when(is_located, nearest_of(F.col("_near"), F.col("_here"))["site"]),
-    }
-
     def find(points: DataFrame) -> DataFrame:
-        matched = _TileIndex(points.where(is_located), candidates, within, tiling).with_lists(points)
-        for name, value in steps.items():
-            matched = with_once(matched, name, value)
-        return matched.select(*points.columns, "site")
+        placed = with_once(points, "_here", on_sphere("latitude", "longitude"))
+        listed = _TileIndex(points.where(is_located), candidates, within, tiling).with_lists(placed)
+        winner = F.when(is_located, _nearest_listed(F.col("_list"), F.col("_here"))["site"])
+        return with_once(listed, "site", winner).select(*points.columns, "site")
 
     return find
 
 
+def _nearest_listed(sites: Column, here: Column) -> Column:
+    """Cosines are cheaper than distances, and rule out all sites but those that tie up to rounding."""
+
+    def above(bar: Column, cosines: Column) -> Column:
+        return F.filter(sites, lambda _, place: cosines[place] >= bar)
+
+    def contenders(cosines: Column) -> Column:
+        return bind(F.array_max(cosines) - COSINE_ROUNDING, lambda bar: above(bar, cosines))
+
+    near = bind(F.transform(sites, lambda site: arc_cosine(here, site["position"])), contenders)
+    return bind(near, lambda tied: nearest_of(tied, here))
+
+
 class _TileIndex:
     """The tiles, level by level. A tile is named by its path of slots, and a group's root by ``''``.
 
