@@ -13,33 +13,33 @@ from pyspark.sql import functions as F
 
 from cellstrata import filesystem
 from cellstrata.district import Period
-from cellstrata.errors import MissingInputError
+from cellstrata.errors import MissingInputError, StructureError
 from cellstrata.functions.times import day_array, local_time, parse_day, parse_local_time
 from cellstrata.operators.staging import small_frame
 from cellstrata.sources.csv_folders import read_written, write_daily_csv
 from cellstrata.sources.datasets import CALL_TESTS, NETWORK_LOGS, TOWERS, Dataset
 from cellstrata.sources.inputs import line_id, locate_lines
 
+_DATED_BY = {NETWORK_LOGS.name: "timestamp_log", CALL_TESTS.name: "date_of_test", TOWERS.name: "snapshot_date"}
+
 
 def own_day(dataset: Dataset) -> Column:
     """The day that a raw line is about, which for a late line is not the day of its file."""
-    if dataset is NETWORK_LOGS:
-        return parse_local_time("timestamp_log").cast("date")
-    if dataset is CALL_TESTS:
-        return parse_local_time("date_of_test").cast("date")
     if dataset is TOWERS:
-        return parse_day("snapshot_date")
-    return F.col("file_day")
+        return parse_day(_DATED_BY[dataset.name])
+    return parse_local_time(_DATED_BY[dataset.name]).cast("date") if dataset.name in _DATED_BY else F.col("file_day")
 
 
 def land(lines: DataFrame, dataset: Dataset, bronze_dir: str, run_at: datetime) -> DataFrame:
     """Write each line to the folder of its own day, and return the dataset's folders as read back.
 
     Lines without an own day are left out, and those of undated files count as delivered on the day of the run.
-    Fails if there is no line at all.
+    Fails if there is no line at all, or no column that dates them.
     """
     if lines.isEmpty():
         raise MissingInputError(f"{dataset.name} has no lines to land")
+    if (column := _DATED_BY.get(dataset.name, "file_day")) not in lines.columns:
+        raise StructureError(f"{dataset.name} lacks the required column {column}")
     lines = with_delivery_day(lines, run_at)
     return _write(lines.withColumn("day", own_day(dataset)).dropna(subset="day"), dataset, bronze_dir, run_at)
 

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 LIMIT_PERCENT = 5
 EXAMPLES_PER_COLUMN = 5
+_LOGGED_CHARS = 80
 
 
 def screen(parsed: DataFrame, rules: Rules) -> Staged:
@@ -73,7 +74,7 @@ def warn_of_damage(parsed: DataFrame, rules: Rules) -> None:
     """Log one warning per damaged column, with its count and its first destroyed cells."""
     examples = sorted(destroyed_examples(parsed, rules).collect())
     for (column, count), found in groupby(examples, lambda row: (row.column_name, row.destroyed_count)):
-        texts = [row.raw_text for row in found]
+        texts = [row.raw_text[:_LOGGED_CHARS] for row in found]
         logger.warning("Cleaning %s destroys %d cells of %s, first %s", rules.name, count, column, texts)
 
 

@@ -16,7 +16,7 @@ from cellstrata.bronze import campaign, queries
 from cellstrata.bronze.flat_export import TREATMENTS, export_flat
 from cellstrata.bronze.landing import land
 from cellstrata.district import AREA, BATCH_RUN_AT
-from cellstrata.errors import JobError, MissingInputError
+from cellstrata.errors import JobError, MissingInputError, StructureError
 from cellstrata.functions.text import MISSING_MARKERS
 from cellstrata.silver.load import read_silver
 from cellstrata.silver.rules import CUSTOMERS, LOGS, TESTS
@@ -79,6 +79,8 @@ def test_csv_files_get_the_same_ids_night_by_night_as_all_at_once(spark, tmp_pat
 
 def test_landing_lines_of_which_none_has_a_day(spark, tmp_path):
     assert land(raw_lines(spark, TESTS, {"date_of_test": None}), TESTS.dataset, str(tmp_path), BATCH_RUN_AT).isEmpty()
+    with pytest.raises(StructureError, match="date_of_test"):
+        land(raw_lines(spark, TESTS, {}).drop("date_of_test"), TESTS.dataset, str(tmp_path), BATCH_RUN_AT)
 
 
 @pytest.mark.parametrize("rules", [CUSTOMERS, LOGS, TESTS], ids=lambda rules: rules.name)

@@ -12,13 +12,16 @@ from cellstrata.errors import MissingInputError
 from cellstrata.functions.times import EPOCH
 from cellstrata.gold.coverage import serving_towers, tower_finder
 from cellstrata.operators.staging import small_frame
+from cellstrata.plain_sql import plain_sql
 from cellstrata.silver.rules import TOWERS
 from cellstrata.sources.streams import as_messages, stream_table
 from cellstrata.streaming import checks, delivery, events, live, sync
+from cellstrata.streaming.queries import sync_audit_log
 from cellstrata.streaming.sync import Run, StageCounts
 from cellstrata.warehouse.store import Warehouse
 from cellstrata.warehouse.tables import CHECKPOINTS, EVENT_TABLES, EVENTS_CLEAN, EVENTS_HOURLY, EVENTS_RAW
 from tests.builders import Feed, Topic, payload, records, silver, utc
+from tests.compare import run_sql
 from tests.plans import physical_plan
 
 FIRST, SECOND = Run("first", utc("2026-02-01 10:20")), Run("second", utc("2026-02-08 10:20"))
@@ -151,6 +154,17 @@ def test_the_audit_reads_the_lines_that_the_sync_logs(spark, warehouse, topic):
     ]
 
 
+def test_a_second_sync_logs_that_it_added_nothing(spark, awkward_dir):
+    landed, before, buckets = (
+        run_sql(statement, awkward_dir).num_rows
+        for statement in (plain_sql("stream_topic_to_bronze"), "FROM network_events_raw", plain_sql("stream_full_sync"))
+    )
+    logged = records(sync_audit_log(spark, awkward_dir), "run_no", "target_table", "ingest_batch_id", "rows_written")
+    bronze, gold, clean, *second = (row[2:] for row in logged)
+    assert (bronze, gold) == (("run-1", landed - before), (None, buckets)) and clean[1] > 0
+    assert second == [("run-2", 0), gold, (None, 0)]
+
+
 def test_events_beyond_the_ends_of_the_calendar_count(spark, warehouse, topic):
     times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
     messages = topic.send(*(payload(time, event_time=time) for time in times))
