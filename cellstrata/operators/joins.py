@@ -12,9 +12,9 @@ from cellstrata.operators.staging import Staged, stage
 BROADCAST_ROWS_SETTING = "spark.cellstrata.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
-# A key with more than this share of the rows is hot, and gets one salt for each such share. That
-# bounds the hot keys by 10,000 and their salts by 20,000, whatever the size of the data.
-_HOT_SHARE = 0.0001
+# A key with more than this share of an average task's rows is hot, and gets one salt for each such share.
+# That bounds the hot keys and their salts by a few per shuffle partition, whatever the size of the data.
+_HOT_SHARE_OF_TASK = 0.5
 
 
 def fits_broadcast(rows: DataFrame, size: int) -> bool:
@@ -72,6 +72,7 @@ def with_totals(rows: DataFrame, *totals: DataFrame) -> DataFrame:
 def _hot_keys(facts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``_hash`` of each hot key, null among them, and the number of ``_salts`` that it needs."""
     counts = facts.groupBy(F.xxhash64(*key).alias("_hash")).count()
-    rows_per_salt = counts.select(F.ceil(F.sum("count") * _HOT_SHARE)).scalar()
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = counts.select(F.ceil(F.sum("count") / tasks * _HOT_SHARE_OF_TASK)).scalar()
     salts = counts.select("_hash", F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts"))
     return stage(salts.where("_salts > 1")).rows
