@@ -129,14 +129,13 @@ def _later_of_similar(lines: DataFrame, texts: DataFrame, matching: LineMatching
     """The ``id`` of each distinct line that is similar to one which appeared before it."""
     segments = matching.max_edits + 1
     index = lines.select(F.col("id").alias("other"), F.explode(F.slice("keys", 1, segments)).alias("key"))
-    probes = lines.select("id", F.posexplode("keys").alias("slot", "key"))
+    probes = lines.select("id", F.explode("keys").alias("key"))
     crowds = stage(index.groupBy("key").count().where(F.col("count") > matching.crowd), largest=F.max("count"))
 
     # A crowded key stands in the index once, without a line, so that no probe meets more than a few rows.
     sparse = lookup(index, crowds.rows, ["key"], crowds.size, "left").where("count IS NULL")
     entries = sparse.unionByName(crowds.rows, allowMissingColumns=True).drop("count")
-    met = probes.select("id", "key", (F.col("slot") < segments).alias("indexed")).join(entries, "key")
-    met = stage(met.where("other IS NULL OR other != id")).rows
+    met = stage(probes.join(entries, "key").where("other IS NULL OR other != id")).rows
 
     wanted = stage(met.select(F.explode(F.array("id", "other")).alias("id")).dropna().distinct())
     fetched = _fetch_lines(lines.join(broadcast_if_small(wanted), "id", "left_semi"), texts)
@@ -170,17 +169,19 @@ def _crowd_candidates(asking: DataFrame, members: DataFrame, max_edits: int) ->
 
     They must also agree in the parity of nearly all character counts, of which an edit changes two at most.
     """
-    others = members.selectExpr("key", "spelling", "(id, first, indexed, parity) AS it")
+    others = members.selectExpr("key", "spelling", "(id, first, parity, keys, spellings) AS it")
     met = salted_join(asking, others, ["key", "spelling"]).where(f"bit_count(parity ^ it.parity) <= {2 * max_edits}")
-    return met.where("(indexed OR it.indexed) AND it.first < first").selectExpr("id", "it.id AS other")
+    # Of all the groups that two lines share, only one reports them.
+    reports = (f"{name} = array_min(array_intersect({name}s, it.{name}s))" for name in ("key", "spelling"))
+    return met.where(" AND ".join(["it.first < first", *reports])).selectExpr("id", "it.id AS other")
 
 
 def _divided(members: DataFrame, fetched: DataFrame, max_edits: int) -> DataFrame:
-    """Each member of a crowd once per part of the alphabet, with a hash of its ``spelling`` in that part."""
+    """Each member of a crowd once per part of the alphabet in which another line has the same ``spelling``."""
     parts = 2 * max_edits + 1
     codes = F.transform(F.split("line", ""), lambda char: F.ascii(char))
     spellings = ", ".join(f"xxhash64({part}, filter(codes, code -> code % {parts} = {part}))" for part in range(parts))
-    keys = members.groupBy("id").agg(F.collect_set(F.struct("key", "indexed")).alias("keys"))
+    keys = members.groupBy("id").agg(F.collect_set("key").alias("keys"))
     described = fetched.join(keys, "id").withColumn("codes", codes).selectExpr(
         "id",
         "first",
@@ -188,8 +189,9 @@ def _divided(members: DataFrame, fetched: DataFrame, max_edits: int) -> DataFram
         f"array({spellings}) AS spellings",
         "aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code % 64)) AS parity",
     )
-    listed = stage(described).rows.select("id", "first", "parity", "spellings", F.inline("keys"))
-    return listed.withColumn("spelling", F.explode("spellings")).drop("spellings")
+    spelled = stage(described.withColumn("spelling", F.explode_outer("spellings"))).rows
+    shared = stage(spelled.groupBy("spelling").count().where("count > 1").drop("count"))
+    return stage(lookup(spelled, shared.rows, ["spelling"], shared.size).withColumn("key", F.explode("keys"))).rows
 
 
 def _fetch_lines(lines: DataFrame, texts: DataFrame) -> DataFrame:
