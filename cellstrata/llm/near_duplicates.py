@@ -122,7 +122,7 @@ def _among(texts: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _with_class(rows: DataFrame, labels: Staged) -> DataFrame:
-    return relabel(rows.withColumn("class", F.col("doc_id")), "class", labels)
+    return stage(relabel(rows.withColumn("class", F.col("doc_id")), "class", labels)).rows
 
 
 def _mixed_groups(members: DataFrame, key: str, *aggregates: str) -> DataFrame:
