@@ -8,12 +8,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times larger than the text, and are fastest while they fit the cache.
 _PIECE_SIZE = 1 << 19
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 
 def map_pieces(
@@ -24,6 +25,7 @@ def map_pieces(
     ``compute`` takes an Arrow array for each input and returns an array or a list for each output.
     Other columns are kept, but for those that have an output's name.
     """
+    limit_batches(rows.sparkSession)
     produced = StructType.fromDDL(outputs)
     replaced = {name.lower() for name in (*inputs, *produced.names)}
     carried = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
@@ -41,6 +43,15 @@ def map_pieces(
     return plain.mapInArrow(run, schema).toDF(*(rows.columns[place] for place in carried), *produced.names)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session has its own limit.
+
+    Batches are held outside the heap, on both sides, where Spark's default takes hundreds of megabytes per task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def pieces(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str], size: int = _PIECE_SIZE
 ) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.llm.batches import pieces
+from cellstrata.llm.batches import limit_batches, pieces
 from cellstrata.llm.hashing import ngram_hashes, token_hashes
 from cellstrata.operators.ordering import number_rows
 from cellstrata.operators.staging import stage
@@ -96,6 +96,7 @@ def _gumbel_noise(seed: int) -> Column:
 
 def _log_weight(docs: DataFrame, target: DataFrame, settings: Resampling) -> Column:
     """Count both models, and return the log of their ratio as an expression of ``text``."""
+    limit_batches(docs.sparkSession)
     buckets = settings.buckets
     raw, wanted = _bucket_counts(docs, buckets), _bucket_counts(target, buckets)
     raw *= wanted.sum() / max(raw.sum(), 1)
