@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,3 @@ def or_empty(text: Column | str) -> Column:
 def doc_key(docs: DataFrame) -> Column:
     """A join key that also works where ``doc_id`` is null or repeated. Rows with equal id and text share it."""
     return F.struct(docs["doc_id"].alias("doc_id"), F.hash(docs["text"]).alias("version"))
-
-
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Inside a lambda Spark would repeat it for each."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

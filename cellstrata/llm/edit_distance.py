@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellstrata.llm.columns import bind
+from cellstrata.operators.evaluation import bind
 
 # The band and the carry of its addition must fit a signed 64-bit word.
 _MOST_EDITS = 30

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellstrata.llm.batches import map_pieces
-from cellstrata.llm.columns import bind
 from cellstrata.llm.hashing import GOLDEN, mix
+from cellstrata.operators.evaluation import bind
 
 # Each step shifts the hash by one bit, so a hash of 16 bits depends on the last 16 bytes alone.
 _WINDOW = 16

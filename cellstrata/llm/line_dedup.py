@@ -20,8 +20,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.llm.columns import bind, doc_key
+from cellstrata.llm.columns import doc_key
 from cellstrata.llm.edit_distance import banded_distance
+from cellstrata.operators.evaluation import bind
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import broadcast_if_small, lookup, salted_join
 from cellstrata.operators.staging import Staged, stage

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstrata.llm.columns import bind
+from cellstrata.operators.evaluation import bind
 
 LETTER = r"[\p{L}\p{M}]"
 

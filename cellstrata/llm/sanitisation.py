@@ -19,9 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstrata.llm.columns import bind, or_empty
+from cellstrata.llm.columns import or_empty
 from cellstrata.llm.frequencies import frequencies
 from cellstrata.llm.personal_data import LETTER, PERSONAL_DATA, Detector, find_mentions, has_match
+from cellstrata.operators.evaluation import bind
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.staging import Staged, stage
 
