@@ -14,7 +14,7 @@ and texts without a match are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,8 +117,17 @@ def _risky_pairs(forms: DataFrame, entities: DataFrame, texts: DataFrame, policy
 
 
 def _term_spans(suspects: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """Every occurrence of the terms in their documents, however far from the mention."""
-    words = find_mentions(suspects.join(disclosing, "row", "left_semi"), [_TERM])
+    """Every occurrence of the terms in their documents, however far from the mention.
+
+    Words are placed where their text lies. Only those that pass a 64-bit sieve of its terms travel to the join.
+    """
+
+    def bit(term: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(term), 64))
+
+    sieves = disclosing.groupBy("row").agg(F.bit_or(bit(F.col("term"))).alias("sieve"))
+    sieved = replace(_TERM, is_valid=lambda word: F.col("sieve").bitwiseAND(bit(F.lower(word))) != 0)
+    words = find_mentions(suspects.repartition("row").join(sieves, "row"), [sieved])
     return words.withColumn("term", F.lower("value")).join(disclosing, ["row", "term"]).drop("term")
 
 
