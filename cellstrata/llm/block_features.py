@@ -8,28 +8,37 @@ So a few features say where in the markup the block stands.
 from __future__ import annotations
 
 import re
+from itertools import chain
 from operator import itemgetter
 from typing import NamedTuple
 
-from cellstrata.llm.html_blocks import Block, Element, Page
+from cellstrata.llm.html_blocks import PROSE_TAGS, Block, Element, Page
 
 # Tags, and words in class, id or role, with which sites mark what surrounds an article, and the article.
 _FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment comments "
-    "complementary consent contentinfo cookie cookies copyright discussion foot footer form gdpr legal login menu meta "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "responses share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs byline comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog discussion foot footer form gdpr legal "
+    "login menu meta modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply responses share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar "
+    "widget".split()
 )
+# Those of them that are telling even inside a longer word, such as "commentlist".
+_FURNITURE_STEM = re.compile("advert|breadcrumb|comment(?!ary)|cookie|footer|navbar|newsletter|sidebar|sponsor")
+# Classes that state a topic or a property of an element, and not what it is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
 _HEADER_WORDS = frozenset("header masthead topbar".split())
-_STORY_WORDS = frozenset("article content entry main post story".split())
-_PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_STORY_WORDS = _ARTICLE_WORDS | {"content", "main"}
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WHOLE_PAGE_TAGS = frozenset(["", "html", "head", "body"])
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NO_NEIGHBOUR = Block("", 0, 0.0, 0)
 # More words than this tell nothing further, and a tree would only learn the longest block that it has seen.
 _FULL_PARAGRAPH_WORDS = 50
+# Fewer words than this are more likely a date or a credit than a part of an article.
+_PASSAGE_WORDS = 20
 
 
 class Features(NamedTuple):
@@ -58,7 +67,7 @@ def block_features(page: Page) -> list[Features]:
             *_shallow(block),
             *_shallow(previous),
             *_shallow(following),
-            is_prose=outline.tag_of(block) in _PROSE_TAGS,
+            is_prose=outline.tag_of(block) in PROSE_TAGS,
             is_headline=block is outline.headline,
             in_furniture=outline.in_furniture[block.element],
             in_header=outline.in_header[block.element],
@@ -77,37 +86,71 @@ class _Outline:
         self._names = [_names(element) for element in page.elements]
         self._plain_words = [block.words * (1 - block.link_density) for block in page.blocks]
         self._headlines = self._totals([self.tag_of(block) == "h1" for block in page.blocks])
-        words = self._totals(self._plain_words)
+        words, elements = self._totals(self._plain_words), page.elements
+        around_main, around_article = self._around("main"), self._around("article")
 
         def is_marked(element: Element, marks: frozenset[str]) -> bool:
-            """A form or a ``has-sidebar`` around the headline and most of the text is just a wrapper."""
-            wraps = self._headlines[element.index] and words[element.index] > words[0] / 2 and element.tag != "header"
-            return not marks.isdisjoint(self._names[element.index]) and not wraps
+            """A form or a ``sidebar-layout`` around the article and most of the text is just a wrapper."""
+            if marks.isdisjoint(self._names[index := element.index]):
+                return False
+            holds = self._headlines[index] or index in around_main or element.tag == "form" and index in around_article
+            return not (holds and words[index] > words[0] / 2 and element.tag != "header")
 
-        elements = page.elements
         furniture = [it.tag in _FURNITURE_TAGS or is_marked(it, _FURNITURE_WORDS) for it in elements]
         self.in_furniture = self._spread(furniture)
         self.in_header = self._spread([is_marked(it, _HEADER_WORDS) for it in elements])
-        story = self._find_story()
+        if responses := self._find_responses():
+            self.in_furniture = self._spread([self.in_furniture[it.index] or it in responses for it in elements])
+        body_words = self._body_words()
+        story = self._find_story(body_words)
+        parts = {story, *self._find_continuations(story, body_words)}
         self.story_is_marked = not _STORY_WORDS.isdisjoint(self._names[story.index])
-        self.in_story = self._spread([it is story for it in elements])
+        self.in_story = self._spread([it in parts for it in elements])
         self.headline = self._find_headline(story)
 
     def tag_of(self, block: Block) -> str:
         return self._page.elements[self._page.elements[block.element].holder].tag
 
-    def _find_story(self) -> Element:
+    def _body_words(self) -> list[float]:
+        """Per element, its words outside links, furniture, headers and top headings."""
+        is_body = [
+            not (self.in_furniture[block.element] or self.in_header[block.element] or self.tag_of(block) == "h1")
+            for block in self._page.blocks
+        ]
+        return self._totals([count * counts for count, counts in zip(self._plain_words, is_body, strict=True)])
+
+    def _find_responses(self) -> set[Element]:
+        """The articles without a headline inside one that has its own text, which is how HTML marks comments."""
+        elements = self._page.elements
+        if sum(it.tag == "article" for it in elements) < 2:
+            return set()
+        outer = [0] * len(elements)
+        for element in elements:
+            outer[element.index] = element.index if element.tag == "article" else outer[element.parent]
+        nested = [it for it in elements if it.tag == "article" and outer[it.parent]]
+        words = self._body_words()
+        own_words = words.copy()
+        for article in nested:
+            own_words[outer[article.parent]] -= words[article.index]
+        return {it for it in nested if own_words[outer[it.parent]] >= _PASSAGE_WORDS and not self._headlines[it.index]}
+
+    def _find_continuations(self, story: Element, words: list[float]) -> list[Element]:
+        """The story's siblings that are named like it and hold a passage. Teasers have their own or a linked title."""
+        names = _ARTICLE_WORDS.intersection(self._names[story.index]) if story.tag != "article" else frozenset()
+        siblings = (it for it in self._page.elements if it.parent == story.parent and it is not story)
+        alike = [it for it in siblings if words[it.index] >= _PASSAGE_WORDS and names & {*self._names[it.index]}]
+        if not alike:
+            return []
+        linked = self._totals([self.tag_of(it) in _HEADING_TAGS and it.link_density == 1 for it in self._page.blocks])
+        return [it for it in alike if not linked[it.index] and not self._headlines[it.index]]
+
+    def _find_story(self, words: list[float]) -> Element:
         """The innermost candidate that has the headline and a good part of the text, or else the fullest one.
 
         Candidates are the ``article`` elements; if there are none, those named like one; or else all containers.
         """
-        blocks, elements = self._page.blocks, self._page.elements
-        is_body = [
-            not (self.in_furniture[block.element] or self.in_header[block.element] or self.tag_of(block) == "h1")
-            for block in blocks
-        ]
-        words = self._totals([count * counts for count, counts in zip(self._plain_words, is_body, strict=True)])
-        containers = [it for it in elements if words[it.index] and it.holder == it.index and it.tag not in _PROSE_TAGS]
+        elements = self._page.elements
+        containers = [it for it in elements if words[it.index] and it.holder == it.index and it.tag not in PROSE_TAGS]
         articles = [it for it in elements if it.tag == "article" and not self.in_furniture[it.index]]
         marked = articles or [it for it in containers if not _STORY_WORDS.isdisjoint(self._names[it.index])]
         candidates = marked or containers or elements[:1]
@@ -129,6 +172,14 @@ class _Outline:
         before = [it for it, _ in headings if it.element < story.index and not self.in_header[it.element]]
         return before[-1] if before else None
 
+    def _around(self, tag: str) -> set[int]:
+        """The indexes of the elements that have one with this tag inside them."""
+        found: set[int] = set()
+        for element in reversed(self._page.elements):
+            if element.tag == tag or element.index in found:
+                found.add(element.parent)
+        return found
+
     def _totals(self, per_block: list[float]) -> list[float]:
         """Per element, the sum over all the blocks inside it."""
         totals = [0.0] * len(self._page.elements)
@@ -150,7 +201,17 @@ def _shallow(block: Block) -> tuple[int, float]:
 
 
 def _names(element: Element) -> list[str]:
+    """The tag, and the words with which the element's attributes say what it is."""
     if element.tag in _WHOLE_PAGE_TAGS or not element.attributes:
         return [element.tag]
-    given = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    return [element.tag, *map(str.lower, _NAME_WORD.findall(given))]
+    given = [_words_in(element.attributes.get(name, "")) for name in ("id", "class", "role", "itemprop")]
+    # The id of a heading is usually made from its text, as in "related-work".
+    is_anchor = element.tag in _HEADING_TAGS and not _FURNITURE_WORDS.issuperset(given[0])
+    return [element.tag, *chain.from_iterable(given[1:] if is_anchor else given)]
+
+
+def _words_in(value: str) -> list[str]:
+    if not value:
+        return []
+    value = _QUALIFIER.sub("", value)
+    return [*map(str.lower, _NAME_WORD.findall(value)), *_FURNITURE_STEM.findall(value.lower())]

@@ -16,6 +16,7 @@ _INLINE = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 _NOT_SHOWN = frozenset("audio button canvas datalist object select svg template video".split())
+PROSE_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 # The open elements that a start tag ends without an end tag of their own.
 _ENDED_BY = {
     "a": {"a"},
@@ -34,6 +35,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A slash at the end of an unquoted value belongs to that value.
+_SELF_CLOSING = re.compile(r"""(?:^|["']|\s[\w-]*)/\Z""")
 _END_OF_RAW_TEXT = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -94,26 +97,26 @@ class _Parser:
             tag = tag.lower()
             if closes:
                 self._end(tag)
-            elif tag in _RAW_TEXT and not attributes.endswith("/"):
+            elif tag in _RAW_TEXT and not _SELF_CLOSING.search(attributes):
                 end = _END_OF_RAW_TEXT[tag].search(html, position)
                 if tag == "title" and not title:
                     title = " ".join(_decoded(html[position : end.start()]).split())
                 position = end.end()
-            elif tag:
+            elif tag and tag not in _RAW_TEXT:
                 self._start(tag, attributes)
         self._add_text(html[position:])
         self._end_block()
         return Page(title, self._blocks, self._elements)
 
     def _start(self, tag: str, source: str) -> None:
-        is_block = tag not in _INLINE and tag not in _NOT_SHOWN and not self._inside_inline_object()
+        is_block = tag not in _NOT_SHOWN and not self._is_inline(tag)
         if is_block:
             self._end_block()
             while (holder := self._elements[self._open[-1].holder].tag) == "p" or holder in _ENDED_BY.get(tag, ()):
                 self._end(holder)
         elif self._open[-1].tag in _ENDED_BY.get(tag, ()):
             self._end(tag)
-        if tag in _VOID or tag in _RAW_TEXT or tag in _NOT_SHOWN and source.endswith("/"):
+        if tag in _VOID or tag in _NOT_SHOWN and source.endswith("/"):
             return
         attributes = {name.lower(): _decoded("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
         parent, index = self._open[-1], len(self._elements)
@@ -124,12 +127,15 @@ class _Parser:
         self._open.append(element)
         self._open_tags[tag] += 1
 
-    def _inside_inline_object(self) -> bool:
-        """The tags within a drawing or a control must not cut the sentence that it stands in."""
-        return self._open[-1].hidden and any(self._open_tags[tag] for tag in _NOT_SHOWN)
+    def _is_inline(self, tag: str) -> bool:
+        """A site's own elements, and the tags within a drawing or a control, must not cut a sentence either."""
+        around = self._open[-1]
+        if tag in _INLINE or ("-" in tag or ":" in tag) and self._elements[around.holder].tag in PROSE_TAGS:
+            return True
+        return around.hidden and any(self._open_tags[name] for name in _NOT_SHOWN)
 
     def _end(self, tag: str) -> None:
-        if tag not in _INLINE and not self._inside_inline_object():
+        if not self._is_inline(tag):
             self._end_block()
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > remaining >= 0:

@@ -42,6 +42,18 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td><b>Also</b>{MENU}<tr><td>&copy; 2026 A site</table>",
     "teasers": f'<article>{STORY}</article><article><h2><a href="/o">Other</a></h2><p>{NOISE}</p></article>',
     "flat": f'<div>{MENU}</div>{STORY}<div><a href="/i">Imprint</a> | <a href="/p">Privacy</a></div>',
+    "topics as classes": f"""<article class="post tag-social category-legal">{STORY}</article>
+        <div id="comments"><p>{NOISE * 5}</p></div>""",
+    "properties as classes": f"""<div class="content has-sidebar">{STORY}</div>
+        <div class="sidebar"><p>{NOISE * 5}</p></div>""",
+    "form around the article": f"<form><nav>{MENU}</nav><article><h2>A headline</h2>{BODY}</article></form>",
+    "nested comments": f"<article>{STORY}<section>{f'<article><p>{NOISE * 3}</p></article>' * 2}</section></article>",
+    "nested body": f"<article><h1>A headline</h1><article>{BODY}</article></article>",
+    "names run together": f'<div class="content">{STORY}<ol class="commentlist"><li><p>{NOISE}</p></ol></div>',
+    "dialog": f'<main>{STORY}<div role="dialog"><p>{NOISE}</p></div></main>',
+    "in parts": f"""<main><div class="story-head"><h1>A headline</h1><p>{FIRST}</div><div class="ad">{NOISE}</div>
+        <div class="story-body"><h2 id="related-work">So it is.</h2><p>{SECOND} with <a href="/x">a link</a></div>
+        <div class="story"><h2><a href="/o">Other</a></h2><p>{NOISE}</p></div></main>""",
 }
 
 
@@ -58,8 +70,10 @@ def classifier():
         ('<a title="1 > 0" href=x>1 < 2</a><p hidden>h<p style="display: none">h<p>b', ["1 < 2", "b"]),
         ("a <svg><title>t</title><path/><text>x</text></svg>b <svg/>c<select><option>o</select>", ["a b c"]),
         (f"</div>&#{'0' * 9_000}65;&#{'9' * 9_000};<p>b<!-- never closed <p>c", ["A�", "b"]),
+        ('<script src=/js/>x = 1</script>a<script src="x"/> b<script async/> c', ["a b c"]),
+        ("<p>a <x-term>b</x-term> c<o:p></o:p> d</p><x-card>e</x-card>f", ["a b c d", "e", "f"]),
     ],
-    ids=["text", "code", "attributes", "objects", "broken"],
+    ids=["text", "code", "attributes", "objects", "broken", "slashes", "own elements"],
 )
 def test_visible_blocks(source, blocks):
     assert [block.text for block in parse_page(source).blocks] == blocks
