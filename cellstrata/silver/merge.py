@@ -19,7 +19,7 @@ from cellstrata.silver.gate import day_verdicts
 from cellstrata.silver.quarantine import quarantine
 from cellstrata.silver.rules import Rules
 from cellstrata.sources.inputs import spread
-from cellstrata.warehouse.store import Warehouse, stage_by_day
+from cellstrata.warehouse.store import Warehouse, stage_by_period
 from cellstrata.warehouse.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -57,7 +57,7 @@ def merge_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
     row is replaced. Rows that are already stored win against themselves, so a rerun writes nothing.
     """
     warehouse.create(table)
-    offered, days = stage_by_day(table, rows) if table.partition else (stage(rows), None)
+    offered, days = stage_by_period(table, rows) if table.partition else (stage(rows), None)
     # As a struct, a key matches also where it holds nulls.
     key = F.struct(*table.key).alias("_key")
     stored = warehouse.read(table, days).select(key, F.col("line_id").alias("_replaced"))

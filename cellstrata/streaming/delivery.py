@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.functions.times import EPOCH, SECONDS_PER_HOUR, in_micros
+from cellstrata.functions.times import in_micros
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import lookup
 from cellstrata.operators.ordering import total_before
 from cellstrata.operators.staging import stage
 from cellstrata.sources.streams import drain
 from cellstrata.streaming import events
-from cellstrata.warehouse.store import Warehouse, stage_by_day
+from cellstrata.warehouse.store import Warehouse, stage_by_period
 from cellstrata.warehouse.tables import Table
 
 SENDER_MODULE = "producer_network_events"
@@ -39,6 +39,7 @@ SIGHTINGS = Table(
     "event_id string, seen_at timestamp, is_arrival boolean, copies bigint, batch_id bigint",
     key=("event_id", "seen_at", "is_arrival", "batch_id"),
     by_day_of="seen_at",
+    hourly=True,
 )
 SENDINGS = Table(
     "audit",
@@ -46,6 +47,7 @@ SENDINGS = Table(
     "event_id string, sent_at timestamp, arrivals bigint, first_received_at timestamp, lost boolean",
     key=("event_id", "sent_at"),
     by_day_of="sent_at",
+    hourly=True,
 )
 
 
@@ -73,19 +75,19 @@ def update_sendings(warehouse: Warehouse, job_logs: DataFrame, messages: DataFra
 
     A stream-stream join would need watermarks, which drop late rows and hold back the last sendings.
     Here a sending shows as lost until a message for it arrives, in whatever order the two come.
+    Both tables are stored by hour, so a batch reads and rewrites only the hours around its own rows.
     """
 
     def match(batch: DataFrame, batch_id: int) -> None:
         counted = batch.groupBy("event_id", "seen_at", "is_arrival").agg(F.count("*").alias("copies"))
-        news, days = stage_by_day(SIGHTINGS, counted.withColumn("batch_id", F.lit(batch_id)))
-        if not days:
+        news, hours = stage_by_period(SIGHTINGS, counted.withColumn("batch_id", F.lit(batch_id)))
+        if not hours:
             return
-        warehouse.insert_new(SIGHTINGS, news, days)
+        warehouse.insert_new(SIGHTINGS, news, hours)
         # News concern the sendings within one span of them, and those need the messages within one more.
-        hours = _hours_of(news.rows)
-        nearby = warehouse.read(SIGHTINGS, _days_of(_around(hours, 2 * _SPAN_HOURS)))
+        nearby = warehouse.read(SIGHTINGS, _around(hours, 2 * _SPAN_HOURS))
         concerned = lookup(nearby, news.rows.select("event_id").distinct(), ["event_id"], news.size)
-        affected = _hour("sent_at").isin(_around(hours, _SPAN_HOURS))
+        affected = SENDINGS.period().isin(_around(hours, _SPAN_HOURS))
         warehouse.upsert(SENDINGS, match_arrivals(concerned).where(affected))
 
     sent = first_sendings(job_logs).selectExpr(
@@ -128,19 +130,5 @@ def match_arrivals(sightings: DataFrame) -> DataFrame:
     )
 
 
-def _hour(instant: str) -> Column:
-    return F.floor(F.unix_seconds(instant) / SECONDS_PER_HOUR)
-
-
-def _hours_of(sightings: DataFrame) -> list[int]:
-    """The hours since 1970 that occur. The calendar bounds their number, whatever the row count."""
-    return [hour for (hour,) in sightings.select(_hour("seen_at")).distinct().collect() if hour is not None]
-
-
 def _around(hours: Iterable[int], reach: int) -> list[int]:
     return sorted({hour + step for hour in hours for step in range(-reach, reach + 1)})
-
-
-def _days_of(hours: Iterable[int]) -> set[date]:
-    ordinals = {EPOCH.toordinal() + hour // 24 for hour in hours}
-    return {date.fromordinal(min(max(ordinal, 1), date.max.toordinal())) for ordinal in ordinals}

@@ -17,7 +17,7 @@ from cellstrata.operators.nearest import Finder
 from cellstrata.operators.staging import stage
 from cellstrata.sources.streams import drain, state_on_disk
 from cellstrata.streaming import events
-from cellstrata.warehouse.store import Warehouse, stage_by_day
+from cellstrata.warehouse.store import Warehouse, stage_by_period
 from cellstrata.warehouse.tables import Table
 
 ALLOWED_LATENESS = timedelta(days=7)
@@ -67,7 +67,7 @@ def update_hourly(warehouse: Warehouse, messages: DataFrame) -> None:
 
     def add(seen: DataFrame, batch_id: int) -> None:
         new = _increments(seen.where("first_batch = last_batch")).withColumn("batch_id", F.lit(batch_id))
-        increments, days = stage_by_day(HOURLY_INCREMENTS, new)
+        increments, days = stage_by_period(HOURLY_INCREMENTS, new)
         if days:
             warehouse.insert_new(HOURLY_INCREMENTS, increments, days)
             warehouse.replace_days(HOURLY, _totals(warehouse.read(HOURLY_INCREMENTS, days)))
@@ -103,12 +103,12 @@ def update_tower_hourly(warehouse: Warehouse, messages: DataFrame, with_tower: F
 
     def attach(batch: DataFrame, batch_id: int) -> None:
         readings = _fingerprinted(batch).select("fingerprint", "event_time", "rsrp", "latitude", "longitude")
-        distinct, days = stage_by_day(SERVED_EVENTS, readings.distinct().withColumn("batch_id", F.lit(batch_id)))
+        distinct, days = stage_by_period(SERVED_EVENTS, readings.distinct().withColumn("batch_id", F.lit(batch_id)))
         if not days:
             return
         earlier = warehouse.read(SERVED_EVENTS, days).where(F.col("batch_id") != batch_id)
         new = stage(unseen(distinct.rows, distinct.size, earlier, SERVED_EVENTS.key))
-        increments, days = stage_by_day(TOWER_INCREMENTS, _tower_increments(with_tower(new.rows)))
+        increments, days = stage_by_period(TOWER_INCREMENTS, _tower_increments(with_tower(new.rows)))
         if days:
             warehouse.insert_new(TOWER_INCREMENTS, increments, days)
             warehouse.append(SERVED_EVENTS, new.rows)

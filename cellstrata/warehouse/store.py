@@ -35,6 +35,9 @@ _COMPLETE = "_SCHEMA"
 _DROPPED = "_DROPPED"
 _ADDED = "_ADDED-"
 
+# What one folder of a table holds: a date, or in an hourly table an hour since 1970.
+Period = date | int
+
 # For each table's home, the folder that this run has put in place there.
 _own_versions: dict[str, OwnFolder] = {}
 
@@ -69,13 +72,14 @@ class Warehouse:
             raise MissingInputError(f"Table {table} does not exist in {self.root}")
         return current
 
-    def read(self, table: Table, days: Iterable[date] | None = None) -> DataFrame:
-        """The table's rows; with ``days``, only those stored under these dates."""
+    def read(self, table: Table, periods: Iterable[Period] | None = None) -> DataFrame:
+        """The table's rows; with ``periods``, only those stored under these dates or hours."""
         table, location = self.as_stored(table), self.location(table)
         folders = [location]
-        if days is not None:
-            # Naming the folders spares listing the files of all other days.
-            folders = [f"{location}/{table.partition}={day}" for day in set(days).intersection(self.days(table))]
+        if periods is not None:
+            # Naming the folders spares listing the files of all other periods.
+            wanted = {f"{table.partition}={period}" for period in periods}
+            folders = [f"{location}/{name}" for name in filesystem.child_names(self.spark, location) if name in wanted]
         if not folders:
             return table.conform(small_frame(self.spark, [], table.ddl))
         reader = self.spark.read.schema(table.stored_ddl).option("basePath", location)
@@ -179,19 +183,19 @@ class Warehouse:
         self.catalog.follow(table, location, written.get.get("days", "").split())
         return written.get["size"]
 
-    def insert_new(self, table: Table, offered: Staged, days: Iterable[date] | None = None) -> int:
+    def insert_new(self, table: Table, offered: Staged, periods: Iterable[Period] | None = None) -> int:
         """Add the offered rows whose key the table lacks, and return their number.
 
         Stored rows never change, so repeating the call, even after half a write, doubles nothing.
-        Where the key fixes a row's day, give the rows' ``days`` and no other day is read.
+        Where the key fixes a row's folder, give the rows' ``periods`` and no other folder is read.
         """
         rows = offered.rows
         if not self.create(table):
-            rows = unseen(rows, offered.size, self.read(table, days), table.key)
+            rows = unseen(rows, offered.size, self.read(table, periods), table.key)
         return self.append(table, rows) if offered.size else 0
 
     def replace_days(self, table: Table, rows: DataFrame, days: Iterable[date] = ()) -> int:
-        """Replace the days that occur in ``rows``, empty the other ``days``, and leave the rest alone."""
+        """Replace the periods that occur in ``rows``, empty the other ``days``, and leave the rest alone."""
         table, location = self.as_stored(table), self.location(table)
         writer, written = _writer(table, rows)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(location)
@@ -203,16 +207,16 @@ class Warehouse:
         return written.get["size"]
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Update the rows whose key exists and insert the others. Only days that change are rewritten."""
+        """Update the rows whose key exists and insert the others. Only folders that change are rewritten."""
         self.create(table)
         table = self.as_stored(table)
         if table.partition is None:
             self.replace(table, _merged(table, self.read(table), rows))
             return
         with staging_scope():
-            changes, days = stage_by_day(table, rows)
-            if days:
-                merged = _merged(table, self.read(table, days), changes.rows)
+            changes, periods = stage_by_period(table, rows)
+            if periods:
+                merged = _merged(table, self.read(table, periods), changes.rows)
                 self.replace_days(replace(table, sorted_by_day=False), merged)
 
     def _home(self, table: Table) -> str:
@@ -254,18 +258,18 @@ class Warehouse:
         _own_versions[self._home(table)] = folder
 
 
-def stage_by_day(table: Table, rows: DataFrame) -> tuple[Staged, list[date]]:
-    """Stage rows that are meant for a table, and find the days of it that they touch."""
-    staged = stage(rows, days=_day_list(table.day()))
-    return staged, sorted(map(date.fromisoformat, staged.totals["days"].split()))
+def stage_by_period(table: Table, rows: DataFrame) -> tuple[Staged, list[Period]]:
+    """Stage rows that are meant for a table, and find the days or hours of it that they touch."""
+    staged = stage(rows, periods=_period_list(table.period()))
+    return staged, sorted(map(int if table.hourly else date.fromisoformat, staged.totals["periods"].split()))
 
 
 def _version_number(folder: str) -> int:
     return int(folder.rpartition("v")[2])
 
 
-def _day_list(day: Column | str) -> Column:
-    return F.concat_ws(" ", F.collect_set(day).cast("array<string>"))
+def _period_list(period: Column) -> Column:
+    return F.concat_ws(" ", F.collect_set(period).cast("array<string>"))
 
 
 def _writer(table: Table, rows: DataFrame) -> tuple[DataFrameWriter, Observation]:
@@ -274,12 +278,12 @@ def _writer(table: Table, rows: DataFrame) -> tuple[DataFrameWriter, Observation
     if table.partition is None:
         rows, written = measured(rows, **totals)
         return rows.write, written
-    rows = rows.withColumn(table.partition, table.day())
+    rows = rows.withColumn(table.partition, table.period())
     if not table.sorted_by_day:
         # Rebalancing gives each day few files, and still splits a day that is too large for one task.
         rows = rows.hint("rebalance", table.partition)
     folders = F.coalesce(F.col(table.partition).cast("string"), F.lit(NO_DAY))
-    rows, written = measured(rows, days=_day_list(folders), **totals)
+    rows, written = measured(rows, days=_period_list(folders), **totals)
     return rows.write.partitionBy(table.partition), written
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellstrata.functions.numbers import clip
-from cellstrata.functions.times import local_day, parse_day, utc_day
+from cellstrata.functions.times import SECONDS_PER_HOUR, local_day, parse_day, utc_day
 from cellstrata.sources import datasets
 from cellstrata.sources.datasets import Dataset
 
@@ -26,9 +26,9 @@ class Table:
     """A table's name and schema, and how it is stored.
 
     ``key`` identifies a row in merges. A table with ``by_day_of`` has one folder per date of that
-    column; if it is ``sorted_by_day``, its rows are written as they come. A rebuild in which one of the
-    ``never_empty`` columns is null in every row is refused. A table that ``evolves`` may have gained
-    columns, which are ``added`` as pairs of a name and a type.
+    column, or one per hour if it is ``hourly``; if it is ``sorted_by_day``, its rows are written as they
+    come. A rebuild in which one of the ``never_empty`` columns is null in every row is refused. A table
+    that ``evolves`` may have gained columns, which are ``added`` as pairs of a name and a type.
     """
 
     layer: str
@@ -36,6 +36,7 @@ class Table:
     ddl: str
     key: tuple[str, ...] = ()
     by_day_of: str | None = None
+    hourly: bool = False
     sorted_by_day: bool = False
     never_empty: tuple[str, ...] = ()
     evolves: bool = False
@@ -54,14 +55,16 @@ class Table:
 
     @property
     def partition(self) -> str | None:
-        """The partition column: ``by_day_of`` itself if it is a date, else an added ``day``."""
+        """The partition column: ``by_day_of`` itself if it is a date, else an added ``day`` or ``hour``."""
         if self.by_day_of is None:
             return None
+        if self.hourly:
+            return "hour"
         return self.by_day_of if self.types[self.by_day_of] == "date" else "day"
 
     @property
     def stored_ddl(self) -> str:
-        types = self.types | ({self.partition: "date"} if self.partition else {})
+        types = self.types | ({self.partition: "bigint" if self.hourly else "date"} if self.partition else {})
         return ", ".join(f"{backquoted(name)} {kind}" for name, kind in types.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -70,6 +73,10 @@ class Table:
         values = {name: "NULL" if name in absent else backquoted(name) for name in self.types}
         return rows.selectExpr(*(f"CAST({values[n]} AS {kind}) AS {backquoted(n)}" for n, kind in self.types.items()))
 
+    def period(self) -> Column:
+        """What names a row's folder: its :meth:`day`, or in an hourly table its hour since 1970."""
+        return F.floor(F.unix_seconds(self.by_day_of) / SECONDS_PER_HOUR) if self.hourly else self.day()
+
     def day(self) -> Column:
         """The date under which a row is stored. An instant outside the years 1 to 9999 goes to the nearest one."""
         kind = self.types[self.by_day_of]

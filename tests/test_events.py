@@ -255,3 +255,27 @@ def test_a_sending_is_lost_until_its_message_arrives(spark, warehouse, topic, tm
     assert records(warehouse.read(delivery.SENDINGS), "event_id", "arrivals", "first_received_at", "lost") == [
         ("a", 2, utc("2026-02-02 00:30"), False), ("b", 1, utc("2026-02-01 23:29"), False),
     ]
+
+
+def test_matching_sendings_leaves_distant_hours_of_the_day_alone(spark, warehouse, topic, tmp_path, monkeypatch):
+    job_logs = Feed(spark, tmp_path / "logs", "logged_at timestamp, module_name string, log_text string")
+
+    def send_and_receive(event_id, at):
+        sent = utc(at), delivery.SENDER_MODULE, f"event_sent event_id={event_id} dup=False"
+        delivery.update_sendings(warehouse, job_logs.add(sent), topic.send(payload(event_id), at=at))
+
+    def files():
+        return {name for table in (delivery.SIGHTINGS, delivery.SENDINGS) for name in read(table).inputFiles()}
+
+    def reading(*arguments):
+        rows = read(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    read, opened = warehouse.read, set()
+    send_and_receive("a", "2026-02-01 08:30")
+    morning = files()
+    monkeypatch.setattr(warehouse, "read", reading)
+    send_and_receive("b", "2026-02-01 15:30")
+    assert opened and opened.isdisjoint(morning) and morning < files()
+    assert records(read(delivery.SENDINGS), "event_id", "lost") == [("a", False), ("b", False)]
