@@ -19,9 +19,6 @@ from cellstrata.llm.batches import list_array, map_pieces
 from cellstrata.llm.bpe import NO_TOKEN, Merges
 from cellstrata.llm.spelling import Speller
 
-# Larger pieces than usual, as the share of distinct stretches falls with their size.
-_PIECE_SIZE = 1 << 21
-
 
 def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     """Replace ``text`` by ``token_ids``, without adding special tokens, truncating or padding.
@@ -30,7 +27,7 @@ def encode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     already called ``token_ids``.
     """
     codec = Codec(tokenizer_file)
-    return map_pieces(rows, ["text"], lambda texts: [codec.encode(texts)], "token_ids array<int>", _PIECE_SIZE)
+    return map_pieces(rows, ["text"], lambda texts: [codec.encode(texts)], "token_ids array<int>")
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -51,7 +48,7 @@ def round_trip(rows: DataFrame, tokenizer_file: str) -> DataFrame:
         lists = codec.encode(texts)
         return [lists, codec.decode(lists)]
 
-    return map_pieces(rows, ["text"], both, "token_ids array<int>, decoded string", _PIECE_SIZE)
+    return map_pieces(rows, ["text"], both, "token_ids array<int>, decoded string")
 
 
 class Codec:
