@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstrata.llm.batches import map_pieces
+from cellstrata.llm.batches import list_array, map_pieces
 from cellstrata.llm.hashing import ngram_hashes, token_hashes
 from cellstrata.llm.license_model import LicenseModel, fit_model
 from cellstrata.llm.license_texts import NONE, UNKNOWN, labelled_paragraphs, templates
 
 _FINDING = "struct<paragraph: int, family: string, predicted: string, probability: double, template_share: double>"
+# A wrapped text has lines between these sizes. Shorter ones hold a comment sign at most.
+_BLANK_BYTES, _WRAPPED_BYTES = 3, 120
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,13 @@ class Confirmation:
     templates: Mapping[str, Sequence[str]] = field(default_factory=templates)
 
 
+class _Verdict(NamedTuple):
+    family: str
+    predicted: str
+    probability: float
+    template_share: float
+
+
 def train_model(labelled: DataFrame, max_examples: int = 50_000) -> LicenseModel:
     """Fit a model to at most ``max_examples`` rows of ``family`` and ``text``, chosen by their hash."""
     complete = labelled.select("family", "text").dropna()
@@ -46,7 +56,8 @@ def scan_licenses(
     """Replace ``text`` by its ``findings``: the paragraphs, numbered from 0, that are more likely a notice than not.
 
     A finding has the ``predicted`` class with its ``probability``, the best ``template_share``, and the ``family``:
-    the prediction if it is confirmed, or else ``unknown``. The default model is trained on
+    the prediction if it is confirmed, or else ``unknown``. Runs of short lines are also judged as a whole, so that
+    a notice that is wrapped over several lines gives one finding. The default model is trained on
     :func:`labelled_paragraphs`. Null and empty texts have no findings. Every row stands alone and keeps its other
     columns, but for any called ``findings``. Nothing is shuffled.
     """
@@ -54,28 +65,56 @@ def scan_licenses(
     wordings = {family: _word_pairs(pa.array(texts, pa.string())) for family, texts in confirmation.templates.items()}
     ordinary = model.classes.index(NONE)
 
-    def judge(number: int, probabilities: np.ndarray, pairs: set[int]) -> tuple:
+    def judge(probabilities: np.ndarray, pairs: set[int]) -> _Verdict:
         best = max((index for index in range(len(probabilities)) if index != ordinary), key=probabilities.item)
         predicted, probability = model.classes[best], probabilities.item(best)
         share = max((len(pairs & known) / len(known) for known in wordings.get(predicted, ()) if known), default=0.0)
         confirmed = probability >= confirmation.min_probability and share >= confirmation.min_template_share
-        return number, predicted if confirmed else UNKNOWN, predicted, probability, share
+        return _Verdict(predicted if confirmed else UNKNOWN, predicted, probability, share)
 
-    def scan(texts: pa.Array) -> list:
-        split = pc.split_pattern(texts.fill_null(""), separator)
-        paragraphs, firsts = split.flatten(), split.offsets.to_numpy()
+    def notices_among(paragraphs: pa.Array) -> dict[int, _Verdict]:
         probabilities = model.probabilities(paragraphs)
         notices = np.flatnonzero(probabilities[ordinary] < 0.5)
+        worded = zip(notices.tolist(), _word_pairs(paragraphs.take(notices)), strict=True)
+        return {index: judge(probabilities[:, index], pairs) for index, pairs in worded if pairs}
+
+    def scan(texts: pa.Array) -> list:
+        split = pc.split_pattern(texts.cast(pa.binary()).fill_null(b""), separator)
+        paragraphs, owners = split.flatten(), pc.list_parent_indices(split).to_numpy()
+        verdicts = notices_among(paragraphs)
+        starts, ends, unwrapped = _wrapped_passages(paragraphs, owners)
+        for place, verdict in notices_among(unwrapped).items():
+            _merge(verdicts, range(starts[place], ends[place]), verdict)
         findings: list[list[tuple]] = [[] for _ in range(len(texts))]
-        for index, pairs in zip(notices, _word_pairs(paragraphs.take(notices)), strict=True):
-            if pairs:
-                owner = firsts.searchsorted(index, side="right") - 1
-                findings[owner].append(judge(int(index - firsts[owner]), probabilities[:, index], pairs))
+        firsts = split.offsets.to_pylist()
+        for index, verdict in sorted(verdicts.items()):
+            findings[owners[index]].append((index - firsts[owners[index]], *verdict))
         return [findings]
 
     return map_pieces(docs, ["text"], scan, f"findings array<{_FINDING}>")
 
 
+def _wrapped_passages(lines: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The start, exclusive end and joined text of each run of two or more short, filled lines of one text."""
+    sizes = pc.binary_length(lines).to_numpy()
+    is_short = (sizes > _BLANK_BYTES) & (sizes <= _WRAPPED_BYTES)
+    follows = np.zeros(len(lines) + 1, bool)
+    follows[1:-1] = is_short[1:] & is_short[:-1] & (owners[1:] == owners[:-1])
+    starts, ends = np.flatnonzero(follows[1:] > follows[:-1]), np.flatnonzero(follows[1:] < follows[:-1]) + 1
+    return starts, ends, pc.binary_join(list_array(lines.filter(follows[1:] | follows[:-1]), ends - starts), b" ")
+
+
+def _merge(verdicts: dict[int, _Verdict], passage: range, whole: _Verdict) -> None:
+    """Let a confirmed passage stand for its lines, unless one of them matches as well alone. Other families stay."""
+    confirmed = {line: verdicts[line] for line in passage if line in verdicts and verdicts[line].family != UNKNOWN}
+    if whole.family == UNKNOWN or any(it.template_share >= whole.template_share for it in confirmed.values()):
+        return
+    if covered := [line for line in passage if confirmed.get(line, whole).family == whole.family]:
+        for line in covered:
+            verdicts.pop(line, None)
+        verdicts[covered[0]] = whole
+
+
 def _word_pairs(texts: pa.Array) -> list[set[int]]:
     hashes, owners = ngram_hashes(token_hashes(texts), 2, keep_short=True)
     ends = owners.searchsorted(np.arange(len(texts)), side="right")

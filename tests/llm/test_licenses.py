@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from cellstrata.llm.license_model import fit_model
-from cellstrata.llm.license_texts import labelled_paragraphs
+from cellstrata.llm.license_texts import labelled_paragraphs, templates
 from cellstrata.llm.licenses import Confirmation, scan_licenses, train_model
 from cellstrata.llm.queries import license_scan
 from cellstrata.operators.staging import small_frame
@@ -77,3 +79,10 @@ def test_the_query_finds_the_notices_of_the_sample_and_nothing_else(spark, sampl
     docs = pq.read_table(f"{sample_dir('sf0.1')}/documents.parquet").to_pylist()
     expected = [(doc["doc_id"], ",".join(name for name, mark in marks.items() if mark in doc["text"])) for doc in docs]
     assert records(license_scan(spark, sample_dir("sf0.1")), "doc_id", "licenses") == sorted(expected)
+
+
+def test_a_notice_that_is_wrapped_over_lines_is_one_finding(spark):
+    longest = {family: max(texts, key=len) for family, texts in templates().items()}
+    rows = [(family, textwrap.indent(textwrap.fill(text, 60), "# ")) for family, text in longest.items()]
+    scanned = scan_licenses(small_frame(spark, rows, "wanted string, text string"))
+    assert {row.wanted: [it.family for it in row.findings] for row in scanned.collect()} == {it: [it] for it in longest}
