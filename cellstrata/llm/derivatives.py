@@ -6,6 +6,7 @@ source, and its date is the source's, so a rerun or a retried task writes the sa
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
 import uuid
@@ -31,6 +32,9 @@ _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})(?:[ \t;][^\n]*)?\r?\n")
 # As in browsers, a page must declare its encoding within so many bytes.
 _DECLARATION_BYTES = 1024
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
+# Encodings that sites declare, and the wider ones that they mean (WHATWG Encoding Standard).
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "shift_jis": "cp932", "euc_kr": "cp949"}
 
 
 class Derivative(NamedTuple):
@@ -167,8 +171,19 @@ def _read_text(body: bytes, content_type: str) -> tuple[str | None, dict | None]
 
 
 def _decoded(body: bytes, content_type: str) -> str:
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(body, 0, _DECLARATION_BYTES)
     try:
-        return body.decode(declared[1].decode() if declared else "utf-8", errors="replace")
+        return body.decode(_encoding(body, content_type), errors="replace")
     except (LookupError, UnicodeError):
         return body.decode(errors="replace")
+
+
+def _encoding(body: bytes, content_type: str) -> str:
+    """As in browsers, a byte order mark decides first, then the HTTP header, then the page itself."""
+    for mark, encoding in _BYTE_ORDER_MARKS.items():
+        if body.startswith(mark):
+            return encoding
+    in_header = _CHARSET.search(content_type.encode())
+    declared = in_header or _CHARSET.search(body, 0, _DECLARATION_BYTES)
+    name = codecs.lookup(declared[1].decode()).name if declared else "utf-8"
+    # A declaration that could be read as ASCII cannot be written in a wide encoding.
+    return "utf-8" if not in_header and name.startswith("utf-") else _SUPERSETS.get(name, name)

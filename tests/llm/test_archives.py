@@ -104,3 +104,20 @@ def test_odd_rows(spark):
         *[(None, None, "unreadable record")] * 3,
     ]
     assert build_derivatives(given.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("header", "declaration", "encoding"),
+    [
+        ("; charset=ISO-8859-1", "", "cp1252"),
+        ("; charset=ISO-8859-1", "", "utf-8-sig"),
+        ("; charset=utf-16le", "", "utf-16-le"),
+        ("", "", "utf-16"),
+        ("", '<meta charset="utf-16">', "utf-8"),
+    ],
+)
+def test_pages_are_decoded_as_a_browser_would(header, declaration, encoding):
+    head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html{header}\r\n\r\n".encode()
+    fields = [("WARC-Type", "response"), ("WARC-Record-ID", "<urn:test:1>")]
+    _, conversion = derive(format_record(fields, head + f"{declaration}<p>“café” 5 €".encode(encoding)), 1_000)
+    assert parse_message(conversion.record).body.decode() == "“café” 5 €"
