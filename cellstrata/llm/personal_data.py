@@ -73,18 +73,14 @@ def has_match(text: Column, detectors: Sequence[Detector]) -> Column:
     return reduce(or_, (text.contains(detector.sign) & text.rlike(detector.pattern) for detector in detectors))
 
 
-def find_mentions(texts: DataFrame, detectors: Sequence[Detector], reach: int = 0) -> DataFrame:
+def find_mentions(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     """The valid matches in ``text``, of rows that have a unique ``row``.
 
-    Each has its detector's ``rank`` and ``kind``, its ``value``, ``start`` and exclusive ``end`` in code points,
-    and a ``context``: the whole words within ``reach`` on either side, up to the pattern's adjacent matches.
+    Each has its detector's ``rank`` and ``kind``, its ``value``, ``start`` and exclusive ``end`` in code points.
     """
 
     def described(rank: int, detector: Detector) -> Column:
         def describe(gaps: Column, value: Column, index: Column) -> Column:
-            before = F.right(F.concat(F.lit(" "), gaps[index]), F.lit(reach + 1))
-            after = F.left(F.concat(gaps[index + 1], F.lit(" ")), F.lit(reach + 1))
-            whole_words = F.regexp_replace(before, f"^{LETTER}+", ""), F.regexp_replace(after, rf"{LETTER}+\z", "")
             return F.struct(
                 F.lit(rank).alias("rank"),
                 F.lit(detector.kind).alias("kind"),
@@ -92,7 +88,6 @@ def find_mentions(texts: DataFrame, detectors: Sequence[Detector], reach: int =
                 value.alias("value"),
                 detector.is_valid(value).alias("valid"),
                 (F.length(gaps[index]) + F.length(value)).alias("advance"),
-                (F.concat_ws(" ", *whole_words) if reach else F.lit("")).alias("context"),
             )
 
         values = F.regexp_extract_all("text", F.lit(detector.pattern), 0)
@@ -102,4 +97,4 @@ def find_mentions(texts: DataFrame, detectors: Sequence[Detector], reach: int =
     matches = texts.select("row", F.inline(F.concat(*(described(*ranked) for ranked in enumerate(detectors)))))
     end = F.sum("advance").over(Window.partitionBy("row", "rank").orderBy("index"))
     placed = matches.withColumn("end", end).where("valid")
-    return placed.selectExpr("row", "rank", "kind", "value", "end - length(value) AS start", "end", "context")
+    return placed.selectExpr("row", "rank", "kind", "value", "end - length(value) AS start", "end")

@@ -1,6 +1,6 @@
 """Hiding personal data, and the words that would give it away.
 
-Masking an address is of little use if a word beside it occurs only ever with that address. How much a term
+Masking an address is of little use if a word of its text occurs only ever with that address. How much a term
 t tells about a protected entity c is their pointwise mutual information, log p(c, t) / (p(c) p(t)), with
 the probabilities counted over all documents. Divided by the entity's own information content, -log p(c),
 this is the term's disclosure: 0 if they are independent and 1 if the term implies the entity (Sánchez and
@@ -39,16 +39,15 @@ def initial_letters(term: Column) -> Column:
 class Policy:
     """What is protected, and when a term gives it away.
 
-    A term is a run of letters, in lower case. It co-occurs with an entity in a document if it stands within
-    ``reach`` code points of a mention. It is hidden if its disclosure is over ``max_disclosure`` and the two
-    co-occur in at least ``min_texts`` different texts. By default one is enough, since whoever can search the
-    corpus for a word that occurs once finds the entity beside it. More hide only recurring associations.
+    A term is a run of letters, in lower case. It co-occurs with an entity in each document that holds both,
+    however far apart. It is hidden if its disclosure is over ``max_disclosure`` and the two co-occur in at
+    least ``min_texts`` different texts. By default one is enough, since whoever can search the corpus for a
+    word that occurs once finds the entity with it. More hide only recurring associations.
     """
 
     detectors: Sequence[Detector] = PERSONAL_DATA
     max_disclosure: float = 0.9
     min_texts: int = 1
-    reach: int = 120
     generalise: Callable[[Column], Column] = initial_letters
 
 
@@ -63,10 +62,10 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     is_suspect = has_match(F.col("text"), policy.detectors)
     row = F.struct(F.monotonically_increasing_id().alias("number"), F.xxhash64("text").alias("text"))
     suspects = stage(texts.where(is_suspect).withColumn("row", row)).rows
-    mentions = stage(find_mentions(suspects, policy.detectors, policy.reach)).rows
+    mentions = stage(find_mentions(suspects, policy.detectors)).rows
 
     masks = mentions.withColumn("replacement", F.concat(F.lit("["), F.upper("kind"), F.lit("]")))
-    terms = _term_spans(suspects, _disclosing_terms(mentions, texts, policy))
+    terms = _term_spans(suspects, _disclosing_terms(mentions, suspects, texts, policy))
     hidden = masks.unionByName(terms.withColumn("rank", F.lit(len(policy.detectors))))
     edited = suspects.join(_edits(hidden), "row", "left")
     spans = F.expr("transform(sort_array(edits.span), it -> (it.kind, it.start, it.end))")
@@ -79,45 +78,66 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM.pattern), 0))
 
 
-def _disclosing_terms(mentions: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``term`` that gives away a nearby entity of its ``row``, with its ``replacement``."""
-    entities = mentions.select("row", F.xxhash64("kind", F.lower("value")).alias("entity"), "context")
-    near = entities.select("row", "entity", F.explode(_terms("context")).alias("term"))
-    both_forms = F.array(F.xxhash64("term"), F.xxhash64(policy.generalise(F.col("term"))))
-    forms = near.select("*", F.posexplode(both_forms).alias("level", "form"))
+def _disclosing_terms(mentions: DataFrame, suspects: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that gives away an entity of its ``row``, with its ``replacement``."""
+    entities = _entities(mentions, policy).withColumn("information", F.log(texts.count() / F.col("with_entity")))
+    pairs = _rare_forms(entities, suspects, texts, policy).join(entities, "row")
 
-    risky = _risky_pairs(forms, entities, texts, policy)
-    exposed = lookup(forms, risky.rows, ["entity", "form"], risky.size).groupBy("row", "term")
+    risky = _risky_pairs(pairs, policy)
+    exposed = lookup(pairs, risky.rows, ["entity", "form"], risky.size).groupBy("row", "term")
     levels = exposed.agg(F.min("level").alias("lowest"), F.max("level").alias("highest")).where("lowest = 0")
     replacement = or_empty(F.when(F.col("highest") == 0, policy.generalise(F.col("term"))))
     return stage(levels.select("row", "term", replacement.alias("replacement"))).rows
 
 
-def _risky_pairs(forms: DataFrame, entities: DataFrame, texts: DataFrame, policy: Policy) -> Staged:
-    """The pairs of an ``entity`` and a ``form``, a term or a generalisation, that discloses too much of it."""
-    together = forms.select("entity", "form", "row").distinct().groupBy("entity", "form")
-    counted = together.agg(F.count("*").alias("both"), F.count_distinct("row.text").alias("texts"))
-    pairs = stage(counted.where(F.col("texts") >= policy.min_texts)).rows
+def _entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` of a ``row``, and the number of documents ``with_entity``.
+
+    Entities of exactly the same documents score alike with every term, so one stands for them all. A long
+    list of names and addresses then does not pair each of its names with each of its addresses.
+    """
+    held = stage(mentions.select("row", F.xxhash64("kind", F.lower("value")).alias("entity")).distinct()).rows
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "row")) for half in ("high", "low")))
+    counted = held.groupBy("entity").agg(F.count("*").alias("with_entity"), digest.alias("documents"))
+    alike = counted.where(F.col("with_entity") >= policy.min_texts).groupBy("with_entity", "documents")
+    chosen = stage(alike.agg(F.min("entity").alias("entity")).drop("documents"))
+    return stage(lookup(held, chosen.rows, ["entity"], chosen.size)).rows
+
+
+def _rare_forms(entities: DataFrame, suspects: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``form`` of a ``row``, a ``term`` (``level`` 0) or its generalisation (1), that could disclose too much.
+
+    A form shares no more documents with an entity than the entity has. So it is harmless, wherever it occurs,
+    if the number of documents ``with_form`` is over a ceiling that follows from the entity's number alone.
+    """
 
     def forms_of(terms: Column) -> Column:
         general = F.transform(terms, lambda term: F.xxhash64(policy.generalise(term)))
         return F.array_union(F.transform(terms, lambda term: F.xxhash64(term)), general)
 
-    in_documents = {
-        "entity": entities.select("entity", "row").distinct(),
-        "form": texts.select(F.explode(bind(_terms("text"), forms_of)).alias("form")),
-    }
-    scored = pairs
-    for key, occurrences in in_documents.items():
-        counts = frequencies(occurrences, pairs, key)
-        scored = lookup(scored, counts.rows.withColumnRenamed("count", f"with_{key}"), [key], counts.size)
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("both") / F.col("with_form"))
-    return stage(scored.where(mutual > policy.max_disclosure * information).select("entity", "form"))
+    ceiling = F.ceil(F.col("with_entity") * F.exp((1 - policy.max_disclosure) * F.col("information")))
+    ceilings = entities.groupBy("row").agg(F.max(ceiling).alias("ceiling"))
+    terms = suspects.join(ceilings, "row").select("row", "ceiling", F.explode(_terms("text")).alias("term"))
+    both_forms = F.array(F.xxhash64("term"), F.xxhash64(policy.generalise(F.col("term"))))
+    forms = stage(terms.select("*", F.posexplode(both_forms).alias("level", "form"))).rows
+
+    counts = frequencies(texts.select(F.explode(bind(_terms("text"), forms_of)).alias("form")), forms, "form")
+    counted = lookup(forms, counts.rows.withColumnRenamed("count", "with_form"), ["form"], counts.size)
+    return stage(counted.where(F.col("with_form").between(policy.min_texts, F.col("ceiling"))).drop("ceiling")).rows
+
+
+def _risky_pairs(pairs: DataFrame, policy: Policy) -> Staged:
+    """The pairs of an ``entity`` and a ``form`` that discloses too much of it."""
+    pair = ["entity", "form", "information", "with_form"]
+    together = pairs.select(*pair, "row").distinct().groupBy(*pair)
+    counted = together.agg(F.count("*").alias("both"), F.count_distinct("row.text").alias("texts"))
+    mutual = F.col("information") + F.log(F.col("both") / F.col("with_form"))
+    is_risky = (F.col("texts") >= policy.min_texts) & (mutual > policy.max_disclosure * F.col("information"))
+    return stage(counted.where(is_risky).select("entity", "form"))
 
 
 def _term_spans(suspects: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """Every occurrence of the terms in their documents, however far from the mention.
+    """Every occurrence of the terms in their documents.
 
     Words are placed where their text lies. Only those that pass a 64-bit sieve of its terms travel to the join.
     """

@@ -44,15 +44,14 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def term_spans(texts: list[str], policy: Policy) -> list[list[tuple[str, int, int]]]:
-    """For texts that have at most one match of each pattern."""
+    """For texts whose mentions hold no letters. Every term is paired with every entity of its text."""
     with_term = Counter(term for text in texts for term in set(WORD.findall(text.lower())))
     with_entity, together = Counter(), defaultdict(list)
     for number, text in enumerate(texts):
-        for _, start, end in base_spans(text):
-            with_entity[text[start:end]] += 1
-            in_reach = (m for m in WORD.finditer(text) if max(start - m.start(), m.end() - end) <= policy.reach)
-            for term in {m[0].lower() for m in in_reach if m.end() <= start or m.start() >= end}:
-                together[text[start:end], term].append(number)
+        for entity in {text[start:end] for _, start, end in base_spans(text)}:
+            with_entity[entity] += 1
+            for term in set(WORD.findall(text.lower())):
+                together[entity, term].append(number)
     hidden = defaultdict(set)
     for (entity, term), numbers in together.items():
         information = math.log(len(texts) / with_entity[entity])
@@ -80,7 +79,7 @@ def test_the_base_spans_are_those_of_the_plain_patterns(spark, without_python):
     assert spans_of(sanitise(documents(spark, enumerate(texts)), NO_TERMS)) == [base_spans(text) for text in texts]
 
 
-@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.4, min_texts=2, reach=25)])
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.4, min_texts=2)])
 def test_the_hidden_terms_are_those_of_counting_by_hand(spark, request, policy):
     if policy.min_texts > 1:
         request.getfixturevalue("as_if_large")
@@ -94,6 +93,30 @@ def test_the_hidden_terms_are_those_of_counting_by_hand(spark, request, policy):
     assert spans_of(sanitise(documents(spark, enumerate(texts)), policy)) == expected
 
 
+def test_a_name_is_hidden_however_far_it_stands_from_the_address(spark):
+    # The names and addresses are made up for this test.
+    body = "the lantern is by the door " * 40
+    letters = [
+        ("Quill", body, "aq@example.org"), ("Quill", body * 2, "aq@example.org"),
+        ("Zyx", "", "bz@example.org"), ("Zyx", body, "bz@example.org"), ("Zyx", body * 2, "bz@example.org"),
+    ]
+    others = [f"{body}example org"] * 50
+    texts = [f"{name}: {between}{address}" for name, between, address in letters] + ["Wren 999.0.0.1 10.0.0.1"]
+    expected = [f": {between}[EMAIL]" for _, between, _ in letters] + [" 999.0.0.1 [IP]"]
+    found = records(sanitise(documents(spark, enumerate(texts + others))), "doc_id", "text")
+    assert found == list(enumerate(expected + others))
+
+
+def test_entities_of_different_frequency_in_one_text_lose_no_term(spark):
+    # The addresses are made up for this test. Two of them always occur together.
+    random, policy = Random(3), Policy(max_disclosure=0.7)
+    shares = {"orchid 10.0.0.1": 0.4, "10.0.0.2 lantern": 0.1, "moss 10.0.0.3 or 10.0.0.4": 0.2, "orchid moss": 0.05}
+    groups = [[group for group, share in shares.items() if random.random() < share] for _ in range(150)]
+    texts = [", ".join([prose(n, 40), *held, f"10.0.1.{n % 90}"]) for n, held in enumerate(groups)]
+    expected = [base_spans(text) + found for text, found in zip(texts, term_spans(texts, policy), strict=True)]
+    assert spans_of(sanitise(documents(spark, enumerate(texts)), policy)) == expected
+
+
 def test_a_term_is_generalised_if_that_is_safe_and_removed_otherwise(spark):
     others = [(n, "the lantern is by the door of a ward") for n in range(3, 60)]
     rows = [(1, "Zyx is by the lanyard of Ada Quill, the Zyx"), (2, "the ward of ada@example.org"), *others]
