@@ -1,4 +1,4 @@
-"""Removing the lines that repeat an earlier line of the corpus, exactly or within a few edits.
+"""Removing the lines that repeat an earlier line of the corpus, exactly or but for a small share of edits.
 
 Equal lines are reduced to one first. Each distinct line is then cut into ``max_edits + 1`` segments, of
 which a similar line must contain one unchanged near the same place. So a line probes the segment index
@@ -10,11 +10,15 @@ are divided by a second pigeonhole: an edit touches at most two of ``2 * max_edi
 alphabet, so similar lines spell the same in at least one part. And as one earlier match is enough for a line,
 a large crowd is searched in growing samples of it, each only by the lines that are still without a match.
 
-Everything runs in Spark's own expressions. The joins carry hashes; only candidates' texts are fetched.
+Long lines allow more than ``max_edits``. Those that are still without a match probe a second index (see
+``long_lines``). Their band can outgrow a machine word, so Spark's banded ``levenshtein`` verifies them.
+
+Everything runs in Spark's own expressions. The joins that find candidates carry hashes, not texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cellstrata.llm.columns import doc_key
 from cellstrata.llm.edit_distance import banded_distance
+from cellstrata.llm.long_lines import FixedSegments
 from cellstrata.operators.evaluation import bind
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import broadcast_if_small, lookup, salted_join
@@ -35,7 +40,10 @@ _SAMPLE_GROWTH = 16
 
 @dataclass(frozen=True)
 class LineMatching:
-    """Lines match if they are equal, or have ``min_length`` code points and differ by ``max_edits`` at most.
+    """Lines match if they are equal, or have ``min_length`` code points and differ by few enough edits.
+
+    That is ``max_edits``, or one per ``length_per_edit`` code points of the shorter line if that is more. With
+    ``None``, ``max_edits`` holds for every length, which is far cheaper but misses most edited paragraphs.
 
     Shorter lines must be equal because a few edits turn them into anything. A segment of more than
     ``crowd`` lines is divided further; that value affects the speed, never the result.
@@ -44,10 +52,13 @@ class LineMatching:
     max_edits: int = 2
     min_length: int = 20
     crowd: int = 8
+    length_per_edit: int | None = 20
 
     def __post_init__(self) -> None:
         if self.min_length <= self.max_edits:
             raise ValueError("min_length must exceed max_edits, so that no segment is empty")
+        if self.length_per_edit is not None and self.length_per_edit < 2:
+            raise ValueError("length_per_edit must be at least 2, so that no segment is empty")
 
 
 def dedupe_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -94,11 +105,17 @@ def _removals(texts: DataFrame, matching: LineMatching) -> DataFrame:
         F.length("line").alias("length"),
     )
     distinct = occurrences.withColumn("keys", _probe_keys(matching)).groupBy(*_DIGEST).agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("keys").alias("keys")
+        F.min("place").alias("first"),
+        F.count("*").alias("copies"),
+        F.first("length").alias("length"),
+        F.first("keys").alias("keys"),
     )
     lines = stage(distinct.withColumn("id", F.monotonically_increasing_id())).rows
 
-    similar = broadcast_if_small(_later_of_similar(lines, texts, matching)).withColumn("similar", F.lit(True))
+    later = _later_of_similar(lines, texts, matching)
+    if matching.length_per_edit is not None:
+        later = _with_later_of_long(later, lines, texts, matching)
+    similar = broadcast_if_small(later).withColumn("similar", F.lit(True))
     affected = lines.join(similar, "id", "left").where("copies > 1 OR similar")
     affected = stage(affected.select(*_DIGEST, "first", "similar"))
     placed = lookup(occurrences.select(*_DIGEST, "place"), affected.rows, _DIGEST, affected.size)
@@ -127,7 +144,7 @@ def _probe_keys(matching: LineMatching) -> Column:
 
 
 def _later_of_similar(lines: DataFrame, texts: DataFrame, matching: LineMatching) -> Staged:
-    """The ``id`` of each distinct line that is similar to one which appeared before it."""
+    """The ``id`` of each distinct line that is within ``max_edits`` of one which appeared before it."""
     segments = matching.max_edits + 1
     index = lines.select(F.col("id").alias("other"), F.explode(F.slice("keys", 1, segments)).alias("key"))
     probes = lines.select("id", F.explode("keys").alias("key"))
@@ -142,20 +159,69 @@ def _later_of_similar(lines: DataFrame, texts: DataFrame, matching: LineMatching
     fetched = _fetch_lines(lines.join(broadcast_if_small(wanted), "id", "left_semi"), texts)
     members = _divided(met.where("other IS NULL"), fetched, matching.max_edits)
 
-    one_in = 1
-    while (crowds.totals["largest"] or 0) > one_in * matching.crowd * _SAMPLE_GROWTH:
-        one_in *= _SAMPLE_GROWTH
     matched, asking = [], members
-    while one_in:
+    for one_in in _samples(crowds, matching):
         candidates = _crowd_candidates(asking, members.where(F.xxhash64("id") % one_in == 0), matching.max_edits)
         if one_in == 1:
             candidates = candidates.union(met.select("id", "other").dropna())
         matched.append(_verified(candidates, fetched, matching.max_edits))
         asking = asking.join(broadcast_if_small(matched[-1]), "id", "left_anti")
-        one_in //= _SAMPLE_GROWTH
     return stage(union_all(found.rows for found in matched).distinct()) if len(matched) > 1 else matched[0]
 
 
+def _with_later_of_long(later: Staged, lines: DataFrame, texts: DataFrame, matching: LineMatching) -> Staged:
+    """``later``, and the ``id`` of each long line that is within its share of edits of an earlier one."""
+    segments = FixedSegments(matching.length_per_edit, matching.max_edits + 1)
+    long = lines.where(F.col("length") >= max(segments.shortest, matching.min_length)).select("id", "first")
+    if long.isEmpty():
+        return later
+    fetched = _fetch_lines(long, texts)
+    index = segments.index(fetched)
+    probes = segments.probes(fetched.join(broadcast_if_small(later), "id", "left_anti"))
+    crowds = stage(index.groupBy("key").count().where(F.col("count") > matching.crowd), largest=F.max("count"))
+
+    counted = lookup(index, crowds.rows, ["key"], crowds.size, "left")
+    sparse = counted.where("count IS NULL").selectExpr("key", "(id, length, start AS low, start AS high) AS it")
+    entries = sparse.unionByName(crowds.rows.select("key"), allowMissingColumns=True)
+    # Spark takes the probes for as small as the lines that they come from, and would broadcast them.
+    joined = probes.hint("merge").join(entries, "key")
+    joined = joined.selectExpr("*", "start AS low", "start AS high", "it.id AS other")
+    possible = joined.where(F.isnull("other") | (F.expr("other != id") & segments.could_match()))
+    met = stage(possible.select("id", "length", "start", "key", "other")).rows
+
+    def once_per_line(pieces: DataFrame) -> DataFrame:
+        grouped = pieces.join(long, "id").groupBy("id", "first", "length", "key")
+        return stage(grouped.agg(F.min("start").alias("low"), F.max("start").alias("high"))).rows
+
+    asking, members = once_per_line(met.where("other IS NULL")), once_per_line(counted.where("count IS NOT NULL"))
+    for one_in in _samples(crowds, matching):
+        sample = members.where(F.xxhash64("id") % one_in == 0).selectExpr("key", "(id, first, length, low, high) AS it")
+        paired = salted_join(asking.join(broadcast_if_small(later), "id", "left_anti"), sample, ["key"])
+        pairs = paired.where(F.expr("it.first < first") & segments.could_match()).selectExpr("id", "it.id AS other")
+        if one_in == 1:
+            pairs = pairs.union(met.select("id", "other").dropna())
+        later = stage(later.rows.union(_within_share(pairs, fetched, matching.length_per_edit)).distinct())
+    return later
+
+
+def _samples(crowds: Staged, matching: LineMatching) -> Iterator[int]:
+    """One in how many members of a crowd each search takes. The last takes them all."""
+    one_in = 1
+    while (crowds.totals["largest"] or 0) > one_in * matching.crowd * _SAMPLE_GROWTH:
+        one_in *= _SAMPLE_GROWTH
+    while one_in:
+        yield one_in
+        one_in //= _SAMPLE_GROWTH
+
+
+def _within_share(candidates: DataFrame, fetched: DataFrame, length_per_edit: int) -> DataFrame:
+    """Each ``id`` whose ``other`` line is earlier, and within one edit per ``length_per_edit`` of the shorter."""
+    others = fetched.selectExpr("id AS other", "first AS other_first", "line AS other_line")
+    pairs = stage(candidates.distinct()).rows.join(others, "other").join(fetched, "id")
+    edits = f"int(least(length(line), length(other_line)) div {length_per_edit})"
+    return pairs.where(f"if(other_first < first, levenshtein(line, other_line, {edits}), -1) >= 0").select("id")
+
+
 def _verified(candidates: DataFrame, fetched: DataFrame, max_edits: int) -> Staged:
     """The ``id`` of the later line of each pair ``id``, ``other`` that is within ``max_edits``."""
     pairs = stage(candidates.selectExpr("least(id, other) AS id", "greatest(id, other) AS other").distinct()).rows

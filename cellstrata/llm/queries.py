@@ -58,7 +58,7 @@ def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier line within two edits."""
+    """Each document without the lines that repeat an earlier line within two edits, or 5% if that is more."""
     return dedupe_lines(read_table(spark, source_dir, "documents"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from itertools import product
 from random import Random
 
 import pytest
@@ -34,8 +35,9 @@ def mutated(random: Random, text: str, edits: int, alphabet: str = "ab é😀")
 
 def brute_force(rows: list[tuple[int, str]], matching: LineMatching) -> list[tuple]:
     def similar(a: str, b: str) -> bool:
-        in_reach = min(len(a), len(b)) >= matching.min_length and abs(len(a) - len(b)) <= matching.max_edits
-        return in_reach and levenshtein(a, b) <= matching.max_edits
+        shorter = min(len(a), len(b))
+        edits = max(matching.max_edits, shorter // matching.length_per_edit if matching.length_per_edit else 0)
+        return shorter >= matching.min_length and abs(len(a) - len(b)) <= edits and levenshtein(a, b) <= edits
 
     seen, results = set(), []
     for doc_id, text in sorted(rows):
@@ -87,6 +89,34 @@ def test_crowded_segments_and_shuffled_joins_lose_no_match(spark, as_if_large):
     assert records(dedupe_lines(documents(spark, rows), matching)) == brute_force(rows, matching)
 
 
+def test_a_paragraph_goes_up_to_one_edit_in_twenty_code_points(spark):
+    rows, expected = [], []
+    for n, (length, beyond, replaces, step) in enumerate(product([59, 60, 79, 486, 3_000], [0, 1], [0, 1], [1, -1])):
+        line = edited = prose(n, length)[:length]
+        # One edit in each segment but the last, which insertions move as far as is allowed.
+        for segment in reversed(range(length // 20 + beyond)):
+            edited = f"{edited[: segment * 15 + 7]}😀{edited[segment * 15 + 7 + replaces :]}"
+        rows.append((n, "\n".join([line, edited][::step])))
+        expected.append((n, 1 - beyond))
+    docs = documents(spark, rows)
+    assert records(dedupe_lines(docs), "doc_id", "n_similar") == expected
+    fixed = dedupe_lines(docs, LineMatching(length_per_edit=None))
+    assert records(fixed.where("n_similar > 0"), "doc_id") == [(n,) for n in range(4)]
+
+
+@pytest.mark.parametrize("matching", [LineMatching(crowd=1_000), LineMatching(crowd=1, length_per_edit=12)], ids=str)
+def test_the_removed_paragraphs_are_those_of_brute_force(spark, request, without_python, matching):
+    if matching.crowd == 1:
+        request.getfixturevalue("as_if_large")
+    random = Random(4)
+    originals = [prose(n, 60)[:length] for n, length in enumerate([61, 80, 100, 140])] + ["a" * 120, "ab" * 35]
+    lines = [mutated(random, random.choice(originals), random.randint(0, 9)) for _ in range(120)]
+    rows = [(doc_id, "\n".join(lines[n::20])) for n, doc_id in enumerate(random.sample(range(-50, 50), 20))]
+    expected = brute_force(rows, matching)
+    assert expected != brute_force(rows, LineMatching(length_per_edit=None))
+    assert records(dedupe_lines(documents(spark, rows), matching)) == expected
+
+
 def test_thousands_of_lines_of_one_template(spark):
     rows = [(n, f"You are our visitor number {n:04d}") for n in range(4_000)]
     assert records(without_repeated_lines(documents(spark, rows)), "doc_id") == [(0,)]
