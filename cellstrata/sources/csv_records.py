@@ -12,10 +12,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellstrata.operators.joins import lookup
 from cellstrata.operators.staging import stage
 
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _BLOCK = ["file", "block"]
+_RECORD = ["file", "start"]
 
 
 def cell_pattern(separator: str) -> str:
@@ -44,14 +46,17 @@ def joined_records(lines: DataFrame, separator: str) -> DataFrame:
 
     broken = stated.where("starts_inside OR ends_inside")
     opening = F.expr("if(starts_inside, NULL, (block, position))")
-    groups = _running(broken, "start", opening, F.max, F.greatest).groupBy("file", "start").agg(
-        F.sort_array(F.collect_list(F.struct("block", "position", "value"))).alias("parts"),
-        F.bool_and("ends_inside").alias("unclosed"),
-    )
-    record = "(start.block, start.position, array_join(parts.value, '\\n') AS value)"
-    joined = groups.selectExpr("file", f"inline(if(unclosed, parts, array({record})))")
+    parts = stage(_running(broken, "start", opening, F.max, F.greatest)).rows
+
+    # A quote that is never closed spans the rest of its file, so those lines must not be gathered.
+    unclosed = stage(parts.groupBy(*_RECORD).agg(F.bool_and("ends_inside").alias("unclosed")).where("unclosed"))
+    marked = lookup(parts, unclosed.rows, _RECORD, unclosed.size, "left")
+    single = whole.unionByName(marked.where("unclosed").select(*whole.columns))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
+    closed = marked.where("unclosed IS NULL").groupBy(*_RECORD).agg(in_order.alias("parts"))
+    joined = closed.select("file", "start.*", F.array_join("parts.value", "\n").alias("value"))
 
-    records = whole.unionByName(joined).withColumn("text", without_line_end("value")).where("text != ''")
+    records = single.unionByName(joined).withColumn("text", without_line_end("value")).where("text != ''")
     position = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("position"))
     return records.select(*_BLOCK, "text", position.cast("bigint").alias("position"))
 

@@ -11,6 +11,7 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cellstrata.bronze.inspection import file_structure, filled_cells
 from cellstrata.bronze.queries import bronze_structure_check, read_bronze_files
@@ -141,6 +142,28 @@ def test_a_quote_that_is_never_closed_swallows_no_line(spark, tmp_path):
     assert records(scan_delivery(spark, str(tmp_path), CALL_TESTS).lines(), "mos") == [("1",), ("2",), ("3",)]
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_the_lines_after_an_unclosed_quote_are_never_gathered(
+    spark, request, configure, monkeypatch, tmp_path, shuffled
+):
+    def short_list(value, collect=F.collect_list):
+        return F.when(F.size(collect(value)) <= 50, collect(value)).otherwise(F.raise_error("too many lines in a list"))
+
+    if shuffled:
+        request.getfixturevalue("as_if_large")
+    # The files are made up for this test. Both open a quote at the same place, and only one closes it.
+    files = {
+        "a.csv": ["MOS;Phone_Number", '1;"a\nb"', '2;"open', *(f"{n};p" for n in range(1_000))],
+        "b.csv": ["MOS;Phone_Number", '1;"a\nb"', '2;"open\nclosed"', "3;p"],
+    }
+    for name, written in files.items():
+        (tmp_path / name).write_text("\n".join(written))
+    configure("spark.sql.files.maxPartitionBytes", 900)
+    monkeypatch.setattr(F, "collect_list", short_list)
+    found = records(scan_delivery(spark, str(tmp_path), CALL_TESTS).records, "file", "block", "position", "text")
+    assert [text for *_, text in found] == [*files["a.csv"], *files["b.csv"]]
+
+
 def test_the_structure_check_skips_absent_datasets(spark, tmp_path):
     files = pa.table({"file_path": ["bronze/call_tests/a.csv"], "file_text": [HEADER]})
     pq.write_table(files, tmp_path / "csv_drops.parquet")
