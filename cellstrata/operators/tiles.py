@@ -1,9 +1,9 @@
-"""The nearest-site search for more sites than can be broadcast, built from joins alone.
+"""The nearest-site search for more sites than can be broadcast.
 
 The points are divided into tiles, and each tile keeps only the sites that can be nearest to one of
 its points. A tile with too many such candidates is divided again, so towns get small tiles while a
-stray point far away keeps a large one. All of this works on the sites and on the distinct positions
-that are still being divided. The points are scanned once for that, and once to look up their tile's list.
+stray point far away keeps a large one. Points and candidates are then shuffled once, by tile, and each task
+searches a tree of its own candidates. So a tile can have thousands of them, and the tiles stay few.
 
 A site is dropped from a tile when the tile lies wholly on the far side of the bisector between that
 site and the one nearest to the tile's centre. That is the filtering rule of Kanungo et al., "An
@@ -14,12 +14,16 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from cellstrata.functions.geo import (
     AXES,
@@ -30,7 +34,8 @@ from cellstrata.functions.geo import (
     nearest_of,
     on_sphere,
 )
-from cellstrata.operators.evaluation import bind, with_once
+from cellstrata.operators import kd_tree
+from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.grouping import union_all
 from cellstrata.operators.joins import lookup, with_totals
 from cellstrata.operators.staging import Staged, stage
@@ -38,21 +43,28 @@ from cellstrata.operators.staging import Staged, stage
 logger = logging.getLogger(__name__)
 
 _FEWEST_CUTS = 4
+_ROWS_PER_TASK = 250_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _ONE_POSITION = "_box.south = _box.north AND _box.west = _box.east"
+_SITE = ["_id", "lat", "lon", "site"]
+
+# Tasks carry the tree's code with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(kd_tree)
 
 
 @dataclass(frozen=True)
 class Tiling:
     """When tiles are divided. These values affect the speed, never the result.
 
-    A tile with more than ``longest_list`` candidates must be divided. One with more than ``short_list``
-    is worth dividing if it has ``many_points``, but a level is added for such tiles alone only if
-    their extra candidates would cost over ``comparisons`` in all.
+    A tile with more than ``longest_list`` candidates must be divided, into parts of about ``short_list``. Any tile is
+    searched in shares of ``many_points``, each with a copy of its candidates. So one with several shares and more than
+    ``short_list`` is worth dividing too, but a level is added for such tiles alone only if those copies would
+    outnumber the ``comparisons`` that a level may cost.
     """
 
-    short_list: int = 6
-    longest_list: int = 256
-    many_points: int = 200
+    short_list: int = 5_000
+    longest_list: int = 50_000
+    many_points: int = 100_000
     comparisons: int = 20_000_000
 
 
@@ -61,36 +73,52 @@ def search_by_tiles(
 ) -> Callable[[DataFrame], DataFrame]:
     """A function that adds to points the ``site`` of the nearest site. Sites have ``_id``, ``lat`` and ``lon``."""
     is_located = has_position("latitude", "longitude")
-    site = F.struct(F.col("_id").alias("id"), on_sphere("lat", "lon").alias("position"), "site")
-    candidates = stage(sites.select(*within, "lat", "lon", site.alias("_site"), F.lit("").alias("_tile")))
+    candidates = stage(sites.select(*within, *_SITE, F.lit("").alias("_tile")))
+    placed = F.transform("_near", lambda it: it.withField("position", on_sphere(it.lat, it.lon)))
+    contested = nearest_of(placed, on_sphere("_point.latitude", "_point.longitude"))["site"]
+    winner = F.when(F.size("_near") > 1, contested).otherwise(F.get("_near", 0)["site"])
 
     def find(points: DataFrame) -> DataFrame:
-        placed = with_once(points, "_here", on_sphere("latitude", "longitude"))
-        listed = _TileIndex(points.where(is_located), candidates, within, tiling).with_lists(placed)
-        winner = F.when(is_located, _nearest_listed(F.col("_list"), F.col("_here"))["site"])
-        return with_once(listed, "site", winner).select(*points.columns, "site")
+        dealt = _TileIndex(points.where(is_located), candidates, within, tiling).dealt_to_tasks(points)
+        return with_once(_with_near_sites(dealt), "site", winner).select("_point.*", "site")
 
     return find
 
 
-def _nearest_listed(sites: Column, here: Column) -> Column:
-    """Cosines are cheaper than distances, and rule out all sites but those that tie up to rounding."""
-
-    def above(bar: Column, cosines: Column) -> Column:
-        return F.filter(sites, lambda _, place: cosines[place] >= bar)
-
-    def contenders(cosines: Column) -> Column:
-        return bind(F.array_max(cosines) - COSINE_ROUNDING, lambda bar: above(bar, cosines))
-
-    near = bind(F.transform(sites, lambda site: arc_cosine(here, site["position"])), contenders)
-    return bind(near, lambda tied: nearest_of(tied, here))
+def _with_near_sites(dealt: DataFrame) -> DataFrame:
+    """Each ``_point`` with the sites of its ``_leaf`` that are nearest up to rounding, as the list ``_near``."""
+    near_type = ArrayType(dealt.schema["_site"].dataType)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, sites, tree = [], None, None
+        for batch in batches:
+            points = batch.filter(batch["_site"].is_null())
+            if sites is None:
+                parts.append(batch.filter(batch["_site"].is_valid()).drop_columns("_point"))
+                if not len(points):
+                    continue
+                listed = pa.Table.from_batches(parts)
+                sites = listed["_site"].combine_chunks()
+                leaves, numbers = np.unique(listed["_leaf"].to_numpy(), return_inverse=True)
+                if len(sites):
+                    tree = kd_tree.build(numbers, listed["_lat"].to_numpy(), listed["_lon"].to_numpy())
+            known = points["_leaf"].is_valid().to_numpy(zero_copy_only=False)
+            counts, found = np.zeros(len(points) + 1, np.int32), np.empty(0, np.intp)
+            if known.any():
+                leaf, lat, lon = (points[name].filter(known).to_numpy() for name in ("_leaf", "_lat", "_lon"))
+                counts[1:][known], found = kd_tree.search(tree, leaves.searchsorted(leaf), lat, lon)
+            near = pa.ListArray.from_arrays(counts.cumsum(dtype=np.int32), sites.take(found))
+            yield pa.record_batch({"_point": points["_point"], "_near": near})
+
+    sites_first = dealt.sortWithinPartitions(F.isnull("_site"))
+    return sites_first.mapInArrow(search, StructType([dealt.schema["_point"]]).add("_near", near_type))
 
 
 class _TileIndex:
     """The tiles, level by level. A tile is named by its path of slots, and a group's root by ``''``.
 
-    A level has a row per tile, with its ``_box``, its ``_list`` of sites, and the number of ``_cuts``
-    along each axis if it is worth dividing.
+    A level has a row per tile, with its ``_box``, its numbers of ``_points`` and of candidate ``_sites``,
+    and the number of ``_cuts`` along each axis if it is worth dividing.
     """
 
     def __init__(self, points: DataFrame, sites: Staged, within: Sequence[str], tiling: Tiling) -> None:
@@ -99,64 +127,81 @@ class _TileIndex:
         self._tiling = tiling
         self._divided: list[Staged] = []
 
-        distinct = points.groupBy(*within, "latitude", "longitude").agg(F.count("*").alias("_points"))
-        places, place_count, _ = stage(distinct.withColumn("_tile", F.lit("")))
+        places, place_count, _ = stage(points.select(*within, "latitude", "longitude", F.lit("").alias("_tile")))
         # A level scans the positions, at the cost of about two comparisons each, and compares each candidate
         # twice with each part of its tile. Finer cuts save levels, up to where the second cost dominates.
         budget = max(tiling.comparisons, 2 * place_count)
         self._most_cuts = max(_FEWEST_CUTS, math.isqrt(budget // (2 * sites.size or 1)))
 
-        candidates = sites.rows
-        self._last = self._level(self._roots(places, candidates), candidates)
-        while self._last.totals["overfull"] or self._last.totals["extra"] > budget:
+        self._candidates = [sites.rows]
+        self._last = self._level(self._roots(places, sites.rows), sites.rows)
+        while self._last.totals["overfull"] or self._last.totals["copies"] > budget:
             self._divided.append(self._last)
-            places = stage(self._step_down(places, self._last).dropna(subset="_parent")).rows
+            places = self._step_down(places.drop("_parent"), self._last).dropna(subset="_parent")
+            if len(self._divided) > 1:
+                places = stage(places).rows
             tiles = self._occupied_parts(places)
-            candidates = self._contenders(candidates, tiles)
-            self._last = self._level(tiles.rows, candidates)
+            self._candidates.append(self._contenders(self._candidates[-1], tiles))
+            self._last = self._level(tiles.rows, self._candidates[-1])
 
-    def with_lists(self, points: DataFrame) -> DataFrame:
-        """Add the ``_list`` of each point's tile."""
-        if not self._divided and not self._within:
-            return with_totals(points, self._last.rows.select("_list"))
+    def dealt_to_tasks(self, points: DataFrame) -> DataFrame:
+        """Rows of a ``_point`` or a ``_site``, with its undivided tile as ``_leaf`` and its position in radians.
+
+        A point's partition holds all the sites of its leaf. A point without a position or a site has no leaf.
+        """
         settled = [level.rows.where(F.isnull("_cuts")) for level in self._divided]
-        lists = union_all([*settled, self._last.rows]).select(*self._key, "_list").where(F.size("_list") > 0)
-        entries = sum(level.totals["settled_entries"] for level in self._divided) + self._last.totals["entries"]
+        leaves = union_all([*settled, self._last.rows]).where("_sites > 0")
+        work = F.coalesce(F.expr("sum(_points + _sites * _shares)"), F.lit(0))
+        leaves = stage(leaves.withColumn("_leaf", F.monotonically_increasing_id()), work=work)
+        numbers, work = leaves.rows.select(*self._key, "_leaf", "_shares"), leaves.totals["work"]
+        cores = points.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, work // _ROWS_PER_TASK, min(cores, work // _FEWEST_ROWS_PER_TASK))
+
+        def addressed(leaf: Column, share: Column, lat: str, lon: str) -> list[Column]:
+            task = F.pmod(F.hash(leaf) + share, tasks).cast("int").alias("_task")
+            return [task, leaf.alias("_leaf"), F.radians(lat).alias("_lat"), F.radians(lon).alias("_lon")]
+
+        sites = lookup(union_all(self._candidates), numbers, self._key, leaves.size)
+        sites = sites.withColumn("_share", F.expr("explode(sequence(0, _shares - 1))")).select(
+            *addressed(F.col("_leaf"), F.col("_share"), "lat", "lon"),
+            F.expr("struct(_id AS id, lat, lon, site) AS _site"),
+        )
         deepest = reduce(self._step_down, self._divided, points.withColumn("_tile", F.lit("")))
-        return lookup(deepest, lists, self._key, entries, "left")
+        share = F.pmod(F.xxhash64("latitude", "longitude", F.spark_partition_id()), F.coalesce("_shares", F.lit(tasks)))
+        asking = lookup(deepest, numbers, self._key, leaves.size, "left").select(
+            *addressed(F.when(has_position("latitude", "longitude"), F.col("_leaf")), share, "latitude", "longitude"),
+            F.struct(*points.columns).alias("_point"),
+        )
+        return union_all([sites, asking]).repartitionById(tasks, "_task").drop("_task")
 
     def _roots(self, places: DataFrame, sites: DataFrame) -> DataFrame:
         """A root's box holds most of its sites. The ring of slots around a box takes everything beyond."""
         lat, lon = (F.percentile_approx(axis, [0.02, 0.98], 100) for axis in ("lat", "lon"))
         boxes = sites.groupBy(*self._within).agg(_box(lat[0], lat[1], lon[0], lon[1]))
-        loads = places.groupBy(*self._within).agg(F.sum("_points").alias("_points"))
+        loads = places.groupBy(*self._within).agg(F.count("*").alias("_points"))
         return union_all([boxes, loads]).withColumn("_tile", F.lit(""))
 
     def _level(self, tiles: DataFrame, candidates: DataFrame) -> Staged:
-        """Gather the lists. One site too many marks a tile as overfull, and its list is then never used."""
+        """Count the candidates of each tile that has points, and decide whether to divide it."""
         tiling = self._tiling
-        place = F.row_number().over(Window.partitionBy(*self._key).orderBy("_site.id"))
-        listed = candidates.withColumn("_place", place).where(F.col("_place") <= tiling.longest_list + 1)
-        level = union_all([listed, tiles]).groupBy(*self._key).agg(
-            F.max("_box").alias("_box"),
-            F.max("_points").alias("_points"),
-            F.sort_array(F.collect_list("_site")).alias("_list"),
+        counted = candidates.groupBy(*self._key).agg(F.count("*").alias("_sites"))
+        level = union_all([counted, tiles]).groupBy(*self._key).agg(
+            *(F.max(name).alias(name) for name in ("_box", "_points", "_sites"))
         )
+        level = level.where("_points > 0").withColumn("_shares", F.ceil(F.col("_points") / tiling.many_points))
 
-        size, points = F.size("_list"), F.col("_points")
+        size, shares = F.col("_sites"), F.col("_shares")
         # Below the root, a tile of one position lists only exact ties, the first of which wins.
         divisible = ~F.expr(_ONE_POSITION) | (F.col("_tile") == "")
         overfull = divisible & (size > tiling.longest_list)
-        worthwhile = overfull | divisible & (size > tiling.short_list) & (points > tiling.many_points)
+        worthwhile = overfull | divisible & (size > tiling.short_list) & (shares > 1)
         totals = {
             "divisible": F.when(worthwhile, 1),
             "overfull": F.when(overfull, 1),
-            "extra": F.when(worthwhile, points * (size - tiling.short_list)),
-            "entries": size,
-            "settled_entries": F.when(~worthwhile, size),
+            "copies": F.when(worthwhile, (shares - 1) * size),
         }
-        cuts = F.least(F.floor(F.sqrt(size)), F.lit(self._most_cuts))
-        level = level.dropna(subset="_points").withColumn("_cuts", F.when(worthwhile, cuts))
+        wanted = F.greatest(F.ceil(F.sqrt(size / tiling.short_list)), F.lit(_FEWEST_CUTS))
+        level = level.withColumn("_cuts", F.when(worthwhile, F.least(wanted, F.lit(self._most_cuts))))
         level = stage(level, **{name: F.coalesce(F.sum(part), F.lit(0)) for name, part in totals.items()})
         logger.debug("Level %d has %d tiles: %s", len(self._divided), level.size, level.totals)
         return level
@@ -179,7 +224,7 @@ class _TileIndex:
     def _occupied_parts(self, places: DataFrame) -> Staged:
         """The parts of the divided tiles that hold points, with the tightest boxes around those."""
         parts = places.withColumn("_here", on_sphere("latitude", "longitude")).groupBy(*self._key, "_parent").agg(
-            F.sum("_points").alias("_points"),
+            F.count("*").alias("_points"),
             _box(F.min("latitude"), F.max("latitude"), F.min("longitude"), F.max("longitude")),
             *(F.expr(f"{end}(_here.{axis}) AS _{end}_{axis}") for end in ("min", "max") for axis in AXES),
         )
@@ -188,25 +233,27 @@ class _TileIndex:
     def _contenders(self, candidates: DataFrame, tiles: Staged) -> DataFrame:
         """Give each tile those candidates of its parent that can beat the favourite, nearest to its centre."""
         centre = on_sphere(F.expr("_box.south / 2 + _box.north / 2"), F.expr("_box.west / 2 + _box.east / 2"))
+        parent = [*self._within, "_parent"]
+        inherited = candidates.select(*self._within, F.col("_tile").alias("_parent"), *_SITE)
         # Each candidate fans out to the parts of its tile, so even a few megabytes of them need all cores.
-        inherited = candidates.select(*self._within, F.col("_tile").alias("_parent"), "_site")
-        inherited = inherited.repartition(candidates.sparkSession.sparkContext.defaultParallelism, "_site.id")
-        pairs = lookup(inherited, tiles.rows.withColumn("_centre", centre), [*self._within, "_parent"], tiles.size)
-        pairs = pairs.withColumn("_cosine", arc_cosine(F.col("_centre"), F.col("_site.position")))
+        shared_out = inherited.repartition(candidates.sparkSession.sparkContext.defaultParallelism, "_id")
+        placed = with_once(shared_out, "_position", on_sphere("lat", "lon"))
+        pairs = lookup(placed, tiles.rows.withColumn("_centre", centre), parent, tiles.size)
+        pairs = pairs.withColumn("_cosine", arc_cosine(F.col("_centre"), F.col("_position")))
 
         # Aggregating the id alone keeps this a hash aggregation. A struct would have all pairs sorted.
         favourites = pairs.groupBy(*self._key, "_parent").agg(
-            F.max_by("_site.id", "_cosine").alias("_id"), F.max("_cosine").alias("_best")
+            F.max_by("_id", "_cosine").alias("_id"), F.max("_cosine").alias("_best")
         )
-        positions = inherited.selectExpr(*self._within, "_parent", "_site.id AS _id", "_site.position AS _favourite")
-        favourites = favourites.join(positions, [*self._within, "_parent", "_id"]).drop("_parent")
+        positions = inherited.select(*parent, "_id", on_sphere("lat", "lon").alias("_favourite"))
+        favourites = lookup(positions, stage(favourites).rows, [*parent, "_id"], tiles.size).drop("_parent", "_id")
 
-        towards = {axis: f"(_site.position.{axis} - _favourite.{axis})" for axis in AXES}
+        towards = {axis: f"(_position.{axis} - _favourite.{axis})" for axis in AXES}
         best_lead = " + ".join(f"greatest({way} * _min_{axis}, {way} * _max_{axis})" for axis, way in towards.items())
         ties = f"acos(_cosine) * {EARTH_RADIUS_M} = acos(_best) * {EARTH_RADIUS_M}"
         can_win = f"{best_lead} >= {-COSINE_ROUNDING} AND (NOT ({_ONE_POSITION}) OR {ties})"
         kept = lookup(pairs, favourites, self._key, tiles.size).where(can_win)
-        return stage(kept.select(*self._key, "_site")).rows
+        return stage(kept.select(*self._key, *_SITE)).rows
 
 
 def _box(south: Column, north: Column, west: Column, east: Column) -> Column:
