@@ -4,7 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cellstrata.operators.joins import BROADCAST_ROWS_SETTING
 from cellstrata.session import start_session
@@ -68,3 +68,16 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure(BROADCAST_ROWS_SETTING, 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[tuple[list[str], str]]:
+    """The columns and the physical plan of everything that the test stores as Parquet."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        seen.append((writer._df.columns, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return seen

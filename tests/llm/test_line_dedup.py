@@ -9,6 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from cellstrata.llm import line_dedup, long_lines
 from cellstrata.llm.edit_distance import banded_distance
 from cellstrata.llm.line_dedup import LineMatching, dedupe_lines, without_repeated_lines
 from cellstrata.operators.staging import small_frame
@@ -117,6 +118,24 @@ def test_the_removed_paragraphs_are_those_of_brute_force(spark, request, without
     assert records(dedupe_lines(documents(spark, rows), matching)) == expected
 
 
+def test_small_tasks_and_many_passes_lose_no_match(spark, monkeypatch, writes):
+    monkeypatch.setattr(long_lines, "_SEGMENTS_PER_TASK", 20)
+    monkeypatch.setattr(line_dedup, "_FEWEST_PAIRS_PER_PASS", 400)
+    random = Random(5)
+    originals = [prose(n, 60)[:length] for n, length in enumerate([110, 160])]
+    rows = [(n, mutated(random, originals[n % 2], random.randint(1, 7))) for n in range(50)]
+    assert records(dedupe_lines(documents(spark, rows))) == brute_force(rows, LineMatching())
+    assert sum("levenshtein" in plan for _, plan in writes) > 1
+
+
+def test_millions_of_lines_per_length_are_probed_without_a_shuffle():
+    cells = list(long_lines._cells(dict.fromkeys(range(3, 60), 1_500_000), 20, cores=12))
+    assert all(cell.fits_task for cell in cells)
+    for edits in range(3, 60):
+        own = [cell for cell in cells if cell.fewest <= edits <= cell.most]
+        assert [n for cell in own for n in range(cell.low, cell.high + 1)] == list(range(edits + 1))
+
+
 def test_thousands_of_lines_of_one_template(spark):
     rows = [(n, f"You are our visitor number {n:04d}") for n in range(4_000)]
     assert records(without_repeated_lines(documents(spark, rows)), "doc_id") == [(0,)]
