@@ -166,9 +166,13 @@ class _TileIndex:
             *addressed(F.col("_leaf"), F.col("_share"), "lat", "lon"),
             F.expr("struct(_id AS id, lat, lon, site) AS _site"),
         )
-        deepest = reduce(self._step_down, self._divided, points.withColumn("_tile", F.lit("")))
+        if self._divided or self._within:
+            deepest = reduce(self._step_down, self._divided, points.withColumn("_tile", F.lit("")))
+            placed = lookup(deepest, numbers, self._key, leaves.size, "left")
+        else:
+            placed = with_totals(points, numbers.drop("_tile"))
         share = F.pmod(F.xxhash64("latitude", "longitude", F.spark_partition_id()), F.coalesce("_shares", F.lit(tasks)))
-        asking = lookup(deepest, numbers, self._key, leaves.size, "left").select(
+        asking = placed.select(
             *addressed(F.when(has_position("latitude", "longitude"), F.col("_leaf")), share, "latitude", "longitude"),
             F.struct(*points.columns).alias("_point"),
         )

@@ -107,6 +107,20 @@ def test_sites_over_the_limit_are_searched_by_joins(spark, as_if_large):
     assert [site for _, site in records(found, "n", "site.id")] == distances(points, sites).argmin(axis=1).tolist()
 
 
+def test_thousands_of_sites_are_not_copied_from_tile_to_tile(spark, writes):
+    points, sites = scattered(12, 500), scattered(13, 20_000)
+    found = nearest_site(*frames(spark, points, sites), "id", search=search_by_tiles)
+    assert [site for _, site in records(found, "n", "site.id")] == distances(points, sites).argmin(axis=1).tolist()
+    assert [sum(name in columns for columns, _ in writes) for name in ("lat", "latitude")] == [2, 1]
+
+
+def test_a_single_tile_is_searched_without_a_cross_join(spark):
+    points = spark.range(3).selectExpr("id AS n", "double(id) AS latitude", "double(id) AS longitude")
+    _, sites = frames(spark, [], [(0.0, 0.0), (1.5, 1.5)])
+    found = nearest_site(points, sites, "id", search=search_by_tiles)
+    assert records(found, "n", "site.id") == [(0, 0), (1, 1), (2, 1)]
+
+
 @pytest.mark.parametrize("site_count", [1, 2, 4, 5, 9, 33, 1000])
 @pytest.mark.parametrize("frontier", [50, 10**6])
 def test_trees_of_any_size(monkeypatch, site_count, frontier):
