@@ -15,6 +15,7 @@ from cellstrata import filesystem
 from cellstrata.district import Period
 from cellstrata.errors import MissingInputError, StructureError
 from cellstrata.functions.times import day_array, local_time, parse_day, parse_local_time
+from cellstrata.operators.evaluation import with_once
 from cellstrata.operators.staging import small_frame
 from cellstrata.sources.csv_folders import read_written, write_daily_csv
 from cellstrata.sources.datasets import CALL_TESTS, NETWORK_LOGS, TOWERS, Dataset
@@ -40,8 +41,8 @@ def land(lines: DataFrame, dataset: Dataset, bronze_dir: str, run_at: datetime)
         raise MissingInputError(f"{dataset.name} has no lines to land")
     if (column := _DATED_BY.get(dataset.name, "file_day")) not in lines.columns:
         raise StructureError(f"{dataset.name} lacks the required column {column}")
-    lines = with_delivery_day(lines, run_at)
-    return _write(lines.withColumn("day", own_day(dataset)).dropna(subset="day"), dataset, bronze_dir, run_at)
+    dated = with_once(with_delivery_day(lines, run_at), "day", own_day(dataset)).dropna(subset="day")
+    return _write(dated, dataset, bronze_dir, run_at, regroup=False)
 
 
 def with_delivery_day(lines: DataFrame, run_at: datetime) -> DataFrame:
@@ -87,7 +88,7 @@ def landed_totals(landed: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def _write(lines: DataFrame, dataset: Dataset, bronze_dir: str, run_at: datetime) -> DataFrame:
+def _write(lines: DataFrame, dataset: Dataset, bronze_dir: str, run_at: datetime, regroup: bool = True) -> DataFrame:
     cells = [column for column in dataset.columns if column in lines.columns]
     rows = lines.select("line_id", *cells, "day", "file_day")
-    return write_daily_csv(rows, f"{bronze_dir}/{dataset.name}", dataset.separator, run_at, dataset.headers)
+    return write_daily_csv(rows, f"{bronze_dir}/{dataset.name}", dataset.separator, run_at, dataset.headers, regroup)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from cellstrata import filesystem
 from cellstrata.errors import JobError
 from cellstrata.functions.times import clock_text
+from cellstrata.session import write_unsorted
 from cellstrata.sources.datasets import INGESTION_STAMP
 
 # Standard CSV quoting. By default Spark escapes with backslashes and trims the cells it writes.
@@ -32,17 +33,27 @@ def write_csv(rows: DataFrame, folder: str, separator: str = ",") -> DataFrame:
 
 
 def write_daily_csv(
-    rows: DataFrame, folder: str, separator: str, run_at: datetime, headers: Mapping[str, str] | None = None
+    rows: DataFrame,
+    folder: str,
+    separator: str,
+    run_at: datetime,
+    headers: Mapping[str, str] | None = None,
+    regroup: bool = True,
 ) -> DataFrame:
     """Write each row, stamped with the run time, into the folder ``day=yyyy-MM-dd`` of its ``day``.
 
     Rows with a ``file_day`` go one level deeper, into ``file_day=yyyy-MM-dd``. The innermost folders that get
     rows are replaced, and all others stay. Returns the whole folder as read back, every cell as text.
+    Without ``regroup`` the rows are not shuffled, and each task writes a file into every folder that it has rows for.
     """
     levels = [column for column in ("day", "file_day") if column in rows.columns]
     cells = [*(column for column in rows.columns if column not in levels), INGESTION_STAMP]
     stamped = rows.withColumn(INGESTION_STAMP, F.lit(clock_text(run_at))).select(*cells, *levels)
-    titled = stamped.hint("rebalance", *levels).withColumnsRenamed(dict(headers or {}))
+    if regroup:
+        stamped = stamped.hint("rebalance", *levels)
+    else:
+        write_unsorted(rows.sparkSession)
+    titled = stamped.withColumnsRenamed(dict(headers or {}))
     writer = titled.write.mode("overwrite").options(sep=separator, partitionOverwriteMode="dynamic", **_VERBATIM)
     writer.partitionBy(*levels).csv(folder)
     columns = [*(f"{cell} string" for cell in cells), *(f"{level} date" for level in levels)]
