@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from cellstrata.bronze.landing import own_day
 from cellstrata.functions.times import is_among
-from cellstrata.operators.ordering import number_rows
-from cellstrata.operators.staging import stage, staging_scope
+from cellstrata.operators.ordering import number_staged_rows
+from cellstrata.operators.staging import Staged, stage, staging_scope
 from cellstrata.session import run_together
 from cellstrata.silver.breaker import warn_of_damage
 from cellstrata.silver.cleaning import ROW_ID, is_damaged, parse, raw_columns_for, silver_rows
@@ -19,7 +19,7 @@ from cellstrata.silver.gate import day_verdicts
 from cellstrata.silver.quarantine import quarantine
 from cellstrata.silver.rules import Rules
 from cellstrata.sources.inputs import spread
-from cellstrata.warehouse.store import Warehouse, stage_by_period
+from cellstrata.warehouse.store import Period, Warehouse, stage_by_period
 from cellstrata.warehouse.tables import Table
 
 logger = logging.getLogger(__name__)
@@ -41,32 +41,47 @@ def merge_delivery(warehouse: Warehouse, lines: DataFrame, rules: Rules, run_at:
                 logger.warning("Refused %s of %s because of %s", rules.name, day["file_day"], day["first_breach"])
         accepted_days = verdicts["file_day"].filter(verdicts["accepted"]).to_pylist()
         admitted = F.col("landed") & is_among(F.col("file_day"), accepted_days)
+        rows = silver_rows(parsed.rows.where(admitted), rules, columns)
         run_together(
             warehouse.spark,
-            lambda: merge_rows(warehouse, rules.table, silver_rows(parsed.rows.where(admitted), rules, columns)),
+            lambda: merge_rows(warehouse, rules.table, rows, staged=not rules.one_row_per_key),
             lambda: quarantine(warehouse, parsed.rows, rules, run_at, only=admitted),
             lambda: parsed.totals["damaged"] and warn_of_damage(parsed.rows, rules),
         )
     return warehouse.spark.createDataFrame(verdicts)
 
 
-def merge_rows(warehouse: Warehouse, table: Table, rows: DataFrame) -> int:
+def merge_rows(warehouse: Warehouse, table: Table, rows: DataFrame, staged: bool = False) -> int:
     """Store the rows whose key is new or was last seen on an earlier line, and return their number.
 
     They are numbered after the highest stored id. Only their days are read, and rewritten only if some stored
     row is replaced. Rows that are already stored win against themselves, so a rerun writes nothing.
+    Rows that come straight from ``staged`` ones are read again where needed, and not copied first.
     """
     warehouse.create(table)
-    offered, days = stage_by_period(table, rows) if table.partition else (stage(rows), None)
+    news, days = _offered(table, rows, staged)
     # As a struct, a key matches also where it holds nulls.
     key = F.struct(*table.key).alias("_key")
     stored = warehouse.read(table, days).select(key, F.col("line_id").alias("_replaced"))
-    compared = offered.rows.select("*", key).join(stored, "_key", "left").drop("_key")
-    news = stage(compared.where("_replaced IS NULL OR _replaced < line_id"), replacing=F.count("_replaced"))
+    met = news.rows.select(key, "line_id").join(stored, "_key")
+    known, replacing = met.selectExpr("count(*)", "count_if(_replaced < line_id)").first()
+    if known > replacing:
+        compared = news.rows.select("*", key).join(stored, "_key", "left")
+        news = stage(compared.where("_replaced IS NULL OR _replaced < line_id").drop("_key", "_replaced"))
     if not news.size:
         return 0
     first_id = (warehouse.read(table).agg(F.max(ROW_ID)).first()[0] or 0) + 1
     order = [table.by_day_of, "line_id"] if table.by_day_of else ["line_id"]
-    write = warehouse.upsert if news.totals["replacing"] else warehouse.append
-    write(table, number_rows(news.rows, order, ROW_ID, first_id))
+    write = warehouse.upsert if replacing else warehouse.append
+    write(table, number_staged_rows(news.rows, news.size, order, ROW_ID, first_id))
     return news.size
+
+
+def _offered(table: Table, rows: DataFrame, staged: bool) -> tuple[Staged, list[Period] | None]:
+    """The rows, counted and cheap to read again, and the periods of the table that they touch."""
+    if not table.partition:
+        return Staged(rows, rows.count(), {}) if staged else stage(rows), None
+    if not staged:
+        return stage_by_period(table, rows)
+    sizes = dict(rows.groupBy(table.period()).count().collect())
+    return Staged(rows, sum(sizes.values()), {}), sorted(period for period in sizes if period is not None)
