@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cellstrata.functions.geo import AXES, EARTH_RADIUS_M, on_sphere
 from cellstrata.operators.components import connected_components, relabel
-from cellstrata.operators.joins import lookup
+from cellstrata.operators.joins import fits_broadcast, lookup
 from cellstrata.operators.nearest import nearest_site
 from cellstrata.operators.staging import Staged, stage
 
@@ -24,6 +24,7 @@ from cellstrata.operators.staging import Staged, stage
 # cubes apart on each axis. Of two opposite steps one is enough.
 _CUBES_PER_REACH = 1.8
 _STEPS = [step for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+_CUBES_PER_TASK = 10_000
 
 
 def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_m: float) -> DataFrame:
@@ -41,7 +42,7 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     cubed = lookup(placed, cubes.rows, address, cubes.size).select(*sites.columns, "_cube")
     positions = cubed.groupBy("_cube", "lat", "lon").agg(F.min(site_id).alias(site_id))
 
-    neighbours = _neighbouring_cubes(cubes.rows, within)
+    neighbours = _neighbouring_cubes(cubes, within)
     # Each position fans out to dozens of cubes, so even a few megabytes of them need all cores.
     shared_out = positions.repartition(sites.sparkSession.sparkContext.defaultParallelism, site_id)
     probes = lookup(shared_out, neighbours.rows, ["_cube"], neighbours.size).selectExpr(
@@ -57,9 +58,12 @@ def cluster_nearby(sites: DataFrame, site_id: str, within: Sequence[str], reach_
     return lookup(members, clusters.rows, ["_cube"], clusters.size).drop("_cube")
 
 
-def _neighbouring_cubes(cubes: DataFrame, within: Sequence[str]) -> Staged:
+def _neighbouring_cubes(cubes: Staged, within: Sequence[str]) -> Staged:
     steps = ", ".join(f"struct({x} AS dx, {y} AS dy, {z} AS dz)" for x, y, z in _STEPS)
-    around = cubes.selectExpr("*", f"inline(array({steps}))").selectExpr(
+    shared_out = cubes.rows.repartition(cubes.size // _CUBES_PER_TASK + 1, "_cube")
+    around = shared_out.selectExpr("*", f"inline(array({steps}))").selectExpr(
         "_cube AS _neighbour", *within, *(f"{axis} + d{axis} AS {axis}" for axis in AXES)
     )
-    return stage(around.join(cubes, [*within, *AXES]).select("_cube", "_neighbour"))
+    # Spark takes the addresses around the cubes for as few as the cubes, and would hold them all in every task.
+    occupied = cubes.rows.hint("broadcast" if fits_broadcast(cubes.rows, cubes.size) else "shuffle_hash")
+    return stage(around.join(occupied, [*within, *AXES]).select("_cube", "_neighbour"))
