@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from itertools import product
 from random import Random
@@ -128,6 +129,14 @@ def test_small_tasks_and_many_passes_lose_no_match(spark, monkeypatch, writes):
     assert sum("levenshtein" in plan for _, plan in writes) > 1
 
 
+def test_pairs_of_paragraphs_are_not_shuffled_with_their_texts(spark, as_if_large, writes):
+    random = Random(6)
+    rows = [(n, mutated(random, prose(1, 60)[:120], random.randint(2, 8))) for n in range(30)]
+    assert records(dedupe_lines(documents(spark, rows))) == brute_force(rows, LineMatching())
+    comparisons = [plan.partition("levenshtein")[2] for _, plan in writes if "levenshtein" in plan]
+    assert comparisons and {re.search("Exchange|Sort |Join", below)[0] for below in comparisons} == {"Join"}
+
+
 def test_millions_of_lines_per_length_are_probed_without_a_shuffle():
     cells = list(long_lines._cells(dict.fromkeys(range(3, 60), 1_500_000), 20, cores=12))
     assert all(cell.fits_task for cell in cells)
