@@ -119,7 +119,16 @@ def _down_snapshots(towers: DataFrame) -> DataFrame:
 
 
 def _logs_at_down_towers(logs: DataFrame, towers: DataFrame) -> DataFrame:
-    tower_day = [*TOWER_KEY, "snapshot_day"]
-    down = stage(_down_snapshots(towers).select("snapshot_row_id", *tower_day))
-    served = with_nearest_tower(logs, serving_towers(towers)).withColumn("snapshot_day", local_day("timestamp_log"))
-    return lookup(served, down.rows, tower_day, down.size)
+    """The logs whose nearest tower was down on their day, once for each snapshot that says so.
+
+    A tower takes its days down into the search, folded into one word. So the search runs once, and of its results
+    only those with a day in that word are stored and joined with the snapshots.
+    """
+    serving, tower_day = serving_towers(towers), ["tower_row_id", "snapshot_day"]
+    down = stage(_down_snapshots(towers).join(serving, list(TOWER_KEY)).select("snapshot_row_id", *tower_day))
+    day_bit = F.expr("shiftleft(1L, unix_date(snapshot_day) & 63)")
+    days_down = down.rows.groupBy("tower_row_id").agg(F.bit_or(day_bit).alias("days_down"))
+    sites = serving.select("tower_row_id", "lat", "lon").join(days_down, "tower_row_id", "left")
+    served = with_nearest_tower(logs, sites).withColumn("snapshot_day", local_day("timestamp_log"))
+    suspected = served.where(day_bit.bitwiseAND(F.col("days_down")) != 0).drop("days_down", "timestamp_log")
+    return lookup(stage(suspected).rows, down.rows, tower_day, down.size)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -131,3 +131,12 @@ def test_one_line_in_twenty_may_land_after_four_in_the_morning(spark, late, dela
     times = ["2026-01-21 04:00"] * (20 - late) + ["2026-01-24 00:00:01"] * late
     lines = raw_lines(spark, LOGS, *({"ingested_at": utc(time)} for time in times))
     assert records(freshness(lines, LOGS.dataset)) == [(january(20), 20, delay_s, met, late)]
+
+
+def test_fallback_towers_search_all_logs_only_once(spark, as_if_large, writes):
+    towers = silver(spark, TOWERS, {"status": "DOWN"}, {"cell": "2", "lat": "40.7"})
+    later = ({"timestamp_log": f"{january(20) + timedelta(days)} 10:00:00"} for days in (1, 64))
+    logs = silver(spark, LOGS, SOUTH, NORTH, *later)
+    fallbacks = outages.fallback_towers(logs, towers)
+    assert sum("MapInArrow" in plan for _, plan in writes) == 1
+    assert records(fallbacks, "log_row_id", "log_day", "down_tower_row_id", "active_row_id") == [(1, january(20), 1, 2)]
