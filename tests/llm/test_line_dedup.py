@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cellstrata.llm import line_dedup, long_lines
 from cellstrata.llm.edit_distance import banded_distance
 from cellstrata.llm.line_dedup import LineMatching, dedupe_lines, without_repeated_lines
+from cellstrata.operators import staging
 from cellstrata.operators.staging import small_frame
 from tests.builders import records
 from tests.llm.corpora import documents, in_order, prose
@@ -137,6 +138,40 @@ def test_pairs_of_paragraphs_are_not_shuffled_with_their_texts(spark, as_if_larg
     assert comparisons and {re.search("Exchange|Sort |Join", below)[0] for below in comparisons} == {"Join"}
 
 
+def test_variants_of_one_paragraph_are_not_stored_as_pairs(spark, monkeypatch):
+    observations, measure = [], staging.measured
+
+    def recording(rows, **totals):
+        observed, observation = measure(rows, **totals)
+        observations.append(observation)
+        return observed, observation
+
+    monkeypatch.setattr(staging, "measured", recording)
+    rows = [(n, prose(1, 60)[:90] + chr(0x4E00 + n) * 10) for n in range(400)]
+    assert records(dedupe_lines(documents(spark, rows))) == [(n, text, 1, 0, 0) for n, text in rows]
+    assert max(observation.get["size"] for observation in observations) <= 10 * len(rows)
+
+
+def test_the_paragraph_of_a_repeated_row_still_matches(spark):
+    line = prose(3, 60)
+    docs = documents(spark, [(1, line), (1, line), (2, f"some {line}")])
+    assert records(dedupe_lines(docs), "doc_id", "n_similar") == [(1, 0), (1, 0), (2, 1)]
+
+
+def test_a_segment_links_lines_only_together_with_its_context(spark):
+    rows, expected = [], []
+    # Lines of 60 code points have four segments of 15. Only the third stays whole, after one edit in the second.
+    for n, (at, (new, replaced)) in enumerate(product(range(16, 29), [("😀", 0), ("😀", 1), ("", 1)])):
+        line = "".join(chr(0x4E00 + 60 * n + place) for place in range(60))
+        edited = f"{line[:7]}😀{line[7:at]}{new}{line[at + replaced : 50]}😀{line[51:]}"
+        unrelated = chr(0x400 + n) * 30 + line[30:45] + chr(0x400 + n) * 15
+        rows += [(3 * n, line), (3 * n + 1, edited), (3 * n + 2, unrelated)]
+        expected.append((3 * n + 1, 3 * n))
+    lines = small_frame(spark, rows, "id bigint, line string").withColumn("length", F.length("line"))
+    links = long_lines.shared_segments(lines, {3: len(rows)}, 20).select("id", "leader")
+    assert sorted({(max(link), min(link)) for link in links.collect()}) == expected
+
+
 def test_millions_of_lines_per_length_are_probed_without_a_shuffle():
     cells = list(long_lines._cells(dict.fromkeys(range(3, 60), 1_500_000), 20, cores=12))
     assert all(cell.fits_task for cell in cells)
