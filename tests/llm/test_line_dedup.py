@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from functools import cache
 from itertools import product
 from random import Random
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellstrata.llm import line_dedup, long_lines
-from cellstrata.llm.edit_distance import banded_distance
+from cellstrata.llm.edit_distance import banded_distance, is_within
 from cellstrata.llm.line_dedup import LineMatching, dedupe_lines, without_repeated_lines
 from cellstrata.operators import staging
 from cellstrata.operators.staging import small_frame
@@ -81,6 +82,25 @@ def test_the_banded_distance_is_that_of_the_full_matrix(spark, max_edits):
     assert found == in_order([*expected, ("a", None, None)])
 
 
+def test_a_wide_band_agrees_with_the_full_matrix(spark):
+    random, cases = Random(7), set()
+    for _ in range(150):
+        left = "".join(random.choices("ab é😀"[: random.randint(1, 5)], k=random.choice([0, 5, 40, 200])))
+        right = mutated(random, left, random.choice([0, 1, 4, 12, 60]))
+        distance = levenshtein(left, right)
+        cases |= {(left, right, edits, distance <= edits) for edits in (0, max(distance - 1, 0), distance, 35)}
+    frame = small_frame(spark, [case[:3] for case in cases], "a string, b string, edits int")
+    assert records(frame.withColumn("within", is_within(F.col("a"), F.col("b"), F.col("edits")))) == in_order(cases)
+
+
+def test_a_very_long_line_with_scattered_edits_is_verified_in_seconds(spark):
+    line = prose(2, 100_000)
+    frame = small_frame(spark, [(line, f"x{mutated(Random(8), line, 500)}y")], "a string, b string")
+    began = time.monotonic()
+    assert frame.select(is_within(F.col("a"), F.col("b"), F.lit(len(line) // 20))).first()[0]
+    assert time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("matching", [LineMatching(), LineMatching(max_edits=1, min_length=2, crowd=1_000)], ids=str)
 def test_the_removed_lines_are_those_of_brute_force(spark, without_python, matching):
     rows = families(1)
